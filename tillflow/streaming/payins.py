@@ -1,0 +1,216 @@
+"""Streams that watch pay-ins: failure alerts, checkout sessions and quick refunds."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillflow.functions.times import DAY, MINUTE, SECOND, Micros, time_literal, time_span
+from tillflow.operators.joins import lacking_key_in
+from tillflow.plans.warehouse import Warehouse
+from tillflow.schemas import BOOLEAN, FAILED, INSTANT, LONG, SUCCESS, TEXT, columns
+from tillflow.sources.inputs import stream_input
+from tillflow.sources.table import Table
+from tillflow.streaming.runner import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, Trigger, start_stream
+
+ALERT_WINDOW: Micros = 15 * MINUTE
+ALERT_SLIDE: Micros = 5 * MINUTE
+FEWEST_FAILURES = 5
+SESSION_GAP: Micros = 30 * MINUTE
+REFUND_HORIZON: Micros = 7 * DAY
+
+ALERTS = columns(merchant_id=TEXT, window_start=INSTANT, attempts=LONG, failures=LONG)
+SESSIONS = columns(
+    payer_id=TEXT,
+    merchant_id=TEXT,
+    session_start=INSTANT,
+    last_attempt=INSTANT,
+    attempts=LONG,
+    failures=LONG,
+    paid=BOOLEAN,
+)
+QUICK_REFUNDS = columns(
+    payin_id=TEXT, payout_id=TEXT, paid_at=INSTANT, refunded_at=INSTANT, delay_seconds=LONG
+)
+_SLOTS = columns(merchant_id=TEXT, slot=INSTANT, attempts=LONG, failures=LONG)
+_PAYMENT_EVENTS = columns(payin_id=TEXT, payout_id=TEXT, created_on=INSTANT)
+_VISITOR = ["payer_id", "merchant_id"]
+
+
+def failure_alerts(warehouse: Warehouse) -> Table:
+    return warehouse.table("failure_alerts", ALERTS, time_column="window_start")
+
+
+def payer_sessions(warehouse: Warehouse) -> Table:
+    return warehouse.table("payer_sessions", SESSIONS, time_column="last_attempt")
+
+
+def quick_refunds(warehouse: Warehouse) -> Table:
+    return warehouse.table("quick_refunds", QUICK_REFUNDS, time_column="refunded_at")
+
+
+def _windows(time: str, length: Micros, slide: Micros | None = None) -> Column:
+    return F.window(time, f"{length} microseconds", f"{slide or length} microseconds")
+
+
+def _tallies() -> list[Column]:
+    return [F.count("*").alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failures")]
+
+
+def _summed_tallies() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("attempts", "failures")]
+
+
+def start_failure_alerts(
+    warehouse: Warehouse, payins: DataFrame, trigger: Trigger = EVERY_FIVE_MINUTES
+) -> StreamingQuery:
+    """Keep an alert for every quarter of an hour in which most of a merchant's pay-ins failed.
+
+    Each batch appends its counts per five minutes, and the windows in its time range are counted
+    again from those. Late successes can thus withdraw an alert.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        slots = warehouse.table("payin_slots", _SLOTS, time_column="slot")
+        counts = batch.groupBy("merchant_id", _windows("created_on", ALERT_SLIDE)).agg(*_tallies())
+        slots.append(counts.withColumn("slot", F.col("window.start")), step=batch_id)
+        if not (span := time_span(slots.read(since=slots.version - 1), "slot")):
+            return
+        reach = ALERT_WINDOW - ALERT_SLIDE
+        first, last = span[0] - reach, span[1]
+        is_recounted = F.col("window_start").between(time_literal(first), time_literal(last))
+        failures = F.col("failures")
+        raised = (
+            slots.read(start=first, end=last + reach)
+            .groupBy("merchant_id", _windows("slot", ALERT_WINDOW, ALERT_SLIDE))
+            .agg(*_summed_tallies())
+            .withColumn("window_start", F.col("window.start"))
+            .where(is_recounted & (failures >= FEWEST_FAILURES) & (2 * failures > F.col("attempts")))
+            .drop("window")
+        )
+        failure_alerts(warehouse).rewrite(
+            lambda stored: stored.where(~is_recounted).unionByName(raised), start=first, step=batch_id
+        )
+
+    rows = payins.where(F.col("merchant_id").isNotNull()).select("merchant_id", "status", "created_on")
+    return start_stream(warehouse, "failure_alerts", rows, apply_batch, trigger)
+
+
+def start_payer_sessions(
+    warehouse: Warehouse, payins: DataFrame, trigger: Trigger = EVERY_FIVE_MINUTES
+) -> StreamingQuery:
+    """Group each payer's attempts at a merchant into sessions; a late attempt may unite two.
+
+    Attempts within one half hour of the clock always share a session, so a batch is first reduced
+    to such pieces. However busy a payer is, the merge then sees at most two pieces per hour.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if not (span := time_span(batch, "created_on")):
+            return
+        pieces = batch.groupBy(*_VISITOR, _windows("created_on", SESSION_GAP)).agg(
+            F.min("created_on").alias("session_start"),
+            F.max("created_on").alias("last_attempt"),
+            *_tallies(),
+            F.bool_or(F.col("status").eqNullSafe(SUCCESS)).alias("paid"),
+        )
+        start = span[0] - SESSION_GAP
+        may_grow = F.col("last_attempt") >= time_literal(start)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            united = _unite_sessions(stored.where(may_grow).unionByName(pieces.drop("window")))
+            return stored.where(~may_grow).unionByName(united)
+
+        payer_sessions(warehouse).rewrite(merge, start=start, step=batch_id)
+
+    rows = payins.select(*_VISITOR, "status", "created_on").dropna(subset=_VISITOR)
+    return start_stream(warehouse, "payer_sessions", rows, apply_batch, trigger)
+
+
+def _unite_sessions(pieces: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*_VISITOR).orderBy("session_start")
+    reached = F.max("last_attempt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("session_start") - F.unix_micros(reached)
+    return (
+        pieces.withColumn("after_break", pause > SESSION_GAP)
+        .withColumn("session_no", F.count_if("after_break").over(in_order))
+        .groupBy(*_VISITOR, "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("last_attempt").alias("last_attempt"),
+            *_summed_tallies(),
+            F.bool_or("paid").alias("paid"),
+        )
+        .drop("session_no")
+    )
+
+
+def start_refund_match(
+    warehouse: Warehouse,
+    payins: DataFrame,
+    payouts: DataFrame,
+    trigger: Trigger = EVERY_FIVE_MINUTES,
+) -> StreamingQuery:
+    """Append each successful refund that follows its pay-in within seven days, once.
+
+    Either side may arrive first. Both are kept, and a batch searches the seven days around it.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        events = warehouse.table("payment_events", _PAYMENT_EVENTS, time_column="created_on")
+        events.append(batch, step=batch_id)
+        if span := time_span(events.read(since=events.version - 1), "created_on"):
+            start, end = span[0] - REFUND_HORIZON, span[1] + REFUND_HORIZON
+            table = quick_refunds(warehouse)
+            matches = _match_refunds(events.read(start=start, end=end))
+            known = table.read(start=start, end=end)
+            table.append(lacking_key_in(matches, known, QUICK_REFUNDS.names), step=batch_id)
+
+    counts = (F.col("status") == SUCCESS) & F.col("id").isNotNull()
+    refunds = payouts.where(counts & F.col("refund_of").isNotNull())
+    rows = refunds.select("refund_of", "id", "created_on").union(
+        payins.where(counts).select("id", F.lit(None), "created_on")
+    )
+    return start_stream(
+        warehouse, "refund_match", rows.toDF(*_PAYMENT_EVENTS.names), apply_batch, trigger
+    )
+
+
+def _match_refunds(events: DataFrame) -> DataFrame:
+    """Pair refunds with pay-ins by id and week, so that a reused id meets only nearby rows."""
+    week = F.floor(F.unix_micros("created_on") / REFUND_HORIZON)
+    is_refund = F.col("payout_id").isNotNull()
+    payins = events.where(~is_refund).distinct()
+    payins = payins.select("payin_id", week.alias("week"), F.col("created_on").alias("paid_at"))
+    refunds = events.where(is_refund).distinct().withColumn("week", F.explode(F.array(week, week - 1)))
+    delay = F.unix_micros("refunded_at") - F.unix_micros("paid_at")
+    return (
+        refunds.withColumnRenamed("created_on", "refunded_at")
+        .join(payins, ["payin_id", "week"])
+        .where(delay.between(0, REFUND_HORIZON))
+        .withColumn("delay_seconds", F.floor(delay / SECOND))
+    )
+
+
+def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pay-ins and return the stored failure alerts."""
+    warehouse = Warehouse.create(spark)
+    payins = stream_input(spark, data_dir, "bronze_payins")
+    start_failure_alerts(warehouse, payins, UNTIL_CAUGHT_UP).awaitTermination()
+    return failure_alerts(warehouse).read()
+
+
+def stream_payer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pay-ins and return the stored checkout sessions."""
+    warehouse = Warehouse.create(spark)
+    payins = stream_input(spark, data_dir, "bronze_payins")
+    start_payer_sessions(warehouse, payins, UNTIL_CAUGHT_UP).awaitTermination()
+    return payer_sessions(warehouse).read()
+
+
+def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream pay-ins and pay-outs and return the payments refunded within seven days."""
+    warehouse = Warehouse.create(spark)
+    payins = stream_input(spark, data_dir, "bronze_payins")
+    payouts = stream_input(spark, data_dir, "bronze_payouts")
+    start_refund_match(warehouse, payins, payouts, UNTIL_CAUGHT_UP).awaitTermination()
+    return quick_refunds(warehouse).read()
