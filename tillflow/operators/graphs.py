@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lacking_key_in, lookup
-from tillflow.workspace import materialize, materialize_counting
+from tillflow.workspace import LoopState, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,9 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     def lowest_neighbours(edges: DataFrame, end: str) -> DataFrame:
         return edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
 
+    state = LoopState(links.sparkSession)
     edges = links.where(F.col("a") != F.col("b"))
     edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges, moved = materialize_counting(edges.distinct(), F.lit(True))
+    edges, moved = state.advance(edges.distinct(), F.lit(True))
     while moved:
         large_star = lookup(edges, lowest_neighbours(edges, "low"), ["low"]).select(
             "high",
@@ -41,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
             .agg(F.bool_or("moved").alias("moved"))
         )
-        edges, moved = materialize_counting(small_star, F.col("moved"))
+        edges, moved = state.advance(small_star, F.col("moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -51,10 +52,11 @@ def follow_parents(parents: DataFrame) -> DataFrame:
     A root is a parent that has no row. Both are null where the chain runs into a loop. Every pass
     doubles the distance jumped; once a pass brings no node to its root, only loops remain.
     """
+    state = LoopState(parents.sparkSession)
     jumps = parents.select(
         "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("is_open")
     )
-    jumps, still_open = materialize_counting(jumps, F.col("is_open"))
+    jumps, still_open = state.advance(jumps, F.col("is_open"))
     open_before = None
     while still_open not in (0, open_before):
         onward = jumps.select(
@@ -67,7 +69,7 @@ def follow_parents(parents: DataFrame) -> DataFrame:
             F.coalesce("next.is_open", F.lit(False)).alias("is_open"),
         )
         open_before = still_open
-        jumps, still_open = materialize_counting(further, F.col("is_open"))
+        jumps, still_open = state.advance(further, F.col("is_open"))
     ended = (F.when(~F.col("is_open"), F.col(name)).alias(name) for name in ("root", "depth"))
     return jumps.select("node", *ended)
 
@@ -100,12 +102,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         return lookup(weighted, starts, ["root"], "inner").select("node", hops, "source")
 
     best = fresh = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    improved = True
+    state, improved = LoopState(edges.sparkSession), True
     while improved:
         known = best.withColumn("is_fresh", F.lit(False))
         offers = onward(folded, fresh).withColumn("is_fresh", F.lit(True))
         least = F.min(F.struct("hops", "source", "is_fresh")).alias("least")
         merged = known.union(offers).groupBy("node").agg(least).select("node", "least.*")
-        merged, improved = materialize_counting(merged, F.col("is_fresh"))
+        merged, improved = state.advance(merged, F.col("is_fresh"))
         best, fresh = merged.drop("is_fresh"), merged.where("is_fresh")
     return best.union(onward(stretches, best))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -12,11 +11,10 @@ from tillflow import schemas
 from tillflow.schemas import FEEDS, Feed
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import input_path
+from tillflow.sources.leases import LEASE_SECONDS, exclusive
 from tillflow.sources.table import Table
 from tillflow.workspace import new_folder
 
-RUN_LEASE = timedelta(minutes=30)
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -81,6 +79,6 @@ class Warehouse:
         """Where a stream keeps its progress: beside its tables, which record its batch numbers."""
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def exclusive_run(self, lease: timedelta = RUN_LEASE) -> AbstractContextManager[None]:
+    def exclusive_run(self, lease: float = LEASE_SECONDS) -> AbstractContextManager[None]:
         """Keep other runs out for the length of a ``with`` block."""
-        return Folder(self.spark, f"{self.root}/running").held(lease)
+        return exclusive(Folder(self.spark, f"{self.root}/running"), lease)

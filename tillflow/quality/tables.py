@@ -12,7 +12,7 @@ from tillflow.operators.merchants import first_records, identified
 from tillflow.operators.sets import union_all
 from tillflow.operators.summary import total_for
 from tillflow.schemas import DIRECTION_OF_FEED, FEEDS, LONG, PAYIN, PAYOUT, TEXT, columns
-from tillflow.sources.inputs import input_path, read_input, small_table
+from tillflow.sources.inputs import read_all_columns, read_input, small_table
 
 _VALUE_COUNTS = columns(table_name=TEXT, column_name=TEXT, value=TEXT, count=LONG)
 
@@ -84,7 +84,7 @@ def profile_text_columns(tables: dict[str, DataFrame]) -> DataFrame:
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the text columns of the bronze tables, which no constraint guards."""
     names = [feed.table_name for feed in FEEDS]
-    return profile_text_columns({n: spark.read.parquet(input_path(data_dir, n)) for n in names})
+    return profile_text_columns({n: read_all_columns(spark, data_dir, n) for n in names})
 
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,10 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop storage."""
 
-import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 
-class FolderBusy(RuntimeError):
-    """Another run holds the folder."""
-
-
 class Folder:
     """A folder on shared storage. All names are relative to it."""
 
@@ -57,19 +49,6 @@ class Folder:
         if self.exists(name) or not self._storage.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    @contextmanager
-    def held(self, lease: timedelta) -> Iterator[None]:
-        """Hold the folder against other runs, or raise ``FolderBusy``.
-
-        Each run leaves a ticket and then looks for the tickets of others, so two can never both
-        proceed. The ticket of a run that was killed is ignored once its lease has run out.
-        """
-        ticket = f"{int(time.time() + lease.total_seconds())}-{uuid.uuid4().hex}"
-        self.create_text(ticket, "")
-        try:
-            for other in self.names():
-                if other != ticket and int(other.split("-")[0]) > time.time():
-                    raise FolderBusy(f"another run holds {self.path}/{other}")
-            yield
-        finally:
-            self._storage.delete(self._locate(ticket), False)
+    def remove_own(self, name: str) -> None:
+        """Delete a file or folder. Only for names that the calling run made itself."""
+        self._storage.delete(self._locate(name), True)

@@ -5,102 +5,57 @@ waves of growing width until a wave meets the end. Whatever was fetched beyond t
 requests included, is landed like any other page and ignored by the paging rules of the load.
 """
 
-import json
-import time
-from collections.abc import Callable, Iterator
-from contextlib import closing
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from email.utils import parsedate_to_datetime
-from typing import NamedTuple
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillflow.operators.joins import lacking_key_in
-from tillflow.schemas import BOOLEAN, FEED_PAGES, LONG, TEXT, columns
+from tillflow.schemas import BOOLEAN, FEED_PAGES, FEEDS, LONG, TEXT, Feed, columns
+from tillflow.sources import http_pages
+from tillflow.sources.http_pages import HttpTransport, RetryPolicy
+from tillflow.sources.inputs import small_table
 from tillflow.workspace import new_folder
 
+cloudpickle.register_pickle_by_value(http_pages)
+
 ENDPOINTS = columns(source_name=TEXT, endpoint_id=LONG, url=TEXT)
 _FETCHED = columns(FEED_PAGES, ends_scan=BOOLEAN)
 
-# The status of a request that timed out or lost its connection.
-NO_ANSWER = 0
-# Statuses that are always worth another try, and those that are if the server says when.
-TRANSIENT_STATUSES = (NO_ANSWER, 500, 502, 503, 504)
-THROTTLED_STATUSES = (413, 429)
-
-
-class Answer(NamedTuple):
-    """What came back for one request."""
-
-    http_status: int
-    retry_after: int | None = None
-    body: str | None = None
-
-
-@dataclass(frozen=True)
-class RetryPolicy:
-    """When and how soon a failed request is repeated. Times are in seconds."""
-
-    retries: int = 3
-    backoff_factor: float = 2
-    connect_timeout: float = 5
-    read_timeout: float = 120
 
-    def pause_after(self, answer: Answer, failures: int) -> float | None:
-        """How long to wait after the latest of ``failures`` failures, or None to give up."""
-        throttled = answer.http_status in THROTTLED_STATUSES and answer.retry_after is not None
-        if failures > self.retries or not (throttled or answer.http_status in TRANSIENT_STATUSES):
-            return None
-        backoff = self.backoff_factor * 2 ** (failures - 1) if failures > 1 else 0
-        return answer.retry_after or backoff
+def endpoints_under(
+    spark: SparkSession, base_urls: Sequence[str], feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
+    """The ``ENDPOINTS`` of services that offer their feeds as ``/payins``, ``/payouts`` and so on."""
+    rows = [
+        (feed.name, endpoint_id, f"{base.rstrip('/')}/{feed.name}s")
+        for endpoint_id, base in enumerate(base_urls, start=1)
+        for feed in feeds
+    ]
+    return small_table(spark, rows, ENDPOINTS)
 
-    def gives_up(self, failed_requests: str) -> Column:
-        """The same rule over recorded failures: whether a client would never have got the page."""
 
-        def is_retriable(answer: Column) -> Column:
-            status = answer["http_status"]
-            throttled = status.isin(*THROTTLED_STATUSES) & answer["retry_after"].isNotNull()
-            return F.coalesce(status.isin(*TRANSIENT_STATUSES) | throttled, F.lit(False))
+def gives_up(policy: RetryPolicy) -> Column:
+    """Whether the ``failed_requests`` before a landed page are more than ``policy`` puts up with."""
 
-        too_many = F.array_size(failed_requests) > self.retries
-        return F.coalesce(too_many | ~F.forall(failed_requests, is_retriable), F.lit(False))
+    def is_retriable(answer: Column) -> Column:
+        status = answer["http_status"]
+        throttled = status.isin(*http_pages.THROTTLED_STATUSES) & answer["retry_after"].isNotNull()
+        return (status.isin(*http_pages.TRANSIENT_STATUSES) | throttled).eqNullSafe(True)
 
-
-class HttpTransport:
-    """One task's connections. Subclass it to add credentials or proxies to ``session``."""
-
-    def __init__(self) -> None:
-        import requests
-
-        self.session = requests.Session()
-
-    def get(self, url: str, page_no: int, timeouts: tuple[float, float]) -> Answer:
-        try:
-            response = self.session.get(url, params={"page": page_no}, timeout=timeouts)
-        except OSError:
-            return Answer(NO_ANSWER)
-        if not response.ok:
-            return Answer(response.status_code, _seconds(response.headers.get("Retry-After")))
-        if "charset" not in response.headers.get("Content-Type", ""):
-            response.encoding = "utf-8-sig"
-        return Answer(response.status_code, body=response.text)
-
-    def wait(self, seconds: float) -> None:
-        time.sleep(seconds)
-
-    def close(self) -> None:
-        self.session.close()
+    too_many = F.array_size("failed_requests") > policy.retries
+    return (too_many | ~F.forall("failed_requests", is_retriable)).eqNullSafe(True)
 
 
 @dataclass(frozen=True)
 class FeedClient:
     """Fetches whole polls. At most ``connections`` requests are in flight at a time.
 
-    A task reads a run of ``pages_per_run`` consecutive pages and stops early at the end of its
+    A task reads runs of ``pages_per_run`` consecutive pages and leaves a run at the end of its
     scan, so each run that starts beyond the end costs one request.
     """
 
@@ -132,65 +87,10 @@ class FeedClient:
 
     def _fetch_wave(self, endpoints: DataFrame, poll_no: int, first: int, last: int) -> DataFrame:
         starts = F.sequence(F.lit(first), F.lit(last), F.lit(self.pages_per_run))
-        runs = endpoints.select(
-            *ENDPOINTS.names, F.lit(poll_no).alias("poll_no"), F.explode(starts).alias("page_no")
+        runs = endpoints.withColumn("first_page", F.explode(starts)).withColumns(
+            {"last_page": F.col("first_page") + self.pages_per_run - 1, "poll_no": F.lit(poll_no)}
         )
-        pages = runs.repartition(self.connections).mapInArrow(self._fetch_runs, _FETCHED)
+        fetch = partial(http_pages.fetch_runs, self.transport, self.policy, to_arrow_schema(_FETCHED))
+        pages = runs.repartition(self.connections).mapInArrow(fetch, _FETCHED)
         page_id = F.xxhash64("source_name", "poll_no", "endpoint_id", "page_no")
         return pages.withColumn("page_id", page_id)
-
-    def _fetch_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(_FETCHED)
-        with closing(self.transport()) as transport:
-            for batch in batches:
-                for run in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(self._fetch_run(transport, run)), schema)
-
-    def _fetch_run(self, transport: HttpTransport, run: dict) -> Iterator[dict]:
-        for page_no in range(run["page_no"], run["page_no"] + self.pages_per_run):
-            body, failures = self.fetch_page(transport, run["url"], page_no)
-            ends_scan = not _announces_more(body)
-            yield run | {
-                "page_no": page_no,
-                "fetched_at": datetime.now(UTC),
-                "failed_requests": [failure._asdict() for failure in failures],
-                "body": body,
-                "ends_scan": ends_scan,
-            }
-            if ends_scan:
-                return
-
-    def fetch_page(
-        self, transport: HttpTransport, url: str, page_no: int
-    ) -> tuple[str | None, list[Answer]]:
-        """One page's body, or None if the policy gave up, and the failed answers before it."""
-        timeouts = (self.policy.connect_timeout, self.policy.read_timeout)
-        failures = []
-        while (answer := transport.get(url, page_no, timeouts)).body is None:
-            failures.append(answer)
-            pause = self.policy.pause_after(answer, len(failures))
-            if pause is None:
-                break
-            transport.wait(pause)
-        return answer.body, failures
-
-
-def _announces_more(body: str | None) -> bool:
-    try:
-        page = json.loads(body)
-        has_records = isinstance(page["data"], list) and len(page["data"]) > 0
-        return has_records and page["meta"]["hasNextPage"] is True
-    except (ValueError, TypeError, KeyError):
-        return False
-
-
-def _seconds(retry_after: str | None) -> int | None:
-    """A ``Retry-After`` header, which holds either seconds or a date."""
-    if retry_after is None:
-        return None
-    if retry_after.strip().isdecimal():
-        return int(retry_after)
-    try:
-        return max(0, int(parsedate_to_datetime(retry_after).timestamp() - time.time()))
-    except ValueError:
-        return None

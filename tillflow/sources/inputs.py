@@ -1,15 +1,22 @@
-"""Input tables: a data folder holds each one as a Parquet file or folder ``<name>.parquet``."""
+"""Input tables.
+
+A data folder holds each table as a Parquet file or folder ``<name>.parquet``. Jobs that only read
+also take the root of a warehouse, in which every poll counts as a batch.
+"""
 
 import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillflow.operators.columns import align_to
 from tillflow.operators.sets import union_all
 from tillflow.schemas import INPUT_SCHEMAS
+from tillflow.sources.table import Table
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -18,7 +25,21 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    schema = INPUT_SCHEMAS[name]
+    stored = Table(spark, f"{data_dir}/{name}", schema)
+    if not stored.version:
+        return spark.read.schema(schema).parquet(input_path(data_dir, name))
+    rows = stored.read()
+    if "poll_no" in rows.columns:
+        numbers = [column for column in ("batch_no", "poll_no") if column in rows.columns]
+        rows = rows.withColumn("batch_no", F.coalesce(*numbers))
+    return align_to(rows, schema)
+
+
+def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with whatever columns it has."""
+    stored = Table(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name])
+    return stored.read() if stored.version else spark.read.parquet(input_path(data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:

@@ -26,8 +26,8 @@ from tillflow.functions.times import Micros, time_literal, to_wall_clock
 from tillflow.operators.columns import align_to, merge_schemas
 from tillflow.operators.joins import having_key_in, lacking_key_in
 from tillflow.operators.sets import union_all
-from tillflow.session import apply_required_settings
 from tillflow.sources.files import Folder
+from tillflow.workspace import parquet_writer
 
 WRITE_COLUMN = "stored_write"
 MONTH_COLUMN = "stored_month"
@@ -160,6 +160,11 @@ class Table:
             step,
         )
 
+    def repack(self) -> None:
+        """Rewrite the same rows as one write of well-sized files, after many small appends."""
+        rows = self.read() if self._time_column else self.read().hint("rebalance")
+        self._write(rows, [], None, self.notes)
+
     def unused_folders(self) -> list[str]:
         """Folders left by failed writes and older versions, for a retention job to clear."""
         used = {part.path.split("/")[0] for part in self._parts if not part.adopted}
@@ -215,22 +220,22 @@ class Table:
             schema, rows = self.schema, rows.select(*self.schema.names)
         schemas = self._schemas if schema == self.schema else [*self._schemas, schema]
         rows = align_to(rows, schema)
-        apply_required_settings(rows.sparkSession)
 
         name = f"{WRITE_COLUMN}=v{self.version + 1}-{uuid.uuid4().hex}"
+        path = f"{self._data.path}/{name}"
         added = [_Part(name, self.version + 1, len(schemas) - 1)]
         if self._time_column:
             folders = [MONTH_COLUMN, *self._partition_by]
             # Rebalancing splits a large month over many tasks and packs small ones together.
             arranged = rows.withColumn(MONTH_COLUMN, self._month()).hint("rebalance", *folders)
             arranged = arranged.sortWithinPartitions(*folders, self._time_column)
-            arranged.write.partitionBy(*folders).parquet(f"{self._data.path}/{name}")
+            parquet_writer(arranged).partitionBy(*folders).parquet(path)
             added = [
                 replace(added[0], path=f"{name}/{month}", month=int(month.split("=")[1]))
                 for month in self._data.names(name)
             ]
         else:
-            rows.write.partitionBy(*self._partition_by).parquet(f"{self._data.path}/{name}")
+            parquet_writer(rows).partitionBy(*self._partition_by).parquet(path)
         self._commit(kept + added, schemas, self.step if step is None else step, notes)
 
     def _commit(

@@ -24,11 +24,20 @@ def land_polls(pages: DataFrame, landing: str) -> None:
     draft = f"_draft-{uuid.uuid4().hex}"
     by_poll = pages.select(*FEED_PAGES.names, F.col("poll_no").alias("poll"))
     by_poll.write.partitionBy("poll").parquet(f"{landing}/{draft}")
-    for name in sorted(folder.names(draft), key=lambda name: int(name.split("=")[1])):
+    for name in sorted(folder.names(draft), key=_poll_no):
         if not folder.exists(name):
             folder.publish(f"{draft}/{name}", name)
 
 
+def last_landed_poll(spark: SparkSession, landing: str) -> int:
+    """The highest poll number in the landing folder, or 0."""
+    return max(map(_poll_no, Folder(spark, landing).names()), default=0)
+
+
+def _poll_no(folder_name: str) -> int:
+    return int(folder_name.removeprefix("poll="))
+
+
 def start_refresh(
     warehouse: Warehouse, landing: str, trigger: Trigger = EVERY_FIVE_MINUTES
 ) -> StreamingQuery:

@@ -7,10 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.session import apply_required_settings, runs_on_one_machine
+from tillflow.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,18 +41,41 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the written table has real size statistics and can be read by column.
     """
-    spark = rows.sparkSession
-    apply_required_settings(spark)
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "step"))
 
 
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """``materialize``, counting the rows that meet ``condition`` in the same job."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, F.count_if(condition).alias("rows")))
-    return written, observation.get["rows"]
+    return LoopState(rows.sparkSession).advance(rows, condition)
+
+
+class LoopState:
+    """The state of an iterative job. Each pass is removed once the next one is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, new_folder(spark, "loop"))
+        self._passes = 0
+
+    def advance(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """Write the next state; return it and the number of its rows that meet ``condition``."""
+        observation = Observation()
+        counted = rows.observe(observation, F.count_if(condition).alias("rows"))
+        state = _write_and_read(counted, f"{self._folder.path}/{self._passes + 1}")
+        if self._passes:
+            self._folder.remove_own(str(self._passes))
+        self._passes += 1
+        return state, observation.get["rows"]
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new folder, which needs no success marker: nobody knows of it until then."""
+    apply_required_settings(rows.sparkSession)
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    parquet_writer(rows).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
