@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import parse_amount, strict_amount
 from tillflow.functions.json_values import text_at
+from tillflow.functions.names import quoted
 from tillflow.functions.times import parse_utc, to_wall_clock
 from tillflow.operators import incremental, pages, records, summary, transactions
 from tillflow.operators.columns import align_to
@@ -29,12 +30,17 @@ def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records with one column per field found, nested fields under dotted names."""
+    """All records with one column per field found, nested fields under dotted names.
+
+    A field whose JSON type differs between records is shown as JSON text.
+    """
     landed = pages.all_records(read_input(spark, data_dir, "feed_pages"))
     declared = list(dict.fromkeys(n for f in FEEDS for n in (*f.text_fields, f.time_field)))
     origin = ["page_id", "record_no", "source_name"]
     fields = records.infer_fields(landed, skip=declared)
-    return landed.select(*origin, *records.flat_columns(fields, declared, reserved=origin))
+    flat = landed.select(*origin, *records.flat_columns(fields, declared, reserved=origin))
+    mixed = [name for name, kind in flat.dtypes if kind == "variant"]
+    return flat.withColumns({name: F.to_json(quoted(name)) for name in mixed})
 
 
 def parse_utc_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

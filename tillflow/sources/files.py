@@ -16,6 +16,10 @@ class Folder:
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._storage.mkdirs(self._locate("."))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The visible entries of a subfolder in order; none if it doesn't exist."""
         location = self._locate(subfolder)

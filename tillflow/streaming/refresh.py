@@ -45,6 +45,7 @@ def start_refresh(
 
     Micro-batches never overlap, and a poll that fails is logged without ending the stream.
     """
+    Folder(warehouse.spark, landing).create()
     reader = warehouse.spark.readStream.schema(FEED_PAGES).option("recursiveFileLookup", "true")
 
     def apply_batch(pages: DataFrame, _batch_id: int) -> None:
