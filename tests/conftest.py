@@ -7,6 +7,14 @@ from tests import odd_tables
 from tillflow.plans.warehouse import Warehouse
 from tillflow.session import build_session
 
+# The tests are thousands of tiny jobs, for which the JVM's optimising compiler doesn't pay off.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -11,12 +11,14 @@ from tests.comparing import assert_same_result, in_order, rows_of
 from tests.stopping import run_with_stops
 from tillflow.operators.summary import merchant_summary
 from tillflow.plans import bronze, full_run, gold, maintenance, silver, upserts
+from tillflow.plans.intake import take_in
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import MERCHANTS, PAYINS, PAYOUTS, Feed
 from tillflow.sources.files import Folder
-from tillflow.sources.inputs import read_input
+from tillflow.sources.inputs import load_numbers, read_input
 from tillflow.sources.leases import RunInProgress
 from tillflow.sources.table import Table
+from tillflow.workspace import shared_folder
 
 
 def merchant(id, name, category, kyc_status, day):
@@ -114,12 +116,61 @@ def test_a_run_that_stops_before_every_commit_stores_nothing_twice(spark, wareho
 
 
 def test_a_restart_may_see_more_records_than_the_stopped_attempt(spark, warehouse):
-    bronze.store_records(warehouse, 1, poll(spark, 1, payin=FIRST["payin"]))
-    bronze.load_poll(warehouse, 1, poll(spark, 1, payin=SECOND["payin"]))
+    with take_in(warehouse, poll(spark, 1, payin=FIRST["payin"])) as intake:
+        bronze.store_records(warehouse, intake)
+    bronze.load_polls(warehouse, poll(spark, 1, payin=SECOND["payin"]))
     assert ids(warehouse.bronze(PAYINS)) == ["p1", "p2", "p3", "p4", "p9"]
     assert bronze.last_loads(warehouse)[0].inserted == 5
 
 
+def test_a_backlog_loaded_at_once_with_stops_equals_loading_poll_by_poll(spark, odd_data):
+    pages = read_input(spark, odd_data, "feed_pages")
+    at_once, one_by_one = (Warehouse.create(spark, odd_data, "etl_watermark") for _ in range(2))
+    assert run_with_stops(lambda: bronze.load_polls(at_once, pages)) >= 3
+    for poll_no in load_numbers("poll_no", pages):
+        bronze.load_polls(one_by_one, pages.where(pages.poll_no <= poll_no))
+    for table in (Warehouse.load_log, Warehouse.marks):
+        assert rows_of(table(at_once).read()) == rows_of(table(one_by_one).read())
+    kept = ["poll_no", "id", "created_on", "`device.kind`"]
+    stored = [rows_of(w.bronze(PAYINS).read().select(kept)) for w in (at_once, one_by_one)]
+    assert stored[0] == stored[1]
+
+
+def test_setting_a_mark_back_loads_its_records_again(spark, warehouse):
+    bronze.load_polls(warehouse, poll(spark, 1, payin=FIRST["payin"]))
+    earlier = {"source_name": "payin", "last_processed_ts": utc("2024-01-02 11:30")}
+    warehouse.marks().replace(frame(spark, "etl_watermark", [earlier]))
+    bronze.load_polls(warehouse, poll(spark, 2, payin=FIRST["payin"]))
+    assert ids(warehouse.bronze(PAYINS)) == ["p1", "p2", "p3", "p4", "p4"]
+
+
+def test_a_run_leaves_nothing_in_the_shared_folder(spark, warehouse):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names()
+    full_run.run_polls(warehouse, poll(spark, 1, **FIRST))
+    assert shared.names() == before
+
+
+def test_the_summary_is_updated_from_new_facts_alone_until_a_repair(spark, odd_data, tmp_path):
+    warehouse = Warehouse.create(spark, odd_data, MERCHANTS.table_name)
+    merchants = warehouse.bronze(MERCHANTS).read()
+    facts = read_input(spark, odd_data, "fact_transactions").where("txn_amount >= 1")
+    archive = str(tmp_path / "archive")
+    facts.where("txn_type = 'PAYIN'").write.parquet(archive)
+    warehouse.facts().adopt(archive)
+    gold.update_summary(warehouse)
+
+    # With the old facts emptied, only the stored totals can still know of them.
+    facts.limit(0).write.parquet(archive, mode="overwrite")
+    warehouse.facts().append(facts.where("txn_type != 'PAYIN'"))
+    gold.update_summary(warehouse)
+    assert_same_result(warehouse.summary().read(), merchant_summary(facts, merchants).toArrow())
+
+    compacted = maintenance.compact(warehouse.facts())
+    gold.update_summary(warehouse)
+    assert_same_result(warehouse.summary().read(), merchant_summary(compacted, merchants).toArrow())
+
+
 def test_a_faulty_page_voids_its_feed_the_later_feeds_and_the_later_stages(spark, warehouse):
     pages = poll(spark, 1, **FIRST | {"payout": [{"id": "o1"}]})
     [report] = full_run.run_polls(warehouse, pages)
@@ -177,7 +228,8 @@ def test_a_direction_keeps_its_mark_when_the_other_is_months_ahead(spark, wareho
     facts = warehouse.facts()
     facts.append(frame(spark, "fact_transactions", stored))
     days = {"tie": "2024-01-10", "new": "2024-01-11"}
-    waiting = frame(spark, "bronze_payouts", [{"id": i, "created_on": utc(d)} for i, d in days.items()])
+    rows = [{"id": name, "created_on": utc(day)} for name, day in days.items()]
+    waiting = frame(spark, "bronze_payouts", rows)
     assert silver.load_facts(facts, waiting, waiting) == 1
     appended = maintenance.read_facts(facts, "PAYOUT", after=datetime(2024, 1, 10))
     assert [row.id for row in appended.collect()] == ["new"]
@@ -202,8 +254,8 @@ def test_repairs_change_nothing_the_second_time(spark, odd_data):
 def test_merging_a_poll_again_changes_nothing(spark, warehouse):
     for poll_no, feeds in [(1, FIRST), (2, SECOND), (2, SECOND), (1, FIRST)]:
         pages = poll(spark, poll_no, **feeds)
-        upserts.merge_transactions(upserts.transaction_table(warehouse), poll_no, pages)
-        upserts.merge_merchants(upserts.merchant_table(warehouse), poll_no, pages)
+        upserts.merge_transactions(upserts.transaction_table(warehouse), pages)
+        upserts.merge_merchants(upserts.merchant_table(warehouse), pages)
     transactions = upserts.transaction_table(warehouse).read().collect()
     assert len(transactions) == 11 and {row.last_poll for row in transactions} == {2}
     changed = upserts.merchant_table(warehouse).read().where("changed_in_poll = 2")

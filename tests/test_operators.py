@@ -1,5 +1,6 @@
 """The operators for hot keys and long chains, against brute force in plain Python."""
 
+import math
 import random
 from collections import defaultdict
 from itertools import combinations, product
@@ -10,20 +11,24 @@ from hypothesis import strategies as st
 
 from tests.comparing import in_order, rows_of
 from tillflow.operators import graphs, ordered
+from tillflow.operators.quantiles import exact_quantiles
 from tillflow.operators.similarity import one_edit_pairs
-from tillflow.schemas import LONG, TEXT, columns
+from tillflow.schemas import DOUBLE, LONG, TEXT, columns
 from tillflow.sources.inputs import small_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 few_examples = settings(
-    max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    max_examples=4,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 ENTRIES = columns(key=TEXT, time=LONG, value=LONG)
+keys = st.sampled_from(["hot", "hot", "a", "z", None])
 entries = st.lists(
-    st.tuples(st.sampled_from(["hot", "hot", "a", "z", None]), st.integers(0, 6), st.integers(-9, 9)),
-    min_size=40,
-    max_size=120,
+    st.tuples(keys, st.integers(0, 6), st.integers(-9, 9)), min_size=40, max_size=120
 )
 ONE_INSTANT = [("a", 1, 5), ("hot", 0, 7), *[("hot", 1, 2)] * 200, ("hot", 2, 1)]
 
@@ -34,7 +39,7 @@ ONE_INSTANT = [("a", 1, 5), ("hot", 0, 7), *[("hot", 1, 2)] * 200, ("hot", 2, 1)
 @example([])
 def test_running_sums_with_ties_together(spark, rows):
     table = small_table(spark, rows, ENTRIES)
-    found = ordered.running_sums(table, ["key"], ["time"], {"sum": "value"}, ties_together=True)
+    found = ordered.running_sums(table, ["key"], ["time"], {"sum": "value"})
     expected = [(*row, sum(v for k, t, v in rows if k == row[0] and t <= row[1])) for row in rows]
     assert rows_of(found) == in_order(expected)
 
@@ -47,9 +52,10 @@ def test_running_sums_row_by_row(spark, rows):
     for key, time, value in sorted(rows, key=lambda row: row[1:]):
         totals[key] += value
         expected.append((key, time, value, totals[key]))
-    table = small_table(spark, rows, ENTRIES)
-    found = ordered.running_sums(table, ["key"], ["time", "value"], {"sum": "value"})
-    assert rows_of(found) == in_order(expected)
+    numbered = [(*row, row_no) for row_no, row in enumerate(rows)]
+    table = small_table(spark, numbered, columns(ENTRIES, row_no=LONG))
+    found = ordered.running_sums(table, ["key"], ["time", "value", "row_no"], {"sum": "value"})
+    assert rows_of(found.drop("row_no")) == in_order(expected)
 
 
 def test_a_previous_value_is_carried_across_many_ranges(spark):
@@ -68,7 +74,28 @@ def test_an_as_of_join_includes_the_instant_itself_and_null_values(spark):
     versions = small_table(spark, [("k", 2, 20), ("k", 4, None), ("other", 0, 1)], ENTRIES)
     events = small_table(spark, [("k", time, 0) for time in (1, 2, 3, 4)], ENTRIES).drop("value")
     found = ordered.join_as_of(events, versions, ["key"], "time")
-    assert [row[2] for row in rows_of(found)] == [None, {"value": 20}, {"value": 20}, {"value": None}]
+    expected = [(1, None), (2, {"value": 20}), (3, {"value": 20}), (4, {"value": None})]
+    assert rows_of(found.drop("key")) == in_order(expected)
+
+
+def test_exact_quantiles_of_spread_repeated_and_close_values(spark):
+    dice = random.Random(4)
+    values = {
+        "spread": [dice.lognormvariate(3, 4) for _ in range(2001)],
+        "one price": [9.99] * 500,
+        "one band": [64 + dice.randrange(900) / 100 for _ in range(1000)],
+        "band edges": [2.0**power for power in range(-3, 5)],
+        "too few": [1.0, 2.0],
+    }
+    shares = {"low": 0.25, "middle": 0.5, "top": 1.0}
+    expected = [
+        (key, *(sorted(own)[math.ceil(share * len(own)) - 1] for share in shares.values()))
+        for key, own in values.items()
+        if len(own) >= 3
+    ]
+    rows = [(key, value) for key, own in values.items() for value in own]
+    table = small_table(spark, rows, columns(key=TEXT, value=DOUBLE))
+    assert rows_of(exact_quantiles(table, ["key"], "value", shares, 3)) == in_order(expected)
 
 
 def test_components_of_long_chains_hubs_and_loops(spark):
@@ -104,7 +131,8 @@ def test_following_parents_to_roots_and_into_loops(spark):
 def test_nearest_sources_through_long_stretches_and_junctions(spark):
     dice = random.Random(3)
     edges = [(dice.randrange(80), dice.randrange(80)) for _ in range(160)]
-    edges += [(5, 1000), *((n, n + 1) for n in range(1000, 1200)), (1200, 9), (600, 601), (601, 600)]
+    edges += [(5, 1000), *((n, n + 1) for n in range(1000, 1200)), (1200, 9)]
+    edges += [(600, 601), (601, 600)]
     best = frontier = {source: (0, source) for source in (5, 17, 40, 900)}
     while frontier:
         offers = defaultdict(list)
@@ -114,7 +142,8 @@ def test_nearest_sources_through_long_stretches_and_junctions(spark):
         frontier = {node: min(found) for node, found in offers.items()}
         best = best | frontier
     sources = small_table(spark, [(5,), (5,), (17,), (40,), (900,)], columns(node=LONG))
-    found = graphs.nearest_sources(small_table(spark, edges, columns(parent=LONG, node=LONG)), sources)
+    table = small_table(spark, edges, columns(parent=LONG, node=LONG))
+    found = graphs.nearest_sources(table.selectExpr("*", "1 AS length"), sources)
     assert rows_of(found) == in_order((node, *nearest) for node, nearest in best.items())
 
 

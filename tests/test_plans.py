@@ -14,6 +14,7 @@ from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import running_sums
 from tillflow.plans import maintenance, steps
 from tillflow.quality import feeds
+from tillflow.reports.balances import merchant_running_balance
 from tillflow.reports.dashboards import top_merchants_by_category
 
 
@@ -34,11 +35,13 @@ def test_a_range_of_facts_skips_other_months_and_the_other_direction(spark, smal
     plan = plan_of(rows)
     assert re.search(r"PartitionFilters:.*txn_type#\d+ = PAYOUT", plan)
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(ts,2024-10-01T00:00:00.000001", plan)
-    months = {re.search(r"stored_month=(\d+)", file)[1] for file in rows.inputFiles()}
-    assert months == {"202410", "202411", "202412"}
+    months = {re.search(r"stored_period=([\d-]+)", file)[1] for file in rows.inputFiles()}
+    assert months == {"2024-10-01", "2024-11-01", "2024-12-01"}
 
 
-@pytest.mark.parametrize("job", [feeds.page_validation, feeds.feed_status_transitions, steps.newer_than_mark])
+@pytest.mark.parametrize(
+    "job", [feeds.page_validation, feeds.feed_status_transitions, steps.newer_than_mark]
+)
 def test_a_page_is_parsed_once(spark, small_data, job):
     assert plan_of(job(spark, small_data)).count("parseJson") == 1
 
@@ -65,12 +68,24 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, settings):
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("time", ["id", "0"], ids=["spread over time", "identical rows"])
-def test_a_running_sum_spreads_one_key_over_all_tasks(spark, many_partitions, time):
-    rows = spark.range(0, 40_000, numPartitions=16).selectExpr("'hot' key", f"{time} time", "1 one")
-    summed = running_sums(rows, ["key"], ["time"], {"total": "one"})
-    assert max(spark.read.parquet(file).count() for file in summed.inputFiles()) < 40_000 / 4
-    assert summed.agg(F.count_distinct("total"), F.max("total")).first() == (40_000, 40_000)
+@pytest.mark.parametrize(
+    ("order", "different_totals"),
+    [(["id"], 40_000), (["instant", "id"], 40_000), (["instant"], 1)],
+    ids=["spread over time", "numbered within one instant", "all tied"],
+)
+def test_a_running_sum_spreads_one_key_over_all_tasks(
+    spark, many_partitions, order, different_totals
+):
+    rows = spark.range(40_000, numPartitions=64).selectExpr("id", "'hot' key", "0 instant", "1 one")
+    summed = running_sums(rows, ["key"], order, {"total": "one"})
+    found = summed.select("total", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert found.task.value_counts().max() < 40_000 / 4
+    assert (found.total.nunique(), found.total.max()) == (different_totals, 40_000)
+
+
+def test_a_running_sum_shuffles_its_rows_once(spark, small_data):
+    plan = plan_of(merchant_running_balance(spark, small_data))
+    assert len(re.findall(r"\) Exchange\nInput.*\bid#", plan)) == 1
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

@@ -12,7 +12,7 @@ from tests.stopping import run_with_stops
 from tillflow import catalog
 from tillflow.plans.warehouse import Warehouse
 from tillflow.sources.inputs import read_input, stream_input
-from tillflow.streaming import facts, payins, refresh
+from tillflow.streaming import alerts, facts, pending, refresh, refunds, sessions
 from tillflow.streaming.runner import UNTIL_CAUGHT_UP
 
 FACTS, PAYINS, BOTH = ["fact_transactions"], ["bronze_payins"], ["bronze_payins", "bronze_payouts"]
@@ -20,10 +20,10 @@ STREAMS = {
     "stream_fact_dedup_append": (BOTH, facts.start_fact_append, Warehouse.facts),
     "stream_merchant_pnl": (FACTS, facts.start_live_summary, facts.live_summary),
     "stream_five_minute_totals": (FACTS, facts.start_five_minute_totals, facts.five_minute_totals),
-    "stream_stuck_pending": (FACTS, facts.start_pending_watch, facts.overdue_transactions),
-    "stream_failure_alerts": (PAYINS, payins.start_failure_alerts, payins.failure_alerts),
-    "stream_payer_sessions": (PAYINS, payins.start_payer_sessions, payins.payer_sessions),
-    "stream_refund_match": (BOTH, payins.start_refund_match, payins.quick_refunds),
+    "stream_stuck_pending": (FACTS, pending.start_pending_watch, pending.overdue_transactions),
+    "stream_failure_alerts": (PAYINS, alerts.start_failure_alerts, alerts.failure_alerts),
+    "stream_payer_sessions": (PAYINS, sessions.start_payer_sessions, sessions.payer_sessions),
+    "stream_refund_match": (BOTH, refunds.start_refund_match, refunds.quick_refunds),
 }
 
 
@@ -35,7 +35,8 @@ def deliver(spark, warehouse, tmp_path):
         for name, rows in tables.items():
             folder = tmp_path / f"{name}.parquet"
             folder.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+            file_no = len(list(folder.iterdir()))
+            pq.write_table(arrow_table(name, rows), folder / f"{file_no}.parquet")
 
         def catch_up():
             sources = [stream_input(spark, str(tmp_path), name) for name in tables]
@@ -77,18 +78,19 @@ def attempt(time: str, status: str = "FAILED") -> dict:
 
 
 def test_late_successes_withdraw_only_the_alerts_they_fall_in(warehouse, deliver):
-    deliver(payins.start_failure_alerts, bronze_payins=[attempt("2024-01-31 23:56")] * 5)()
-    assert payins.failure_alerts(warehouse).read().count() == 3
+    deliver(alerts.start_failure_alerts, bronze_payins=[attempt("2024-01-31 23:56")] * 5)()
+    assert alerts.failure_alerts(warehouse).read().count() == 3
     successes = [attempt("2024-02-01 00:00", "SUCCESS")] * 5
-    deliver(payins.start_failure_alerts, bronze_payins=successes)()
-    assert rows_of(payins.failure_alerts(warehouse).read()) == [("m", utc("2024-01-31 23:45"), 5, 5)]
+    deliver(alerts.start_failure_alerts, bronze_payins=successes)()
+    remaining = rows_of(alerts.failure_alerts(warehouse).read())
+    assert remaining == [("m", utc("2024-01-31 23:45"), 5, 5)]
 
 
 def test_a_late_attempt_unites_sessions_across_months(warehouse, deliver):
     early, first, last = "2024-01-05 00:00", "2024-01-31 23:40", "2024-02-01 00:40"
-    deliver(payins.start_payer_sessions, bronze_payins=list(map(attempt, [early, first, last])))()
-    deliver(payins.start_payer_sessions, bronze_payins=[attempt("2024-02-01 00:10", "SUCCESS")])()
-    assert rows_of(payins.payer_sessions(warehouse).read()) == [
+    deliver(sessions.start_payer_sessions, bronze_payins=list(map(attempt, [early, first, last])))()
+    deliver(sessions.start_payer_sessions, bronze_payins=[attempt("2024-02-01 00:10", "SUCCESS")])()
+    assert rows_of(sessions.payer_sessions(warehouse).read()) == [
         ("p", "m", utc(early), utc(early), 1, 1, False),
         ("p", "m", utc(first), utc(last), 3, 2, True),
     ]
@@ -97,8 +99,8 @@ def test_a_late_attempt_unites_sessions_across_months(warehouse, deliver):
 def test_any_later_row_makes_a_wait_overdue_and_a_late_status_clears_it(warehouse, deliver):
     def states_after(id, status, time):
         row = {"id": id, "txn_type": "PAYIN", "status": status, "ts": wall(time)}
-        deliver(facts.start_pending_watch, fact_transactions=[row])()
-        return [row.state for row in facts.overdue_transactions(warehouse).read().collect()]
+        deliver(pending.start_pending_watch, fact_transactions=[row])()
+        return [row.state for row in pending.overdue_transactions(warehouse).read().collect()]
 
     assert states_after("t", "PENDING", "2024-01-31 12:00") == []
     assert states_after(None, None, "2024-03-01 00:00") == ["open"]
@@ -123,5 +125,6 @@ def test_the_refresh_sees_only_whole_polls_and_survives_stops(spark, odd_data, w
 
 
 def test_the_refresh_can_start_before_any_poll_has_landed(warehouse):
-    refresh.start_refresh(warehouse, f"{warehouse.root}/landing", UNTIL_CAUGHT_UP).awaitTermination()
+    landing = f"{warehouse.root}/landing"
+    refresh.start_refresh(warehouse, landing, UNTIL_CAUGHT_UP).awaitTermination()
     assert warehouse.summary().read().isEmpty()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.building import failing, utc
 from tests.comparing import rows_of
-from tillflow.functions.times import to_micros
+from tillflow.functions.times import DAY, to_micros
 from tillflow.schemas import DOUBLE, INSTANT, LONG, TEXT, columns
 from tillflow.sources.inputs import small_table
 from tillflow.sources.table import Table
@@ -28,6 +28,10 @@ def keys(rows) -> str:
     return "".join(sorted(row[0] for row in rows_of(rows)))
 
 
+def folders_of(rows) -> list[str]:
+    return sorted(Path(file).parent.name for file in rows.inputFiles())
+
+
 def test_an_absent_table_reads_as_empty(open_table):
     rows = open_table().read()
     assert rows.schema == EVENTS and rows.count() == 0
@@ -71,19 +75,40 @@ def test_a_time_range_opens_only_its_months(open_table, events):
     table.append(events(a=JANUARY, b=FEBRUARY, c=MARCH))
     february = table.read(start=to_micros(FEBRUARY), end=to_micros(FEBRUARY))
     assert keys(february) == "b"
-    assert [Path(file).parent.name for file in february.inputFiles()] == ["stored_month=202402"]
-    assert table.newest_month_start() == to_micros(utc("2024-03-01"))
+    assert folders_of(february) == ["stored_period=2024-02-01"]
+    assert table.newest_period_start() == to_micros(utc("2024-03-01"))
 
 
 def test_an_upsert_rewrites_only_the_months_it_hits(open_table, events):
     table = open_table(time_column="time")
     table.append(events(a=JANUARY, b=FEBRUARY, c=FEBRUARY, d=FEBRUARY))
     january_files = table.read(end=to_micros(JANUARY)).inputFiles()
-    table.upsert(events(b=MARCH, d=MARCH, e=MARCH), ["key"], keep=F.col("key") != "d")
+    table.upsert(events(b=MARCH, e=MARCH), ["key"], replacing=events(b=MARCH, d=MARCH, e=MARCH))
     assert rows_of(table.read()) == [("a", JANUARY), ("b", MARCH), ("c", FEBRUARY), ("e", MARCH)]
     assert table.read(end=to_micros(JANUARY)).inputFiles() == january_files
 
 
+def test_a_table_by_day_takes_any_year_and_rewrites_single_days(open_table, events):
+    far_ahead = to_micros(utc("9999-12-31")) + 2 * DAY
+    table = open_table(time_column="time", period="day")
+    table.append(events(a=JANUARY, b=FEBRUARY, c=far_ahead, d=-far_ahead))
+    assert keys(table.read(start=far_ahead).select("key")) == "c"
+    assert keys(table.read(end=-far_ahead).select("key")) == "d"
+    table.upsert(events(e=FEBRUARY), ["time"])
+    assert keys(table.read().select("key")) == "acde"
+    assert folders_of(table.read(since=1)) == ["stored_period=2024-02-01"]
+
+
+def test_a_table_knows_whether_it_only_grew(open_table, events):
+    table = open_table()
+    table.append(events(a=JANUARY))
+    table.append(events(b=JANUARY))
+    assert table.only_grew_since(0)
+    table.upsert(events(a=MARCH), ["key"])
+    table.append(events(c=MARCH))
+    assert [open_table().only_grew_since(version) for version in (2, 3, 4)] == [False, True, True]
+
+
 def test_adopted_files_are_never_changed(spark, open_table, events, tmp_path):
     outside = str(tmp_path / "outside")
     events(a=JANUARY, b=JANUARY).write.parquet(outside)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import catalog
 from tillflow.plans import full_run, maintenance, publish, silver
-from tillflow.plans.gold import run_gold
+from tillflow.plans.gold import update_summary
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import PAYINS, PAYOUTS
 from tillflow.session import build_session
 from tillflow.sources.http_feeds import FeedClient, endpoints_under
 from tillflow.sources.jdbc import Database
 from tillflow.streaming import refresh, runner
+from tillflow.workspace import Scratch
 
 PASSWORD_VARIABLE = "TILLFLOW_JDBC_PASSWORD"
 
@@ -47,8 +48,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch the feeds once into the landing folder of a stream."""
     poll_no = refresh.last_landed_poll(spark, options.landing) + 1
-    pages = FeedClient().fetch_poll(endpoints_under(spark, options.url), poll_no)
-    refresh.land_polls(pages, options.landing)
+    with Scratch(spark) as scratch:
+        pages = FeedClient().fetch_poll(endpoints_under(spark, options.url), poll_no, scratch)
+        refresh.land_polls(pages, options.landing)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -71,7 +73,7 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
             maintenance.merge_by_id(warehouse.facts(), *bronze)
         else:
             maintenance.compact(warehouse.facts())
-        run_gold(warehouse)
+        update_summary(warehouse)
 
 
 def _repack(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing = command(_publish, "warehouse")
     publishing.add_argument("--jdbc-url", required=True)
     publishing.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
-    publishing.add_argument("--whole", action="store_true", help="reload all facts, as after a repair")
+    publishing.add_argument("--whole", action="store_true", help="resend all facts after a repair")
     show = command(_show, "warehouse")
     show.add_argument("table")
     show.add_argument("--output", **output)

@@ -23,7 +23,7 @@ PAYER_SKETCHES = columns(merchant_id=TEXT, payin_rows=LONG, payer_sketch=T.Binar
 
 
 def _distinct_sketch(column: str) -> Column:
-    """Aggregate: a sketch of a column's values. Hashing first keeps empty text from being skipped."""
+    """Aggregate: a sketch of a column's values, hashed first so that empty text counts too."""
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), HLL_PRECISION)
 
 
@@ -45,7 +45,11 @@ def add_payers(sketches: Table, batch_no: int, payins: DataFrame) -> None:
 
 
 def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each merchant's different payers, batch by batch, never rereading earlier ones."""
+    """Estimate each merchant's different payers, batch by batch, never rereading earlier ones.
+
+    Returns each merchant's exact number of pay-in rows and its estimated ``payers``, which is
+    usually within 2%. Between batches only a sketch per merchant is stored.
+    """
     payins = read_input(spark, data_dir, "bronze_payins")
     sketches = Warehouse.create(spark).table("payer_sketches", PAYER_SKETCHES)
     for batch_no in load_numbers("batch_no", payins):
@@ -81,7 +85,11 @@ def approx_rolling_active_merchants(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of the amounts per direction and month."""
+    """Estimate the median and upper percentiles of the amounts per direction and month.
+
+    All finite amounts count, whatever their sign or status. Each estimate is an amount that
+    occurs, and ``txn_count`` is exact.
+    """
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("txn_amount", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
@@ -96,11 +104,13 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_payers(spark: SparkSession, data_dir: str, share: float = 0.0015) -> DataFrame:
-    """The payers behind about ``share`` or more of all pay-in attempts.
+    """Find the few payers behind about ``share`` or more of all pay-in attempts.
+
+    Returns their estimated ``attempts`` and the exact ``total_attempts``. With the default share,
+    every payer at 0.2% is found and none below 0.1%.
 
     Each input partition sends one sketch through the shuffle instead of all its payers, and the
-    sketches are merged in as many groups as there are tasks. With the default share, every payer
-    at 0.2% is found and none below 0.1%.
+    sketches are merged in as many groups as there are tasks.
     """
     payers = read_input(spark, data_dir, "bronze_payins").where(F.col("payer_id").isNotNull())
     frequent = F.expr(f"approx_top_k(payer_id, {TRACKED_PAYERS}, {TRACKED_PAYERS})")

@@ -1,6 +1,7 @@
 """Reading, checking and summing money."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,7 +50,12 @@ def is_payable(amount: ColumnOrName) -> Column:
 
 def to_cents(amount: ColumnOrName) -> Column:
     """A double as a decimal in whole cents, halves away from zero; null beyond the limit."""
-    return F.when(is_within_limit(amount), as_column(amount).try_cast(CENTS))
+    amount = as_column(amount)
+    cents = F.rint(amount * 100)
+    # Spark casts a double by way of its text, which amounts in whole cents can do without.
+    whole = cents.try_cast("bigint").try_cast("decimal(15,0)") * F.lit(Decimal("0.01"))
+    exact = F.when(cents / 100 == amount, whole.try_cast(CENTS)).otherwise(amount.try_cast(CENTS))
+    return F.when(is_within_limit(amount), exact)
 
 
 def text_to_cents(text: ColumnOrName) -> Column:

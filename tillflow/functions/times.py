@@ -7,6 +7,7 @@ In Python both travel as microseconds since 1970, because feeds send years that
 import re
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,11 @@ def duration(length: Micros) -> Column:
     return F.expr(f"INTERVAL {length} MICROSECONDS")
 
 
+def time_windows(time: ColumnOrName, length: Micros, slide: Micros | None = None) -> Column:
+    """A grouping key ``window`` for windows of ``length`` that start every ``slide``, in UTC."""
+    return F.window(time, f"{length} microseconds", f"{slide or length} microseconds")
+
+
 def month_start(wall_clock: ColumnOrName) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(as_column(wall_clock).cast("date"), "month")
@@ -93,10 +99,17 @@ def time_literal(moment: Micros, kind: T.DataType = T.TimestampType()) -> Column
     return to_wall_clock(instant) if isinstance(kind, T.TimestampNTZType) else instant
 
 
-def time_span(rows: DataFrame, column: str) -> tuple[Micros, Micros] | None:
+class Span(NamedTuple):
+    """A stretch of time, both ends included."""
+
+    first: Micros
+    last: Micros
+
+
+def time_span(rows: DataFrame, column: str) -> Span | None:
     """The earliest and latest value of a time column, or None without any. Runs a job."""
     ends = [F.min(column), F.max(column)]
     if isinstance(rows.schema[column].dataType, T.TimestampNTZType):
         ends = [to_instant(end) for end in ends]
     first, last = rows.agg(*(F.unix_micros(end) for end in ends)).first()
-    return None if first is None else (first, last)
+    return None if first is None else Span(first, last)

@@ -60,14 +60,14 @@ def merchant_baselines(facts: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def score_payins(payins: DataFrame, baselines: DataFrame) -> DataFrame:
     """Every pay-in row with its ``anomaly_score``, its ``main_reason`` and each sign's part."""
-    amount = F.col("txn_amount")
     angle = time_of_day(to_wall_clock("created_on"))
     kept = ["id", "merchant_id", "payer_id", "txn_amount", "status", "created_on"]
+    typed = payins.withColumn("txn_amount", parse_amount("txn_amount"))
     rows = materialize(
-        lookup(payins.withColumn("txn_amount", parse_amount(amount)), baselines, ["merchant_id"]).select(
+        lookup(typed, baselines, ["merchant_id"]).select(
             *kept,
             "is_blocked",
-            ((log_amount(amount) - F.col("level")) / F.col("spread")).alias("deviation"),
+            ((log_amount() - F.col("level")) / F.col("spread")).alias("deviation"),
             _hour_surprise(angle).alias("hour_surprise"),
             F.floor(F.unix_micros("created_on") / VISIT_LENGTH).alias("visit"),
         )
@@ -81,7 +81,9 @@ def score_payins(payins: DataFrame, baselines: DataFrame) -> DataFrame:
 
     signs = {name: F.coalesce(sign, F.lit(0.0)) for name, sign in _signs().items()}
     score = reduce(add, map(F.col, signs))
-    strongest = F.greatest(*(F.struct(F.col(n).alias("part"), F.lit(n).alias("name")) for n in signs))
+    strongest = F.greatest(
+        *(F.struct(F.col(name).alias("part"), F.lit(name).alias("name")) for name in signs)
+    )
     return enriched.withColumns(signs).select(
         *kept,
         score.alias("anomaly_score"),
@@ -123,9 +125,13 @@ def _signs() -> dict[str, Column]:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every bronze pay-in against its merchant's history and its payer's other pay-ins."""
+    """Score every bronze pay-in against its merchant's history and its payer's other pay-ins.
+
+    Returns every pay-in row with its ``anomaly_score``, whether that is high enough to be
+    ``queued`` for the fraud team, the ``main_reason``, and what each sign added to the score.
+    """
     baselines = merchant_baselines(
         read_input(spark, data_dir, "fact_transactions"),
         read_input(spark, data_dir, "bronze_merchants"),
     )
-    return score_payins(read_input(spark, data_dir, "bronze_payins"), baselines)
+    return score_payins(read_input(spark, data_dir, "bronze_payins"), materialize(baselines))

@@ -51,7 +51,7 @@ def resolve_businesses(merchants: DataFrame, accounts: DataFrame, facts: DataFra
         .join(trade, "merchant_id", "left")
         .fillna(0, _TOTALS)
     )
-    links = materialize(_link_neighbours(_blocks(profiles, accounts)))
+    links = materialize(_link_neighbours(materialize(_blocks(profiles, accounts))))
     evidence = (
         links.select(F.explode(F.array("a", "b")).alias("merchant_id"), "rule")
         .groupBy("merchant_id")
@@ -61,7 +61,8 @@ def resolve_businesses(merchants: DataFrame, accounts: DataFrame, facts: DataFra
     members = materialize(group_merchants(profiles, links))
     busiest = F.max(F.struct(F.col("name").isNotNull(), "txn_count", "name"))["name"]
     businesses = add_up(members, ["group_id"], busiest.alias("name"))
-    own = members.select("merchant_id", "group_id", "group_size").join(evidence, "merchant_id", "left")
+    own = members.select("merchant_id", "group_id", "group_size")
+    own = own.join(evidence, "merchant_id", "left")
     return lookup(own, businesses, ["group_id"]).select(
         "merchant_id",
         F.col("group_id").alias("business_id"),
@@ -83,7 +84,7 @@ def _blocks(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
     holdings = accounts.select("merchant_id", *BANK_ACCOUNT).dropna().distinct()
     holders = holdings.groupBy(*BANK_ACCOUNT).agg(F.count("*").cast("double").alias("holders"))
     shared = lookup(holdings, holders.where(F.col("holders") > 1), BANK_ACCOUNT, "inner")
-    holder_pairs = F.col("holders") * (F.col("holders") - 1) / 2
+    closeness = AMOUNTS_AGREE / (F.col("holders") * (F.col("holders") - 1) / 2)
 
     def block(rows: DataFrame, rule: str, keys: list[str], tolerance: Column) -> DataFrame:
         return rows.dropna(subset=keys).select(
@@ -100,7 +101,7 @@ def _blocks(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
         [
             block(named, "name_and_account", ["spelling", *BANK_ACCOUNT], F.lit(math.inf)),
             block(spelled, "name_and_trade", ["spelling", "category"], F.lit(AMOUNTS_DISAGREE)),
-            block(trading, "account_and_trade", [*BANK_ACCOUNT, "category"], AMOUNTS_AGREE / holder_pairs),
+            block(trading, "account_and_trade", [*BANK_ACCOUNT, "category"], closeness),
         ]
     )
 
@@ -119,6 +120,10 @@ def _link_neighbours(blocks: DataFrame) -> DataFrame:
 
 
 def merchant_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every merchant id to a business, so that totals can be given per business."""
+    """Assign every merchant id to a business, so that totals can be given per business.
+
+    A business has the smallest id of its members and the name of the busiest. ``evidence`` names
+    the rules that linked the merchant, and is null if it stands alone.
+    """
     tables = ("bronze_merchants", "bronze_accounts", "fact_transactions")
     return resolve_businesses(*(read_input(spark, data_dir, name) for name in tables))

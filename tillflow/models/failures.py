@@ -19,6 +19,8 @@ from tillflow.workspace import materialize
 TRAITS_WITH_COEFFICIENT = 256
 # A merchant's or payer's own failure rate outweighs the overall one from this many pay-ins on.
 HISTORY_WEIGHT = 20
+# Log-odds are taken in steps of this size, so that like pay-ins can be counted together.
+ODDS_STEP = 0.25
 _PARTIES = ("merchant_id", "payer_id")
 
 
@@ -34,11 +36,13 @@ def _traits() -> Column:
         trait("hours", F.floor(F.hour(to_wall_clock("created_on")) / 2)),
         trait("retry", F.col("retry_of").isNotNull()),
     )
-    tags = F.transform(F.array_compact("tags"), lambda tag: trait("tag", tag))
+    tags = F.transform(F.sort_array(F.array_compact("tags")), lambda tag: trait("tag", tag))
     return F.array_union(fixed, F.coalesce(tags, F.array()))
 
 
-def _with_track_record(payins: DataFrame, training: DataFrame, party: str, rate: float) -> DataFrame:
+def _with_track_record(
+    payins: DataFrame, training: DataFrame, party: str, rate: float
+) -> DataFrame:
     """Add how far a merchant's or payer's log-odds of failing lie from the overall ones.
 
     A training row sees only the other weeks, so neither its own outcome nor that of its retries
@@ -54,20 +58,31 @@ def _with_track_record(payins: DataFrame, training: DataFrame, party: str, rate:
         return F.max(name).over(Window.partitionBy(party)) - own
 
     share = shrunk_mean(elsewhere("failures"), elsewhere("rows"), F.lit(rate), HISTORY_WEIGHT)
-    log_odds = F.ln(share / (1 - share) * (1 - rate) / rate).alias(f"{party}_odds")
-    record = counts.select(party, "week", log_odds)
+    log_odds = F.ln(share / (1 - share) * (1 - rate) / rate)
+    in_steps = F.rint(log_odds / ODDS_STEP) * ODDS_STEP
+    record = counts.select(party, "week", in_steps.alias(f"{party}_odds"))
     return lookup(payins, record, [party, "week"]).fillna(0.0, f"{party}_odds")
 
 
 def _fit(training: DataFrame) -> PipelineModel:
-    """A logistic regression by reweighted least squares, which takes only a few passes."""
+    """A logistic regression by reweighted least squares, which takes only a few passes.
+
+    It passes over one weighted row per combination of features, not over the pay-ins themselves.
+    """
     numbers = [f"{party}_odds" for party in _PARTIES]
+    cells = materialize(
+        training.groupBy("traits", *numbers).agg(
+            F.count("*").alias("payins"), (F.count_if("failed") / F.count("*")).alias("label")
+        )
+    )
     stages = [
         CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=TRAITS_WITH_COEFFICIENT),
         VectorAssembler(inputCols=["flags", *numbers], outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=10, tol=1e-3),
+        GeneralizedLinearRegression(
+            family="binomial", weightCol="payins", regParam=1e-3, maxIter=10, tol=1e-2
+        ),
     ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.col("failed").cast("double")))
+    return Pipeline(stages=stages).fit(cells)
 
 
 def score_failures(payins: DataFrame, is_scored: Column) -> DataFrame:
@@ -98,7 +113,11 @@ def score_failures(payins: DataFrame, is_scored: Column) -> DataFrame:
 
 
 def payin_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the earlier batches how likely a pay-in is to fail, and score the newest one."""
+    """Learn from the earlier batches how likely a pay-in is to fail, and score the newest one.
+
+    Only pay-ins that succeeded or failed count. Returns each of the newest batch with its
+    ``failure_probability`` and whether it really ``failed``, which the model never sees.
+    """
     payins = read_input(spark, data_dir, "bronze_payins")
     newest = payins.agg(F.max("batch_no")).first()[0]
     return score_failures(payins, F.col("batch_no") == newest)

@@ -44,8 +44,14 @@ def forecast_counts(series: DataFrame, key: str) -> DataFrame:
 
 
 def category_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each category's last four weeks from the time before, next to what happened."""
-    facts = read_input(spark, data_dir, "fact_transactions").withColumn("day", F.col("ts").cast("date"))
+    """Forecast four weeks of daily pay-ins per category, and set them against what happened.
+
+    The 28 days up to the newest fact are held out and forecast from the time before. Merchants
+    count under their latest category. Returns the ``actual`` and ``forecast`` count of each
+    held-out day, for the categories that have any history.
+    """
+    facts = read_input(spark, data_dir, "fact_transactions")
+    facts = facts.withColumn("day", F.col("ts").cast("date"))
     categories = current_merchants(read_input(spark, data_dir, "bronze_merchants"), "category")
     daily = (
         merchant_payins(facts)

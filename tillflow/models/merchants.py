@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
@@ -26,7 +26,11 @@ SEGMENT_SEEDS = (1, 2, 3)
 
 
 def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the active merchants into five segments by k-means on four standardised features."""
+    """Divide the active merchants into five segments of like trade, by k-means.
+
+    Returns each merchant with at least ten pay-ins, its volume, typical amount, weekend trade and
+    failure rate, and its ``segment`` from 0 to 4. The four features are standardised first.
+    """
     measures = {
         "log_count": F.ln(F.count("*")),
         "mean_log_amount": F.avg(features.log_amount()),
@@ -56,8 +60,9 @@ def merchant_category_model(
 ) -> DataFrame:
     """Predict categories from payment behaviour, to fill missing ones and check declared ones.
 
-    Merchants first recorded before ``trusted_before`` train a Gaussian naive Bayes model, which
-    takes a single pass. All the others are returned.
+    Of the merchants with at least ten pay-ins, those that have a category and were first recorded
+    before ``trusted_before`` train the model. Returns the others, with their declared and their
+    predicted category.
     """
     angle = features.time_of_day()
     measures = {
@@ -69,27 +74,33 @@ def merchant_category_model(
     }
     payins = features.merchant_payins(read_input(spark, data_dir, "fact_transactions"))
     records = read_input(spark, data_dir, "bronze_merchants")
-    declared = clean_label("category")
     is_established = F.col("first_recorded") < time_literal(to_micros(trusted_before))
     merchants, training_count = materialize_counting(
         _behaviour(payins, measures)
         .join(current_merchants(records, "category"), "merchant_id")
         .join(first_records(records), "merchant_id")
-        .withColumns({"declared_category": declared, "trains": declared.isNotNull() & is_established}),
+        .withColumn("declared_category", clean_label("category"))
+        .withColumn("trains", F.col("declared_category").isNotNull() & is_established),
         F.col("trains"),
     )
 
-    predicted = merchants.where("NOT trains")
+    others = merchants.where("NOT trains")
     if training_count:
-        vectors = VectorAssembler(inputCols=list(measures), outputCol="features").transform(merchants)
-        training = vectors.where("trains")
-        labels = StringIndexer(inputCol="declared_category", outputCol="label").fit(training)
-        model = NaiveBayes(modelType="gaussian").fit(labels.transform(training))
-        names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)
-        predicted = names.transform(model.transform(vectors.where("NOT trains")))
+        others = _category_classifier(merchants.where("trains"), list(measures)).transform(others)
     else:
-        predicted = predicted.withColumn("predicted_category", F.lit(None).cast("string"))
-    return predicted.select("merchant_id", "declared_category", "predicted_category")
+        others = others.withColumn("predicted_category", F.lit(None).cast("string"))
+    return others.select("merchant_id", "declared_category", "predicted_category")
+
+
+def _category_classifier(training: DataFrame, measures: list[str]) -> PipelineModel:
+    """A Gaussian naive Bayes model, which takes a single pass, for ``predicted_category``."""
+    labels = StringIndexer(inputCol="declared_category", outputCol="label").fit(training)
+    stages = [
+        VectorAssembler(inputCols=measures, outputCol="features"),
+        NaiveBayes(modelType="gaussian"),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
+    ]
+    return Pipeline(stages=stages).fit(labels.transform(training))
 
 
 def _behaviour(payins: DataFrame, measures: dict[str, Column]) -> DataFrame:

@@ -46,15 +46,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def follow_parents(parents: DataFrame) -> DataFrame:
+def follow_parents(parents: DataFrame, length: str | None = None) -> DataFrame:
     """From one ``parent`` per ``node``: the ``root`` where its chain ends and its ``depth``.
 
-    A root is a parent that has no row. Both are null where the chain runs into a loop. Every pass
-    doubles the distance jumped; once a pass brings no node to its root, only loops remain.
+    A root is a parent that has no row. The depth counts the links, or adds up their ``length``
+    column. Both are null where the chain runs into a loop. Every pass doubles the links jumped;
+    once a pass brings no node to its root, only loops remain.
     """
     state = LoopState(parents.sparkSession)
     jumps = parents.select(
-        "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("is_open")
+        "node",
+        F.col("parent").alias("root"),
+        (F.col(length) if length else F.lit(1)).alias("depth"),
+        F.lit(True).alias("is_open"),
     )
     jumps, still_open = state.advance(jumps, F.col("is_open"))
     open_before = None
@@ -75,39 +79,47 @@ def follow_parents(parents: DataFrame) -> DataFrame:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """From directed edges ``(parent, node)``: each reachable ``node``, its ``hops`` and ``source``.
+    """From directed edges ``(parent, node, length)``: each ``node`` that ``sources`` reach.
 
-    ``hops`` is the shortest distance from any of ``sources``, and ``source`` the smallest one at
-    that distance. Stretches of nodes with a single incoming edge are first folded into weighted
-    edges, so the search takes a pass per junction on a path and not per hop.
+    ``distance`` is the least total length from any source, and ``source`` the smallest one at that
+    distance. Stretches of nodes with a single incoming edge are first folded into longer edges, so
+    the search takes a pass per junction on a path and not per edge.
     """
-    edges = edges.where(F.col("parent") != F.col("node")).distinct()
     sources = materialize(sources.select("node").distinct())
-    edges = materialize(lacking_key_in(edges, sources, ["node"]))
-    incoming = edges.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("n"))
-    stretches = follow_parents(incoming.where(F.col("n") == 1))
+    shortest = (
+        edges.where(F.col("parent") != F.col("node"))
+        .groupBy("parent", "node")
+        .agg(F.min("length").alias("length"))
+    )
+    edges = materialize(lacking_key_in(shortest, sources, ["node"]))
+    incoming = edges.groupBy("node").agg(
+        F.count("*").alias("edges"), *(F.min(name).alias(name) for name in ("parent", "length"))
+    )
+    stretches = follow_parents(incoming.where(F.col("edges") == 1), "length")
 
     into_junctions = lacking_key_in(edges, stretches, ["node"])
     folded = materialize(
         lookup(into_junctions, stretches.withColumnRenamed("node", "parent"), ["parent"]).select(
             "node",
             F.coalesce("root", "parent").alias("root"),
-            (F.coalesce("depth", F.lit(0)) + 1).alias("depth"),
+            (F.coalesce("depth", F.lit(0)) + F.col("length")).alias("depth"),
         )
     )
 
-    def onward(weighted: DataFrame, reached: DataFrame) -> DataFrame:
-        starts = reached.select(F.col("node").alias("root"), "hops", "source")
-        hops = (F.col("hops") + F.col("depth")).alias("hops")
-        return lookup(weighted, starts, ["root"], "inner").select("node", hops, "source")
-
-    best = fresh = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    best = fresh = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
     state, improved = LoopState(edges.sparkSession), True
+    least = F.min(F.struct("distance", "source", "is_fresh")).alias("least")
     while improved:
         known = best.withColumn("is_fresh", F.lit(False))
-        offers = onward(folded, fresh).withColumn("is_fresh", F.lit(True))
-        least = F.min(F.struct("hops", "source", "is_fresh")).alias("least")
+        offers = _onward(folded, fresh).withColumn("is_fresh", F.lit(True))
         merged = known.union(offers).groupBy("node").agg(least).select("node", "least.*")
         merged, improved = state.advance(merged, F.col("is_fresh"))
         best, fresh = merged.drop("is_fresh"), merged.where("is_fresh")
-    return best.union(onward(stretches, best))
+    return best.union(_onward(stretches, best))
+
+
+def _onward(paths: DataFrame, reached: DataFrame) -> DataFrame:
+    """The ends of the ``paths`` (``root`` to ``node``, of some ``depth``) whose root is reached."""
+    starts = reached.select(F.col("node").alias("root"), "distance", "source")
+    distance = (F.col("distance") + F.col("depth")).alias("distance")
+    return lookup(paths, starts, ["root"], "inner").select("node", distance, "source")

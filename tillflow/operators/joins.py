@@ -14,6 +14,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution can only split a hot partition when both sides of the join come straight
     from a shuffle, which a table that was just aggregated by the same keys doesn't. Comparing
     null-safely hashes the keys differently and so gives the join shuffles of its own.
+
+    Nothing is broadcast by force. A table that was materialized has a known size, so Spark spares
+    ``rows`` the shuffle if that size is small.
     """
     aliases = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
     match = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
@@ -30,6 +33,15 @@ def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lacking_key_in`` for a batch and a far larger table.
+
+    The table is first narrowed to the batch's keys, so it is only scanned and not shuffled
+    whenever Spark finds those keys small enough to broadcast.
+    """
+    return lacking_key_in(batch, having_key_in(stored, batch, keys), keys)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The ``keys`` and ``order`` columns of each key's greatest row.
 

@@ -8,7 +8,7 @@ from tillflow.operators.joins import greatest_per_key
 
 def identified(merchants: DataFrame) -> DataFrame:
     """The rows that have an id, which is renamed to ``merchant_id``."""
-    return merchants.where(F.col("id").isNotNull()).withColumnRenamed("id", "merchant_id")
+    return merchants.dropna(subset="id").withColumn("merchant_id", F.col("id")).drop("id")
 
 
 def current_merchants(merchants: DataFrame, *values: str) -> DataFrame:

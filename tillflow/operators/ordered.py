@@ -1,13 +1,16 @@
 """Running totals, previous values and as-of joins over keys that are too large for one task.
 
-A window partitioned by merchant would sort the largest merchant in a single task. Here the rows
-are cut into ranges of about equal size along ``(keys, order)``, so a large key spans several
-ranges, however its rows are spread over time. The window runs inside each range. What a key
-brings along from earlier ranges is then worked out from the first and last row of every range.
-That table has at most one row per shuffle partition, so broadcasting it is safe at any data size.
+A window partitioned by merchant would sort the largest merchant in a single task. Here large keys
+are first cut into slices of about equal size along their order, and the window runs per key and
+slice. What a slice inherits from the slices before it comes from one aggregate row per slice.
+
+The rows are shuffled once. The number of cuts is set by the number of shuffle partitions and not
+by the data, so the cuts and the inherited values are safe to broadcast at any size.
+
+The input is scanned several times, so ``materialize`` it first if it is costly to compute.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,38 +19,41 @@ from tillflow.operators.joins import lookup
 from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
-_RANGE = "_range"
-_ROW = "_row"
-_IS_LAST = "_is_last"
+# Slices are hashed to tasks, which comes out even only if each task gets several.
+SLICES_PER_TASK = 8
+SAMPLED_ROWS_PER_SLICE = 20
+
+_CUTS = "_cuts"
+_POSITION = "_position"
+_SLICE = "_slice"
+_AT_CUT = "_at_cut"
+_SALT = "_salt"
+_INHERITED = "_inherited"
+_HELPER_COLUMNS = (_CUTS, _POSITION, _SLICE, _AT_CUT, _SALT, _INHERITED)
 
 
 def running_sums(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, str],
-    *,
-    ties_together: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
 ) -> DataFrame:
     """Add running totals per key. ``sums`` maps each new column to the non-null column it sums.
 
-    Rows that are equal in ``order`` follow one another, or with ``ties_together`` all get the
-    total that includes the last of them.
+    Rows that are equal in ``order`` all get the total that includes the last of them.
     """
-
-    def within_range(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rangeBetween if ties_together else window.rowsBetween
-        so_far = frame(Window.unboundedPreceding, Window.currentRow)
-        return {total: F.sum(value).over(so_far) for total, value in sums.items()}
-
-    local = _window_per_range(rows, keys, order, within_range)
-    ends = _range_ends(local, keys, [*order, *sums])
-    brought = _from_earlier_ranges(ends, keys, {total: F.col(total) for total in sums}, F.sum)
-    result = _add(local, brought, [_RANGE, *keys], list(sums))
-    if ties_together:
-        tied = _ties_in_later_ranges(ends, keys, order, list(sums))
-        result = _add(result, tied, [_RANGE, *keys, *order], list(sums))
-    return result.drop(_RANGE, _ROW)
+    sliced = _cut_into_slices(rows, keys, order)
+    so_far = _across_slices(keys)
+    # Rows at a cut are scattered over many tasks, so they inherit their own slice's total too.
+    inherited = {
+        total: F.when(F.col(_AT_CUT), F.sum(F.sum(value)).over(so_far)).otherwise(
+            F.sum(F.sum(value)).over(_before(so_far))
+        )
+        for total, value in sums.items()
+    }
+    local = {
+        total: F.when(~F.col(_AT_CUT), F.sum(value).over(_within_slice(keys, order)))
+        for total, value in sums.items()
+    }
+    whole = {total: F.zeroifnull(total) + F.zeroifnull(F.col(_INHERITED)[total]) for total in sums}
+    return _with_both(sliced, keys, local, inherited).withColumns(whole).drop(*_HELPER_COLUMNS)
 
 
 def previous_values(
@@ -55,25 +61,17 @@ def previous_values(
 ) -> DataFrame:
     """Add the last non-null value before each row of a key.
 
-    ``values`` maps each new column to the column it looks back on.
+    ``values`` maps each new column to the column it looks back on. A row that has such a value
+    must not be equal in ``order`` to another row of its key.
     """
-
-    def last_known(value: Column) -> Column:
-        return F.last(value, ignorenulls=True)
-
-    def within_range(window: WindowSpec) -> dict[str, Column]:
-        before = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: last_known(F.col(value)).over(before) for name, value in values.items()}
-
-    local = _window_per_range(rows, keys, order, within_range)
-    ends = _range_ends(local, keys, [*values, *values.values()])
-    handed_on = {name: F.coalesce(value, name) for name, value in values.items()}
-    brought = _from_earlier_ranges(ends, keys, handed_on, last_known)
-    return (
-        lookup(local, F.broadcast(brought), [_RANGE, *keys])
-        .withColumns({name: F.coalesce(name, _extra(name)) for name in values})
-        .drop(_RANGE, _ROW, *map(_extra, values))
-    )
+    sliced = _cut_into_slices(rows, keys, order)
+    local, inherited = {}, {}
+    for name, value in values.items():
+        last_in_slice = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+        inherited[name] = F.last(last_in_slice, True).over(_before(_across_slices(keys)))
+        local[name] = F.last(value, True).over(_before(_within_slice(keys, order)))
+    whole = {name: F.coalesce(name, F.col(_INHERITED)[name]) for name in values}
+    return _with_both(sliced, keys, local, inherited).withColumns(whole).drop(*_HELPER_COLUMNS)
 
 
 def join_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -84,75 +82,75 @@ def join_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], time
     """
     values = [name for name in versions.columns if name not in (*keys, time)]
     changes = versions.select(*keys, time, F.struct(*values).alias("_change"))
-    timeline = events.unionByName(changes, allowMissingColumns=True).withColumn(
-        "_is_event", F.col("_change").isNull()
-    )
+    timeline = materialize(events.unionByName(changes, allowMissingColumns=True))
+    timeline = timeline.withColumn("_is_event", F.col("_change").isNull())
     filled = previous_values(timeline, keys, [time, "_is_event"], {"version": "_change"})
     return filled.where("_is_event").drop("_is_event", "_change")
 
 
-def _extra(name: str) -> str:
-    return f"_extra_{name}"
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each row's slice, rising with ``order``. A key without cuts is a single slice.
 
+    The rows that are equal to a cut form a slice of their own, which is salted. A large group of
+    ties or copies is certain to be sampled, so it too is spread over many tasks.
+    """
+    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sliced = lookup(rows, F.broadcast(_cut_points(rows, keys, order, slices)), keys)
+
+    position, passed = F.col(_POSITION), F.col(_SLICE)
+    sliced = sliced.withColumns({_POSITION: F.struct(*order), _SLICE: F.lit(0)})
+    # A binary search for the number of cuts at or before the row, from its highest bit down.
+    for bit in (2**power for power in reversed(range(slices.bit_length()))):
+        has_bit = F.get(_CUTS, passed.bitwiseOR(bit - 1)) <= position
+        sliced = sliced.withColumn(_SLICE, F.when(has_bit, passed.bitwiseOR(bit)).otherwise(passed))
+
+    at_cut = F.col(_AT_CUT)
+    return sliced.withColumn(_AT_CUT, F.get(_CUTS, passed - 1).eqNullSafe(position)).withColumns(
+        {_SLICE: 2 * passed - at_cut.cast("int"), _SALT: F.when(at_cut, F.spark_partition_id())}
+    )
 
-def _window_per_range(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    within_range: Callable[[WindowSpec], dict[str, Column]],
+
+def _cut_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int
 ) -> DataFrame:
-    """Cut the rows into ranges and add window columns that look no further than their range.
+    """For each large key, the ``order`` values at which it is cut: about ``slices`` in all.
 
-    The input partition is the last sort key, so that even identical rows can be split. The range
-    bounds come from a sample, so the result is written: all readers must see the same ranges.
+    The cuts come from a sample, which affects the balance of tasks and never the result. They are
+    written down, so that all readers and all retries of a task see the same ones.
     """
-    window = Window.partitionBy(_RANGE, *keys).orderBy(*order)
+    share = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return materialize(
-        rows.withColumn(_RANGE, F.spark_partition_id())
-        .repartitionByRange(*keys, *order, _RANGE)
-        .withColumn(_RANGE, F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
-        .withColumns({**within_range(window), _ROW: F.row_number().over(window)})
-    )
-
-
-def _range_ends(local: DataFrame, keys: Sequence[str], kept: Sequence[str]) -> DataFrame:
-    """The first and the last row of every range."""
-    row = F.struct(*keys, _ROW, *dict.fromkeys(kept))
-    return (
-        local.groupBy(_RANGE)
-        .agg(F.array(F.min(row), F.max(row)).alias("ends"))
-        .select(_RANGE, F.posexplode("ends"))
-        .select(_RANGE, (F.col("pos") == 1).alias(_IS_LAST), "col.*")
+        rows.select(*keys, *order)
+        .sample(share, seed=0)
+        .withColumn("_ends_slice", place % SAMPLED_ROWS_PER_SLICE == 0)
+        .where("_ends_slice")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias(_CUTS))
     )
 
 
-def _from_earlier_ranges(
-    ends: DataFrame,
+def _with_both(
+    sliced: DataFrame,
     keys: Sequence[str],
-    handed_on: Mapping[str, Column],
-    combine: Callable[[Column], Column],
+    local: Mapping[str, Column],
+    inherited: Mapping[str, Column],
 ) -> DataFrame:
-    """For the key that opens each range, combine what it handed on where earlier ranges closed."""
-    earlier = Window.partitionBy(*keys).orderBy(_RANGE, _IS_LAST)
-    extras = {
-        _extra(name): combine(F.when(F.col(_IS_LAST), value)).over(earlier)
-        for name, value in handed_on.items()
-    }
-    return ends.withColumns(extras).where(~F.col(_IS_LAST)).select(_RANGE, *keys, *extras)
+    """Add the ``local`` window columns, and a struct of the ``inherited`` values of the slice."""
+    slice_keys = [*keys, _SLICE, _AT_CUT]
+    values = F.struct(*(value.alias(name) for name, value in inherited.items()))
+    of_large_keys = sliced.drop(_SALT).where(F.col(_CUTS).isNotNull())
+    per_slice = of_large_keys.groupBy(*slice_keys).agg(values.alias(_INHERITED))
+    return lookup(sliced.withColumns(dict(local)), F.broadcast(per_slice), slice_keys)
 
 
-def _ties_in_later_ranges(
-    ends: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Sequence[str]
-) -> DataFrame:
-    """For the rows that close each range, sum the rows tied with them that open later ranges."""
-    later = Window.partitionBy(*keys, *order).orderBy(F.desc(_RANGE), F.desc(_IS_LAST))
-    extras = {
-        _extra(total): F.sum(F.when(~F.col(_IS_LAST), F.col(total))).over(later) for total in totals
-    }
-    return ends.withColumns(extras).where(_IS_LAST).select(_RANGE, *keys, *order, *extras)
+def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, _SLICE, _SALT).orderBy(*order)
+
+
+def _across_slices(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(_SLICE)
 
 
-def _add(rows: DataFrame, extras: DataFrame, on: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    added = {total: F.coalesce(F.col(total) + F.col(_extra(total)), total) for total in totals}
-    return lookup(rows, F.broadcast(extras), on).withColumns(added).drop(*map(_extra, totals))
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,17 +1,18 @@
 """Landed feed pages: parsing their envelopes, validating them and following the paging rules.
 
 A page's body is ``{"data": [record, ...], "meta": {"hasNextPage": true}}``. A scan is the pages
-that one poll fetched from one endpoint of one feed.
+that one poll fetched from one endpoint of one feed. Pages after the end of their scan are strays.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_values import value_at
+from tillflow.functions.names import quoted
 from tillflow.session import apply_required_settings
 
 SCAN_KEYS = ("source_name", "poll_no", "endpoint_id")
-ENVELOPE = "struct<data:array<variant>,meta:struct<hasNextPage:variant>>"
+ENVELOPE = "struct<data:array<{record_type}>,meta:struct<hasNextPage:variant>>"
 
 OK = "ok"
 EMPTY = "empty"
@@ -23,8 +24,22 @@ FAULTS = (HTTP_ERROR, INVALID_JSON, MISSING_COLUMN)
 _END_OF_BODY = "end of body"
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``is_json_object``, ``records`` (parsed JSON values), ``record_count`` and ``has_next``.
+def of_feeds(pages: DataFrame, *feed_names: str) -> DataFrame:
+    """The pages, or the records, of the named feeds."""
+    return pages.where(F.col("source_name").isin(*feed_names))
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Give every task a share of every poll and feed.
+
+    A poll's pages lie together in a few highly compressed files. Moving them costs far less than
+    parsing them, and whatever is then done poll by poll or feed by feed uses the whole cluster.
+    """
+    return pages.hint("rebalance", "page_id")
+
+
+def parse_pages(pages: DataFrame, record_type: str = "variant") -> DataFrame:
+    """Add ``is_json_object``, ``records``, ``record_count`` and ``has_next``.
 
     Spark's parser ignores whatever follows the first complete value. Parsing the body inside an
     array, with a known element behind it, makes such trailing text an error.
@@ -32,9 +47,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     apply_required_settings(pages.sparkSession)
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END_OF_BODY
+    envelope = F.try_variant_get("_wrapped", "$[0]", ENVELOPE.format(record_type=record_type))
     return (
         pages.withColumn("_wrapped", wrapped)
-        .withColumn("_page", F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", ENVELOPE)))
+        .withColumn("_page", F.when(is_whole, envelope))
         .withColumns(
             {
                 "is_json_object": F.col("_page").isNotNull(),
@@ -98,8 +114,12 @@ def unpack_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def all_records(pages: DataFrame, *feed_names: str) -> DataFrame:
-    """Every record on any valid page, of the named feeds or of all; no paging rule applies."""
-    if feed_names:
-        pages = pages.where(F.col("source_name").isin(*feed_names))
+def all_records(pages: DataFrame) -> DataFrame:
+    """Every record on any valid page, stray ones included, as a parsed JSON value."""
     return unpack_records(parse_pages(pages))
+
+
+def record_fields(pages: DataFrame, *names: str) -> DataFrame:
+    """Like ``all_records``, but with only the named top-level fields, each as a text column."""
+    record_type = f"struct<{','.join(f'{quoted(name)}:string' for name in names)}>"
+    return unpack_records(parse_pages(pages, record_type)).select("*", "record.*").drop("record")

@@ -72,5 +72,5 @@ def merchant_summary(facts: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def _profiles(merchants: DataFrame) -> DataFrame:
-    profiles = merchants.select("id", F.col("name").alias("merchant_name"), "category", "kyc_status")
-    return identified(profiles)
+    named = identified(merchants).withColumn("merchant_name", F.col("name"))
+    return named.select("merchant_id", *SUMMARY_KEYS)

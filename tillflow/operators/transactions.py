@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import DECIMAL_TEXT, is_payable, is_within_limit, parse_amount, to_cents
+from tillflow.functions.amounts import (
+    DECIMAL_TEXT,
+    is_payable,
+    is_within_limit,
+    parse_amount,
+    to_cents,
+)
 from tillflow.functions.names import quoted
 from tillflow.functions.times import to_wall_clock
 from tillflow.schemas import DIRECTIONS, FACTS, PAYIN, PAYOUT, QUARANTINE, SUCCESS

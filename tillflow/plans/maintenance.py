@@ -1,4 +1,8 @@
-"""Reading ranges of the fact table, and repairing what append-only loading leaves in it."""
+"""Reading ranges of the fact table, and repairing what append-only loading leaves in it.
+
+Each repair is one commit, so the table stays readable if it fails, and each changes nothing when
+it is run a second time.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -8,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import time_literal, time_span, to_micros
-from tillflow.operators.joins import greatest_per_key, having_key_in, lacking_key_in
+from tillflow.operators.joins import greatest_per_key, having_key_in, not_yet_stored
 from tillflow.operators.sets import union_all
 from tillflow.operators.transactions import conform, conform_both, good_facts, has_bad_amount
 from tillflow.plans.silver import stored_marks
@@ -16,22 +20,26 @@ from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import FACTS, PAYIN, PAYOUT
 from tillflow.sources.inputs import read_input
 from tillflow.sources.table import Table
-from tillflow.workspace import materialize
+from tillflow.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-TRANSACTION_KEY = ("txn_type", "id")
+TRANSACTION_KEY = ["id", "txn_type"]
 # Which of a transaction's rows counts: the latest, then the greatest in the other columns.
-PRECEDENCE = ("ts", "status", "merchant_id", "txn_amount")
+PRECEDENCE = ["ts", "status", "merchant_id", "txn_amount"]
 
 
 @dataclass(frozen=True)
 class BackfillReport:
+    """How many missing rows a backfill added, and how many it could not."""
+
     appended: int = 0
     left_out_for_bad_amounts: int = 0
 
 
-def read_facts(facts: Table, txn_type: str | None = None, after: datetime | None = None) -> DataFrame:
+def read_facts(
+    facts: Table, txn_type: str | None = None, after: datetime | None = None
+) -> DataFrame:
     """The stored facts, optionally of one direction and strictly after a time (UTC if naive).
 
     Other months are never listed, the other direction is pruned as a partition, and Parquet
@@ -47,21 +55,24 @@ def backfill(facts: Table, payins: DataFrame, payouts: DataFrame) -> BackfillRep
     Only the facts in the time range of those rows are read. No direction's mark moves.
     """
     bronze = {PAYIN: payins, PAYOUT: payouts}
-    passed_over = [
+    marks = stored_marks(facts)
+    if not marks:
+        return BackfillReport()
+    passed_over = union_all(
         conform(bronze[txn_type].where(F.col("created_on") <= time_literal(mark)), txn_type)
-        for txn_type, mark in stored_marks(facts).items()
-    ]
-    span = time_span(union_all(passed_over), "ts") if passed_over else None
+        for txn_type, mark in marks.items()
+    ).drop("record")
+    span = time_span(passed_over, "ts")
     if span is None:
         return BackfillReport()
-    stored = facts.read(start=span[0], end=span[1])
-    missing = materialize(
-        lacking_key_in(union_all(passed_over).drop("record"), stored, [*TRANSACTION_KEY, "ts"])
-    )
-    counts = missing.agg(F.count_if(~has_bad_amount()), F.count_if(has_bad_amount())).first()
-    report = BackfillReport(*counts)
-    if report.appended:
-        facts.append(good_facts(missing))
+
+    stored = facts.read(start=span.first, end=span.last)
+    with Scratch(facts.spark) as scratch:
+        missing = scratch.materialize(not_yet_stored(passed_over, stored, [*TRANSACTION_KEY, "ts"]))
+        counts = missing.agg(F.count_if(~has_bad_amount()), F.count_if(has_bad_amount()))
+        report = BackfillReport(*counts.first())
+        if report.appended:
+            facts.append(good_facts(missing))
     return report
 
 
@@ -71,10 +82,12 @@ def one_row_per_transaction(facts: DataFrame) -> DataFrame:
     Rows without an id can't be matched to each other, so only their exact copies merge.
     """
     unmatched = F.when(F.col("id").isNull(), F.struct(*PRECEDENCE))
-    grouped = facts.groupBy("id", "txn_type", unmatched).agg(
-        F.max(F.struct(*PRECEDENCE)).alias("kept"), F.count("*").alias("source_rows")
+    return (
+        facts.groupBy(*TRANSACTION_KEY, unmatched)
+        .agg(F.max(F.struct(*PRECEDENCE)).alias("kept"), F.count("*").alias("source_rows"))
+        .select(*TRANSACTION_KEY, "kept.*", "source_rows")
+        .select(*FACTS.names, "source_rows")
     )
-    return grouped.select(*TRANSACTION_KEY, "kept.*", "source_rows").select(*FACTS.names, "source_rows")
 
 
 def compact(facts: Table) -> DataFrame:
@@ -98,7 +111,7 @@ def merge_by_id(facts: Table, payins: DataFrame, payouts: DataFrame) -> DataFram
     )
     is_unknown = F.col("stored_ts").isNull()
     changes = materialize(
-        incoming.join(stored, list(TRANSACTION_KEY), "left")
+        incoming.join(stored, TRANSACTION_KEY, "left")
         .where(is_unknown | (F.col("ts") > F.col("stored_ts")))
         .select(
             *FACTS.names,
@@ -106,7 +119,9 @@ def merge_by_id(facts: Table, payins: DataFrame, payouts: DataFrame) -> DataFram
             F.coalesce("stored_rows", F.lit(0)).alias("replaced_rows"),
         )
     )
-    facts.upsert(changes, TRANSACTION_KEY)
+    # Most changes are inserts. Written on their own, the few updated keys have a known size.
+    updated = materialize(changes.where(F.col("action") == "update").select(*TRANSACTION_KEY))
+    facts.upsert(changes, TRANSACTION_KEY, replacing=updated)
     return changes
 
 
@@ -116,30 +131,48 @@ def fact_range_scan(
     txn_type: str | None = PAYOUT,
     after: datetime | None = datetime(2024, 10, 1),
 ) -> DataFrame:
-    """Store the facts by month and direction, and read one direction after a time from there."""
+    """Store the facts by month and direction, and extract one direction after a time.
+
+    Returns the stored facts of ``txn_type`` strictly after ``after``, unchanged. Either may be
+    None. The layout does the work of an index: the rest of the table isn't read.
+    """
     facts = Warehouse.create(spark).facts()
-    facts.append(read_input(spark, data_dir, "fact_transactions"))
+    facts.replace(read_input(spark, data_dir, "fact_transactions"))
     return read_facts(facts, txn_type, after)
 
 
 def fact_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the transactions that the incremental load passed over, and return them."""
+    """Add the transactions that the incremental load passed over as too old.
+
+    A bronze row is missing if it is no later than the latest fact of its direction and no fact has
+    its direction, id and time. Returns the facts that were appended; missing rows with unreadable
+    amounts are left out and their number is logged.
+    """
     facts = Warehouse.create(spark, data_dir, "fact_transactions").facts()
     start = facts.version
     payins = read_input(spark, data_dir, "bronze_payins")
     report = backfill(facts, payins, read_input(spark, data_dir, "bronze_payouts"))
-    if report.left_out_for_bad_amounts:
-        log.warning("the backfill left out %s rows for bad amounts", report.left_out_for_bad_amounts)
+    if left_out := report.left_out_for_bad_amounts:
+        log.warning("the backfill left out %s rows for bad amounts", left_out)
     return facts.read(since=start)
 
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the fact table without replayed and superseded rows."""
+    """Rewrite the fact table without replayed and superseded rows.
+
+    Of the rows that share a direction and id, the latest stays. Returns the new content, with the
+    number of ``source_rows`` behind each row.
+    """
     return compact(Warehouse.create(spark, data_dir, "fact_transactions").facts())
 
 
 def fact_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the waiting bronze rows into the facts by transaction id, and list what changed."""
+    """Merge the waiting bronze rows into the facts by transaction id, and list what changed.
+
+    The latest bronze row of each direction and id is an ``insert`` if the facts lack that id, and
+    an ``update`` if it is later than all its facts, which it replaces. An unreadable amount
+    becomes null.
+    """
     facts = Warehouse.create(spark, data_dir, "fact_transactions").facts()
     payins = read_input(spark, data_dir, "bronze_payins")
     return merge_by_id(facts, payins, read_input(spark, data_dir, "bronze_payouts"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import parse_amount, strict_amount
-from tillflow.functions.json_values import text_at
 from tillflow.functions.names import quoted
 from tillflow.functions.times import parse_utc, to_wall_clock
 from tillflow.operators import incremental, pages, records, summary, transactions
@@ -17,9 +16,8 @@ from tillflow.sources.inputs import load_numbers, read_input
 
 def unpack_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every valid page, with the page's place in its scan and its flag."""
-    return pages.all_records(read_input(spark, data_dir, "feed_pages")).select(
-        *pages.SCAN_KEYS, "page_no", "has_next", "record_no", text_at("record", "id").alias("id")
-    )
+    landed = pages.record_fields(read_input(spark, data_dir, "feed_pages"), "id")
+    return landed.select(*pages.SCAN_KEYS, "page_no", "has_next", "record_no", "id")
 
 
 def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +43,12 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_utc_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's time as the feed wrote it and as an instant, null where it can't be read."""
-    sent = text_at("record", "created_on")
-    return pages.all_records(read_input(spark, data_dir, "feed_pages")).select(
+    return pages.record_fields(read_input(spark, data_dir, "feed_pages"), "created_on").select(
         "page_id",
         "record_no",
         "source_name",
-        sent.alias("sent"),
-        parse_utc(sent).alias("created_on"),
+        F.col("created_on").alias("sent"),
+        parse_utc("created_on").alias("created_on"),
     )
 
 

@@ -1,20 +1,23 @@
-"""Tables with one current row per id, which keep the late records and changes that marks lose."""
+"""Tables with one current row per id, which keep the late records and changes that marks lose.
+
+Every record on a valid page counts here, whatever its time and even on a stray page. The waiting
+polls are parsed together and reduced to one record per poll and id. Each poll is then merged in a
+commit of its own, so a failed merge leaves the state before it, and a poll is never merged twice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import parse_amount
-from tillflow.functions.json_values import text_at
 from tillflow.functions.times import parse_utc
-from tillflow.operators.joins import greatest_per_key, having_key_in
-from tillflow.operators.merchants import current_merchants
-from tillflow.operators.pages import all_records
-from tillflow.plans.bronze import split_polls
+from tillflow.operators.joins import greatest_per_key
+from tillflow.operators.merchants import current_merchants, identified
+from tillflow.operators.pages import of_feeds, record_fields
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import DOUBLE, INSTANT, INT, MERCHANTS, PAYINS, PAYOUTS, TEXT, columns
-from tillflow.sources.inputs import read_input
+from tillflow.sources.inputs import load_numbers, read_input
 from tillflow.sources.table import Table
-from tillflow.workspace import materialize
+from tillflow.workspace import Scratch
 
 CURRENT_TRANSACTIONS = columns(
     source_name=TEXT,
@@ -29,80 +32,93 @@ CURRENT_TRANSACTIONS = columns(
 CURRENT_MERCHANTS = columns(
     merchant_id=TEXT, name=TEXT, category=TEXT, kyc_status=TEXT, changed_in_poll=INT
 )
+# Among the records that one poll has for an id, the greatest in these columns wins.
+TRANSACTION_VALUES = ("created_on", "status", "merchant_id", "txn_amount")
 MERCHANT_VALUES = ("name", "category", "kyc_status")
 
 
 def transaction_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("current_transactions", CURRENT_TRANSACTIONS, time_column="created_on")
+    """One row per feed and transaction id, stored by day so that a merge rewrites little."""
+    return warehouse.table(
+        "current_transactions", CURRENT_TRANSACTIONS, time_column="created_on", period="day"
+    )
 
 
 def merchant_table(warehouse: Warehouse) -> Table:
+    """One row per merchant id."""
     return warehouse.table("current_merchants", CURRENT_MERCHANTS)
 
 
-def merge_transactions(table: Table, poll_no: int, pages: DataFrame) -> None:
-    """Let one poll's pay-ins and pay-outs replace the stored rows of their ids.
+def merge_transactions(table: Table, pages: DataFrame) -> None:
+    """Let the pay-ins and pay-outs of each new poll replace the stored rows of their ids.
 
-    Records without an id or a readable time are dropped. Only the months that hold a replaced row
-    are rewritten.
+    Records without an id or a readable time are dropped, and an unreadable amount becomes null.
     """
-    if table.holds(poll_no):
-        return
     key = ["id", "source_name"]
-    records = all_records(pages, PAYINS.name, PAYOUTS.name).select(
-        "source_name",
-        *(text_at("record", name).alias(name) for name in ("id", "merchant_id", "status")),
-        parse_amount(text_at("record", "txn_amount")).alias("txn_amount"),
-        parse_utc(text_at("record", "created_on")).alias("created_on"),
-    )
-    usable = records.where(F.col("id").isNotNull() & F.col("created_on").isNotNull())
-    winners = materialize(
-        greatest_per_key(usable, key, ["created_on", "status", "merchant_id", "txn_amount"])
-    )
-    known = having_key_in(table.read(), winners, key).select(*key, "first_poll")
-    merged = winners.join(known, key, "left").withColumns(
-        {"first_poll": F.coalesce("first_poll", F.lit(poll_no)), "last_poll": F.lit(poll_no)}
+    waiting = of_feeds(pages, PAYINS.name, PAYOUTS.name).where(table.awaits("poll_no"))
+    records = (
+        record_fields(waiting, "id", *TRANSACTION_VALUES)
+        .withColumn("created_on", parse_utc("created_on"))
+        .withColumn("txn_amount", parse_amount("txn_amount"))
     )
-    table.upsert(merged, key, step=poll_no)
-
-
-def merge_merchants(table: Table, poll_no: int, pages: DataFrame) -> None:
-    """Apply one poll's merchant records, whatever their time, noting the poll where values change.
+    with Scratch(table.spark) as scratch:
+        winners = greatest_per_key(records, [*key, "poll_no"], TRANSACTION_VALUES)
+        # Nulls are lowest, so a winner lacks a time only if all records of its id do.
+        winners = scratch.materialize(winners).dropna(subset=["id", "created_on"])
+        for poll_no in load_numbers("poll_no", winners):
+            polled = winners.where(F.col("poll_no") == poll_no)
+            stored = table.read().select(*key, "created_on", "first_poll")
+            replaced = scratch.materialize(stored.join(polled, key, "left_semi"))
+            merged = polled.join(replaced.drop("created_on"), key, "left").withColumns(
+                {"first_poll": F.coalesce("first_poll", "poll_no"), "last_poll": F.col("poll_no")}
+            )
+            table.upsert(merged, [*key, "created_on"], replacing=replaced, step=poll_no)
+
+
+def merge_merchants(table: Table, pages: DataFrame) -> None:
+    """Apply the merchant records of each new poll, noting the poll in which values change.
 
     A poll lists all merchants, so the table is rewritten whole. Nothing is deleted.
     """
-    values = F.struct(*(text_at("record", name).alias(name) for name in MERCHANT_VALUES))
-    polled = (
-        all_records(pages, MERCHANTS.name)
-        .groupBy(text_at("record", "id").alias("merchant_id"))
-        .agg(F.max(values).alias("polled"))
-        .where(F.col("merchant_id").isNotNull())
-    )
-    stored = table.read().select(
-        "merchant_id", F.struct(*MERCHANT_VALUES).alias("stored"), "changed_in_poll"
-    )
-    changed = F.col("polled").isNotNull() & ~F.col("polled").eqNullSafe(F.col("stored"))
-    merged = stored.join(polled, "merchant_id", "full").select(
-        "merchant_id",
-        F.coalesce("polled", "stored").alias("current"),
-        F.when(changed, poll_no).otherwise(F.col("changed_in_poll")).alias("changed_in_poll"),
-    )
-    table.replace(merged.select("merchant_id", "current.*", "changed_in_poll"), step=poll_no)
+    waiting = of_feeds(pages, MERCHANTS.name).where(table.awaits("poll_no"))
+    records = identified(record_fields(waiting, "id", *MERCHANT_VALUES))
+    values = F.struct(*MERCHANT_VALUES)
+    differs = ~F.col("polled").eqNullSafe(F.col("stored"))
+    last_change = F.coalesce(F.when(differs, F.col("poll_no")), "changed_in_poll")
+
+    with Scratch(table.spark) as scratch:
+        winners = records.groupBy("merchant_id", "poll_no").agg(F.max(values).alias("polled"))
+        winners = scratch.materialize(winners)
+        for poll_no in load_numbers("poll_no", winners):
+            merged = (
+                table.read()
+                .select("merchant_id", values.alias("stored"), "changed_in_poll")
+                .join(winners.where(F.col("poll_no") == poll_no), "merchant_id", "full")
+                .withColumn("current", F.coalesce("polled", "stored"))
+                .select("merchant_id", "current.*", last_change.alias("changed_in_poll"))
+            )
+            table.replace(merged, step=poll_no)
 
 
 def feed_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the polled pay-ins and pay-outs into a table with one row per feed and id."""
+    """Merge the polled pay-ins and pay-outs into a table with one row per feed and id.
+
+    Returns the table: each transaction as the last poll that showed it had it, with the
+    ``first_poll`` and ``last_poll`` in which it was seen.
+    """
     table = transaction_table(Warehouse.create(spark))
-    for poll_no, poll in split_polls(read_input(spark, data_dir, "feed_pages")):
-        merge_transactions(table, poll_no, poll)
+    merge_transactions(table, read_input(spark, data_dir, "feed_pages"))
     return table.read()
 
 
 def merchant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row per merchant, including changes sent under an old timestamp."""
+    """Keep one current row per merchant, including changes sent under an old timestamp.
+
+    The table starts from each merchant's latest bronze row. Returns it after all polls, with
+    ``changed_in_poll``: the last poll that added the merchant or changed a value, if any did.
+    """
     table = merchant_table(Warehouse.create(spark))
     start = current_merchants(read_input(spark, data_dir, MERCHANTS.table_name), *MERCHANT_VALUES)
     table.replace(start.withColumn("changed_in_poll", F.lit(None)))
-    for poll_no, poll in split_polls(read_input(spark, data_dir, "feed_pages")):
-        merge_merchants(table, poll_no, poll)
+    merge_merchants(table, read_input(spark, data_dir, "feed_pages"))
     return table.read()

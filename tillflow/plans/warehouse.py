@@ -57,6 +57,10 @@ class Warehouse:
         """Transactions that were set aside because of their amount."""
         return self.table("quarantined_transactions", schemas.QUARANTINE)
 
+    def merchant_totals(self) -> Table:
+        """The totals of every merchant id in the facts, from which the summary is made."""
+        return self.table("merchant_totals", schemas.MERCHANT_TOTALS)
+
     def summary(self) -> Table:
         """Money in, money out and transaction count per merchant."""
         return self.table("gold_merchant_pnl", schemas.SUMMARY)
@@ -71,6 +75,7 @@ class Warehouse:
             "bronze_load_log": self.load_log,
             "fact_transactions": self.facts,
             "quarantined_transactions": self.quarantine,
+            "merchant_totals": self.merchant_totals,
             "gold_merchant_pnl": self.summary,
         }
         return openers[name]()

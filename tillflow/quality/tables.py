@@ -20,8 +20,9 @@ _VALUE_COUNTS = columns(table_name=TEXT, column_name=TEXT, value=TEXT, count=LON
 def mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feed's stored mark with its bronze table and the facts.
 
-    Rows past a mark that is ``behind`` would be loaded again, and rows past the newest fact are
-    the backlog of the silver load.
+    Returns one row per feed. Its mark is ``behind``, ``equal`` to or ``ahead`` of its newest bronze
+    row. The ``rows_past_mark`` would be loaded a second time, and the ``backlog_rows``, which are
+    newer than the newest fact, are waiting for the silver load.
     """
     marks = feed_marks(read_input(spark, data_dir, "etl_watermark"), [feed.name for feed in FEEDS])
     newest_facts = fact_marks(read_input(spark, data_dir, "fact_transactions"))
@@ -82,7 +83,11 @@ def profile_text_columns(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the text columns of the bronze tables, which no constraint guards."""
+    """Profile the text columns of the bronze tables, which no constraint guards.
+
+    Returns one row per table and column: how many values are null, blank (empty or only spaces)
+    or padded with spaces, how many are different, and the length of the longest.
+    """
     names = [feed.table_name for feed in FEEDS]
     return profile_text_columns({n: read_all_columns(spark, data_dir, n) for n in names})
 
@@ -123,8 +128,12 @@ def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant ids whose transactions have no merchant record, or precede the first one."""
-    recorded = first_records(read_input(spark, data_dir, "bronze_merchants"))
+    """List the merchant ids whose transactions lack a merchant record or precede the first one.
+
+    Returns one row per id with the count, totals and time range of those transactions. The
+    ``reason`` is ``no_id``, ``unknown`` or ``before_record``.
+    """
+    recorded = materialize(first_records(read_input(spark, data_dir, "bronze_merchants")))
     recorded = recorded.withColumn("first_recorded", to_wall_clock("first_recorded"))
     reason = (
         F.when(F.col("merchant_id").isNull(), "no_id")

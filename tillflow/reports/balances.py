@@ -1,30 +1,37 @@
-"""Statements, balances and audit trails, in exact cents."""
+"""Statements, balances and audit trails, in exact cents.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Balances count settled transactions: successful pay-ins and pay-outs that name a merchant. No
+merchant record is needed.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import MONEY
+from tillflow.functions.amounts import MONEY, is_payable, to_cents
 from tillflow.functions.times import month_start
 from tillflow.operators.ordered import previous_values, running_sums
 from tillflow.operators.transactions import payable_facts, settled_facts
-from tillflow.schemas import FACTS, PAYIN, PAYOUT
+from tillflow.schemas import PAYIN, PAYOUT
 from tillflow.sources.inputs import read_input
 from tillflow.workspace import materialize
 
 
 def merchant_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's settled money in and out per month, with opening and closing balance.
+    """Give each merchant a monthly statement of settled money in and out.
 
-    From its first month on a merchant gets a line for every month in which anyone traded.
+    From its first month on, a merchant gets a line for every month in which anyone traded, its
+    quiet months included. A line's opening balance is the closing balance of the one before.
     """
+
+    def paid(txn_type: str) -> Column:
+        return F.sum(F.when(F.col("txn_type") == txn_type, F.col("amount")).otherwise(0))
+
     monthly = materialize(
         settled_facts(read_input(spark, data_dir, "fact_transactions"))
         .groupBy("merchant_id", month_start("ts").alias("traded_in"))
         .agg(
-            *(
-                F.sum(F.when(F.col("txn_type") == kind, F.col("amount")).otherwise(0)).alias(name)
-                for name, kind in (("paid_in", PAYIN), ("paid_out", PAYOUT))
-            ),
+            paid(PAYIN).alias("paid_in"),
+            paid(PAYOUT).alias("paid_out"),
             F.count("*").alias("txn_count"),
         )
     )
@@ -35,7 +42,8 @@ def merchant_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lead("traded_in").over(by_month).alias("trades_next"),
     ).withColumn("calendar", monthly.agg(F.collect_set("traded_in")).scalar())
 
-    def is_covered(month):
+    # A month with trade also gives the lines of the quiet months up to the merchant's next one.
+    def is_covered(month: Column) -> Column:
         before_next = F.coalesce(month < F.col("trades_next"), F.lit(True))
         return (month >= F.col("traded_in")) & before_next
 
@@ -56,16 +64,17 @@ def merchant_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each settled transaction with its merchant's balance at that instant, flagging overdrafts."""
+    """Give each settled transaction its merchant's balance at that instant.
+
+    Transactions at the same instant share one balance. A pay-out that leaves the balance below
+    zero is flagged as ``overdrawn``.
+    """
     is_payout = F.col("txn_type") == PAYOUT
     kept = ["merchant_id", "id", "txn_type", "ts"]
     movements = settled_facts(read_input(spark, data_dir, "fact_transactions")).select(
         *kept, F.when(is_payout, -F.col("amount")).otherwise(F.col("amount")).alias("signed_amount")
     )
-    balances = running_sums(
-        movements, ["merchant_id"], ["ts"], {"balance": "signed_amount"}, ties_together=True
-    )
-    return balances.select(
+    return running_sums(movements, ["merchant_id"], ["ts"], {"balance": "signed_amount"}).select(
         *kept,
         F.col("signed_amount").cast(MONEY),
         F.col("balance").cast(MONEY),
@@ -74,37 +83,28 @@ def merchant_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payout_fifo_funding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace which pay-ins fund each pay-out, oldest money first.
+    """Trace which pay-ins fund each pay-out, oldest money first, for settlement reports.
+
+    A merchant's pay-ins are laid end to end on a line of money, and so are its pay-outs. Returns
+    one row per pay-out and pay-in whose stretches overlap, with the ``amount`` of the overlap.
+    Money paid out beyond all pay-ins has a null pay-in. Exact copies of a fact count once.
 
-    A merchant's pay-ins are laid end to end on a line of money, and so are its pay-outs. Two
-    stretches overlap from where the later of them starts. Walking the starts in order and pairing
-    each with the stretch of the other direction that is open there finds every overlap once,
-    without a range join. Money paid out beyond all pay-ins has a null pay-in.
+    Two stretches overlap from where the later of them starts. Walking the starts in order and
+    pairing each with the stretch of the other direction that is open there finds every overlap
+    once, without a range join.
     """
-    facts = settled_facts(read_input(spark, data_dir, "fact_transactions"))
-    once = facts.where(F.col("id").isNotNull()).select(*FACTS.names).drop("status").distinct()
-    laid_out = running_sums(
-        payable_facts(once).drop("txn_amount"),
-        ["merchant_id", "txn_type"],
-        ["ts", "id", "amount"],
-        {"end": "amount"},
-    )
-    is_payin = F.col("txn_type") == PAYIN
-    # A last pay-in without id or end stands for all the money that a merchant never took in.
-    shortfalls = laid_out.where(is_payin).groupBy("merchant_id", "txn_type")
-    stretches = laid_out.withColumn("start", F.col("end") - F.col("amount")).unionByName(
-        shortfalls.agg(F.sum("amount").alias("start")), allowMissingColumns=True
-    )
-    stretch = F.struct("id", "ts", "end")
-    starts = stretches.select(
+    is_payin, stretch = F.col("txn_type") == PAYIN, F.struct("id", "ts", "end")
+    starts = _stretches(read_input(spark, data_dir, "fact_transactions")).select(
         "merchant_id",
+        "rough_start",
         "start",
         "txn_type",
         F.when(is_payin, stretch).alias("payin"),
         F.when(~is_payin, stretch).alias("payout"),
     )
+    order = ["rough_start", "start", "txn_type"]
     still_open = {"open_payin": "payin", "open_payout": "payout"}
-    pairs = previous_values(starts, ["merchant_id"], ["start", "txn_type"], still_open).withColumns(
+    pairs = previous_values(starts, ["merchant_id"], order, still_open).withColumns(
         {own: F.coalesce(own, earlier) for earlier, own in still_open.items()}
     )
     overlap = F.least("payin.end", "payout.end") - F.col("start")
@@ -118,17 +118,49 @@ def payout_fifo_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stretches(facts: DataFrame) -> DataFrame:
+    """Where each transaction starts and ends on the line of its merchant and direction."""
+    flow, order = ["merchant_id", "txn_type"], ["ts", "id", "txn_amount"]
+    once = materialize(
+        settled_facts(facts)
+        .where(F.col("id").isNotNull() & is_payable("txn_amount"))
+        .select("id", "ts", "txn_amount", *flow)
+        .distinct()
+        .withColumn("amount", to_cents("txn_amount"))
+    )
+    laid_out = running_sums(once, flow, order, {"end": "amount"}).select(
+        *flow, "id", "ts", (F.col("end") - F.col("amount")).alias("start"), "end"
+    )
+    # A last pay-in without id or end stands for all the money that a merchant never took in.
+    taken_in = once.where(F.col("txn_type") == PAYIN).groupBy(*flow)
+    shortfalls = taken_in.agg(F.sum("amount").alias("start"))
+    stretches = laid_out.unionByName(shortfalls, allowMissingColumns=True)
+    # Wide decimals are slow to sort. The nearest double settles nearly every comparison.
+    return materialize(stretches.withColumn("rough_start", F.col("start").cast("double")))
+
+
 def audit_monetary_sample(spark: SparkSession, data_dir: str, interval: int = 10_000) -> DataFrame:
-    """A repeatable audit sample: one pick for every ``interval`` of money moved per direction.
+    """Draw a repeatable audit sample: one pick for every ``interval`` of money moved.
 
-    A transaction is drawn when the running total passes a multiple of the interval within it, so
-    its chance grows with its amount and every amount of a whole interval or more is drawn.
+    Each direction's transactions are added up in time order, whatever their status. One is drawn
+    when the running total passes a multiple of the interval within it, so its chance grows with
+    its amount and every amount of a whole interval or more is drawn. ``picks`` counts the
+    multiples that it passed.
     """
     order = ["ts", "id", "merchant_id", "amount"]
-    facts = payable_facts(read_input(spark, data_dir, "fact_transactions")).select("txn_type", *order)
-    picks = F.expr(f"running_total DIV {interval} - (running_total - amount) DIV {interval}")
+    facts = payable_facts(read_input(spark, data_dir, "fact_transactions"))
+    # Exact copies follow one another, so each row gets a number that tells it from its copies.
+    numbered = materialize(
+        facts.select("txn_type", *order, F.monotonically_increasing_id().alias("row_no"))
+    )
+
+    def intervals_in(total: Column) -> Column:
+        return F.call_function("div", total.cast("bigint"), F.lit(interval))
+
+    total = F.col("running_total")
+    picks = intervals_in(total) - intervals_in(total - F.col("amount"))
     return (
-        running_sums(facts, ["txn_type"], order, {"running_total": "amount"})
+        running_sums(numbered, ["txn_type"], [*order, "row_no"], {"running_total": "amount"})
         .where(picks > 0)
         .select(
             "txn_type",
@@ -136,7 +168,7 @@ def audit_monetary_sample(spark: SparkSession, data_dir: str, interval: int = 10
             "merchant_id",
             "ts",
             F.col("amount").cast(MONEY),
-            F.col("running_total").cast(MONEY),
+            total.cast(MONEY),
             picks.alias("picks"),
         )
     )

@@ -40,16 +40,22 @@ def daily_flows(facts: DataFrame) -> DataFrame:
 
 
 def daily_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored dashboard table of ``daily_flows``."""
+    """Rebuild the daily dashboard table of transactions, money and active merchants.
+
+    One row per day, direction and status. Statuses are trimmed and put in upper case, and a
+    missing one is ``UNKNOWN``. ``share_of_day`` is the row's part of its day and direction.
+    """
     table = Warehouse.create(spark).table("daily_flow_totals", DAILY_FLOWS)
     table.replace(daily_flows(read_input(spark, data_dir, "fact_transactions")))
     return table.read()
 
 
 def category_kyc_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money in and out by current category and KYC status, with subtotals and a grand total.
+    """Total the money in and out by category and KYC status, with subtotals and a grand total.
 
-    ``level`` tells a subtotal from a group whose category or status really is null.
+    Each fact counts once, under its merchant's latest record; facts without a merchant are left
+    out. ``level`` is ``both``, ``category``, ``kyc`` or ``total``, and so tells a subtotal from a
+    group whose category or status really is null.
     """
     totals = summarize(read_input(spark, data_dir, "fact_transactions"), ["merchant_id"])
     merchants = read_input(spark, data_dir, "bronze_merchants")
@@ -63,14 +69,18 @@ def category_kyc_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_merchants_by_category(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The merchants with the most settled pay-in money per category and month, and their share."""
+    """Rank the merchants with the most settled pay-in money in each category and month.
+
+    Merchants count under their latest category and name, and equal volumes are ranked by id.
+    Returns the first ``places``, each with its ``share`` of the category's volume in that month.
+    """
     facts = read_input(spark, data_dir, "fact_transactions")
-    merchants = current_merchants(read_input(spark, data_dir, "bronze_merchants"), "category", "name")
+    merchants = read_input(spark, data_dir, "bronze_merchants")
     volumes = (
         payable_facts(facts.where((F.col("txn_type") == PAYIN) & (F.col("status") == SUCCESS)))
         .groupBy("merchant_id", month_start("ts").alias("month"))
         .agg(F.sum("amount").cast(MONEY).alias("volume"))
-        .join(merchants, "merchant_id")
+        .join(current_merchants(merchants, "category", "name"), "merchant_id")
     )
     group = ["month", "category"]
     totals = volumes.groupBy(*group).agg(F.sum("volume").cast("double").alias("total"))
@@ -89,7 +99,12 @@ def top_merchants_by_category(spark: SparkSession, data_dir: str, places: int =
 
 
 def payin_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly success rates by payment method and tag, counting each pay-in once as it ended."""
+    """Compare weekly pay-in success rates by payment method and tag.
+
+    Each id counts once, with the status, method and week of its latest row, and under every tag
+    that any of its rows has. ``success_rate`` is the share of successes among the pay-ins that
+    either succeeded or failed.
+    """
     payins = read_input(spark, data_dir, "bronze_payins").where(F.col("id").isNotNull())
     cleaned = payins.withColumns(
         {"status": F.upper(F.trim("status")), "pay_method": F.lower(F.trim("pay_method"))}

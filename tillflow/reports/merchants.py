@@ -11,6 +11,7 @@ from tillflow.operators.summary import add_up, summarize
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import BOOLEAN, INSTANT, INT, PAYIN, SUCCESS, TEXT, columns
 from tillflow.sources.inputs import read_input
+from tillflow.workspace import materialize
 
 MERCHANT_HISTORY = columns(
     merchant_id=TEXT,
@@ -33,10 +34,10 @@ def _records_by_time(merchants: DataFrame, *values: str) -> DataFrame:
 def merchant_versions(merchants: DataFrame) -> DataFrame:
     """One row per period in which a merchant's name, category and KYC status stayed the same."""
     values = ("name", "category", "kyc_status")
-    records = _records_by_time(merchants, *values).select(
+    records = materialize(_records_by_time(merchants, *values)).select(
         "merchant_id", F.col("created_on").alias("valid_from"), F.struct(*values).alias("state")
     )
-    changes = (
+    changes = materialize(
         previous_values(records, ["merchant_id"], ["valid_from"], {"before": "state"})
         .where(~F.col("state").eqNullSafe(F.col("before")))
         .select(*records.columns, F.lit(1).alias("one"))
@@ -58,24 +59,33 @@ def merchant_versions(merchants: DataFrame) -> DataFrame:
 
 
 def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored history table of ``merchant_versions``."""
+    """Turn the repeated merchant records into a stored history with one row per version.
+
+    A record starts a version if its name, category or KYC status differs from the one before.
+    A version holds from ``valid_from`` up to, but not including, ``valid_to``, which is null for
+    the current one.
+    """
     table = Warehouse.create(spark).table("merchant_history", MERCHANT_HISTORY)
     table.replace(merchant_versions(read_input(spark, data_dir, "bronze_merchants")))
     return table.read()
 
 
 def pnl_as_of_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's money in and out by the KYC status that held at the time.
+    """Total each merchant's money in and out by the KYC status that held at the time.
 
-    Unlike in the summary, every transaction counts exactly once.
+    Unlike in the summary, every transaction counts exactly once. Those from before their
+    merchant's first record, or without any, are totalled with ``registered`` false.
     """
     records = _records_by_time(read_input(spark, data_dir, "bronze_merchants"), "kyc_status")
     statuses = records.select("merchant_id", to_wall_clock("created_on").alias("at"), "kyc_status")
-    spans = statuses.groupBy("merchant_id").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    spans = statuses.groupBy("merchant_id").agg(
+        F.min("at").alias("first"), F.max("at").alias("last")
+    )
     # Facts before a merchant's first record need no time and those after its last can share one,
     # so nearly all of them are totalled before the as-of join.
     at = F.when(F.col("ts") >= F.col("first"), F.least("ts", "last"))
-    facts = lookup(read_input(spark, data_dir, "fact_transactions"), spans, ["merchant_id"])
+    facts = read_input(spark, data_dir, "fact_transactions")
+    facts = lookup(facts, materialize(spans), ["merchant_id"])
     totals = summarize(facts, ["merchant_id", at.alias("at")])
     return add_up(
         join_as_of(totals, statuses, ["merchant_id"], "at"),
@@ -88,7 +98,11 @@ def pnl_as_of_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sign-up month, the share of its merchants with successful pay-ins in later months."""
+    """Show for each sign-up month what share of its merchants is trading in each later month.
+
+    A merchant's ``cohort`` is the month of its first record, and it is ``active`` in a month with
+    a successful pay-in. Returns a row for every month with facts, from the cohort's own on.
+    """
     facts = read_input(spark, data_dir, "fact_transactions").withColumn("month", month_start("ts"))
     cohorts = first_records(read_input(spark, data_dir, "bronze_merchants")).select(
         "merchant_id", month_start(to_wall_clock("first_recorded")).alias("cohort")
@@ -113,9 +127,10 @@ def merchant_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dormant_merchants(spark: SparkSession, data_dir: str, quiet_days: int = 90) -> DataFrame:
-    """The merchants that never traded, which the summary omits, and those that have gone quiet.
+    """List the merchants that never traded, which the summary omits, and those gone quiet.
 
-    Idle days are counted up to the date of the newest fact.
+    ``state`` is ``never``, or ``dormant`` after ``quiet_days`` without a transaction. Idle days are
+    counted up to the date of the newest fact, so the report doesn't depend on when it is run.
     """
     facts = read_input(spark, data_dir, "fact_transactions")
     activity = facts.groupBy("merchant_id").agg(

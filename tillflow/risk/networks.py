@@ -1,6 +1,6 @@
 """How merchants are tied to each other: by names, bank accounts and pay-outs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.text import normal_name
@@ -14,6 +14,10 @@ from tillflow.workspace import materialize
 
 BANK_ACCOUNT = ["account_no", "bank_code"]
 
+# Nodes of the payment graph are ids behind one letter that tells their kind.
+_MERCHANT = "m"
+_ACCOUNT = "a"
+
 
 def group_merchants(merchants: DataFrame, links: DataFrame) -> DataFrame:
     """Add to distinct merchants the ``group_id`` and ``group_size`` that links ``(a, b)`` give."""
@@ -25,8 +29,12 @@ def group_merchants(merchants: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def linked_merchant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the merchants that share bank accounts, directly or through others, for KYC checks."""
-    accounts = read_input(spark, data_dir, "bronze_accounts").where(F.col("merchant_id").isNotNull())
+    """Group the merchants that share bank accounts, directly or through others, for KYC checks.
+
+    Returns every merchant that has an account record, with the smallest id of its group as
+    ``group_id`` and the ``group_size``. A merchant that shares nothing is a group of one.
+    """
+    accounts = read_input(spark, data_dir, "bronze_accounts").dropna(subset="merchant_id")
     holders = accounts.select(*BANK_ACCOUNT, F.col("merchant_id").alias("a")).dropna()
     # Linking each holder to the account's first one connects them without listing all pairs.
     first_holders = holders.groupBy(*BANK_ACCOUNT).agg(F.min("a").alias("b"))
@@ -35,41 +43,60 @@ def linked_merchant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_merchant_fund_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchants that money from KYC-rejected merchants can reach, and in how few pay-outs.
+    """Find the merchants that money from KYC-rejected merchants can reach.
 
-    Accounts are nodes of the graph too. An account with many payers and many owners thus costs
-    the sum of the two in edges and not their product, and every payment is two steps.
+    A merchant pays another by a successful pay-out to an account that the other has ever owned.
+    Returns the rejected merchants and all that they reach, however far: the fewest payments that
+    it takes as ``hops``, and the smallest rejected id at that distance as ``source_id``.
     """
-
-    def node(kind: str, column: str):
-        return F.concat(F.lit(kind), column)
-
-    merchant, account = "m", "a"
-    payments = (
-        read_input(spark, data_dir, "bronze_payouts")
-        .where(F.col("status") == SUCCESS)
-        .select(node(merchant, "merchant_id").alias("parent"), node(account, "account_id").alias("node"))
-    )
-    ownerships = read_input(spark, data_dir, "bronze_accounts").select(
-        node(account, "id"), node(merchant, "merchant_id")
-    )
     records = identified(read_input(spark, data_dir, "bronze_merchants"))
     records = records.withColumn("is_rejected", F.col("kyc_status") == "REJECTED")
-    rejected = greatest_per_key(records, ["merchant_id"], ["created_on", "is_rejected"])
-    sources = rejected.where("is_rejected").select(node(merchant, "merchant_id").alias("node"))
-
-    reached = nearest_sources(payments.union(ownerships), sources)
-    return reached.where(F.col("node").startswith(merchant)).select(
+    latest = greatest_per_key(records, ["merchant_id"], ["created_on", "is_rejected"])
+    rejected = latest.where("is_rejected").select(_node(_MERCHANT, "merchant_id").alias("node"))
+    edges = _payment_edges(
+        read_input(spark, data_dir, "bronze_payouts"),
+        read_input(spark, data_dir, "bronze_accounts"),
+    )
+    reached = nearest_sources(edges, rejected).where(F.col("node").startswith(_MERCHANT))
+    return reached.select(
         F.substr("node", F.lit(2)).alias("merchant_id"),
-        (F.col("hops") / 2).cast("int").alias("hops"),
+        F.col("distance").alias("hops"),
         F.substr("source", F.lit(2)).alias("source_id"),
     )
 
 
+def _node(kind: str, id_column: str) -> Column:
+    return F.concat(F.lit(kind), id_column)
+
+
+def _payment_edges(payouts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Who pays whom, as edges for ``nearest_sources``.
+
+    An account that has had several owners is a node of its own, from which they are reached at no
+    further distance. It thus costs the sum of its payers and owners in edges, not their product.
+    """
+    holdings = accounts.select(
+        F.col("id").alias("account_id"), _node(_MERCHANT, "merchant_id").alias("owner")
+    ).dropna()
+    account = _node(_ACCOUNT, "account_id")
+    payee = F.when(F.min("owner") == F.max("owner"), F.min("owner")).otherwise(account)
+    payees = materialize(holdings.groupBy("account_id").agg(payee.alias("payee")))
+
+    paid = payouts.where(F.col("status") == SUCCESS).join(payees, "account_id")
+    shared = holdings.join(payees.where(F.col("payee").startswith(_ACCOUNT)), "account_id")
+    return (
+        paid.select(_node(_MERCHANT, "merchant_id"), "payee", F.lit(1))
+        .union(shared.select("payee", "owner", F.lit(0)))
+        .toDF("parent", "node", "length")
+    )
+
+
 def similar_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that several ids share (distance 0) or that are one edit apart (distance 1).
+    """Find the merchant names that are shared or nearly equal.
 
-    The summary groups by name, so it merges the first kind and splits the second.
+    The summary groups by name, so it merges the first kind and splits the second. Names are
+    compared as ``normal_name``. Returns one row at ``distance`` 0 for each name that several ids
+    use, and one at distance 1 for each pair that is one edit apart, with the ids using each.
     """
     names = materialize(
         identified(read_input(spark, data_dir, "bronze_merchants"))

@@ -1,13 +1,14 @@
 """Checks on single payments: odd amounts, bursts, double charges, retries and refunds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import MONEY, parse_amount, text_to_cents, to_cents
 from tillflow.functions.times import DAY, MINUTE, Micros, duration
 from tillflow.operators.graphs import follow_parents
-from tillflow.operators.joins import greatest_per_key, lookup
+from tillflow.operators.joins import greatest_per_key, having_key_in, lookup
 from tillflow.operators.ordered import join_as_of, previous_values, running_sums
+from tillflow.operators.quantiles import exact_quantiles
 from tillflow.operators.transactions import payable_facts
 from tillflow.schemas import SUCCESS
 from tillflow.sources.inputs import read_input
@@ -23,66 +24,68 @@ def _merchant_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_outliers(
     spark: SparkSession, data_dir: str, fewest_rows: int = 20, spreads: int = 3
 ) -> DataFrame:
-    """Transactions more than ``spreads`` interquartile ranges above their merchant's upper quartile.
+    """Flag the transactions whose amount lies far above what is usual for their merchant.
 
-    The quartiles are exact. They come from running counts of each different amount, so no task
-    holds all of a merchant's amounts.
+    Per merchant and direction with at least ``fewest_rows`` positive amounts, ``q1`` and ``q3``
+    are the amounts a quarter and three quarters of the way up. Returns the transactions above
+    ``q3`` by more than ``spreads`` times the distance between the two.
     """
     facts = payable_facts(_merchant_facts(spark, data_dir))
-    amounts = facts.groupBy(*_MERCHANT_FLOW, "amount").count()
-    ranked = running_sums(amounts, _MERCHANT_FLOW, ["amount"], {"position": "count"})
-    sizes = ranked.groupBy(*_MERCHANT_FLOW).agg(F.sum("count").alias("rows"))
-
-    def quartile(number: int):
-        reached = F.col("position") * 4 >= F.col("rows") * number
-        return F.min(F.when(reached, F.col("amount"))).alias(f"q{number}")
-
-    quartiles = (
-        lookup(ranked, sizes.where(F.col("rows") >= fewest_rows), _MERCHANT_FLOW, "inner")
-        .groupBy(*_MERCHANT_FLOW)
-        .agg(quartile(1), quartile(3))
+    shares = {"q1": 0.25, "q3": 0.75}
+    quartiles = materialize(
+        exact_quantiles(facts, _MERCHANT_FLOW, "txn_amount", shares, fewest_rows)
+        .withColumns({name: to_cents(name) for name in shares})
         .withColumn("fence", F.col("q3") + spreads * (F.col("q3") - F.col("q1")))
     )
+    in_money = [F.col(name).cast(MONEY) for name in ("amount", "q1", "q3")]
     return (
         lookup(facts, quartiles, _MERCHANT_FLOW, "inner")
         .where(F.col("amount") > F.col("fence"))
-        .select("id", *_MERCHANT_FLOW, "ts", *(F.col(c).cast(MONEY) for c in ("amount", "q1", "q3")))
+        .select("id", *_MERCHANT_FLOW, "ts", *in_money)
     )
 
 
 def merchant_peak_velocity(spark: SparkSession, data_dir: str, span: Micros = DAY) -> DataFrame:
-    """Each merchant's busiest 24 hours per direction, as a basis for transaction limits.
+    """Find each merchant's busiest 24 hours per direction, as a basis for transaction limits.
+
+    Returns the most transactions within any ``span``, when the first such span ended, the amount
+    in it, and the number of all the merchant's transactions. Every status counts.
 
     A transaction enters the span at its time and leaves it a day later, so the sliding count is a
-    running sum. At one instant departures come first, and the last arrival sees the whole span.
+    running sum over arrivals and departures.
     """
     amount = F.coalesce(to_cents("txn_amount"), F.lit(0))
     facts = _merchant_facts(spark, data_dir).select(*_MERCHANT_FLOW, "ts", amount.alias("amount"))
-    step, is_arrival = F.col("step"), F.col("step") == 1
+    is_arrival = F.col("step") == 1
     events = facts.withColumn("step", F.explode(F.lit([1, -1]))).withColumns(
         {
             "ts": F.when(is_arrival, F.col("ts")).otherwise(F.col("ts") + duration(span)),
             "amount": F.when(is_arrival, F.col("amount")).otherwise(-F.col("amount")),
         }
     )
-    spans = running_sums(events, _MERCHANT_FLOW, ["ts", "step"], {"held": "step", "money": "amount"})
-    peak = F.min(F.struct((-F.col("held")).alias("negated"), "ts", "money"))
+    peak = F.min(F.struct((-F.col("held")).alias("negated_count"), "ts", "money"))
     return (
-        spans.where(is_arrival)
+        running_sums(events, _MERCHANT_FLOW, ["ts"], {"held": "step", "money": "amount"})
+        .where(is_arrival)
         .groupBy(*_MERCHANT_FLOW)
         .agg(
-            (-peak["negated"]).alias("peak_count"),
+            (-peak["negated_count"]).alias("peak_count"),
             peak["ts"].alias("peak_end"),
             peak["money"].cast(MONEY).alias("peak_amount"),
-            F.sum(step).alias("txn_count"),
+            F.count("*").alias("txn_count"),
         )
     )
 
 
 def double_charges(spark: SparkSession, data_dir: str, within: Micros = 5 * MINUTE) -> DataFrame:
-    """Successful pay-ins that repeat a payer's charge at a merchant soon after, under another id."""
+    """Find the payers that were charged the same amount twice by a merchant within minutes.
+
+    Among the successful pay-ins of one payer, merchant and amount, an id counts once, at its
+    earliest time, so a row that was merely stored twice is no double charge. Returns each pay-in
+    that follows the one before it ``within`` that time, with that one's id and time.
+    """
     charge = ["payer_id", "merchant_id", "txn_amount"]
-    payins = (
+    payins = materialize(
         read_input(spark, data_dir, "bronze_payins")
         .where(F.col("status") == SUCCESS)
         .withColumn("txn_amount", parse_amount("txn_amount"))
@@ -99,14 +102,18 @@ def double_charges(spark: SparkSession, data_dir: str, within: Micros = 5 * MINU
 
 
 def payin_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each retried pay-in to its first attempt, and tell whether any attempt succeeded.
+    """Trace each retried pay-in to its first attempt, and tell whether the payment came through.
 
-    A chain is ``dangling`` if its first known attempt names a pay-in that isn't stored, and a
-    ``loop`` if it has no first attempt.
+    Returns one row per pay-in that retries another: the ``root_id`` of its chain, its ``depth``,
+    and whether any attempt of the chain succeeded. The ``outcome`` is ``complete``, ``dangling``
+    if the root retries a pay-in that isn't stored, or ``loop`` if the chain has no root.
     """
+    payins = read_input(spark, data_dir, "bronze_payins").where(F.col("id").isNotNull())
+    # Few pay-ins have a part in any chain, and only those are grouped.
+    links = payins.where(F.col("retry_of").isNotNull())
+    involved = materialize(links.select(F.explode(F.array("id", "retry_of")).alias("id")))
     attempts = materialize(
-        read_input(spark, data_dir, "bronze_payins")
-        .where(F.col("id").isNotNull())
+        having_key_in(payins, involved, ["id"])
         .groupBy(F.col("id").alias("node"))
         .agg(
             F.min("retry_of").alias("parent"),
@@ -116,8 +123,8 @@ def payin_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     retries = attempts.where(F.col("parent").isNotNull())
     stored = attempts.select(F.col("node").alias("parent"))
     traced = follow_parents(lookup(retries, stored, ["parent"], "left_semi"))
-    cut_off = lookup(retries, stored, ["parent"], "left_anti").select("node", "node", F.lit(0))
-    chains = traced.union(cut_off).join(retries.select("node", "paid"), "node")
+    own_roots = lookup(retries, stored, ["parent"], "left_anti").select("node", "node", F.lit(0))
+    chains = traced.union(own_roots).join(retries.select("node", "paid"), "node")
 
     by_root = chains.groupBy("root").agg(F.bool_or("paid").alias("retry_paid"))
     roots = by_root.join(attempts.withColumnRenamed("node", "root"), "root").select(
@@ -135,13 +142,22 @@ def payin_retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set refunds against the pay-ins they pay back, to find those too high or without a pay-in."""
+    """Set refunds against the pay-ins they pay back, to find those too high or without a pay-in.
+
+    Only successful rows count, each id once with its greatest amount. Returns one row per refunded
+    pay-in id: the number and sum of its refunds, the amount ``paid``, and a ``verdict`` of
+    ``partial``, ``full``, ``over`` or ``no_payin``.
+    """
 
     def successful(table: str) -> DataFrame:
         rows = read_input(spark, data_dir, table).withColumn("amount", text_to_cents("txn_amount"))
         return rows.where((F.col("status") == SUCCESS) & F.col("id").isNotNull())
 
-    payins = successful("bronze_payins").groupBy(F.col("id").alias("payin_id"))
+    payins = (
+        successful("bronze_payins")
+        .groupBy(F.col("id").alias("payin_id"))
+        .agg(F.max("amount").cast(MONEY).alias("paid"))
+    )
     refunds = (
         successful("bronze_payouts")
         .where(F.col("refund_of").isNotNull())
@@ -158,30 +174,34 @@ def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(refunded == paid, "full")
         .otherwise("over")
     )
-    amounts_paid = payins.agg(F.max("amount").cast(MONEY).alias("paid"))
-    return refunds.join(amounts_paid, "payin_id", "left").withColumn("verdict", verdict)
+    return refunds.join(payins, "payin_id", "left").withColumn("verdict", verdict)
 
 
 def payout_account_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pay-outs to an account that was unknown, not yet registered or someone else's at the time."""
-    records = read_input(spark, data_dir, "bronze_accounts").select(
-        F.col("id").alias("account_id"), "created_on", F.col("merchant_id").alias("owner_id")
+    """Find the pay-outs sent to an account that wasn't the merchant's own at the time.
+
+    Each pay-out is set against the latest record of its account up to its own time. Returns those
+    with a ``finding``: ``unknown_account``, ``not_yet_registered``, or ``other_owner`` with the
+    ``owner_id``.
+    """
+    records = (
+        read_input(spark, data_dir, "bronze_accounts")
+        .withColumnsRenamed({"id": "account_id", "merchant_id": "owner_id"})
+        .where(F.col("account_id").isNotNull())
     )
-    records = records.where(F.col("account_id").isNotNull())
-    owners = greatest_per_key(records, ["account_id", "created_on"], ["owner_id"])
-    latest = greatest_per_key(records, ["account_id"], ["created_on", "owner_id"])
     payouts = (
         read_input(spark, data_dir, "bronze_payouts")
         .where(F.col("account_id").isNotNull())
         .select(F.col("id").alias("payout_id"), "merchant_id", "account_id", "created_on")
     )
     # Most pay-outs go to the account's present owner and need no look at its history.
-    known = lookup(payouts, latest.toDF("account_id", "owned_since", "present_owner"), ["account_id"])
-    is_plain = (F.col("created_on") >= F.col("owned_since")) & (
-        F.col("merchant_id") == F.col("present_owner")
-    )
-    doubtful = known.where(~is_plain.eqNullSafe(True)).drop("present_owner")
+    present = greatest_per_key(records, ["account_id"], ["created_on", "owner_id"])
+    present = present.toDF("account_id", "owned_since", "present_owner")
+    is_own = F.col("merchant_id") == F.col("present_owner")
+    is_plain = is_own & (F.col("created_on") >= F.col("owned_since"))
+    doubtful = lookup(payouts, present, ["account_id"]).where(~is_plain.eqNullSafe(True))
 
+    owners = greatest_per_key(records, ["account_id", "created_on"], ["owner_id"])
     owner = F.col("version.owner_id")
     finding = (
         F.when(F.col("owned_since").isNull(), "unknown_account")
@@ -189,7 +209,7 @@ def payout_account_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~(owner == F.col("merchant_id")).eqNullSafe(True), "other_owner")
     )
     return (
-        join_as_of(doubtful, owners, ["account_id"], "created_on")
+        join_as_of(doubtful.drop("present_owner"), owners, ["account_id"], "created_on")
         .select(*payouts.columns, finding.alias("finding"), owner)
         .where(F.col("finding").isNotNull())
     )

@@ -11,6 +11,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Stored JSON values must come back as they were sent; shredding would retype their numbers.
+    "spark.sql.variant.inferShreddingSchema": "false",
 }
 
 RECOMMENDED_SETTINGS = {

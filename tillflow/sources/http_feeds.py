@@ -19,7 +19,7 @@ from tillflow.schemas import BOOLEAN, FEED_PAGES, FEEDS, LONG, TEXT, Feed, colum
 from tillflow.sources import http_pages
 from tillflow.sources.http_pages import HttpTransport, RetryPolicy
 from tillflow.sources.inputs import small_table
-from tillflow.workspace import new_folder
+from tillflow.workspace import Scratch
 
 cloudpickle.register_pickle_by_value(http_pages)
 
@@ -30,7 +30,7 @@ _FETCHED = columns(FEED_PAGES, ends_scan=BOOLEAN)
 def endpoints_under(
     spark: SparkSession, base_urls: Sequence[str], feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
-    """The ``ENDPOINTS`` of services that offer their feeds as ``/payins``, ``/payouts`` and so on."""
+    """The ``ENDPOINTS`` of services whose feeds are at ``/payins``, ``/payouts`` and so on."""
     rows = [
         (feed.name, endpoint_id, f"{base.rstrip('/')}/{feed.name}s")
         for endpoint_id, base in enumerate(base_urls, start=1)
@@ -40,7 +40,7 @@ def endpoints_under(
 
 
 def gives_up(policy: RetryPolicy) -> Column:
-    """Whether the ``failed_requests`` before a landed page are more than ``policy`` puts up with."""
+    """Whether ``policy`` gives up on the ``failed_requests`` that came before a landed page."""
 
     def is_retriable(answer: Column) -> Column:
         status = answer["http_status"]
@@ -66,13 +66,12 @@ class FeedClient:
     first_wave_runs: int = 8
     widest_wave_runs: int = 4096
 
-    def fetch_poll(self, endpoints: DataFrame, poll_no: int) -> DataFrame:
+    def fetch_poll(self, endpoints: DataFrame, poll_no: int, scratch: Scratch) -> DataFrame:
         """All pages of all ``ENDPOINTS``; a page that couldn't be fetched has no body.
 
-        Every wave is written to the shared folder, so no later action fetches a page again.
+        Every wave is written to ``scratch``, so no later action fetches a page again.
         """
-        spark = endpoints.sparkSession
-        folder = new_folder(spark, f"poll-{poll_no}")
+        spark, folder = endpoints.sparkSession, scratch.new_path()
         unfinished, first_page, runs = endpoints, 1, self.first_wave_runs
         while True:
             next_page = first_page + runs * self.pages_per_run
@@ -90,7 +89,8 @@ class FeedClient:
         runs = endpoints.withColumn("first_page", F.explode(starts)).withColumns(
             {"last_page": F.col("first_page") + self.pages_per_run - 1, "poll_no": F.lit(poll_no)}
         )
-        fetch = partial(http_pages.fetch_runs, self.transport, self.policy, to_arrow_schema(_FETCHED))
+        schema = to_arrow_schema(_FETCHED)
+        fetch = partial(http_pages.fetch_runs, self.transport, self.policy, schema)
         pages = runs.repartition(self.connections).mapInArrow(fetch, _FETCHED)
         page_id = F.xxhash64("source_name", "poll_no", "endpoint_id", "page_no")
         return pages.withColumn("page_id", page_id)

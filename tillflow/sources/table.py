@@ -1,10 +1,10 @@
 """Parquet tables whose changes take effect whole or not at all.
 
 A failed append to plain Parquet can leave some of its files behind, and a failed overwrite leaves
-nothing. So every write goes to a new folder, and a small JSON file written afterwards lists the
-folders that make up the table::
+nothing. So Spark writes every change to a new folder, and a small JSON file written afterwards
+lists the folders that make up the table::
 
-    <table>/data/stored_write=v2-<id>/[stored_month=202401/]part-*.parquet
+    <table>/data/stored_write=v2-<id>/[stored_period=2024-01-01/]part-*.parquet
     <table>/commits/2.json
 
 Nothing is ever deleted or overwritten: a DataFrame read from one version stays valid, and of two
@@ -14,23 +14,28 @@ writers that started from the same version only the first can commit.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from typing import Literal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.functions.times import Micros, time_literal, to_wall_clock
+from tillflow.functions.times import DAY, Micros, month_start, time_literal, to_wall_clock
 from tillflow.operators.columns import align_to, merge_schemas
 from tillflow.operators.joins import having_key_in, lacking_key_in
 from tillflow.operators.sets import union_all
+from tillflow.session import shuffle_partitions
 from tillflow.sources.files import Folder
 from tillflow.workspace import parquet_writer
 
 WRITE_COLUMN = "stored_write"
-MONTH_COLUMN = "stored_month"
+PERIOD_COLUMN = "stored_period"
+
+# A write has only a few large folders. Among this many partitions they seldom land in the same.
+_FEWEST_WRITE_PARTITIONS = 256
 
 
 @dataclass(frozen=True)
@@ -40,17 +45,24 @@ class _Part:
     path: str
     version: int
     schema_no: int
-    month: int | None = None
+    start: Micros | None = None
+    end: Micros | None = None
     adopted: bool = False
 
+    def may_hold(self, start: Micros | None, end: Micros | None) -> bool:
+        """Whether a time from ``start`` to ``end`` can occur here; without a period, any can."""
+        if self.start is None:
+            return True
+        return (start is None or start <= self.end) and (end is None or self.start <= end)
+
 
 class Table:
     """A stored table, as of when it was opened or last changed through this object.
 
     An absent table reads as empty and is created by its first write. With ``evolving``, appended
     rows may add columns to ``schema`` or widen their types. With a ``time_column``, which must
-    never be null, rows are stored by month and in time order, so that reads and rewrites of a
-    time range leave the other months alone.
+    never be null, rows are stored by UTC ``period`` and in time order, so that reads and upserts
+    leave the other periods alone.
 
     Every change may name its ``step``, the rising number of the poll or batch that it applies.
     A step that the table already holds is skipped, which makes replays after a stop harmless.
@@ -64,12 +76,14 @@ class Table:
         *,
         evolving: bool = False,
         time_column: str | None = None,
+        period: Literal["month", "day"] = "month",
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._evolving = evolving
         self._time_column = time_column
+        self._by_month = period == "month"
         self._partition_by = list(partition_by)
         self._commits = Folder(spark, f"{self.path}/commits")
         self._data = Folder(spark, f"{self.path}/data")
@@ -78,6 +92,7 @@ class Table:
         stored = json.loads(self._commits.read_text(f"{self.version}.json")) if self.version else {}
         self.step: int | None = stored.get("step")
         self.notes: dict = stored.get("notes", {})
+        self._last_rewrite: int = stored.get("last_rewrite", 0)
         self._parts = [_Part(**part) for part in stored.get("parts", [])]
         self._schemas = [T.StructType.fromJson(s) for s in stored.get("schemas", [])] or [schema]
 
@@ -89,17 +104,23 @@ class Table:
         """Whether this step or a later one has been applied."""
         return step is not None and self.step is not None and step <= self.step
 
-    def newest_month_start(self) -> Micros | None:
-        """When the latest month that has a folder begins."""
-        months = [part.month for part in self._parts if part.month is not None]
-        return _start_of(max(months)) if months else None
+    def awaits(self, step_column: str) -> Column:
+        """A filter for the input rows of steps that the table doesn't hold yet."""
+        return F.lit(True) if self.step is None else F.col(step_column) > self.step
+
+    def only_grew_since(self, version: int) -> bool:
+        """Whether the table is that version plus ``read(since=version)``."""
+        return self._last_rewrite <= version
+
+    def newest_period_start(self) -> Micros | None:
+        """When the latest period that has a folder begins."""
+        return max((part.start for part in self._parts if part.start is not None), default=None)
 
     def read(
         self, *, since: int = 0, start: Micros | None = None, end: Micros | None = None
     ) -> DataFrame:
         """The rows written after version ``since`` whose time is from ``start`` to ``end``."""
-        in_range = _months_between(start, end)
-        rows = self._scan([p for p in self._parts if p.version > since and in_range(p.month)])
+        rows = self._scan([p for p in self._parts if p.version > since and p.may_hold(start, end)])
         if start is not None:
             rows = rows.where(F.col(self._time_column) >= time_literal(start, self._time_type))
         if end is not None:
@@ -108,11 +129,10 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet files part of the table, without copying or ever changing them."""
-        schemas = self._schemas
+        schemas, schema_no = self._schemas, 0
         if self._evolving:
             found = self.spark.read.parquet(path).schema
-            schemas = [*schemas, found, merge_schemas(self.schema, found)]
-        schema_no = len(self._schemas) if self._evolving else 0
+            schemas, schema_no = [*schemas, found, merge_schemas(self.schema, found)], len(schemas)
         part = _Part(path, self.version + 1, schema_no, adopted=True)
         self._commit([*self._parts, part], schemas, self.step, self.notes)
 
@@ -128,37 +148,33 @@ class Table:
         if not self.holds(step):
             self._write(rows, [], step, {})
 
-    def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], *, start: Micros, step: int | None = None
-    ) -> None:
-        """Replace the rows of the month of ``start`` and all later ones by ``change(rows)``."""
-        if not self.holds(step):
-            self._rewrite(change, _months_between(start, None), step)
-
     def upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         *,
-        keep: Column | None = None,
+        replacing: DataFrame | None = None,
         step: int | None = None,
     ) -> None:
-        """Replace all stored rows that share a key with ``rows`` by those that meet ``keep``.
+        """Add ``rows`` in place of the stored rows that share a key with them.
 
-        Only the months that hold such rows are rewritten. ``rows`` is read more than once.
+        If ``replacing`` is given, its keys name the stored rows that go. Only the periods that
+        hold such rows are rewritten; with the time column among the ``keys``, they are known
+        without searching the table.
         """
         if self.holds(step):
             return
-        months = {None}
-        if any(part.month is not None for part in self._parts):
-            hit = rows if self._time_column in keys else having_key_in(self.read(), rows, keys)
-            months.update(row[0] for row in hit.select(self._month()).distinct().collect())
-        kept = (rows if keep is None else rows.where(keep)).select(*self.schema.names)
-        self._rewrite(
-            lambda stored: lacking_key_in(stored, rows, keys).unionByName(kept),
-            months.__contains__,
-            step,
-        )
+        leaving = rows if replacing is None else replacing
+        starts = {None}
+        if self.newest_period_start() is not None:
+            is_dated = self._time_column in keys
+            dated = leaving if is_dated else having_key_in(self.read(), leaving, keys)
+            days = dated.select(F.unix_date(self._period_start())).distinct()
+            starts.update(day * DAY for (day,) in days.collect())
+        affected = [part for part in self._parts if part.start in starts]
+        untouched = [part for part in self._parts if part.start not in starts]
+        staying = lacking_key_in(self._scan(affected), leaving, keys)
+        self._write(staying.union(rows.select(*self.schema.names)), untouched, step, self.notes)
 
     def repack(self) -> None:
         """Rewrite the same rows as one write of well-sized files, after many small appends."""
@@ -174,11 +190,17 @@ class Table:
     def _time_type(self) -> T.DataType:
         return self.schema[self._time_column].dataType
 
-    def _month(self) -> Column:
+    def _period_start(self) -> Column:
         time = F.col(self._time_column)
         if isinstance(self._time_type, T.TimestampType):
             time = to_wall_clock(time)
-        return F.year(time) * 100 + F.month(time)
+        return month_start(time) if self._by_month else time.cast("date")
+
+    def _period_bounds(self, folder_name: str) -> tuple[Micros, Micros]:
+        """The first and last instant of a period. Feeds send years that ``datetime`` lacks."""
+        period = np.datetime64(folder_name.partition("=")[2], "M" if self._by_month else "D")
+        start, following = np.array([period, period + 1], "datetime64[us]").astype(int).tolist()
+        return start, following - 1
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last is found by doubling and halving, with no listing."""
@@ -191,6 +213,9 @@ class Table:
         return version
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            # Spark knows that this is empty, and drops the joins and unions that use it.
+            return align_to(self.spark.sql("SELECT 1 WHERE false"), self.schema)
         paths = defaultdict(list)
         for part in parts:
             path = part.path if part.adopted else f"{self._data.path}/{part.path}"
@@ -201,17 +226,7 @@ class Table:
             if not adopted:
                 reader = reader.option("basePath", self._data.path)
             scans.append(align_to(reader.parquet(*group), self.schema))
-        return union_all(scans or [align_to(self.spark.range(0).select(), self.schema)])
-
-    def _rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        is_affected: Callable[[int | None], bool],
-        step: int | None,
-    ) -> None:
-        affected = [part for part in self._parts if is_affected(part.month)]
-        untouched = [part for part in self._parts if not is_affected(part.month)]
-        self._write(change(self._scan(affected)), untouched, step, self.notes)
+        return union_all(scans)
 
     def _write(self, rows: DataFrame, kept: list[_Part], step: int | None, notes: dict) -> None:
         if self._evolving:
@@ -221,51 +236,43 @@ class Table:
         schemas = self._schemas if schema == self.schema else [*self._schemas, schema]
         rows = align_to(rows, schema)
 
-        name = f"{WRITE_COLUMN}=v{self.version + 1}-{uuid.uuid4().hex}"
+        version, schema_no = self.version + 1, len(schemas) - 1
+        name = f"{WRITE_COLUMN}=v{version}-{uuid.uuid4().hex}"
         path = f"{self._data.path}/{name}"
-        added = [_Part(name, self.version + 1, len(schemas) - 1)]
         if self._time_column:
-            folders = [MONTH_COLUMN, *self._partition_by]
-            # Rebalancing splits a large month over many tasks and packs small ones together.
-            arranged = rows.withColumn(MONTH_COLUMN, self._month()).hint("rebalance", *folders)
-            arranged = arranged.sortWithinPartitions(*folders, self._time_column)
-            parquet_writer(arranged).partitionBy(*folders).parquet(path)
+            self._write_by_period(rows, path)
             added = [
-                replace(added[0], path=f"{name}/{month}", month=int(month.split("=")[1]))
-                for month in self._data.names(name)
+                _Part(f"{name}/{period}", version, schema_no, *self._period_bounds(period))
+                for period in self._data.names(name)
             ]
         else:
             parquet_writer(rows).partitionBy(*self._partition_by).parquet(path)
+            added = [_Part(name, version, schema_no)]
         self._commit(kept + added, schemas, self.step if step is None else step, notes)
 
+    def _write_by_period(self, rows: DataFrame, path: str) -> None:
+        """Rebalancing splits a large period over many tasks and packs small ones together."""
+        folders = [PERIOD_COLUMN, *self._partition_by]
+        partitions = max(shuffle_partitions(self.spark), _FEWEST_WRITE_PARTITIONS)
+        arranged = (
+            rows.withColumn(PERIOD_COLUMN, self._period_start())
+            .hint("rebalance", partitions, *folders)
+            .sortWithinPartitions(*folders, self._time_column)
+        )
+        parquet_writer(arranged).partitionBy(*folders).parquet(path)
+
     def _commit(
         self, parts: list[_Part], schemas: list[T.StructType], step: int | None, notes: dict
     ) -> None:
+        version = self.version + 1
+        last_rewrite = self._last_rewrite if set(self._parts) <= set(parts) else version
         commit = {
             "step": step,
             "notes": notes,
+            "last_rewrite": last_rewrite,
             "schemas": [schema.jsonValue() for schema in schemas],
             "parts": [asdict(part) for part in parts],
         }
-        self._commits.create_text(f"{self.version + 1}.json", json.dumps(commit))
-        self.version += 1
+        self._commits.create_text(f"{version}.json", json.dumps(commit))
+        self.version, self._last_rewrite = version, last_rewrite
         self._parts, self._schemas, self.step, self.notes = parts, schemas, step, notes
-
-
-def _month_of(moment: Micros) -> int:
-    """The UTC month as a number such as 202401."""
-    years, month = divmod(int(np.datetime64(moment, "us").astype("datetime64[M]").astype(int)), 12)
-    return (1970 + years) * 100 + month + 1
-
-
-def _start_of(month: int) -> Micros:
-    year, month = divmod(month, 100)
-    start = np.datetime64((year - 1970) * 12 + month - 1, "M")
-    return int(start.astype("datetime64[us]").astype(int))
-
-
-def _months_between(start: Micros | None, end: Micros | None) -> Callable[[int | None], bool]:
-    """A test for the parts that may hold times in a range; those without a month always may."""
-    first = -np.inf if start is None else _month_of(start)
-    last = np.inf if end is None else _month_of(end)
-    return lambda month: month is None or first <= month <= last

@@ -1,55 +1,38 @@
-"""Streams that fill the fact table, or keep totals and watch lists current from it."""
+"""Streams that fill the fact table, or keep totals current from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.amounts import sum_amounts
-from tillflow.functions.times import DAY, Micros, duration, time_literal, time_span
-from tillflow.operators.joins import having_key_in, lacking_key_in, lookup
+from tillflow.functions.times import time_span
+from tillflow.operators.joins import not_yet_stored
 from tillflow.operators.summary import SUMMARY_KEYS, add_up, summarize, summary_of_totals
 from tillflow.operators.transactions import conform_both, good_facts, has_bad_amount, rejected_rows
 from tillflow.plans.silver import set_aside
 from tillflow.plans.warehouse import Warehouse
-from tillflow.schemas import (
-    BOOLEAN,
-    DOUBLE,
-    FACTS,
-    FAILED,
-    LONG,
-    PENDING,
-    SUMMARY,
-    TEXT,
-    WALL_CLOCK,
-    columns,
-)
+from tillflow.schemas import DOUBLE, FACTS, FAILED, LONG, SUMMARY, TEXT, WALL_CLOCK, columns
 from tillflow.sources.inputs import read_input, stream_input
 from tillflow.sources.table import Table
 from tillflow.streaming.runner import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, Trigger, start_stream
-from tillflow.workspace import cached, materialize
+from tillflow.workspace import cached
 
 LIVE_SUMMARY = columns(SUMMARY, last_ts=WALL_CLOCK)
 FIVE_MINUTE_TOTALS = columns(
     window_start=WALL_CLOCK, txn_type=TEXT, txn_count=LONG, failed_count=LONG, total_amount=DOUBLE
 )
-_STATUS_EVENTS = columns(txn_type=TEXT, id=TEXT, ts=WALL_CLOCK, is_pending=BOOLEAN)
-_WATCHED = columns(txn_type=TEXT, id=TEXT, pending_since=WALL_CLOCK, resolved_at=WALL_CLOCK)
-OVERDUE = columns(_WATCHED, state=TEXT)
-_TRANSACTION = ["id", "txn_type"]
 
 
 def live_summary(warehouse: Warehouse) -> Table:
+    """The merchant summary that ``start_live_summary`` keeps, with each row's latest time."""
     return warehouse.table("live_merchant_pnl", LIVE_SUMMARY)
 
 
 def five_minute_totals(warehouse: Warehouse) -> Table:
+    """The totals that ``start_five_minute_totals`` keeps."""
     return warehouse.table("five_minute_totals", FIVE_MINUTE_TOTALS)
 
 
-def overdue_transactions(warehouse: Warehouse) -> Table:
-    return warehouse.table("overdue_transactions", OVERDUE)
-
-
 def start_fact_append(
     warehouse: Warehouse,
     payins: DataFrame,
@@ -62,13 +45,13 @@ def start_fact_append(
     however much later it comes.
     """
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
             if span := time_span(batch, "ts"):
                 set_aside(warehouse.quarantine(), rejected_rows(batch).distinct())
                 facts = warehouse.facts()
-                stored = facts.read(start=span[0], end=span[1])
-                facts.append(lacking_key_in(good_facts(batch).distinct(), stored, FACTS.names))
+                stored = facts.read(start=span.first, end=span.last)
+                facts.append(not_yet_stored(good_facts(batch).distinct(), stored, FACTS.names))
 
     rows = conform_both(payins, payouts)
     rows = rows.withColumn("record", F.when(has_bad_amount(), F.col("record")))
@@ -123,60 +106,12 @@ def start_five_minute_totals(
     return start_stream(warehouse, "five_minute_totals", totals, apply_batch, trigger, "update")
 
 
-def start_pending_watch(
-    warehouse: Warehouse,
-    facts: DataFrame,
-    trigger: Trigger = EVERY_FIVE_MINUTES,
-    patience: Micros = DAY,
-) -> StreamingQuery:
-    """Keep a table of the pending transactions that got no other status in time.
+def stream_fact_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the bronze pay-ins and pay-outs into a new fact table, storing replayed rows once.
 
-    A late row can move either end of a wait, so all status events are kept, and each batch works
-    out its own transactions anew. The clock is the latest time seen in the stream.
+    Returns the table. Rows are the same only if they agree in all six columns, so an id that comes
+    again with another status or time is a further fact.
     """
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        events = warehouse.table(
-            "status_events", _STATUS_EVENTS, time_column="ts", partition_by=["is_pending"]
-        )
-        watched = warehouse.table("watched_transactions", _WATCHED)
-        deadline = F.col("pending_since") + duration(patience)
-        is_open, is_late = F.col("resolved_at").isNull(), F.col("resolved_at") > deadline
-        if not (span := time_span(batch, "ts")):
-            return
-        clock = max(span[1], events.notes.get("clock", span[1]))
-        events.append(batch.dropna(), step=batch_id, notes={"clock": clock})
-        if (waits := _waits(events, events.read(since=events.version - 1))) is not None:
-            watched.upsert(waits, _TRANSACTION, keep=is_open | is_late, step=batch_id)
-
-        overdue = watched.read().where(is_late | (deadline < time_literal(clock, WALL_CLOCK)))
-        state = F.when(is_open, "open").otherwise("resolved_late")
-        overdue_transactions(warehouse).replace(overdue.withColumn("state", state), step=batch_id)
-
-    rows = facts.select(*_TRANSACTION, "ts", (F.col("status") == PENDING).alias("is_pending"))
-    return start_stream(warehouse, "pending_watch", rows, apply_batch, trigger)
-
-
-def _waits(events: Table, touched: DataFrame) -> DataFrame | None:
-    """When each touched transaction began and ceased to be pending; None if none ever was."""
-    began = materialize(
-        having_key_in(events.read().where("is_pending"), touched, _TRANSACTION)
-        .groupBy(*_TRANSACTION)
-        .agg(F.min("ts").alias("pending_since"))
-    )
-    if not (span := time_span(began, "pending_since")):
-        return None
-    ceased = (
-        lookup(events.read(start=span[0]).where("NOT is_pending"), began, _TRANSACTION, "inner")
-        .where(F.col("ts") >= F.col("pending_since"))
-        .groupBy(*_TRANSACTION)
-        .agg(F.min("ts").alias("resolved_at"))
-    )
-    return began.join(ceased, _TRANSACTION, "left")
-
-
-def stream_fact_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bronze pay-ins and pay-outs into a new fact table, storing replayed rows once."""
     warehouse = Warehouse.create(spark)
     payins = stream_input(spark, data_dir, "bronze_payins")
     payouts = stream_input(spark, data_dir, "bronze_payouts")
@@ -185,7 +120,10 @@ def stream_fact_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_merchant_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the facts into a stored merchant summary."""
+    """Stream the facts into a stored merchant summary, without ever rebuilding it.
+
+    Returns the summary, with the time of each row's latest transaction as ``last_ts``.
+    """
     warehouse = Warehouse.create(spark)
     facts = stream_input(spark, data_dir, "fact_transactions")
     merchants = read_input(spark, data_dir, "bronze_merchants")
@@ -194,16 +132,12 @@ def stream_merchant_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_five_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the facts into stored totals per direction and five minutes."""
+    """Stream the facts into live totals for every five minutes.
+
+    Returns one row per window and direction that has facts: their number, how many of them failed,
+    and their amount whatever the status.
+    """
     warehouse = Warehouse.create(spark)
     facts = stream_input(spark, data_dir, "fact_transactions")
     start_five_minute_totals(warehouse, facts, UNTIL_CAUGHT_UP).awaitTermination()
     return five_minute_totals(warehouse).read()
-
-
-def stream_stuck_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the facts and return the transactions that stayed pending for over 24 hours."""
-    warehouse = Warehouse.create(spark)
-    facts = stream_input(spark, data_dir, "fact_transactions")
-    start_pending_watch(warehouse, facts, UNTIL_CAUGHT_UP).awaitTermination()
-    return overdue_transactions(warehouse).read()

@@ -12,6 +12,7 @@ from tillflow.schemas import FEED_PAGES
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import load_numbers, read_input
 from tillflow.streaming.runner import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, Trigger, start_stream
+from tillflow.workspace import parquet_writer
 
 
 def land_polls(pages: DataFrame, landing: str) -> None:
@@ -23,10 +24,11 @@ def land_polls(pages: DataFrame, landing: str) -> None:
     folder = Folder(pages.sparkSession, landing)
     draft = f"_draft-{uuid.uuid4().hex}"
     by_poll = pages.select(*FEED_PAGES.names, F.col("poll_no").alias("poll"))
-    by_poll.write.partitionBy("poll").parquet(f"{landing}/{draft}")
+    parquet_writer(by_poll).partitionBy("poll").parquet(f"{landing}/{draft}")
     for name in sorted(folder.names(draft), key=_poll_no):
         if not folder.exists(name):
             folder.publish(f"{draft}/{name}", name)
+    folder.remove_own(draft)
 
 
 def last_landed_poll(spark: SparkSession, landing: str) -> int:
@@ -55,7 +57,10 @@ def start_refresh(
 
 
 def stream_continuous_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the polls into empty tables, stopping and resuming halfway; return the summary."""
+    """Stream the landed polls into empty tables, stopping and resuming halfway.
+
+    Returns the stored merchant summary, which is the same as after ``scheduled_full_run``.
+    """
     warehouse = Warehouse.create(spark)
     landing = f"{warehouse.root}/landing"
     pages = read_input(spark, data_dir, "feed_pages")

@@ -1,9 +1,9 @@
 """Starting streams that write to warehouse tables.
 
-No stream here drops a late row, so none has a watermark. Where state would grow with the history
-it lives in tables stored by month, of which a micro-batch opens only the months that it concerns.
-Every table records the last batch that it applied, so a batch replayed after a stop changes only
-the tables that it hadn't reached.
+No stream here drops a late row, so none has a watermark, and Spark's state store would never be
+cleared. Where state grows with the history it therefore lives in tables stored by time, of which
+a micro-batch opens only the periods that it concerns. Every table records the last batch that it
+applied, so a batch replayed after a stop changes only the tables that it hadn't reached.
 """
 
 from collections.abc import Callable, Mapping

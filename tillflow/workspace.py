@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -40,6 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     Unlike a checkpoint, the written table has real size statistics and can be read by column.
+    It stays, because the result of a job may depend on it; see ``Scratch`` where none does.
     """
     return _write_and_read(rows, new_folder(rows.sparkSession, "step"))
 
@@ -49,6 +51,31 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return LoopState(rows.sparkSession).advance(rows, condition)
 
 
+class Scratch:
+    """A new folder for intermediate results, which is removed at the end of its ``with`` block.
+
+    Recurring loads and streams take one per run, so that they leave nothing behind.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._shared = Folder(spark, shared_folder(spark))
+        self._name = f"scratch-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._shared.remove_own(self._name)
+
+    def new_path(self) -> str:
+        """An unused path inside this folder."""
+        return f"{self._shared.path}/{self._name}/{uuid.uuid4().hex}"
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into this folder and read them from there."""
+        return _write_and_read(rows, self.new_path())
+
+
 class LoopState:
     """The state of an iterative job. Each pass is removed once the next one is written."""
 
