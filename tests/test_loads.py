@@ -9,6 +9,7 @@ import pytest
 from tests.building import body, frame, page, utc, wall
 from tests.comparing import assert_same_result, in_order, rows_of
 from tests.stopping import run_with_stops
+from tillflow.functions.times import to_micros
 from tillflow.operators.summary import merchant_summary
 from tillflow.plans import bronze, full_run, gold, maintenance, silver, upserts
 from tillflow.plans.intake import take_in
@@ -138,8 +139,7 @@ def test_a_backlog_loaded_at_once_with_stops_equals_loading_poll_by_poll(spark,
 
 def test_setting_a_mark_back_loads_its_records_again(spark, warehouse):
     bronze.load_polls(warehouse, poll(spark, 1, payin=FIRST["payin"]))
-    earlier = {"source_name": "payin", "last_processed_ts": utc("2024-01-02 11:30")}
-    warehouse.marks().replace(frame(spark, "etl_watermark", [earlier]))
+    bronze.set_marks(warehouse.marks(), {"payin": to_micros(utc("2024-01-02 11:30"))})
     bronze.load_polls(warehouse, poll(spark, 2, payin=FIRST["payin"]))
     assert ids(warehouse.bronze(PAYINS)) == ["p1", "p2", "p3", "p4", "p4"]
 

@@ -5,14 +5,17 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import catalog
+from tillflow.functions.times import to_micros
 from tillflow.plans import full_run, maintenance, publish, silver
+from tillflow.plans.bronze import set_marks
 from tillflow.plans.gold import update_summary
 from tillflow.plans.warehouse import Warehouse
-from tillflow.schemas import PAYINS, PAYOUTS
+from tillflow.schemas import FEEDS, PAYINS, PAYOUTS
 from tillflow.session import build_session
 from tillflow.sources.http_feeds import FeedClient, endpoints_under
 from tillflow.sources.jdbc import Database
@@ -76,6 +79,13 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
         update_summary(warehouse)
 
 
+def _mark(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Set a feed's mark, so that the next run loads the records after that time."""
+    warehouse = Warehouse(spark, options.warehouse)
+    with warehouse.exclusive_run():
+        set_marks(warehouse.marks(), {options.feed: to_micros(options.time)})
+
+
 def _repack(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite a table into few files, and list the folders that it no longer needs."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -88,7 +98,7 @@ def _repack(spark: SparkSession, options: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the facts and the summary in a JDBC database up to date."""
     database = Database(options.jdbc_url, options.user, os.environ.get(PASSWORD_VARIABLE))
-    publish.publish_warehouse(Warehouse(spark, options.warehouse), database, whole=options.whole)
+    publish.publish_warehouse(Warehouse(spark, options.warehouse), database)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,11 +148,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop when all landed polls are loaded")
     repair = command(_repair, "warehouse")
     repair.add_argument("action", choices=["quarantine", "backfill", "merge", "compact"])
+    mark = command(_mark, "warehouse")
+    mark.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    mark.add_argument("time", type=datetime.fromisoformat, help="ISO-8601; UTC if it has no zone")
     command(_repack, "warehouse").add_argument("table")
     publishing = command(_publish, "warehouse")
     publishing.add_argument("--jdbc-url", required=True)
     publishing.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
-    publishing.add_argument("--whole", action="store_true", help="resend all facts after a repair")
     show = command(_show, "warehouse")
     show.add_argument("table")
     show.add_argument("--output", **output)

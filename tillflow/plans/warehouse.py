@@ -84,6 +84,8 @@ class Warehouse:
         """Where a stream keeps its progress: beside its tables, which record its batch numbers."""
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def exclusive_run(self, lease: float = LEASE_SECONDS) -> AbstractContextManager[None]:
-        """Keep other runs out for the length of a ``with`` block."""
-        return exclusive(Folder(self.spark, f"{self.root}/running"), lease)
+    def exclusive_run(
+        self, activity: str = "running", lease: float = LEASE_SECONDS
+    ) -> AbstractContextManager[None]:
+        """Keep other runs of the same activity out for the length of a ``with`` block."""
+        return exclusive(Folder(self.spark, f"{self.root}/{activity}"), lease)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillflow.functions.times import Micros
 from tillflow.operators.columns import align_to
+from tillflow.operators.incremental import feed_marks
 from tillflow.operators.sets import union_all
-from tillflow.schemas import INPUT_SCHEMAS
+from tillflow.schemas import FEEDS, INPUT_SCHEMAS
 from tillflow.sources.table import Table
 
 
@@ -42,6 +44,11 @@ def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return stored.read() if stored.version else spark.read.parquet(input_path(data_dir, name))
 
 
+def read_marks(spark: SparkSession, data_dir: str) -> dict[str, Micros]:
+    """The stored mark of each of the four feeds; 1970-01-01 where there is none."""
+    return feed_marks(read_input(spark, data_dir, "etl_watermark"), [feed.name for feed in FEEDS])
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
