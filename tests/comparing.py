@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillflow import catalog
 from tillflow.schemas import INPUT_SCHEMAS
 
 
@@ -21,10 +22,15 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stated(name: str, data_dir: str) -> pa.Table:
+    """The result of one of the library's SQL statements."""
+    return run_sql(catalog.sql_statements()[name], data_dir)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in a fixed order, with instants in UTC whatever the machine's zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    columns = (column.to_pylist() for column in _as_arrow(result).columns)
+    return in_order(zip(*columns, strict=True))
 
 
 def in_order(rows) -> list[tuple]:
@@ -38,9 +44,9 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows; floats may differ in their last digits."""
-    table = actual.toArrow()
+    table = _as_arrow(actual)
     assert _column_types(table) == _column_types(expected)
     found, wanted = rows_of(table), rows_of(expected)
     for found_row, wanted_row in zip(found, wanted, strict=False):
@@ -48,6 +54,10 @@ def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found) == len(wanted)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

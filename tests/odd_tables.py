@@ -10,16 +10,18 @@ import random
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
-from tests.building import body, data_folder, page, utc
+from tests.building import body, data_folder, page, utc, wall
 
-MERCHANT_IDS = [None, "", "007", "7", "M1", "m1 ", "～", "\U0001f600", *(f"m{n}" for n in range(14))]
+MERCHANT_IDS = [None, "", "007", "7", "M1", "m1 ", "～", "\U0001f600"]
+MERCHANT_IDS += [f"m{n}" for n in range(14)]
 NAMES = [None, "", " ", "Acme", "ACME", " acme  ", "Acne", "Acme Ltd", "Café", "Café"]
 NAMES += ["Cafe", "x" * 900 + "a", "x" * 900 + "b", "\U0001f600 shop", "商 shop", "a", "b"]
 CATEGORIES = [None, "", "retail", "retail", "Retail", "food "]
 KYC_STATUSES = [None, "VERIFIED", "VERIFIED", "PENDING", "REJECTED"]
 STATUSES = [None, "", " success", "PENDING", "PENDING", "FAILED", "FAILED", *["SUCCESS"] * 7]
 AMOUNTS = [None, 0.0, -3.5, 0.004, 0.125, 0.01, 5.0, 5.0, 12.5, 12.5, 20.0, 99.99, 25_000.0, 1e12]
-AMOUNT_TEXTS = [None, "12.5", "12.50", " 12.50 ", "+1250e-2", "-4", "0", ".5", "5.", "1.005", "1e13"]
+AMOUNT_TEXTS = [None, "12.5", "12.50", " 12.50 ", "+1250e-2", "-4", "0"]
+AMOUNT_TEXTS += [".5", "5.", "1.005", "1e13"]
 BAD_AMOUNT_TEXTS = ["", "12,50", "12f", "9e999", "NaN", "Infinity", "0x10", "12\n", "1e"]
 MOMENTS = ["2024-01-31 23:50", "2024-03-10 02:10", "2024-03-10 05:20", "2024-11-03 03:40"]
 PAUSES = [0, 0, 1e-6, 60, 300, 300.000001, 1800, 1800.000001, 86_400, 86_400.000001, 7 * 86_400]
@@ -27,10 +29,10 @@ BAD_TIMES = [None, "", "n/a", "10:00:00", "2024-02-30", 1704103200, "1970-01-01"
 EXTRA_FIELDS = [
     {},
     {"device": None, "tags": None},
-    {"device": {}, "tags": []},
-    {"device": "unknown", "note": 5},
+    {"device": {}, "tags": [], "rail": {"name": "instant", "fee": {"cents": 5}}},
+    {"device": "unknown", "note": 5, "rail": {"name": "instant", "fee": {"cents": "free"}}},
     {"device": {"kind": "phone", "geo": {"country": "XA", "zone": 3}}, "tags": ["a", None, "a"]},
-    {"device": {"geo": {"zone": 2.5}}, "risk": {"score": 15.0}},
+    {"device": {"geo": {"zone": 2.5}}, "risk": {"score": 15.0}, "rail": {"fee": {"cents": 2.5}}},
     {"device": {"geo": {"zone": "4"}}, "risk": {"score": "high"}},
     {"risk": {"score": 7}, "note": 'a "quote",\na break and 商'},
     {"Status": "shadow", "poll_no": "theirs", "odd `key` 'a\"b": True, "dotted.key": 1},
@@ -39,7 +41,8 @@ EXTRA_FIELDS = [
 LAST_PAGES = ['{"data": []}', '{"data": null}', '{"data": {"id": 1}}', "{}"]
 LAST_FLAGS = [{"hasNextPage": False}, {"hasNextPage": "true"}, {"hasNextPage": 1}, {}, None]
 STRAY_PAGES = ["<html>502</html>", '{"data": [{"id"', "[]", "null", "", '{"data": [{}]} and more']
-FAILED_REQUESTS = [[]] * 20 + [[(503, None)] * 3, [(0, None)] * 4, [(429, 2)], [(429, None)], [(404, 1)]]
+FAILED_REQUESTS = [[]] * 20 + [[(503, None)] * 3, [(0, None)] * 4]
+FAILED_REQUESTS += [[(429, 2)], [(429, None)], [(404, 1)]]
 
 
 def write(folder: Path, seed: int = 1) -> str:
@@ -55,9 +58,12 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     burst = {"merchant_id": "m2", "status": "FAILED", "created_on": utc("2024-06-30 23:59")}
     payins += [dice.payin() | burst for _ in range(6)]
     payins += [dice.payin() | {"id": f"r{n + 1}", "retry_of": f"r{n}"} for n in range(20)]
+    loaded_once = {"id": "once", "merchant_id": "m1", "status": None}
+    facts.append(loaded_once | {"txn_amount": 5.0, "txn_type": "PAYIN", "ts": wall("2024-02-02")})
+    payins += [loaded_once | dict(txn_amount="5.", created_on=utc("2024-02-02"), batch_no=1)] * 2
     accounts = dice.with_repeats([dice.account() for _ in range(40)])
     accounts += [
-        dice.account() | {"merchant_id": f"c{holder * 7 % 31}", "bank_code": "C", "account_no": str(n)}
+        dice.account() | dict(merchant_id=f"c{holder * 7 % 31}", bank_code="C", account_no=str(n))
         for n in range(30)
         for holder in (n, n + 1)
     ]
@@ -180,7 +186,7 @@ class _Dice(random.Random):
         return (bodies + [self.choice(STRAY_PAGES), body(records(), True)])[: self.randint(1, 4)]
 
     def pages(self) -> list[dict]:
-        """Poll 2 has a page without times, poll 3 is sound, and poll 6 brings a bad amount."""
+        """Poll 2 has a page without times, poll 3 a future date, and poll 6 a bad amount."""
         pages = [
             page(feed, text, poll_no, 2 * place, endpoint_id, self.choice(FAILED_REQUESTS))
             for poll_no in (1, 2, 3, 6)
@@ -192,4 +198,5 @@ class _Dice(random.Random):
         pages.append(page("payout", body([{"created": "2024-02-01"}]), 2, endpoint_id=3))
         pages.append(page("payout", body([bad_amount]), 6, endpoint_id=3))
         self.shuffle(pages)
-        return pages
+        far_ahead = {"id": "a1", "created_on": "2052-03-09"}
+        return [*pages, page("account", body([far_ahead]), 3, endpoint_id=3)]

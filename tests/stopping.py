@@ -10,7 +10,7 @@ _MESSAGE = "stopped for the test"
 
 
 def run_with_stops(action: Callable[[], object]) -> int:
-    """Restart ``action`` until it ends, stopping it at each table's first commit; count the stops."""
+    """Stop ``action`` at each table's first commit and restart it; return the number of stops."""
     commit, stopped_at = Table._commit, set()
 
     def stop_once(table: Table, *arguments) -> None:

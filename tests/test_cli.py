@@ -17,7 +17,8 @@ def run(spark, capsys):
 
 def test_every_job_is_listed(run):
     status, printed = run("list")
-    assert status == 0 and [line.split()[0] for line in printed.splitlines()] == sorted(catalog.jobs())
+    assert status == 0
+    assert [line.split()[0] for line in printed.splitlines()] == sorted(catalog.jobs())
 
 
 def test_a_blocked_run_is_repaired_and_reported_on(spark, run, tmp_path):

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.building import data_folder, utc
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, stated
 from tillflow.estimates import sketches
 
 
@@ -19,33 +19,23 @@ def is_close(estimate: int, exact: int) -> bool:
 
 
 def test_distinct_payers(spark, data_dir):
-    sql = """SELECT merchant_id, count(*), count(DISTINCT payer_id)
-             FROM bronze_payins WHERE merchant_id IS NOT NULL GROUP BY ALL"""
     found = rows_of(sketches.approx_distinct_payers(spark, data_dir))
-    for estimated, exact in zip(found, rows_of(run_sql(sql, data_dir)), strict=True):
+    expected = rows_of(stated("exact_distinct_payers", data_dir))
+    for estimated, exact in zip(found, expected, strict=True):
         assert estimated[:2] == exact[:2] and is_close(estimated[2], exact[2])
 
 
 def test_rolling_active_merchants(spark, data_dir):
-    sql = """WITH active AS (
-                 SELECT DISTINCT txn_type, ts::DATE AS day, merchant_id FROM fact_transactions
-                 WHERE status = 'SUCCESS' AND merchant_id IS NOT NULL)
-             SELECT d.txn_type, d.day, count(DISTINCT merchant_id) FILTER (a.day = d.day),
-                    count(DISTINCT merchant_id) FILTER (a.day > d.day - 7),
-                    count(DISTINCT merchant_id)
-             FROM (SELECT DISTINCT txn_type, day FROM active) d
-             JOIN active a ON a.txn_type = d.txn_type AND a.day BETWEEN d.day - 29 AND d.day
-             GROUP BY ALL"""
     found = rows_of(sketches.approx_rolling_active_merchants(spark, data_dir))
-    for estimated, exact in zip(found, rows_of(run_sql(sql, data_dir)), strict=True):
+    expected = rows_of(stated("exact_rolling_active_merchants", data_dir))
+    for estimated, exact in zip(found, expected, strict=True):
         assert estimated[:2] == exact[:2] and all(map(is_close, estimated[2:], exact[2:]))
 
 
 def test_amount_quantiles(spark, data_dir):
-    sql = """SELECT txn_type, date_trunc('month', ts)::DATE, count(*), list_sort(list(txn_amount))
-             FROM fact_transactions WHERE isfinite(txn_amount) GROUP BY ALL"""
     found = rows_of(sketches.approx_amount_quantiles(spark, data_dir))
-    for estimated, (*group, amounts) in zip(found, rows_of(run_sql(sql, data_dir)), strict=True):
+    groups = rows_of(stated("sorted_monthly_amounts", data_dir))
+    for estimated, (*group, amounts) in zip(found, groups, strict=True):
         assert list(estimated[:3]) == group
         slack = 0.001 * len(amounts) + 1
         for value, quantile in zip(estimated[3:], (0.5, 0.9, 0.99), strict=True):
@@ -53,12 +43,24 @@ def test_amount_quantiles(spark, data_dir):
             assert first <= last and first - slack <= quantile * len(amounts) <= last + slack
 
 
+def test_heavy_payers(spark, data_dir):
+    exact = dict(rows_of(stated("exact_payer_attempts", data_dir)))
+    total = sum(exact.values())
+    found = {row.payer_id: row for row in sketches.approx_heavy_payers(spark, data_dir).collect()}
+    assert {payer for payer, attempts in exact.items() if attempts >= 0.002 * total} <= set(found)
+    for payer, row in found.items():
+        assert exact[payer] >= 0.001 * total and row.total_attempts == total
+        assert abs(row.attempts - exact[payer]) <= 0.0005 * total
+
+
 def test_heavy_payers_among_far_more_payers_than_a_sketch_tracks(spark, tmp_path):
     total = 100_000
     payers = [{0: "heavy", 1: "light"}.get(n % 500, str(n)) for n in range(total)]
-    payers = [str(n) if payer == "light" and n > 49_001 else payer for n, payer in enumerate(payers)]
+    payers = [str(n) if p == "light" and n > 49_001 else p for n, p in enumerate(payers)]
     assert (payers.count("heavy"), payers.count("light")) == (200, 99)
-    rows = [{"payer_id": p, "batch_no": 1, "created_on": utc("2024-01-01")} for p in [*payers, None]]
-    [found] = sketches.approx_heavy_payers(spark, data_folder(tmp_path, bronze_payins=rows)).collect()
+    loaded = {"batch_no": 1, "created_on": utc("2024-01-01")}
+    rows = [loaded | {"payer_id": payer} for payer in [*payers, None]]
+    data_dir = data_folder(tmp_path, bronze_payins=rows)
+    [found] = sketches.approx_heavy_payers(spark, data_dir).collect()
     assert (found.payer_id, found.total_attempts) == ("heavy", total)
     assert abs(found.attempts - 200) <= 0.0005 * total

@@ -67,7 +67,7 @@ def service(payin_pages: int, broken_page: int | None = None):
                 return Answer(200, body='{"data": []}')
             if page_no > last or page_no == broken_page:
                 return Answer(404)
-            record = {"id": "m", "merchant_id": "m", "txn_amount": page_no, "created_on": "2024-01-01"}
+            record = dict(id="m", merchant_id="m", txn_amount=page_no, created_on="2024-01-01")
             page = {"data": [record], "meta": {"hasNextPage": page_no < last}}
             return Answer(200, body=json.dumps(page))
 
@@ -81,7 +81,7 @@ def test_waves_fetch_every_page_once_and_ignore_errors_beyond_the_end(spark, war
     assert warehouse.summary().read().first().total_payin == sum(range(pages + 1))
 
 
-def test_a_page_that_cannot_be_fetched_voids_the_poll_and_the_next_makes_up_for_it(spark, warehouse):
+def test_a_page_that_cannot_be_fetched_voids_the_poll_until_the_next_one(spark, warehouse):
     endpoints = endpoints_under(spark, ["http://feeds.invalid"])
     failed = run_live(warehouse, endpoints, service(5, broken_page=2))
     assert failed.failure == "bronze: payin: http_error at endpoint 1, page 2"

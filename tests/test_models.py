@@ -7,7 +7,7 @@ import pytest
 
 from tests import odd_tables
 from tests.building import data_folder, utc, wall
-from tests.comparing import assert_same_result, rows_of, run_sql
+from tests.comparing import assert_same_result, rows_of, stated
 from tillflow.models.anomalies import transaction_anomaly_scores
 from tillflow.models.businesses import merchant_entity_resolution
 from tillflow.models.failures import payin_failure_model
@@ -50,14 +50,8 @@ def test_segments_are_compact(spark, request, size):
 
 
 def test_segment_features_on_odd_rows(spark, odd_data):
-    sql = """SELECT merchant_id, ln(count(*)) AS log_count, avg(ln(txn_amount)) AS mean_log_amount,
-                    count(*) FILTER (isodow(ts) > 5) / count(*) AS weekend_share,
-                    count(*) FILTER (status = 'FAILED') / count(*) AS failed_share
-             FROM fact_transactions
-             WHERE txn_type = 'PAYIN' AND merchant_id IS NOT NULL
-               AND txn_amount >= 0.01 AND txn_amount < 1e12
-             GROUP BY merchant_id HAVING count(*) >= 10"""
-    assert_same_result(merchant_segments(spark, odd_data).drop("segment"), run_sql(sql, odd_data))
+    features = merchant_segments(spark, odd_data).drop("segment")
+    assert_same_result(features, stated("segment_features", odd_data))
 
 
 def test_categories_of_newer_merchants_are_mostly_predicted_right(spark, large_data):
@@ -67,16 +61,8 @@ def test_categories_of_newer_merchants_are_mostly_predicted_right(spark, large_d
 
 
 def test_the_forecast_beats_the_mean_of_the_past(spark, large_data):
-    sql = """WITH past AS (
-                 SELECT category, ts::DATE AS day FROM fact_transactions
-                 JOIN (SELECT id, max((created_on, batch_no, category))[3] AS category
-                       FROM bronze_merchants GROUP BY id) m ON m.id = merchant_id
-                 WHERE txn_type = 'PAYIN'
-                   AND ts::DATE <= (SELECT max(ts)::DATE - 28 FROM fact_transactions))
-             SELECT category, count(*) / (SELECT count(DISTINCT day) FROM past)
-             FROM past GROUP BY category"""
     days = category_volume_forecast(spark, large_data).toArrow().to_pandas()
-    naive = days.category.map(dict(rows_of(run_sql(sql, large_data))))
+    naive = days.category.map(dict(rows_of(stated("mean_daily_payins", large_data))))
     assert set(days.groupby("category").size()) == {28} and (days.forecast >= 0).all()
     assert (days.forecast - days.actual).abs().sum() <= 0.6 * (naive - days.actual).abs().sum()
 
@@ -145,8 +131,9 @@ def test_ids_are_one_business_only_on_two_signs(spark, tmp_path):
         "d1": ("North Cabs", "travel", 30, "2"),
         "d2": ("City Rides", "travel", 31, "2"),
         "e1": ("Far Tours", "travel", 800, "2"),
-        **{f"{letter}1": (letter * 9, "games", 5 + n / 2, "platform") for n, letter in enumerate("fghij")},
     }
+    for n, letter in enumerate("fghij"):
+        merchants[f"{letter}1"] = (letter * 9, "games", 5 + n / 2, "platform")
     data_dir = data_folder(
         tmp_path,
         bronze_merchants=[recorded(id=i, name=m[0], category=m[1]) for i, m in merchants.items()],
@@ -161,8 +148,7 @@ def test_ids_are_one_business_only_on_two_signs(spark, tmp_path):
 
 
 def test_businesses_count_every_known_transaction_once(spark, odd_data):
-    sql = """SELECT (SELECT count(DISTINCT id) FROM bronze_merchants), count(*)
-             FROM fact_transactions WHERE merchant_id IN (SELECT id FROM bronze_merchants)"""
     found = merchant_entity_resolution(spark, odd_data).collect()
     counts = {row.business_id: row.business_txn_count for row in found}
-    assert [(len(found), sum(counts.values()))] == rows_of(run_sql(sql, odd_data))
+    [expected] = rows_of(stated("known_merchants_and_facts", odd_data))
+    assert (len(found), sum(counts.values())) == expected

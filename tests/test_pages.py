@@ -30,10 +30,11 @@ def sent_records(data_dir) -> dict:
 
 def test_a_body_must_be_exactly_one_json_object(spark):
     sound = body([{"created_on": None}])
+    near_misses = [{"Created_On": 1}, {"inner": {"created_on": 1}}, '{"created_on": 1}']
     verdicts = {
         f" \n{sound}\n": "ok",
         '{"data": [], "data": [{"created_on": 1, "created_on": 2}]}': "ok",
-        body([{"Created_On": 1}, {"inner": {"created_on": 1}}, '{"created_on": 1}']): "missing_column",
+        body(near_misses): "missing_column",
         '{"data": "[1]"}': "empty",
         sound + "]": "invalid_json",
         sound + sound: "invalid_json",

@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.building import arrow_table, body, frame, input_rows, page, utc, wall
-from tests.comparing import assert_same_result, rows_of, run_sql
+from tests.comparing import assert_same_result, rows_of, stated
 from tests.stopping import run_with_stops
-from tillflow import catalog
 from tillflow.plans.warehouse import Warehouse
 from tillflow.sources.inputs import read_input, stream_input
 from tillflow.streaming import alerts, facts, pending, refresh, refunds, sessions
@@ -29,7 +28,7 @@ STREAMS = {
 
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
-    """Drop one more file into each table's folder; return a function that lets a stream catch up."""
+    """Drop a further file into each table's folder; return a function that catches up on it."""
 
     def drop(start, **tables):
         for name, rows in tables.items():
@@ -60,7 +59,7 @@ def test_shuffled_batches_with_stops(spark, odd_data, warehouse, deliver, name):
     assert run_with_stops(deliver(start, **{table: rows[1::3] for table, rows in tables.items()}))
     deliver(start, **dict.fromkeys(tables, []))()
     deliver(start, **{table: rows[2::3] for table, rows in tables.items()})()
-    expected = run_sql(catalog.sql_statements()[name], odd_data)
+    expected = stated(name, odd_data)
     assert_same_result(result(warehouse).read(), expected)
 
 
@@ -120,7 +119,7 @@ def test_the_refresh_sees_only_whole_polls_and_survives_stops(spark, odd_data, w
     assert run_with_stops(catch_up)
     refresh.land_polls(pages, landing)
     catch_up()
-    expected = run_sql(catalog.sql_statements()["stream_continuous_refresh"], odd_data)
+    expected = stated("stream_continuous_refresh", odd_data)
     assert_same_result(warehouse.summary().read(), expected)
 
 

@@ -19,7 +19,7 @@ def one_edit_pairs(names: DataFrame) -> DataFrame:
     """
     keyed = names.select(F.xxhash64("name").alias("name_key"), "name")
     patterns = materialize(_patterns(_contested_blocks(keyed)))
-    replacing = patterns.where(F.col("gap") == 0).select("pattern", F.col("name_key").alias("other"))
+    replacing = patterns.where("gap = 0").select("pattern", F.col("name_key").alias("other"))
     matches = (
         patterns.join(replacing, "pattern")
         .where(F.col("name_key") != F.col("other"))

@@ -6,7 +6,8 @@ WITH unpacked AS (
 ), split AS (
     SELECT *, regexp_extract(
         record ->> '$.created_on',
-        '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):\d\d)(:[0-5]\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?$',
+        '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):\d\d)'
+            || '(:[0-5]\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?$',
         ['day', 'minute', 'second', 'zone']) AS part
     FROM unpacked
 )

@@ -11,6 +11,7 @@ WITH checked AS (
 SELECT * EXCLUDE (body, page),
        page IS NOT NULL AS is_json_object,
        len(elements)::INT AS record_count,
-       len([e FOR e IN elements IF list_contains(json_keys(e), 'created_on')])::INT AS records_with_key,
+       len([e FOR e IN elements IF list_contains(json_keys(e), 'created_on')])::INT
+           AS records_with_key,
        coalesce((page -> '$.meta.hasNextPage')::VARCHAR = 'true', false) AS has_next
 FROM opened

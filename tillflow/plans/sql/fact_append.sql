@@ -1 +1,2 @@
-SELECT id, merchant_id, txn_amount, status, txn_type, ts FROM {bronze_transactions} WHERE NOT bad_amount
+SELECT id, merchant_id, txn_amount, status, txn_type, ts
+FROM {bronze_transactions} WHERE NOT bad_amount

@@ -5,7 +5,8 @@ WITH batches AS (
 ), transactions AS (
     SELECT merchant_id, txn_type, txn_amount, batch_no FROM {waiting_transactions}
     UNION ALL
-    SELECT merchant_id, txn_type, txn_amount, (SELECT min(batch_no) FROM batches) FROM fact_transactions
+    SELECT merchant_id, txn_type, txn_amount, (SELECT min(batch_no) FROM batches)
+    FROM fact_transactions
 ), states AS (
     SELECT b.batch_no, name AS merchant_name, category, kyc_status,
            coalesce(sum(txn_amount) FILTER (txn_type = 'PAYIN'), 0) AS total_payin,

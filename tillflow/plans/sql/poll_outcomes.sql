@@ -8,4 +8,5 @@ WITH first_failure AS (
 SELECT poll_no, source_name, mark AS first_mark,
        CASE WHEN place = failed_place THEN 'failed'
             WHEN place > failed_place THEN 'skipped' ELSE 'ok' END AS outcome
-FROM (SELECT DISTINCT poll_no FROM feed_pages) LEFT JOIN first_failure USING (poll_no), {stored_marks}
+FROM (SELECT DISTINCT poll_no FROM feed_pages)
+LEFT JOIN first_failure USING (poll_no), {stored_marks}

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import parse_amount, strict_amount
 from tillflow.functions.names import quoted
-from tillflow.functions.times import parse_utc, to_wall_clock
+from tillflow.functions.times import Micros, parse_utc, to_wall_clock
 from tillflow.operators import incremental, pages, records, summary, transactions
 from tillflow.operators.columns import align_to
 from tillflow.operators.sets import union_all
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import DIRECTIONS, FACTS, FEEDS, PAYIN, PAYOUT, PAYOUTS
-from tillflow.sources.inputs import load_numbers, read_input
+from tillflow.sources.inputs import load_numbers, read_input, read_marks
 
 
 def unpack_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,12 @@ def parse_utc_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newer_than_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records on all pages that lie strictly after the stored mark of their feed."""
-    return _past_marks(spark, data_dir, _marks(spark, data_dir)).drop("sent")
+    return _past_marks(spark, data_dir, read_marks(spark, data_dir)).drop("sent")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how many landed records lie after the stored mark, and where they would move it."""
-    marks = _marks(spark, data_dir)
+    marks = read_marks(spark, data_dir)
     return incremental.summarize_load(_past_marks(spark, data_dir, marks), marks)
 
 
@@ -144,11 +144,6 @@ def merchant_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.merchant_summary(facts, read_input(spark, data_dir, "bronze_merchants"))
 
 
-def _marks(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    stored = read_input(spark, data_dir, "etl_watermark")
-    return incremental.feed_marks(stored, [feed.name for feed in FEEDS])
-
-
-def _past_marks(spark: SparkSession, data_dir: str, marks: dict[str, int]) -> DataFrame:
+def _past_marks(spark: SparkSession, data_dir: str, marks: dict[str, Micros]) -> DataFrame:
     timed = parse_utc_timestamp(spark, data_dir)
     return timed.where(F.col("created_on") > incremental.mark_of_feed(marks))

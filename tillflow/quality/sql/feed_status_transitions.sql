@@ -6,4 +6,5 @@ WITH shown AS (
     FROM shown WINDOW by_poll AS (PARTITION BY source_name, id ORDER BY poll_no)
     QUALIFY row_number() OVER by_poll > 1 AND from_status IS DISTINCT FROM to_status
 )
-SELECT source_name, poll_no, from_status, to_status, count(*) AS transactions FROM changes GROUP BY ALL
+SELECT source_name, poll_no, from_status, to_status, count(*) AS transactions
+FROM changes GROUP BY ALL

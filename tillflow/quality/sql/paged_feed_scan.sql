@@ -1,9 +1,6 @@
 WITH judged AS (
     SELECT source_name, poll_no, endpoint_id, page_no, record_count,
-           CASE WHEN len(failed_requests) > 3 OR len([r FOR r IN failed_requests IF NOT coalesce(
-                         r.http_status IN (0, 500, 502, 503, 504)
-                         OR (r.http_status IN (413, 429) AND r.retry_after IS NOT NULL), false)]) > 0
-                    THEN 'http_error'
+           CASE WHEN page_id IN {abandoned_pages} THEN 'http_error'
                 WHEN NOT is_json_object THEN 'invalid_json'
                 WHEN record_count = 0 THEN 'no_data'
                 WHEN NOT has_next THEN 'last_page' END AS ending

@@ -1,18 +1,30 @@
 """Audits of the stored marks, bronze tables and facts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import MONEY, to_cents
 from tillflow.functions.names import quoted
-from tillflow.functions.times import EPOCH, month_start, time_literal, to_wall_clock
-from tillflow.operators.incremental import fact_marks, feed_marks
+from tillflow.functions.times import EPOCH, month_start, time_literal, time_span, to_wall_clock
+from tillflow.operators.incremental import fact_marks
 from tillflow.operators.joins import lookup
 from tillflow.operators.merchants import first_records, identified
 from tillflow.operators.sets import union_all
 from tillflow.operators.summary import total_for
-from tillflow.schemas import DIRECTION_OF_FEED, FEEDS, LONG, PAYIN, PAYOUT, TEXT, columns
-from tillflow.sources.inputs import read_all_columns, read_input, small_table
+from tillflow.operators.transactions import conform_both, has_bad_amount
+from tillflow.schemas import (
+    DIRECTION_OF_FEED,
+    FACTS,
+    FEEDS,
+    LONG,
+    PAYIN,
+    PAYOUT,
+    TEXT,
+    WALL_CLOCK,
+    columns,
+)
+from tillflow.sources.inputs import read_all_columns, read_input, read_marks, small_table
+from tillflow.workspace import materialize
 
 _VALUE_COUNTS = columns(table_name=TEXT, column_name=TEXT, value=TEXT, count=LONG)
 
@@ -24,7 +36,7 @@ def mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     row. The ``rows_past_mark`` would be loaded a second time, and the ``backlog_rows``, which are
     newer than the newest fact, are waiting for the silver load.
     """
-    marks = feed_marks(read_input(spark, data_dir, "etl_watermark"), [feed.name for feed in FEEDS])
+    marks = read_marks(spark, data_dir)
     newest_facts = fact_marks(read_input(spark, data_dir, "fact_transactions"))
     created_on = F.col("created_on")
     newest_bronze = F.coalesce(F.max(created_on), time_literal(EPOCH))
@@ -92,6 +104,46 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text_columns({n: read_all_columns(spark, data_dir, n) for n in names})
 
 
+def bronze_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every bronze transaction row, to show on which days the facts are incomplete.
+
+    Returns one row per direction and day, whose ``bronze_rows`` divide into four counts. A row is
+    ``loaded`` if a fact of its own equals it in all six columns. Otherwise it has a ``bad_amount``,
+    is ``waiting`` for the next load, or is ``missing``: too old for any load but a backfill.
+    """
+    bronze = conform_both(
+        read_input(spark, data_dir, "bronze_payins"), read_input(spark, data_dir, "bronze_payouts")
+    )
+    facts = read_input(spark, data_dir, "fact_transactions")
+    marks = fact_marks(facts)
+    if span := time_span(bronze, "ts"):
+        facts = facts.where(F.col("ts") >= time_literal(span.first, WALL_CLOCK))
+
+    def mark(txn_type: str) -> Column:
+        return time_literal(marks.get(txn_type, EPOCH), WALL_CLOCK)
+
+    origin = F.when(has_bad_amount(), "bad").otherwise("good")
+    copies = (
+        bronze.select(*FACTS.names, origin.alias("origin"))
+        .union(facts.withColumn("origin", F.lit("facts")))
+        .groupBy(*FACTS.names)
+        .agg(*(F.count_if(F.col("origin") == n).alias(n) for n in ("good", "bad", "facts")))
+    )
+    in_bronze, loaded = F.col("good") + F.col("bad"), F.least("good", "facts")
+    is_new = F.col("ts") > F.when(F.col("txn_type") == PAYIN, mark(PAYIN)).otherwise(mark(PAYOUT))
+    return (
+        copies.where(in_bronze > 0)
+        .groupBy("txn_type", F.col("ts").cast("date").alias("day"))
+        .agg(
+            F.sum(in_bronze).alias("bronze_rows"),
+            F.sum(loaded).alias("loaded_rows"),
+            F.sum(F.when(is_new, F.col("good") - loaded).otherwise(0)).alias("waiting_rows"),
+            F.sum(F.when(~is_new, F.col("good") - loaded).otherwise(0)).alias("missing_rows"),
+            F.sum("bad").alias("bad_amount_rows"),
+        )
+    )
+
+
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the gap between fact totals and summary totals, per direction and month.
 

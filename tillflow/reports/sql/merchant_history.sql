@@ -7,7 +7,8 @@ WITH one_per_time AS (
     QUALIFY [name, category, kyc_status] IS DISTINCT FROM
         lag([name, category, kyc_status]) OVER (PARTITION BY id ORDER BY created_on)
 )
-SELECT id AS merchant_id, (row_number() OVER by_time)::INT AS version_no, name, category, kyc_status,
+SELECT id AS merchant_id, (row_number() OVER by_time)::INT AS version_no,
+       name, category, kyc_status,
        created_on AS valid_from, lead(created_on) OVER by_time AS valid_to,
        valid_to IS NULL AS is_current
 FROM changes WINDOW by_time AS (PARTITION BY id ORDER BY created_on)

@@ -5,7 +5,8 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY id
         ORDER BY created_on DESC, outcome DESC NULLS LAST, method DESC NULLS LAST) = 1
 ), tagged AS (
-    SELECT DISTINCT id, tag FROM (SELECT id, unnest(tags) AS tag FROM bronze_payins) WHERE tag IS NOT NULL
+    SELECT DISTINCT id, tag
+    FROM (SELECT id, unnest(tags) AS tag FROM bronze_payins) WHERE tag IS NOT NULL
 )
 SELECT week, method AS pay_method, tag, count(*) AS payins,
        count(*) FILTER (outcome = 'SUCCESS') AS succeeded,

@@ -9,7 +9,8 @@ WITH latest AS (
     GROUP BY ALL
 )
 SELECT month, category,
-       row_number() OVER (PARTITION BY month, category ORDER BY volume DESC, merchant_id)::INT AS place,
+       row_number() OVER (PARTITION BY month, category ORDER BY volume DESC, merchant_id)::INT
+           AS place,
        merchant_id, merchant_name, volume,
        volume::DOUBLE / sum(volume) OVER (PARTITION BY month, category)::DOUBLE AS share
 FROM volumes QUALIFY place <= 10

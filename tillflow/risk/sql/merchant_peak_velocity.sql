@@ -7,4 +7,5 @@ WITH spans AS (
                         RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)
 )
 SELECT * FROM spans
-QUALIFY row_number() OVER (PARTITION BY merchant_id, txn_type ORDER BY peak_count DESC, peak_end) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY merchant_id, txn_type ORDER BY peak_count DESC, peak_end) = 1

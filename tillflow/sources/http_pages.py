@@ -44,8 +44,11 @@ class RetryPolicy:
         throttled = answer.http_status in THROTTLED_STATUSES and answer.retry_after is not None
         if failures > self.retries or not (throttled or answer.http_status in TRANSIENT_STATUSES):
             return None
-        backoff = self.backoff_factor * 2 ** (failures - 1) if failures > 1 else 0
-        return answer.retry_after or backoff
+        return answer.retry_after or self.backoff(failures)
+
+    def backoff(self, failures: int) -> float:
+        """The pause if the server names none: the first retry is at once, and then they double."""
+        return self.backoff_factor * 2 ** (failures - 1) if failures > 1 else 0
 
 
 class HttpTransport:

@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, epoch_us(created_on) - epoch_us(lag(created_on) OVER in_order) > 1800000000 AS after_break
+    SELECT *, epoch_us(created_on) - epoch_us(lag(created_on) OVER in_order) > 1800000000
+               AS after_break
     FROM bronze_payins WHERE payer_id IS NOT NULL AND merchant_id IS NOT NULL
     WINDOW in_order AS (PARTITION BY payer_id, merchant_id ORDER BY created_on)
 ), numbered AS (

@@ -8,4 +8,5 @@ WITH events AS (
 )
 SELECT *, if(resolved_at IS NULL, 'open', 'resolved_late') AS state
 FROM waits
-WHERE coalesce(resolved_at, (SELECT max(ts) FROM fact_transactions)) > pending_since + INTERVAL 24 HOUR
+WHERE coalesce(resolved_at, (SELECT max(ts) FROM fact_transactions))
+      > pending_since + INTERVAL 24 HOUR
