@@ -1,9 +1,11 @@
 import pytest
 
-from tests.building import body, data_folder, page
+from tests.building import body, data_folder, page, utc
 from tests.comparing import rows_of
 from tillflow import catalog
 from tillflow.cli import main
+from tillflow.functions.times import to_micros
+from tillflow.sources.inputs import read_marks
 
 
 @pytest.fixture
@@ -33,7 +35,9 @@ def test_a_blocked_run_is_repaired_and_reported_on(spark, run, tmp_path):
     assert run("repair", "quarantine", "--warehouse", root)[0] == 0
     assert run("repack", "fact_transactions", "--warehouse", root)[0] == 0
     assert run("run", "--warehouse", root, "--pages", landed)[0] == 0
-    assert "Acme" in run("show", "gold_merchant_pnl", "--warehouse", root)[1]
+    assert "Acme" in run("sql", "TABLE gold_merchant_pnl", "--warehouse", root)[1]
+    run("mark", "payin", "2023-05-06T07:00+01:00", "--warehouse", root)
+    assert read_marks(spark, str(root))["payin"] == to_micros(utc("2023-05-06 06:00"))
 
     run("job", "category_kyc_cube", "--data", root, "--output", tmp_path / "cube")
     cube = spark.read.parquet(str(tmp_path / "cube"))

@@ -1,14 +1,19 @@
 """Fetching feeds. No connection is opened: the addresses and all answers are made up."""
 
 import json
+import time
 from io import BytesIO
 
 import pytest
 import requests
 
 from tillflow.plans.full_run import run_live
+from tillflow.quality.requests import paged_feed_scan
+from tillflow.quality.tables import mark_audit
 from tillflow.sources.http_feeds import FeedClient, endpoints_under
 from tillflow.sources.http_pages import Answer, HttpTransport, RetryPolicy, fetch_page
+from tillflow.streaming import refresh
+from tillflow.streaming.runner import UNTIL_CAUGHT_UP
 
 PAGE = '{"data": ["café"]}'
 
@@ -87,3 +92,23 @@ def test_a_page_that_cannot_be_fetched_voids_the_poll_until_the_next_one(spark,
     assert failed.failure == "bronze: payin: http_error at endpoint 1, page 2"
     repeated = run_live(warehouse, endpoints, service(5))
     assert (repeated.poll_no, repeated.new_facts) == (2, 5)
+
+
+def test_landed_pages_are_loaded_by_the_stream_and_open_to_audits(spark, warehouse):
+    refresh.land_next_poll(warehouse, endpoints_under(spark, ["http://feeds.invalid"]), service(4))
+    refresh.start_refresh(warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    assert warehouse.summary().read().first().txn_count == 4
+    scan = paged_feed_scan(spark, warehouse.root).where("source_name = 'payin'").first()
+    assert (scan.outcome, scan.records) == ("last_page", 4)
+    assert [row.state for row in mark_audit(spark, warehouse.root).collect()] == ["equal"] * 4
+
+
+def test_polling_runs_at_once_and_then_waits_for_its_trigger(spark, warehouse):
+    endpoints = endpoints_under(spark, ["http://feeds.invalid"])
+    seldom = {"processingTime": "1000 days"}
+    query = refresh.start_polling(warehouse, endpoints, service(2), seldom)
+    while query.isActive and not query.lastProgress:
+        time.sleep(0.2)
+    query.stop()
+    assert query.exception() is None
+    assert (warehouse.marks().step, warehouse.summary().read().first().txn_count) == (1, 2)

@@ -107,13 +107,13 @@ def test_any_later_row_makes_a_wait_overdue_and_a_late_status_clears_it(warehous
 
 
 def test_the_refresh_sees_only_whole_polls_and_survives_stops(spark, odd_data, warehouse):
-    landing = f"{warehouse.root}/landing"
+    landing = warehouse.landing
     pages = read_input(spark, odd_data, "feed_pages")
     half_written = body([{"id": "half", "created_on": "2030-01-01"}])
     frame(spark, "feed_pages", [page("payin", half_written)]).write.parquet(f"{landing}/_draft-x")
 
     def catch_up():
-        refresh.start_refresh(warehouse, landing, UNTIL_CAUGHT_UP).awaitTermination()
+        refresh.start_refresh(warehouse, UNTIL_CAUGHT_UP).awaitTermination()
 
     refresh.land_polls(pages.where("poll_no = 1"), landing)
     assert run_with_stops(catch_up)
@@ -124,6 +124,5 @@ def test_the_refresh_sees_only_whole_polls_and_survives_stops(spark, odd_data, w
 
 
 def test_the_refresh_can_start_before_any_poll_has_landed(warehouse):
-    landing = f"{warehouse.root}/landing"
-    refresh.start_refresh(warehouse, landing, UNTIL_CAUGHT_UP).awaitTermination()
+    refresh.start_refresh(warehouse, UNTIL_CAUGHT_UP).awaitTermination()
     assert warehouse.summary().read().isEmpty()

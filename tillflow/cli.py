@@ -4,23 +4,20 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import catalog
 from tillflow.functions.times import to_micros
-from tillflow.plans import full_run, maintenance, publish, silver
-from tillflow.plans.bronze import set_marks
-from tillflow.plans.gold import update_summary
+from tillflow.plans import bronze, full_run, gold, maintenance, publish, silver
 from tillflow.plans.warehouse import Warehouse
-from tillflow.schemas import FEEDS, PAYINS, PAYOUTS
+from tillflow.schemas import FEED_PAGES, FEEDS, PAYINS, PAYOUTS
 from tillflow.session import build_session
 from tillflow.sources.http_feeds import FeedClient, endpoints_under
 from tillflow.sources.jdbc import Database
 from tillflow.streaming import refresh, runner
-from tillflow.workspace import Scratch
 
 PASSWORD_VARIABLE = "TILLFLOW_JDBC_PASSWORD"
 
@@ -28,82 +25,89 @@ PASSWORD_VARIABLE = "TILLFLOW_JDBC_PASSWORD"
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillflow").setLevel(logging.INFO)
     if options.command is _list:
         return _list()
-    return options.command(spark or build_session(options.master), options) or 0
+    spark = spark or build_session(options.master)
+    subject = Warehouse(spark, options.warehouse) if "warehouse" in options else spark
+    return options.command(subject, options) or 0
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Load new records into bronze, silver and gold; exits with 1 if a run fails."""
-    warehouse = Warehouse(spark, options.warehouse)
     if options.pages:
-        reports = full_run.run_polls(warehouse, spark.read.parquet(options.pages))
+        pages = warehouse.spark.read.schema(FEED_PAGES).parquet(options.pages)
+        reports = full_run.run_polls(warehouse, pages)
     else:
-        reports = [full_run.run_live(warehouse, endpoints_under(spark, options.url), FeedClient())]
+        endpoints = endpoints_under(warehouse.spark, options.url)
+        reports = [full_run.run_live(warehouse, endpoints, FeedClient())]
     for report in reports:
-        inserted = ", ".join(f"{load.source_name} +{load.inserted}" for load in report.loads)
-        ending = f"failed in {report.failure}" if report.failure else f"facts +{report.new_facts}"
-        print(f"poll {report.poll_no}: {inserted}; {ending}")
+        print(report)
     return int(any(report.failure for report in reports))
 
 
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fetch the feeds once into the landing folder of a stream."""
-    poll_no = refresh.last_landed_poll(spark, options.landing) + 1
-    with Scratch(spark) as scratch:
-        pages = FeedClient().fetch_poll(endpoints_under(spark, options.url), poll_no, scratch)
-        refresh.land_polls(pages, options.landing)
+def _poll(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Fetch the feeds and load them every five minutes, until stopped."""
+    endpoints = endpoints_under(warehouse.spark, options.url)
+    refresh.start_polling(warehouse, endpoints, FeedClient()).awaitTermination()
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep the tables current from a landing folder, looking every five minutes."""
+def _fetch(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Fetch the feeds once and keep their pages in the landing folder."""
+    endpoints = endpoints_under(warehouse.spark, options.url)
+    refresh.land_next_poll(warehouse, endpoints, FeedClient())
+
+
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Keep the tables current from the landing folder, looking every five minutes."""
     trigger = runner.UNTIL_CAUGHT_UP if options.once else runner.EVERY_FIVE_MINUTES
-    warehouse = Warehouse(spark, options.warehouse)
-    refresh.start_refresh(warehouse, options.landing, trigger).awaitTermination()
+    refresh.start_refresh(warehouse, trigger).awaitTermination()
 
 
-def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Repair the fact table, then refresh the summary."""
-    warehouse = Warehouse(spark, options.warehouse)
     with warehouse.exclusive_run():
-        bronze = warehouse.bronze(PAYINS).read(), warehouse.bronze(PAYOUTS).read()
+        transactions = warehouse.bronze(PAYINS).read(), warehouse.bronze(PAYOUTS).read()
         if options.action == "quarantine":
             silver.run_silver_with_quarantine(warehouse)
         elif options.action == "backfill":
-            print(maintenance.backfill(warehouse.facts(), *bronze))
+            print(maintenance.backfill(warehouse.facts(), *transactions))
         elif options.action == "merge":
-            maintenance.merge_by_id(warehouse.facts(), *bronze)
+            maintenance.merge_by_id(warehouse.facts(), *transactions)
         else:
             maintenance.compact(warehouse.facts())
-        update_summary(warehouse)
+        gold.update_summary(warehouse)
 
 
-def _mark(spark: SparkSession, options: argparse.Namespace) -> None:
+def _mark(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Set a feed's mark, so that the next run loads the records after that time."""
-    warehouse = Warehouse(spark, options.warehouse)
     with warehouse.exclusive_run():
-        set_marks(warehouse.marks(), {options.feed: to_micros(options.time)})
+        bronze.set_marks(warehouse.marks(), {options.feed: to_micros(options.time)})
 
 
-def _repack(spark: SparkSession, options: argparse.Namespace) -> None:
+def _repack(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rewrite a table into few files, and list the folders that it no longer needs."""
-    warehouse = Warehouse(spark, options.warehouse)
     with warehouse.exclusive_run():
         table = warehouse.named(options.table)
         table.repack()
         print("\n".join(table.unused_folders()))
 
 
-def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Bring the facts and the summary in a JDBC database up to date."""
-    database = Database(options.jdbc_url, options.user, os.environ.get(PASSWORD_VARIABLE))
-    publish.publish_warehouse(Warehouse(spark, options.warehouse), database)
+    publish.publish_warehouse(warehouse, _database(options))
+
 
+def _import(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Start a warehouse from the marks, bronze tables and facts in a JDBC database."""
+    publish.import_database(warehouse, _database(options))
 
-def _show(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print or export a warehouse table."""
-    _deliver(Warehouse(spark, options.warehouse).named(options.table).read(), options.output)
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the tables of a warehouse."""
+    warehouse.create_views()
+    _deliver(warehouse.spark.sql(options.query), options.output)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,48 +122,54 @@ def _list() -> int:
     return 0
 
 
+def _database(options: argparse.Namespace) -> Database:
+    return Database(options.jdbc_url, options.user, os.environ.get(PASSWORD_VARIABLE))
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=40)
+        rows.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillflow")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(function, *folders: str) -> argparse.ArgumentParser:
+    def command(function: Callable, folder: str | None = "warehouse") -> argparse.ArgumentParser:
         sub = commands.add_parser(function.__name__.lstrip("_"), help=function.__doc__)
         sub.set_defaults(command=function)
-        for folder in folders:
+        if folder:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return sub
 
     url = {"nargs": "+", "help": "base address of each service that offers the feeds"}
     output = {"metavar": "FOLDER", "help": "write Parquet to this new folder instead of printing"}
 
-    source = command(_run, "warehouse").add_mutually_exclusive_group(required=True)
+    source = command(_run).add_mutually_exclusive_group(required=True)
     source.add_argument("--url", **url)
     source.add_argument("--pages", help="Parquet table of landed pages")
-    command(_fetch, "landing").add_argument("--url", required=True, **url)
-    stream = command(_stream, "warehouse", "landing")
-    stream.add_argument("--once", action="store_true", help="stop when all landed polls are loaded")
-    repair = command(_repair, "warehouse")
-    repair.add_argument("action", choices=["quarantine", "backfill", "merge", "compact"])
-    mark = command(_mark, "warehouse")
+    for fetching in (command(_poll), command(_fetch)):
+        fetching.add_argument("--url", required=True, **url)
+    command(_stream).add_argument("--once", action="store_true", help="stop once caught up")
+
+    command(_repair).add_argument("action", choices=["quarantine", "backfill", "merge", "compact"])
+    mark = command(_mark)
     mark.add_argument("feed", choices=[feed.name for feed in FEEDS])
     mark.add_argument("time", type=datetime.fromisoformat, help="ISO-8601; UTC if it has no zone")
-    command(_repack, "warehouse").add_argument("table")
-    publishing = command(_publish, "warehouse")
-    publishing.add_argument("--jdbc-url", required=True)
-    publishing.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
-    show = command(_show, "warehouse")
-    show.add_argument("table")
-    show.add_argument("--output", **output)
+    command(_repack).add_argument("table")
+
+    for copying in (command(_publish), command(_import)):
+        copying.add_argument("--jdbc-url", required=True)
+        copying.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
+
+    sql = command(_sql)
+    sql.add_argument("query")
+    sql.add_argument("--output", **output)
     job = command(_job, "data")
     job.add_argument("name", choices=sorted(catalog.jobs()), metavar="name")
     job.add_argument("--output", **output)
-    command(_list)
+    command(_list, None)
     return parser

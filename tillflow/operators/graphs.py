@@ -1,6 +1,6 @@
 """Graph walks as repeated joins.
 
-Each takes a number of passes that grows with the logarithm of a chain's length. Every pass is
+A plain chain costs a number of passes that grows with the logarithm of its length. Every pass is
 written to the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
@@ -66,14 +66,14 @@ def follow_parents(parents: DataFrame, length: str | None = None) -> DataFrame:
         onward = jumps.select(
             F.col("node").alias("root"), F.struct("root", "depth", "is_open").alias("next")
         )
-        further = lookup(jumps, onward, ["root"]).select(
+        further = lookup(jumps.where("is_open"), onward, ["root"]).select(
             "node",
             F.coalesce("next.root", "root").alias("root"),
             (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
             F.coalesce("next.is_open", F.lit(False)).alias("is_open"),
         )
-        open_before = still_open
-        jumps, still_open = state.advance(further, F.col("is_open"))
+        finished, open_before = jumps.where("NOT is_open"), still_open
+        jumps, still_open = state.advance(further.union(finished), F.col("is_open"))
     ended = (F.when(~F.col("is_open"), F.col(name)).alias(name) for name in ("root", "depth"))
     return jumps.select("node", *ended)
 

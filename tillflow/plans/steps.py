@@ -21,7 +21,7 @@ def unpack_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page with records, whether any of them has the timestamp field."""
+    """For each page, whether any of its records has the timestamp field; null without records."""
     parsed = pages.parse_pages(read_input(spark, data_dir, "feed_pages"))
     has_column = F.when(F.col("record_count") > 0, pages.any_record_has("created_on"))
     return parsed.select("page_id", "source_name", has_column.alias("has_column"))

@@ -1,8 +1,9 @@
 """The stored tables of one deployment. Stages share data only through them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -33,6 +34,7 @@ class Warehouse:
         return warehouse
 
     def table(self, name: str, schema: StructType, **layout) -> Table:
+        """Any table in this warehouse; ``layout`` takes the options of ``Table``."""
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
     def bronze(self, feed: Feed) -> Table:
@@ -67,10 +69,18 @@ class Warehouse:
 
     def named(self, name: str) -> Table:
         """One of the tables above, by the name of its folder."""
-        for feed in self.feeds:
-            if feed.table_name == name:
-                return self.bronze(feed)
-        openers = {
+        openers = self._openers()
+        if name not in openers:
+            raise ValueError(f"no table {name!r}; there are {', '.join(openers)}")
+        return openers[name]()
+
+    def create_views(self) -> None:
+        """Make the tables above, as they are now, known to Spark SQL under their names."""
+        for name, open_table in self._openers().items():
+            open_table().read().createOrReplaceTempView(name)
+
+    def _openers(self) -> dict[str, Callable[[], Table]]:
+        return {feed.table_name: partial(self.bronze, feed) for feed in self.feeds} | {
             "etl_watermark": self.marks,
             "bronze_load_log": self.load_log,
             "fact_transactions": self.facts,
@@ -78,7 +88,11 @@ class Warehouse:
             "merchant_totals": self.merchant_totals,
             "gold_merchant_pnl": self.summary,
         }
-        return openers[name]()
+
+    @property
+    def landing(self) -> str:
+        """Where fetched pages are kept, for the stream to load and the audits to read."""
+        return input_path(self.root, "feed_pages")
 
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream keeps its progress: beside its tables, which record its batch numbers."""

@@ -63,7 +63,7 @@ class FeedClient:
         unfinished, first_page, runs = endpoints, 1, self.first_wave_runs
         while True:
             next_page = first_page + runs * self.pages_per_run
-            wave = self._fetch_wave(unfinished, poll_no, first_page, next_page - 1)
+            wave = self._fetch(self.page_runs(unfinished, poll_no, first_page, next_page - 1))
             wave.write.mode("append").parquet(folder)
             fetched = spark.read.schema(_FETCHED).parquet(folder)
             ended = fetched.where("ends_scan")
@@ -72,11 +72,14 @@ class FeedClient:
                 return fetched.drop("ends_scan")
             first_page, runs = next_page, min(runs * 4, self.widest_wave_runs)
 
-    def _fetch_wave(self, endpoints: DataFrame, poll_no: int, first: int, last: int) -> DataFrame:
+    def page_runs(self, endpoints: DataFrame, poll_no: int, first: int, last: int) -> DataFrame:
+        """The work of one wave: a row per endpoint and run, over pages ``first`` to ``last``."""
         starts = F.sequence(F.lit(first), F.lit(last), F.lit(self.pages_per_run))
-        runs = endpoints.withColumn("first_page", F.explode(starts)).withColumns(
+        return endpoints.withColumn("first_page", F.explode(starts)).withColumns(
             {"last_page": F.col("first_page") + self.pages_per_run - 1, "poll_no": F.lit(poll_no)}
         )
+
+    def _fetch(self, runs: DataFrame) -> DataFrame:
         schema = to_arrow_schema(_FETCHED)
         fetch = partial(http_pages.fetch_runs, self.transport, self.policy, schema)
         pages = runs.repartition(self.connections).mapInArrow(fetch, _FETCHED)

@@ -18,30 +18,36 @@ from tillflow.operators.columns import align_to
 from tillflow.operators.incremental import feed_marks
 from tillflow.operators.sets import union_all
 from tillflow.schemas import FEEDS, INPUT_SCHEMAS
+from tillflow.sources.files import Folder
 from tillflow.sources.table import Table
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder holds a table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
+    """An input table with exactly its declared columns."""
     schema = INPUT_SCHEMAS[name]
-    stored = Table(spark, f"{data_dir}/{name}", schema)
-    if not stored.version:
-        return spark.read.schema(schema).parquet(input_path(data_dir, name))
-    rows = stored.read()
-    if "poll_no" in rows.columns:
-        numbers = [column for column in ("batch_no", "poll_no") if column in rows.columns]
-        rows = rows.withColumn("batch_no", F.coalesce(*numbers))
+    if not _is_warehouse_table(spark, data_dir, name):
+        return align_to(spark.read.schema(schema).parquet(input_path(data_dir, name)), schema)
+    rows = read_all_columns(spark, data_dir, name)
+    if numbers := [column for column in ("batch_no", "poll_no") if column in rows.columns]:
+        rows = rows.withColumn("batch_no", F.coalesce(*numbers, F.lit(0)))
     return align_to(rows, schema)
 
 
 def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with whatever columns it has."""
-    stored = Table(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name])
-    return stored.read() if stored.version else spark.read.parquet(input_path(data_dir, name))
+    if _is_warehouse_table(spark, data_dir, name):
+        return Table(spark, f"{data_dir}/{name}", INPUT_SCHEMAS[name]).read()
+    return spark.read.parquet(input_path(data_dir, name))
+
+
+def _is_warehouse_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """A warehouse is known by its table of marks. It keeps its pages as plain Parquet."""
+    return name != "feed_pages" and Folder(spark, str(data_dir)).exists("etl_watermark/commits")
 
 
 def read_marks(spark: SparkSession, data_dir: str) -> dict[str, Micros]:

@@ -1,18 +1,25 @@
-"""The recurring job as a stream over a landing folder of feed pages."""
+"""The recurring job as a stream, over landed pages or straight from the feeds.
 
+Micro-batches never overlap, and a poll that fails is logged without ending the stream.
+"""
+
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.plans.full_run import run_polls
+from tillflow.plans.full_run import run_live, run_polls
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import FEED_PAGES
 from tillflow.sources.files import Folder
+from tillflow.sources.http_feeds import FeedClient
 from tillflow.sources.inputs import load_numbers, read_input
 from tillflow.streaming.runner import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, Trigger, start_stream
-from tillflow.workspace import parquet_writer
+from tillflow.workspace import Scratch, parquet_writer
+
+log = logging.getLogger(__name__)
 
 
 def land_polls(pages: DataFrame, landing: str) -> None:
@@ -31,29 +38,44 @@ def land_polls(pages: DataFrame, landing: str) -> None:
     folder.remove_own(draft)
 
 
-def last_landed_poll(spark: SparkSession, landing: str) -> int:
-    """The highest poll number in the landing folder, or 0."""
-    return max(map(_poll_no, Folder(spark, landing).names()), default=0)
+def land_next_poll(warehouse: Warehouse, endpoints: DataFrame, client: FeedClient) -> None:
+    """Fetch the feeds once and land their pages, as the poll after the last landed or loaded."""
+    landed = map(_poll_no, Folder(warehouse.spark, warehouse.landing).names())
+    poll_no = max([warehouse.marks().step or 0, *landed]) + 1
+    with Scratch(warehouse.spark) as scratch:
+        land_polls(client.fetch_poll(endpoints, poll_no, scratch), warehouse.landing)
 
 
 def _poll_no(folder_name: str) -> int:
     return int(folder_name.removeprefix("poll="))
 
 
-def start_refresh(
-    warehouse: Warehouse, landing: str, trigger: Trigger = EVERY_FIVE_MINUTES
-) -> StreamingQuery:
-    """Keep bronze tables, marks, facts and summary current as polls land.
-
-    Micro-batches never overlap, and a poll that fails is logged without ending the stream.
-    """
-    Folder(warehouse.spark, landing).create()
+def start_refresh(warehouse: Warehouse, trigger: Trigger = EVERY_FIVE_MINUTES) -> StreamingQuery:
+    """Keep bronze tables, marks, facts and summary current as polls reach the landing folder."""
+    Folder(warehouse.spark, warehouse.landing).create()
     reader = warehouse.spark.readStream.schema(FEED_PAGES).option("recursiveFileLookup", "true")
+    landed = reader.parquet(warehouse.landing)
 
     def apply_batch(pages: DataFrame, _batch_id: int) -> None:
-        run_polls(warehouse, pages)
+        for report in run_polls(warehouse, pages):
+            log.info("%s", report)
+
+    return start_stream(warehouse, "refresh", landed, apply_batch, trigger)
+
+
+def start_polling(
+    warehouse: Warehouse,
+    endpoints: DataFrame,
+    client: FeedClient,
+    trigger: Trigger = EVERY_FIVE_MINUTES,
+) -> StreamingQuery:
+    """Fetch and load the feeds at every trigger, keeping no pages. Missed triggers are skipped."""
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def apply_batch(_tick: DataFrame, _batch_id: int) -> None:
+        log.info("%s", run_live(warehouse, endpoints, client))
 
-    return start_stream(warehouse, "refresh", reader.parquet(landing), apply_batch, trigger)
+    return start_stream(warehouse, "polling", ticks, apply_batch, trigger)
 
 
 def stream_continuous_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +84,10 @@ def stream_continuous_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the stored merchant summary, which is the same as after ``scheduled_full_run``.
     """
     warehouse = Warehouse.create(spark)
-    landing = f"{warehouse.root}/landing"
     pages = read_input(spark, data_dir, "feed_pages")
     polls = load_numbers("poll_no", pages)
     halfway = len(polls) // 2
     for arrived in (polls[:halfway], polls[halfway:]):
-        land_polls(pages.where(F.col("poll_no").isin(arrived)), landing)
-        start_refresh(warehouse, landing, UNTIL_CAUGHT_UP).awaitTermination()
+        land_polls(pages.where(F.col("poll_no").isin(arrived)), warehouse.landing)
+        start_refresh(warehouse, UNTIL_CAUGHT_UP).awaitTermination()
     return warehouse.summary().read()

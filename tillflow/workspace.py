@@ -15,6 +15,7 @@ from tillflow.session import apply_required_settings, runs_on_one_machine
 from tillflow.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CONCURRENT_ACTIONS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -126,6 +127,6 @@ def cached(rows: DataFrame) -> Iterator[None]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
