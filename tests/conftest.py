@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tests import odd_tables
+from tillflow.operators import ordered
 from tillflow.plans.warehouse import Warehouse
 from tillflow.session import build_session
 
@@ -35,6 +37,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def small_slices():
+    """Have running totals cut small tables into slices, as they do large ones."""
+    with mock.patch.object(ordered, "FEWEST_ROWS_PER_SLICE", 5):
+        yield
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -1,3 +1,5 @@
+"""The command line, on a warehouse that the test builds."""
+
 import pytest
 
 from tests.building import body, data_folder, page, utc

@@ -1,3 +1,5 @@
+"""Column expressions. The malformed amounts and times are made up for these tests."""
+
 import math
 import random
 from decimal import Decimal
@@ -43,6 +45,13 @@ def test_halves_of_a_cent_go_away_from_zero(apply):
     assert apply(amounts.to_cents, values, DOUBLE) == expected
 
 
+def test_whole_cents_of_any_size_are_kept_exactly(apply):
+    dice = random.Random(1)
+    cents = [dice.randrange(1 - 10**digits, 10**digits) for digits in [*range(1, 15)] * 100]
+    expected = [Decimal(c) / 100 for c in cents]
+    assert apply(amounts.to_cents, [c / 100 for c in cents], DOUBLE) == expected
+
+
 def test_text_becomes_cents_by_its_digits(apply):
     values = ["1.005", "1.00499999999999999999", " 1250e-2 ", "1e-999999999", "0e999", "1e12", "x"]
     expected = [Decimal("1.01"), 1, Decimal("12.5"), 0, 0, None, None]

@@ -1,5 +1,6 @@
 """The recurring job: its rules, worked by hand, and its recovery from stops."""
 
+import random
 import time
 from datetime import datetime
 from functools import partial
@@ -107,6 +108,19 @@ def test_three_runs_worked_by_hand(spark, warehouse):
     }
 
 
+@pytest.mark.parametrize("page_size", [1, 4])
+def test_page_size_and_record_order_do_not_matter(spark, warehouse, page_size):
+    pages = []
+    for poll_no, feeds in enumerate([FIRST, SECOND], start=1):
+        records = random.Random(page_size).sample(feeds["payin"], len(feeds["payin"]))
+        for page_no, start in enumerate(range(0, len(records), page_size), start=1):
+            end = start + page_size
+            text = body(records[start:end], has_next=end < len(records))
+            pages.append(page("payin", text, poll_no, page_no))
+    bronze.load_polls(warehouse, frame(spark, "feed_pages", pages))
+    assert ids(warehouse.bronze(PAYINS)) == ["p1", "p2", "p3", "p4", "p9"]
+
+
 def test_a_run_that_stops_before_every_commit_stores_nothing_twice(spark, warehouse):
     pages = poll(spark, 1, **FIRST)
     assert run_with_stops(lambda: full_run.run_polls(warehouse, pages)) >= 5
@@ -116,6 +130,13 @@ def test_a_run_that_stops_before_every_commit_stores_nothing_twice(spark, wareho
     assert logged == {"payin": 4, "payout": 3, "merchant": 5, "account": 0}
 
 
+def test_a_stopped_run_is_finished_even_if_the_next_poll_fails(spark, warehouse):
+    bronze.load_polls(warehouse, poll(spark, 1, **FIRST))
+    [report] = full_run.run_polls(warehouse, poll(spark, 2, **SECOND | {"payout": [{"id": "o"}]}))
+    assert (report.poll_no, report.loads[0].inserted) == (2, 1) and report.failure
+    assert rows_of(warehouse.summary().read()) == in_order(FIRST_SUMMARY)
+
+
 def test_a_restart_may_see_more_records_than_the_stopped_attempt(spark, warehouse):
     with take_in(warehouse, poll(spark, 1, payin=FIRST["payin"])) as intake:
         bronze.store_records(warehouse, intake)

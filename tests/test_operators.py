@@ -58,7 +58,7 @@ def test_running_sums_row_by_row(spark, rows):
     assert rows_of(found.drop("row_no")) == in_order(expected)
 
 
-def test_a_previous_value_is_carried_across_many_ranges(spark):
+def test_a_previous_value_is_carried_across_many_slices(spark):
     rows = [("hot", time, time if time in (3, 250) else None) for time in range(400)]
     rows += [("a", 0, 1), ("z", 0, None), (None, 0, 8), (None, 1, None)]
     expected = [

@@ -1,3 +1,5 @@
+"""Stored tables change whole or not at all, and are read and rewritten by period."""
+
 from pathlib import Path
 
 import pytest

@@ -4,8 +4,8 @@ A window partitioned by merchant would sort the largest merchant in a single tas
 are first cut into slices of about equal size along their order, and the window runs per key and
 slice. What a slice inherits from the slices before it comes from one aggregate row per slice.
 
-The rows are shuffled once. The number of cuts is set by the number of shuffle partitions and not
-by the data, so the cuts and the inherited values are safe to broadcast at any size.
+The rows are shuffled once. There are at most a few cuts per shuffle partition, however large the
+data is, so the cuts and the inherited values are safe to broadcast.
 
 The input is scanned several times, so ``materialize`` it first if it is costly to compute.
 """
@@ -21,6 +21,8 @@ from tillflow.workspace import materialize
 
 # Slices are hashed to tasks, which comes out even only if each task gets several.
 SLICES_PER_TASK = 8
+# Smaller slices cost more to find than they save.
+FEWEST_ROWS_PER_SLICE = 20_000
 SAMPLED_ROWS_PER_SLICE = 20
 
 _CUTS = "_cuts"
@@ -94,8 +96,16 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     The rows that are equal to a cut form a slice of their own, which is salted. A large group of
     ties or copies is certain to be sampled, so it too is spread over many tasks.
     """
-    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sliced = lookup(rows, F.broadcast(_cut_points(rows, keys, order, slices)), keys)
+    size = rows.count()
+    most_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    slices = min(most_slices, size // FEWEST_ROWS_PER_SLICE)
+    if slices > 1:
+        sample = rows.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / size), seed=0)
+        # Written down, so that all readers and all retries of a task see the same cuts.
+        cuts = materialize(_cut_points(sample, keys, order))
+    else:
+        cuts = _cut_points(rows.where(F.lit(False)), keys, order)
+    sliced = lookup(rows, F.broadcast(cuts), keys)
 
     position, passed = F.col(_POSITION), F.col(_SLICE)
     sliced = sliced.withColumns({_POSITION: F.struct(*order), _SLICE: F.lit(0)})
@@ -110,20 +120,14 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     )
 
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int
-) -> DataFrame:
-    """For each large key, the ``order`` values at which it is cut: about ``slices`` in all.
+def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each large key, the ``order`` values at which it is cut.
 
-    The cuts come from a sample, which affects the balance of tasks and never the result. They are
-    written down, so that all readers and all retries of a task see the same ones.
+    The sample decides only how evenly the work is spread, and never the result.
     """
-    share = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(rows.count(), 1))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return materialize(
-        rows.select(*keys, *order)
-        .sample(share, seed=0)
-        .withColumn("_ends_slice", place % SAMPLED_ROWS_PER_SLICE == 0)
+    return (
+        sample.withColumn("_ends_slice", place % SAMPLED_ROWS_PER_SLICE == 0)
         .where("_ends_slice")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(F.struct(*order))).alias(_CUTS))

@@ -118,8 +118,7 @@ def _with_poll_marks(
             for name, time in times.items()
         )
     )
-    # One row per feed and poll, however many records they hold.
-    return records.join(F.broadcast(poll_marks), _FEED_AND_POLL)
+    return records.join(materialize(poll_marks), _FEED_AND_POLL)
 
 
 def _judged_records(spark: SparkSession, data_dir: str) -> DataFrame:

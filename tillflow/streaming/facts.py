@@ -100,8 +100,9 @@ def start_five_minute_totals(
         with cached(changed):
             # Even a replayed batch must be read to its end, for Spark to store its state.
             if changed.count():
-                keys = ["window_start", "txn_type"]
-                five_minute_totals(warehouse).upsert(changed, keys, step=batch_id)
+                five_minute_totals(warehouse).upsert(
+                    changed.hint("rebalance"), ["window_start", "txn_type"], step=batch_id
+                )
 
     return start_stream(warehouse, "five_minute_totals", totals, apply_batch, trigger, "update")
 
