@@ -5,12 +5,11 @@ WITH timed AS (
     JOIN {stored_marks} USING (source_name)
     JOIN (SELECT page_id, fetched_at FROM feed_pages) USING (page_id)
 ), marked AS (
-    SELECT *,
-           greatest(first_mark, max(created_on) OVER earlier) AS mark,
-           greatest(first_mark, max(created_on) FILTER (NOT is_future) OVER earlier) AS sound_mark
-    FROM timed
-    WINDOW earlier AS (PARTITION BY source_name ORDER BY poll_no
-                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    SELECT *, greatest(first_mark, newest) AS mark, greatest(first_mark, newest_sound) AS sound_mark
+    FROM timed t, LATERAL (
+        SELECT max(e.created_on) AS newest,
+               max(e.created_on) FILTER (NOT e.is_future) AS newest_sound
+        FROM timed e WHERE e.source_name = t.source_name AND e.poll_no < t.poll_no)
 )
 SELECT source_name, poll_no,
        count(*) FILTER (is_future) AS future_records,

@@ -4,10 +4,10 @@ WITH timed AS (
     FROM {page_records} JOIN {stored_marks} USING (source_name)
 ), marked AS (
     SELECT *,
-           greatest(first_mark, max(created_on) OVER (PARTITION BY source_name ORDER BY poll_no
-               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS mark,
+           greatest(first_mark, (SELECT max(e.created_on) FROM timed e
+               WHERE e.source_name = t.source_name AND e.poll_no < t.poll_no)) AS mark,
            min(poll_no) OVER (PARTITION BY source_name, id) AS first_poll
-    FROM timed
+    FROM timed t
 )
 SELECT *, epoch_us(mark) - epoch_us(created_on) AS lag_micros,
        CASE WHEN created_on IS NULL THEN 'bad_time'
