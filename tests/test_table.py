@@ -131,6 +131,21 @@ def test_repacking_keeps_rows_step_and_notes(open_table, events):
     assert len(reopened.read().inputFiles()) == 1
 
 
+def test_repacking_touches_only_new_writes_and_gives_readers_nothing_new(open_table, events):
+    table = open_table(time_column="time")
+    table.append(events(a=JANUARY))
+    table.repack()
+    packed_files = table.read().inputFiles()
+    table.append(events(b=MARCH))
+    table.append(events(c=MARCH))
+    caught_up = table.version
+    table.repack()
+    assert keys(table.read()) == "abc" and len(table.read().inputFiles()) == 2
+    assert table.read(end=to_micros(JANUARY)).inputFiles() == packed_files
+    assert table.only_grew_since(caught_up) and keys(table.read(since=caught_up)) == ""
+    assert not table.only_grew_since(caught_up - 1)
+
+
 def test_an_evolving_table_gains_and_widens_columns(spark, open_table):
     def append(key, value, kind):
         rows = small_table(spark, [(value, key)], columns(**{"risk.score": kind}, key=TEXT))

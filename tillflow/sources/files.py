@@ -56,3 +56,7 @@ class Folder:
     def remove_own(self, name: str) -> None:
         """Delete a file or folder. Only for names that the calling run made itself."""
         self._storage.delete(self._locate(name), True)
+
+    def remove_own_at_exit(self, name: str) -> None:
+        """``remove_own`` when the Spark application ends."""
+        self._storage.deleteOnExit(self._locate(name))

@@ -15,7 +15,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
 import numpy as np
@@ -40,7 +40,7 @@ _FEWEST_WRITE_PARTITIONS = 256
 
 @dataclass(frozen=True)
 class _Part:
-    """A folder of rows that one version added. Adopted parts lie outside the table."""
+    """A folder of rows that came up to ``version``. Adopted parts lie outside the table."""
 
     path: str
     version: int
@@ -48,6 +48,7 @@ class _Part:
     start: Micros | None = None
     end: Micros | None = None
     adopted: bool = False
+    packed: bool = False
 
     def may_hold(self, start: Micros | None, end: Micros | None) -> bool:
         """Whether a time from ``start`` to ``end`` can occur here; without a period, any can."""
@@ -88,13 +89,14 @@ class Table:
         self._commits = Folder(spark, f"{self.path}/commits")
         self._data = Folder(spark, f"{self.path}/data")
 
-        self.version = self._latest_version()
-        stored = json.loads(self._commits.read_text(f"{self.version}.json")) if self.version else {}
-        self.step: int | None = stored.get("step")
-        self.notes: dict = stored.get("notes", {})
-        self._last_rewrite: int = stored.get("last_rewrite", 0)
-        self._parts = [_Part(**part) for part in stored.get("parts", [])]
-        self._schemas = [T.StructType.fromJson(s) for s in stored.get("schemas", [])] or [schema]
+        self.version = 0
+        self.step: int | None = None
+        self.notes: dict = {}
+        self._last_rewrite = 0
+        self._schemas = [schema]
+        self._parts: list[_Part] = []
+        if version := self._latest_version():
+            self._take_over(version, json.loads(self._commits.read_text(f"{version}.json")))
 
     @property
     def schema(self) -> T.StructType:
@@ -119,7 +121,10 @@ class Table:
     def read(
         self, *, since: int = 0, start: Micros | None = None, end: Micros | None = None
     ) -> DataFrame:
-        """The rows written after version ``since`` whose time is from ``start`` to ``end``."""
+        """The rows written after version ``since`` whose time is from ``start`` to ``end``.
+
+        Unless the table ``only_grew_since`` that version, older rows may come with them.
+        """
         rows = self._scan([p for p in self._parts if p.version > since and p.may_hold(start, end)])
         if start is not None:
             rows = rows.where(F.col(self._time_column) >= time_literal(start, self._time_type))
@@ -133,20 +138,24 @@ class Table:
         if self._evolving:
             found = self.spark.read.parquet(path).schema
             schemas, schema_no = [*schemas, found, merge_schemas(self.schema, found)], len(schemas)
-        part = _Part(path, self.version + 1, schema_no, adopted=True)
-        self._commit([*self._parts, part], schemas, self.step, self.notes)
+        part = _Part(path, self.version + 1, schema_no, adopted=True, packed=True)
+        self._commit([part], schemas=schemas)
 
     def append(
         self, rows: DataFrame, *, step: int | None = None, notes: Mapping | None = None
     ) -> None:
         """Add rows, matching columns by name. ``notes`` are stored in the same commit."""
-        if not self.holds(step):
-            self._write(rows, self._parts, step, {**self.notes, **(notes or {})})
+        if self.holds(step):
+            return
+        schema = merge_schemas(self.schema, rows.schema) if self._evolving else self.schema
+        schemas = self._schemas if schema == self.schema else [*self._schemas, schema]
+        notes = {**self.notes, **(notes or {})}
+        self._commit(self._write(rows, schemas), schemas=schemas, step=step, notes=notes)
 
     def replace(self, rows: DataFrame, *, step: int | None = None) -> None:
         """Make ``rows`` the whole content, and drop the notes on the old content."""
         if not self.holds(step):
-            self._write(rows, [], step, {})
+            self._commit(self._write(rows, self._schemas), self._parts, step=step, notes={})
 
     def upsert(
         self,
@@ -172,14 +181,19 @@ class Table:
             days = dated.select(F.unix_date(self._period_start())).distinct()
             starts.update(day * DAY for (day,) in days.collect())
         affected = [part for part in self._parts if part.start in starts]
-        untouched = [part for part in self._parts if part.start not in starts]
         staying = lacking_key_in(self._scan(affected), leaving, keys)
-        self._write(staying.union(rows.select(*self.schema.names)), untouched, step, self.notes)
+        added = self._write(staying.union(rows.select(*self.schema.names)), self._schemas)
+        self._commit(added, affected, step=step)
 
     def repack(self) -> None:
-        """Rewrite the same rows as one write of well-sized files, after many small appends."""
-        rows = self.read() if self._time_column else self.read().hint("rebalance")
-        self._write(rows, [], None, self.notes)
+        """Merge what was written since the last repack into well-sized files.
+
+        The rows keep their age, so whoever has read the table up to now sees nothing new.
+        """
+        if loose := [part for part in self._parts if not part.packed]:
+            written = self._write(self._scan(loose).hint("rebalance"), self._schemas)
+            packed = [replace(part, version=self.version, packed=True) for part in written]
+            self._commit(packed, loose, same_rows=True)
 
     def unused_folders(self) -> list[str]:
         """Folders left by failed writes and older versions, for a retention job to clear."""
@@ -228,27 +242,22 @@ class Table:
             scans.append(align_to(reader.parquet(*group), self.schema))
         return union_all(scans)
 
-    def _write(self, rows: DataFrame, kept: list[_Part], step: int | None, notes: dict) -> None:
-        if self._evolving:
-            schema = merge_schemas(self.schema, rows.schema)
-        else:
-            schema, rows = self.schema, rows.select(*self.schema.names)
-        schemas = self._schemas if schema == self.schema else [*self._schemas, schema]
-        rows = align_to(rows, schema)
-
+    def _write(self, rows: DataFrame, schemas: Sequence[T.StructType]) -> list[_Part]:
+        """Write rows in the last of ``schemas`` to a new folder, which no commit names yet."""
+        if not self._evolving:
+            rows = rows.select(*self.schema.names)
+        rows = align_to(rows, schemas[-1])
         version, schema_no = self.version + 1, len(schemas) - 1
         name = f"{WRITE_COLUMN}=v{version}-{uuid.uuid4().hex}"
         path = f"{self._data.path}/{name}"
-        if self._time_column:
-            self._write_by_period(rows, path)
-            added = [
-                _Part(f"{name}/{period}", version, schema_no, *self._period_bounds(period))
-                for period in self._data.names(name)
-            ]
-        else:
+        if not self._time_column:
             parquet_writer(rows).partitionBy(*self._partition_by).parquet(path)
-            added = [_Part(name, version, schema_no)]
-        self._commit(kept + added, schemas, self.step if step is None else step, notes)
+            return [_Part(name, version, schema_no)]
+        self._write_by_period(rows, path)
+        return [
+            _Part(f"{name}/{period}", version, schema_no, *self._period_bounds(period))
+            for period in self._data.names(name)
+        ]
 
     def _write_by_period(self, rows: DataFrame, path: str) -> None:
         """Rebalancing splits a large period over many tasks and packs small ones together."""
@@ -262,17 +271,32 @@ class Table:
         parquet_writer(arranged).partitionBy(*folders).parquet(path)
 
     def _commit(
-        self, parts: list[_Part], schemas: list[T.StructType], step: int | None, notes: dict
+        self,
+        added: Sequence[_Part],
+        dropped: Sequence[_Part] = (),
+        *,
+        schemas: list[T.StructType] | None = None,
+        step: int | None = None,
+        notes: dict | None = None,
+        same_rows: bool = False,
     ) -> None:
-        version = self.version + 1
-        last_rewrite = self._last_rewrite if set(self._parts) <= set(parts) else version
+        """Store the next version. Whatever isn't given stays as it is."""
+        version, gone = self.version + 1, set(dropped)
+        last_rewrite = self._last_rewrite
+        if gone:
+            last_rewrite = self.version if same_rows else version
         commit = {
-            "step": step,
-            "notes": notes,
+            "step": self.step if step is None else step,
+            "notes": self.notes if notes is None else notes,
             "last_rewrite": last_rewrite,
-            "schemas": [schema.jsonValue() for schema in schemas],
-            "parts": [asdict(part) for part in parts],
+            "schemas": [schema.jsonValue() for schema in schemas or self._schemas],
+            "parts": [asdict(part) for part in (*self._parts, *added) if part not in gone],
         }
         self._commits.create_text(f"{version}.json", json.dumps(commit))
-        self.version, self._last_rewrite = version, last_rewrite
-        self._parts, self._schemas, self.step, self.notes = parts, schemas, step, notes
+        self._take_over(version, commit)
+
+    def _take_over(self, version: int, commit: Mapping) -> None:
+        self.version, self.step, self.notes = version, commit["step"], commit["notes"]
+        self._last_rewrite = commit["last_rewrite"]
+        self._schemas = [T.StructType.fromJson(schema) for schema in commit["schemas"]]
+        self._parts = [_Part(**part) for part in commit["parts"]]

@@ -42,9 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     Unlike a checkpoint, the written table has real size statistics and can be read by column.
-    It stays, because the result of a job may depend on it; see ``Scratch`` where none does.
+    The result of a job may depend on it, so it stays until the Spark application ends.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "step"))
+    scratch = Scratch(rows.sparkSession)
+    written = scratch.materialize(rows)
+    scratch.clear_at_exit()
+    return written
 
 
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -53,46 +56,58 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
 
 
 class Scratch:
-    """A new folder for intermediate results, which is removed at the end of its ``with`` block.
+    """Intermediate results in the shared folder, removed at the end of a ``with`` block.
 
     Recurring loads and streams take one per run, so that they leave nothing behind.
     """
 
     def __init__(self, spark: SparkSession):
         self._shared = Folder(spark, shared_folder(spark))
-        self._name = f"scratch-{uuid.uuid4().hex}"
+        self._own_names: list[str] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self._shared.remove_own(self._name)
+        self.clear()
+
+    def clear(self) -> None:
+        """Remove all that was written through this object."""
+        while self._own_names:
+            self._shared.remove_own(self._own_names.pop())
+
+    def clear_at_exit(self) -> None:
+        """Have what was written so far removed when the Spark application ends."""
+        for name in self._own_names:
+            self._shared.remove_own_at_exit(name)
 
     def new_path(self) -> str:
-        """An unused path inside this folder."""
-        return f"{self._shared.path}/{self._name}/{uuid.uuid4().hex}"
+        """An unused path to write to."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._own_names.append(name)
+        return f"{self._shared.path}/{name}"
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into this folder and read them from there."""
-        return _write_and_read(rows, self.new_path())
+        """Compute ``rows`` once and read them from the written table."""
+        path = self.new_path()
+        parquet_writer(rows).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class LoopState:
     """The state of an iterative job. Each pass is removed once the next one is written."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = Folder(spark, new_folder(spark, "loop"))
-        self._passes = 0
+        self._last_pass = Scratch(spark)
 
     def advance(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
         """Write the next state; return it and the number of its rows that meet ``condition``."""
-        observation = Observation()
-        counted = rows.observe(observation, F.count_if(condition).alias("rows"))
-        state = _write_and_read(counted, f"{self._folder.path}/{self._passes + 1}")
-        if self._passes:
-            self._folder.remove_own(str(self._passes))
-        self._passes += 1
-        return state, observation.get["rows"]
+        observation, this_pass = Observation(), Scratch(rows.sparkSession)
+        state = this_pass.materialize(rows.observe(observation, F.count_if(condition).alias("n")))
+        this_pass.clear_at_exit()
+        self._last_pass.clear()
+        self._last_pass = this_pass
+        return state, observation.get["n"]
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -101,11 +116,6 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    parquet_writer(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint in the shared folder."""
     context = rows.sparkSession.sparkContext
