@@ -13,11 +13,11 @@ def run_with_stops(action: Callable[[], object]) -> int:
     """Stop ``action`` at each table's first commit and restart it; return the number of stops."""
     commit, stopped_at = Table._commit, set()
 
-    def stop_once(table: Table, *arguments) -> None:
+    def stop_once(table: Table, *arguments, **options) -> None:
         if table.path not in stopped_at:
             stopped_at.add(table.path)
             raise InterruptedError(_MESSAGE)
-        commit(table, *arguments)
+        commit(table, *arguments, **options)
 
     with mock.patch.object(Table, "_commit", stop_once):
         for restarts in count():

@@ -7,7 +7,7 @@ import pytest
 
 from tests import odd_tables
 from tests.building import data_folder, utc, wall
-from tests.comparing import assert_same_result, rows_of, stated
+from tests.comparing import assert_same_result, in_order, rows_of, stated
 from tillflow.models.anomalies import transaction_anomaly_scores
 from tillflow.models.businesses import merchant_entity_resolution
 from tillflow.models.failures import payin_failure_model
@@ -60,6 +60,24 @@ def test_categories_of_newer_merchants_are_mostly_predicted_right(spark, large_d
     assert (declared.declared_category == declared.predicted_category).mean() >= 0.8
 
 
+def test_what_newer_merchants_declare_does_not_move_their_prediction(spark, tmp_path):
+    established = {"f1": ("food", 5), "f2": (" Food", 6), "t1": ("travel", 400), "blank": (" ", 5)}
+    established["t2"] = ("travel", 500)
+    facts = [row for name, (_, amount) in established.items() for row in trade(name, amount)]
+    facts += trade("new", 450) + trade("idle", 450, payins=9) + trade("unrecorded", 450)
+    for declared in ("food", "games", None):
+        merchants = [recorded(id=name, category=m[0]) for name, m in established.items()]
+        merchants += [
+            recorded(id=name, category=declared, created_on=utc("2024-04-01"))
+            for name in ("new", "idle")
+        ]
+        data_dir = data_folder(
+            tmp_path / str(declared), bronze_merchants=merchants, fact_transactions=facts
+        )
+        expected = [("new", declared, "travel"), ("blank", None, "food")]
+        assert rows_of(merchant_category_model(spark, data_dir)) == in_order(expected)
+
+
 def test_the_forecast_beats_the_mean_of_the_past(spark, large_data):
     days = category_volume_forecast(spark, large_data).toArrow().to_pandas()
     naive = days.category.map(dict(rows_of(stated("mean_daily_payins", large_data))))

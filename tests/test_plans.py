@@ -2,6 +2,7 @@
 
 import re
 from contextlib import redirect_stdout
+from datetime import datetime
 from io import StringIO
 from unittest import mock
 
@@ -10,12 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import workspace
+from tillflow.operators.columns import align_to
+from tillflow.operators.incremental import fact_marks
 from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import running_sums
-from tillflow.plans import maintenance, steps
+from tillflow.plans import maintenance, silver, steps
+from tillflow.plans.warehouse import Warehouse
 from tillflow.quality import feeds
 from tillflow.reports.balances import merchant_running_balance
 from tillflow.reports.dashboards import top_merchants_by_category
+from tillflow.schemas import FACTS
+from tillflow.sources.inputs import read_input
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -24,6 +30,13 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the only scan of a plan without shuffles reads from its files."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def test_the_summary_totals_pruned_facts_before_any_exchange(spark, small_data):
     plan = plan_of(steps.merchant_pnl(spark, small_data))
     assert "ReadSchema: struct<merchant_id:string,txn_amount:double,txn_type:string>" in plan
@@ -39,6 +52,30 @@ def test_a_range_of_facts_skips_other_months_and_the_other_direction(spark, smal
     assert months == {"2024-10-01", "2024-11-01", "2024-12-01"}
 
 
+def test_a_range_within_a_month_skips_most_of_that_month(spark, warehouse):
+    month = spark.range(300_000).selectExpr(
+        "'PAYIN' AS txn_type", "TIMESTAMP_NTZ '2024-03-01' + id * INTERVAL 8 SECONDS AS ts"
+    )
+    warehouse.facts().append(align_to(month, FACTS))
+    last_day = maintenance.read_facts(warehouse.facts(), after=datetime(2024, 3, 28))
+    assert last_day.count() == 300_000 - 27 * 86_400 // 8 - 1
+    assert rows_scanned(last_day) < 300_000 / 10
+
+
+def test_a_fact_load_finds_its_marks_without_the_older_facts(spark, small_data, tmp_path):
+    archive = str(tmp_path / "archive")
+    history = read_input(spark, small_data, "fact_transactions")
+    history.write.parquet(archive)
+    facts = Warehouse.create(spark).facts()
+    facts.adopt(archive)
+    payins = read_input(spark, small_data, "bronze_payins").where("batch_no = 1")
+    silver.load_facts(facts, payins, payins.limit(0))
+    expected = fact_marks(facts.read())
+
+    history.limit(0).write.parquet(archive, mode="overwrite")
+    assert silver.stored_marks(facts) == expected and len(expected) == 2
+
+
 @pytest.mark.parametrize(
     "job", [feeds.page_validation, feeds.feed_status_transitions, steps.newer_than_mark]
 )

@@ -14,7 +14,7 @@ writers that started from the same version only the first can commit.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
@@ -23,16 +23,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.functions.times import DAY, Micros, month_start, time_literal, to_wall_clock
+from tillflow.functions.times import DAY, HOUR, Micros, month_start, time_literal, to_wall_clock
 from tillflow.operators.columns import align_to, merge_schemas
 from tillflow.operators.joins import having_key_in, lacking_key_in
 from tillflow.operators.sets import union_all
+from tillflow.schemas import INT, columns
 from tillflow.session import shuffle_partitions
 from tillflow.sources.files import Folder
 from tillflow.workspace import parquet_writer
 
-WRITE_COLUMN = "stored_write"
-PERIOD_COLUMN = "stored_period"
+_WRITE_COLUMN = "stored_write"
+_PERIOD_COLUMN = "stored_period"
+# Spark can't use Parquet statistics on wall-clock times, so each row's hour is stored beside it.
+_HOUR_COLUMN = "stored_hour"
+LAYOUT_COLUMNS = (_WRITE_COLUMN, _PERIOD_COLUMN, _HOUR_COLUMN)
 
 # A write has only a few large folders. Among this many partitions they seldom land in the same.
 _FEWEST_WRITE_PARTITIONS = 256
@@ -125,12 +129,8 @@ class Table:
 
         Unless the table ``only_grew_since`` that version, older rows may come with them.
         """
-        rows = self._scan([p for p in self._parts if p.version > since and p.may_hold(start, end)])
-        if start is not None:
-            rows = rows.where(F.col(self._time_column) >= time_literal(start, self._time_type))
-        if end is not None:
-            rows = rows.where(F.col(self._time_column) <= time_literal(end, self._time_type))
-        return rows
+        parts = [part for part in self._parts if part.version > since and part.may_hold(start, end)]
+        return self._scan(parts, start, end)
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet files part of the table, without copying or ever changing them."""
@@ -204,10 +204,12 @@ class Table:
     def _time_type(self) -> T.DataType:
         return self.schema[self._time_column].dataType
 
-    def _period_start(self) -> Column:
+    def _wall_clock(self) -> Column:
         time = F.col(self._time_column)
-        if isinstance(self._time_type, T.TimestampType):
-            time = to_wall_clock(time)
+        return to_wall_clock(time) if isinstance(self._time_type, T.TimestampType) else time
+
+    def _period_start(self) -> Column:
+        time = self._wall_clock()
         return month_start(time) if self._by_month else time.cast("date")
 
     def _period_bounds(self, folder_name: str) -> tuple[Micros, Micros]:
@@ -226,7 +228,9 @@ class Table:
                 stride //= 2
         return version
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(
+        self, parts: Sequence[_Part], start: Micros | None = None, end: Micros | None = None
+    ) -> DataFrame:
         if not parts:
             # Spark knows that this is empty, and drops the joins and unions that use it.
             return align_to(self.spark.sql("SELECT 1 WHERE false"), self.schema)
@@ -236,11 +240,18 @@ class Table:
             paths[part.schema_no, part.adopted].append(path)
         scans = []
         for (schema_no, adopted), group in paths.items():
-            reader = self.spark.read.schema(self._schemas[schema_no])
-            if not adopted:
-                reader = reader.option("basePath", self._data.path)
-            scans.append(align_to(reader.parquet(*group), self.schema))
-        return union_all(scans)
+            schema = self._schemas[schema_no]
+            if adopted:
+                rows = self.spark.read.schema(schema).parquet(*group)
+            else:
+                reader = self.spark.read.schema(columns(schema, **{_HOUR_COLUMN: INT}))
+                rows = reader.option("basePath", self._data.path).parquet(*group)
+                rows = _between(rows, _HOUR_COLUMN, start, end, lambda time: F.lit(time // HOUR))
+            scans.append(align_to(rows, self.schema))
+        return _between(union_all(scans), self._time_column, start, end, self._time_literal)
+
+    def _time_literal(self, time: Micros) -> Column:
+        return time_literal(time, self._time_type)
 
     def _write(self, rows: DataFrame, schemas: Sequence[T.StructType]) -> list[_Part]:
         """Write rows in the last of ``schemas`` to a new folder, which no commit names yet."""
@@ -248,7 +259,7 @@ class Table:
             rows = rows.select(*self.schema.names)
         rows = align_to(rows, schemas[-1])
         version, schema_no = self.version + 1, len(schemas) - 1
-        name = f"{WRITE_COLUMN}=v{version}-{uuid.uuid4().hex}"
+        name = f"{_WRITE_COLUMN}=v{version}-{uuid.uuid4().hex}"
         path = f"{self._data.path}/{name}"
         if not self._time_column:
             parquet_writer(rows).partitionBy(*self._partition_by).parquet(path)
@@ -261,12 +272,13 @@ class Table:
 
     def _write_by_period(self, rows: DataFrame, path: str) -> None:
         """Rebalancing splits a large period over many tasks and packs small ones together."""
-        folders = [PERIOD_COLUMN, *self._partition_by]
+        folders, time = [_PERIOD_COLUMN, *self._partition_by], self._wall_clock()
         partitions = max(shuffle_partitions(self.spark), _FEWEST_WRITE_PARTITIONS)
         arranged = (
-            rows.withColumn(PERIOD_COLUMN, self._period_start())
+            rows.withColumn(_PERIOD_COLUMN, self._period_start())
             .hint("rebalance", partitions, *folders)
             .sortWithinPartitions(*folders, self._time_column)
+            .withColumn(_HOUR_COLUMN, F.unix_date(time.cast("date")) * 24 + F.hour(time))
         )
         parquet_writer(arranged).partitionBy(*folders).parquet(path)
 
@@ -300,3 +312,17 @@ class Table:
         self._last_rewrite = commit["last_rewrite"]
         self._schemas = [T.StructType.fromJson(schema) for schema in commit["schemas"]]
         self._parts = [_Part(**part) for part in commit["parts"]]
+
+
+def _between(
+    rows: DataFrame,
+    column: str,
+    start: Micros | None,
+    end: Micros | None,
+    as_value: Callable[[Micros], Column],
+) -> DataFrame:
+    if start is not None:
+        rows = rows.where(F.col(column) >= as_value(start))
+    if end is not None:
+        rows = rows.where(F.col(column) <= as_value(end))
+    return rows
