@@ -28,7 +28,9 @@ class Crf(NamedTuple):
         return table
 
 
-def forward_backward(scores: np.ndarray, is_first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def forward_backward(
+    scores: np.ndarray, is_first: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
     """The exact probability ``[i, j, t]`` that token ``t`` has tag ``j`` and the one before ``i``.
 
     ``scores`` is each token's preference for tag 1. At the first token of a sequence the step

@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The field tags every word as toxic or not. Its forward-backward marginals give the offending spans
-and add up to the expected number of toxic words, which a logistic curve turns into a score. The
-model is fitted on a bounded sample of labelled documents, and scoring shuffles nothing.
+and add up to a number of toxic words, which a logistic curve turns into a score. The model is
+fitted on a bounded sample of labelled documents, and scoring shuffles nothing.
 """
 
 from functools import partial
@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import list_array, offsets_of, owners, portions, word_bounds
 from tillflow.llm.columns import annotate, in_portions, valid_text
-from tillflow.llm.crf import Crf, fit_crf, forward_backward
+from tillflow.llm.crf import FEATURE_BITS, Crf, fit_crf, forward_backward
 from tillflow.llm.token_features import Tokens, first_tokens, tags_from_documents, tokenize
 
 # The field learns from snippets: at most this many with a toxic word and as many without.
 _SNIPPET_WORDS = 12
 _SNIPPETS = 16_000
 _FOLDS = 3
+# Smaller marginals aren't added up, or any text would be toxic if it were only long enough.
+_LEAST_MARGINAL = 0.2
 # The curve that scant data falls back on: about even odds at one toxic word, whatever the length.
 _DEFAULT_CURVE = np.array([0.0, 3.0, 0.0])
 
@@ -92,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add three columns to every row, from its whole ``text`` alone.
 
     - ``score``: from 0 to 1, how likely the document is to be labelled toxic.
-    - ``toxic_words``: the expected number of toxic words.
+    - ``toxic_words``: the sum of the words' marginals, negligible ones left out.
     - ``toxic_spans``: the runs of words that are likelier toxic than not, in code points with the
       end exclusive, each with its words' mean probability.
 
@@ -106,7 +108,7 @@ def _score(texts: pa.Array, model: ToxicityModel) -> list:
     tokens = tokenize(texts)
     marginals = _marginals(model.tagger, tokens.features, tokens.offsets)
     lengths = np.diff(tokens.offsets)
-    expected = np.bincount(owners(tokens.offsets), marginals, len(texts)).astype(np.float64)
+    expected = _toxic_words(marginals, tokens.offsets)
     scores = _logistic(_curve_inputs(expected, lengths) @ model.curve) * (lengths > 0)
 
     first, end = word_bounds(marginals > 0.5, tokens.offsets)
@@ -128,6 +130,11 @@ def _marginals(tagger: Crf, features: np.ndarray, offsets: np.ndarray) -> np.nda
     return marginals
 
 
+def _toxic_words(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    counted = marginals * (marginals >= _LEAST_MARGINAL)
+    return np.bincount(owners(offsets), counted, len(offsets) - 1).astype(np.float64)
+
+
 def _examples(sample: pa.Table, has_spans: bool) -> _Examples:
     texts, spans = sample["text"].combine_chunks(), iter(sample["spans"].to_pylist())
     features, lengths, tags = [], [], []
@@ -160,12 +167,13 @@ def _fit(examples: _Examples) -> ToxicityModel:
         is_unseen = np.arange(len(expected)) % _FOLDS == fold
         tagger, unseen = _fit_tagger(examples.subset(~is_unseen)), examples.subset(is_unseen)
         marginals = _marginals(tagger, unseen.features, unseen.offsets)
-        expected[is_unseen] = np.bincount(owners(unseen.offsets), marginals, is_unseen.sum())
+        expected[is_unseen] = _toxic_words(marginals, unseen.offsets)
     curve = _fit_curve(_curve_inputs(expected, np.diff(examples.offsets)), examples.toxic)
     return ToxicityModel(_fit_tagger(examples), curve)
 
 
 def _fit_tagger(examples: _Examples) -> Crf:
+    """Of the snippets without a toxic word, those with a look-alike teach most and come first."""
     features, offsets, toxic, tags = examples
     if tags is None:
         tags = tags_from_documents(features, offsets, toxic)
@@ -173,9 +181,13 @@ def _fit_tagger(examples: _Examples) -> Crf:
     is_first[::_SNIPPET_WORDS] = True
     snippet = np.cumsum(is_first) - 1
     has_tag = np.bincount(snippet[tags], minlength=is_first.sum()) > 0
-    chosen, chance = np.zeros(len(has_tag), bool), np.random.default_rng(0)
+    is_suspect = np.zeros(1 << FEATURE_BITS, bool)
+    is_suspect[features[:, tags]] = True
+    turn = np.random.default_rng(0).random(len(has_tag))
+    turn[snippet[is_suspect[features].any(axis=0)]] -= 1
+    order, chosen = np.argsort(turn), np.zeros(len(has_tag), bool)
     for kind in (has_tag, ~has_tag):
-        chosen[chance.permutation(np.flatnonzero(kind))[:_SNIPPETS]] = True
+        chosen[order[kind[order]][:_SNIPPETS]] = True
     words = chosen[snippet]
     return fit_crf(features[:, words], is_first[words], tags[words])
 
