@@ -105,7 +105,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and report each record as it reads back."""
     path = new_folder(spark, "archives")
     warc.archive_pages(read_table(spark, data_dir, "pages"), path, least_revisit_bytes=0)
-    records = warc.read_warc(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    records = warc.read_warc(spark, path, where=F.col("record_type").isin("response", "revisit"))
 
     def measured_or_stated(measured: Column, stated: Column) -> Column:
         return F.when(F.col("record_type") == "response", measured).otherwise(stated)

@@ -26,13 +26,18 @@ def register_format(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """The records of the archives at ``path``. ``WarcSource`` lists the columns and options.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: object
+) -> DataFrame:
+    """The records at ``path`` that meet ``where``. ``WarcSource`` lists the columns and options.
 
-    Filters on the record type and the other header columns are applied before a payload is read.
+    Conditions on the record type and the other header columns are applied before a payload is
+    read. Filters put on the result stay in Spark, so it is safe to use in several queries.
     """
     register_format(spark)
-    return spark.read.format("warc").options(**options).load(path)
+    records = spark.read.format("warc").options(**options).load(path).where(where)
+    # Always true, but Spark moves no later filter past a non-deterministic one.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def archive_pages(

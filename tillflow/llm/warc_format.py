@@ -57,7 +57,11 @@ def read_records(
             record |= {"content_length": int(headers["content-length"]), "headers": headers}
             end = stream.tell() + record["content_length"]
             if is_wanted(record):
-                yield record | _content(stream, end, record["content_type"], with_payload)
+                record |= _content(stream, end, record["content_type"], with_payload)
+                if holds_one_record and with_payload:
+                    # The checksum is verified only at the member's end.
+                    stream.read()
+                yield record
             if holds_one_record:
                 break
             stream.seek(end)
