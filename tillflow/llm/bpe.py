@@ -76,7 +76,11 @@ class PairTable:
 
 
 class Tokenizer:
-    """A vocabulary whose ids are its merge ranks, and the pattern that splits text into pieces."""
+    """A vocabulary whose ids are its merge ranks, and the pattern that splits text into pieces.
+
+    What is a letter or a digit follows the Unicode version of the ``regex`` package, so libraries
+    built on another version may split differently at characters that only one of them knows.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):

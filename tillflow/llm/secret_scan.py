@@ -47,7 +47,8 @@ DESCRIPTIVE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 _PLACEHOLDER = re.compile(
-    r"(.)\1*|<.*>|\{\{.*\}\}|\$?\{\w+\}|\$[A-Z_]+|%\w+%|(?i:change_?me|your[_ -].*|example|redacted)"
+    r"(.)\1*|<.*>|\[[A-Z_]+\]|\{\{.*\}\}|\$?\{\w+\}|\$[A-Z_]+|%\w+%"
+    r"|(?i:change_?me|your[_ -].*|example|redacted)"
 )
 _CODE_NAME = re.compile(r"[A-Za-z_.-]+[:!]?")
 _CHARACTER_CLASSES = tuple(map(re.compile, ["[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"]))

@@ -120,7 +120,8 @@ def balance(
     """Edit a slot map so that the shards' sizes are near equal, moving few bytes.
 
     Slots without a valid shard go to the emptiest one, largest first. Then the fullest shard gives
-    the emptiest its largest slot that doesn't turn their order around, for as long as it has one.
+    the emptiest the largest slot that it can spare without falling below the mean, and so on. A
+    shard that gives thus never takes.
     """
     edited = list(shard_of_slot)
     held, loads = [[] for _ in range(shards)], [0] * shards
@@ -152,10 +153,11 @@ def _next_move(
     held: list[list[int]], loads: list[int], sizes: Sequence[int], allowed_gap: float
 ) -> tuple[int, int] | None:
     """The fullest shard that can spare the emptiest a slot, and that slot's place in its list."""
-    least = min(loads)
+    least, mean = min(loads), sum(loads) / len(loads)
     for shard in sorted(range(len(loads)), key=lambda number: -loads[number]):
         gap = loads[shard] - least
-        fitting = bisect.bisect_right(held[shard], gap / 2, key=sizes.__getitem__)
+        spare = min(gap / 2, loads[shard] - mean)
+        fitting = bisect.bisect_right(held[shard], spare, key=sizes.__getitem__)
         if gap > allowed_gap and fitting:
             return shard, fitting - 1
     return None
