@@ -114,3 +114,14 @@ def test_names_are_normalised(apply):
     names = ["  CAFÉ   Rouge, Inc. ", "Ltd", "!", None]
     assert apply(text.normal_name, names) == ["café rouge, inc.", "ltd", "!", None]
     assert apply(text.core_name, names) == ["café rouge", "ltd", None, None]
+
+
+def test_rarer_iso_forms(apply):
+    forms = {
+        "2024-01-01T10": "2024-01-01 10:00",
+        "20240101T100000Z": "2024-01-01 10:00",
+        "20240101T1030+0530": "2024-01-01 05:00",
+        "2024-01-01T10:00:00,5Z": "2024-01-01 10:00:00.5",
+    }
+    assert apply(times.parse_utc, forms) == list(map(utc, forms.values()))
+    assert set(apply(times.parse_utc, ["20240101", "2024010110", "20241301T10"])) == {None}

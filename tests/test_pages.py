@@ -58,7 +58,8 @@ def test_nested_fields_get_dotted_names_and_arrays_stay_whole(spark):
     ]
     unpacked = pages.all_records(landed(spark, body(sent)))
     flat = unpacked.select(records.flat_columns(records.infer_fields(unpacked, ["id"]), ["id"]))
-    assert [row.asDict() for row in flat.orderBy("id").collect()] == [
+    assert [row.no for row in flat.collect()] == [None, None]
+    assert [row.asDict() for row in flat.drop("no").orderBy("id").collect()] == [
         {"id": "7", "bank.address.city": "X", "ok": None, "score": 1.0, "tags": ["a", None]},
         {"id": "b", "bank.address.city": None, "ok": True, "score": 1.5, "tags": None},
     ]

@@ -1,13 +1,15 @@
 """Stored tables change whole or not at all, and are read and rewritten by period."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tests.building import failing, utc
 from tests.comparing import rows_of
-from tillflow.functions.times import DAY, to_micros
+from tillflow.functions.times import DAY, time_spans, to_micros
 from tillflow.schemas import DOUBLE, INSTANT, LONG, TEXT, columns
 from tillflow.sources.inputs import small_table
 from tillflow.sources.table import Table
@@ -152,7 +154,49 @@ def test_an_evolving_table_gains_and_widens_columns(spark, open_table):
         open_table(evolving=True).append(rows)
         return open_table(evolving=True).read().orderBy("key")
 
-    append("a", 1, LONG)
-    assert rows_of(append("b", 1.5, DOUBLE)) == [("a", None, 1.0), ("b", None, 1.5)]
-    mixed = append("c", "high", TEXT).select(F.to_json("`risk.score`"))
-    assert [row[0] for row in mixed.collect()] == ["1", "1.5", '"high"']
+    append("a", 2**53 + 1, LONG)
+    widened = append("b", Decimal("1.5"), DecimalType(2, 1))
+    assert rows_of(widened) == [("a", None, 2**53 + 1), ("b", None, 1.5)]
+    append("c", 0.25, DOUBLE)
+    mixed = append("d", "high", TEXT).select(F.to_json("`risk.score`"))
+    assert [row[0] for row in mixed.collect()] == [str(2**53 + 1), "1.5", "0.25", '"high"']
+
+
+def test_an_empty_batch_writes_no_folder_but_records_its_step(open_table, events):
+    for layout in ({}, {"time_column": "time"}):
+        open_table(**layout).append(events())
+    assert open_table().version == 0
+    open_table().append(events(), step=3)
+    assert open_table().holds(3) and not list(Path(open_table().path, "data").iterdir())
+
+
+def test_a_write_that_is_not_approved_leaves_nothing(open_table, events):
+    assert open_table().append(events(a=JANUARY), approve=lambda count: count != 1) == 0
+    assert open_table().version == 0 and not open_table().unused_folders()
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(open_table, events, tmp_path):
+    outside = str(tmp_path / "50% of history")
+    for key in "ab":
+        events(**{key: JANUARY}).write.parquet(outside, mode="append")
+    table = open_table(time_column="time", partition_by=["key"])
+    table.adopt(outside)
+    table.append(events(c=JANUARY, d=JANUARY))
+    before, version = set(table.read().inputFiles()), table.version
+    table.upsert(events(e=JANUARY), ["key"])
+    assert before < set(table.read().inputFiles()) and table.only_grew_since(version)
+
+    table.upsert(events(a=MARCH, c=MARCH), ["key"])
+    assert len(before - set(table.read().inputFiles())) == 2
+    table.upsert(events(d=FEBRUARY), ["key"])
+    expected = {"a": MARCH, "b": JANUARY, "c": MARCH, "d": FEBRUARY, "e": JANUARY}
+    assert rows_of(table.read()) == list(expected.items())
+    assert keys(table.as_of(version).read()) == "abcd"
+
+
+def test_several_spans_leave_the_months_between_them_unopened(open_table, events):
+    table = open_table(time_column="time")
+    table.append(events(a=JANUARY, b=FEBRUARY, c=MARCH))
+    found = table.read(spans=time_spans(events(x=JANUARY, y=MARCH), "time"))
+    assert keys(found) == "ac" and "stored_period=2024-02-01" not in folders_of(found)
+    assert table.read(spans=[]).isEmpty()

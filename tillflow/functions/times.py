@@ -5,7 +5,7 @@ In Python both travel as microseconds since 1970, because feeds send years that
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
@@ -27,6 +27,10 @@ _DATE = r"\d{4}-\d{2}-\d{2}"
 _MINUTES = r"[T ]\d{2}:\d{2}"
 _SECONDS = r":\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
+# Date-times without separators, without minutes or with a decimal comma.
+_RARE_FORMS = (
+    r"(\d{4})-?(\d{2})-?(\d{2})T(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?" + _ZONE + "?"
+)
 
 
 def parse_utc(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
@@ -46,10 +50,20 @@ def parse_utc(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
         .when(has_shape(_DATE), F.concat(text, F.lit("T00:00:00Z")))
         .when(has_shape(_DATE, _MINUTES), F.concat(text, F.lit(":00Z")))
         .when(has_shape(_DATE, _MINUTES, _ZONE), F.regexp_replace(text, _MINUTES, "$0:00"))
+        .when(has_shape(_RARE_FORMS), _spelled_out(text))
     )
     return F.coalesce(complete.try_cast("timestamp"), *(_parse_as(text, f) for f in formats))
 
 
+def _spelled_out(text: Column) -> Column:
+    def part(group: int, default: str) -> Column:
+        found = F.regexp_extract(text, _RARE_FORMS, group)
+        return F.coalesce(F.nullif(found, F.lit("")), F.lit(default))
+
+    parts = [*(part(group, "00") for group in range(1, 8)), part(8, "Z")]
+    return F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts)
+
+
 def _parse_as(text: Column, pattern: str) -> Column:
     letters = re.sub(r"'[^']*'", "", pattern)
     if re.search("[OVXZxz]", letters):
@@ -82,9 +96,14 @@ def time_windows(time: ColumnOrName, length: Micros, slide: Micros | None = None
     return F.window(time, f"{length} microseconds", f"{slide or length} microseconds")
 
 
+def day_of(wall_clock: ColumnOrName) -> Column:
+    """The calendar day, as a date."""
+    return as_column(wall_clock).cast("date")
+
+
 def month_start(wall_clock: ColumnOrName) -> Column:
     """The first day of the month, as a date."""
-    return F.trunc(as_column(wall_clock).cast("date"), "month")
+    return F.trunc(day_of(wall_clock), "month")
 
 
 def to_micros(moment: datetime) -> Micros:
@@ -105,11 +124,40 @@ class Span(NamedTuple):
     first: Micros
     last: Micros
 
+    def widened(self, before: Micros, after: Micros) -> "Span":
+        return Span(self.first - before, self.last + after)
+
 
 def time_span(rows: DataFrame, column: str) -> Span | None:
     """The earliest and latest value of a time column, or None without any. Runs a job."""
-    ends = [F.min(column), F.max(column)]
-    if isinstance(rows.schema[column].dataType, T.TimestampNTZType):
-        ends = [to_instant(end) for end in ends]
-    first, last = rows.agg(*(F.unix_micros(end) for end in ends)).first()
+    first, last = rows.agg(*_ends(rows, column, column)).first()
     return None if first is None else Span(first, last)
+
+
+def time_spans(rows: DataFrame, column: str, until: str | None = None) -> list[Span]:
+    """Stretches that cover every value of a time column, and no whole day without one.
+
+    With ``until``, each row covers the time up to that column. Runs a job that returns at most a
+    row per calendar day.
+    """
+    first, last = _ends(rows, column, until or column)
+    daily = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("date"))
+    return merge_time_spans(Span(*ends) for _, *ends in daily.agg(first, last).collect())
+
+
+def merge_time_spans(spans: Iterable[Span]) -> list[Span]:
+    """The spans in order, with those that are at most a day apart joined."""
+    merged: list[Span] = []
+    for span in sorted(spans):
+        if merged and span.first - merged[-1].last <= DAY:
+            merged[-1] = Span(merged[-1].first, max(merged[-1].last, span.last))
+        else:
+            merged.append(span)
+    return merged
+
+
+def _ends(rows: DataFrame, first: str, last: str) -> list[Column]:
+    ends = [F.min(first), F.max(last)]
+    if isinstance(rows.schema[first].dataType, T.TimestampNTZType):
+        ends = [to_instant(end) for end in ends]
+    return [F.unix_micros(end) for end in ends]

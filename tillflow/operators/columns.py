@@ -5,18 +5,38 @@ from pyspark.sql import types as T
 
 from tillflow.functions.names import quoted
 
+_LONG_DIGITS = 20
+_MOST_DIGITS = 38
+
 
 def wider_type(first: T.DataType, second: T.DataType) -> T.DataType:
-    """A type that holds the values of both. Where kinds clash, ``variant`` keeps each as it is."""
-    if first.simpleString() == second.simpleString():
+    """A type that holds the values of both exactly. Where no plain one does, ``variant`` does."""
+
+    def both_are(*kinds: type) -> bool:
+        return isinstance(first, kinds) and isinstance(second, kinds)
+
+    if first.simpleString() == second.simpleString() or isinstance(second, T.NullType):
         return first
-    if isinstance(first, T.IntegralType) and isinstance(second, T.IntegralType):
+    if isinstance(first, T.NullType):
+        return second
+    if both_are(T.ArrayType):
+        return T.ArrayType(wider_type(first.elementType, second.elementType))
+    if both_are(T.IntegralType):
         return T.LongType()
-    if isinstance(first, T.NumericType) and isinstance(second, T.NumericType):
-        return T.DoubleType()
+    if both_are(T.IntegralType, T.DecimalType):
+        whole, scale = map(max, _digits(first), _digits(second))
+        if whole + scale <= _MOST_DIGITS:
+            return T.DecimalType(whole + scale, scale)
     return T.VariantType()
 
 
+def _digits(kind: T.DataType) -> tuple[int, int]:
+    """How many digits an exact number may have before and after the point."""
+    if isinstance(kind, T.DecimalType):
+        return kind.precision - kind.scale, kind.scale
+    return _LONG_DIGITS, 0
+
+
 def merge_schemas(stored: T.StructType, incoming: T.StructType) -> T.StructType:
     """The stored columns, widened where needed, followed by the new ones."""
     kinds = {field.name: field.dataType for field in stored}

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.names import quoted
 
+# As 64-bit hashes, this many keys make a broadcast table of about 250 MB.
+MOST_BROADCAST_KEYS = 5_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with one row per key. A null key matches a null key.
@@ -33,6 +36,17 @@ def lacking_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key hashes like one of the batch's. Counts the batch.
+
+    Up to ``MOST_BROADCAST_KEYS`` rows, the hashes are broadcast and the table isn't shuffled.
+    """
+    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
+    if hashes.count() <= MOST_BROADCAST_KEYS:
+        hashes = F.broadcast(hashes)
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
 def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``lacking_key_in`` for a batch and a far larger table.
 

@@ -34,12 +34,14 @@ class Feed:
     ``text_fields`` always exist in the feed's bronze table and are stored as text whatever their
     JSON type, because later stages rely on them. All other columns are found from the records.
     ``time_field`` is read as ISO-8601 or by any of the Spark datetime patterns in ``time_formats``.
+    ``urls`` are the feed's own endpoints, if it isn't found under a common base address.
     """
 
     name: str
     text_fields: tuple[str, ...] = ("id",)
     time_field: str = "created_on"
     time_formats: tuple[str, ...] = ()
+    urls: tuple[str, ...] = ()
 
     @property
     def table_name(self) -> str:
@@ -109,6 +111,9 @@ QUARANTINE = columns(
     record=TEXT,
 )
 MERCHANT_TOTALS = columns(merchant_id=TEXT, total_payin=DOUBLE, total_payout=DOUBLE, txn_count=LONG)
+CARRIED_TOTALS = columns(
+    merchant_id=TEXT, txn_type=TEXT, archived_rows=LONG, archived_amount=DOUBLE
+)
 SUMMARY = columns(
     merchant_name=TEXT,
     category=TEXT,

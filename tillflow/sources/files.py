@@ -28,6 +28,19 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._storage.listStatus(location))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme."""
+        return self._storage.makeQualified(self._path_class(self.path)).toString()
+
+    def data_files(self) -> list[str]:
+        """The qualified paths of the visible files at or anywhere below this path."""
+        paths, waiting = [], [self._path_class(self.path)]
+        while waiting:
+            for entry in self._storage.listStatus(waiting.pop()):
+                if not entry.getPath().getName().startswith((".", "_")):
+                    (paths if entry.isFile() else waiting).append(entry.getPath())
+        return sorted(path.toString() for path in paths)
+
     def exists(self, name: str) -> bool:
         return self._storage.exists(self._locate(name))
 

@@ -1,5 +1,6 @@
 """Keeping two runs from working on the same tables at once."""
 
+import logging
 import threading
 import time
 import uuid
@@ -8,20 +9,30 @@ from contextlib import contextmanager
 
 from tillflow.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 60
 
+# When each lease that this process holds runs out, by the path of its folder.
+_held_until: dict[str, float] = {}
+
 
 class RunInProgress(RuntimeError):
     """Another run is at work."""
 
 
+class LeaseLost(RuntimeError):
+    """This run couldn't renew its ticket in time, so another run may have started."""
+
+
 @contextmanager
 def exclusive(folder: Folder, lease: float = LEASE_SECONDS) -> Iterator[None]:
     """Keep other runs out for the length of a ``with`` block, or raise ``RunInProgress``.
 
     A run leaves a ticket in ``folder`` and then looks for those of others, so two can't both
-    proceed. It renews its ticket while it lives. A newcomer waits for one lease, which is as long
-    as the ticket of a killed run can last.
+    proceed. A newcomer waits for one lease, which is as long as the ticket of a killed run can
+    last. A run renews its ticket while it lives, and tries again if that fails. Once the ticket has
+    run out, commits to the tables beside ``folder`` and the end of the block raise ``LeaseLost``.
     """
     give_up = time.time() + lease
     while (ticket := _try_to_enter(folder, lease)) is None:
@@ -30,32 +41,53 @@ def exclusive(folder: Folder, lease: float = LEASE_SECONDS) -> Iterator[None]:
         time.sleep(lease / 10)
 
     done = threading.Event()
-
-    def keep_valid(current: str) -> None:
-        while not done.wait(lease / 3):
-            previous, current = current, _new_ticket(folder, lease)
-            folder.remove_own(previous)
-        folder.remove_own(current)
-
-    keeper = threading.Thread(target=keep_valid, args=[ticket], daemon=True)
+    _held_until[folder.path] = _expiry(ticket)
+    keeper = threading.Thread(target=_keep_valid, args=[folder, ticket, lease, done], daemon=True)
     keeper.start()
     try:
         yield
+        require_leases(folder.path)
     finally:
         done.set()
         keeper.join()
 
 
+def require_leases(path: str) -> None:
+    """Raise ``LeaseLost`` if this process holds an expired lease in the same folder as ``path``."""
+    for held, expiry in _held_until.copy().items():
+        if held.rpartition("/")[0] == path.rpartition("/")[0] and expiry < time.time():
+            raise LeaseLost(f"the lease on {held} ran out")
+
+
+def _keep_valid(folder: Folder, ticket: str, lease: float, done: threading.Event) -> None:
+    while not done.wait(lease / 6) and time.time() < _expiry(ticket):
+        try:
+            previous, ticket = ticket, _new_ticket(folder, lease)
+            if time.time() >= _expiry(previous):
+                break
+            _held_until[folder.path] = _expiry(ticket)
+            folder.remove_own(previous)
+        except Exception:
+            log.warning("couldn't renew the lease on %s", folder.path, exc_info=True)
+    done.wait()
+    _held_until.pop(folder.path, None)
+    folder.remove_own(ticket)
+
+
 def _new_ticket(folder: Folder, lease: float) -> str:
     ticket = f"{time.time() + lease:.3f}-{uuid.uuid4().hex}"
     folder.create_text(ticket, "")
     return ticket
 
 
+def _expiry(ticket: str) -> float:
+    return float(ticket.split("-")[0])
+
+
 def _try_to_enter(folder: Folder, lease: float) -> str | None:
     ticket = _new_ticket(folder, lease)
-    expiries = [float(name.split("-")[0]) for name in folder.names() if name != ticket]
-    if all(expiry < time.time() for expiry in expiries):
+    others = [name for name in folder.names() if name != ticket]
+    if folder.path not in _held_until and all(_expiry(name) < time.time() for name in others):
         return ticket
     folder.remove_own(ticket)
     return None

@@ -7,44 +7,59 @@ lists the folders that make up the table::
     <table>/data/stored_write=v2-<id>/[stored_period=2024-01-01/]part-*.parquet
     <table>/commits/2.json
 
-Nothing is ever deleted or overwritten: a DataFrame read from one version stays valid, and of two
-writers that started from the same version only the first can commit.
+Nothing committed is deleted or overwritten: a DataFrame read from one version stays valid, and of
+two writers that started from the same version only the first can commit.
 """
 
+import copy
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from pathlib import PurePosixPath
 from typing import Literal
+from urllib.parse import unquote
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.functions.times import DAY, HOUR, Micros, month_start, time_literal, to_wall_clock
+from tillflow.functions.times import (
+    HOUR,
+    Micros,
+    Span,
+    month_start,
+    time_literal,
+    time_spans,
+    to_wall_clock,
+)
 from tillflow.operators.columns import align_to, merge_schemas
 from tillflow.operators.joins import having_key_in, lacking_key_in
 from tillflow.operators.sets import union_all
-from tillflow.schemas import INT, columns
+from tillflow.schemas import INT, TEXT, columns
 from tillflow.session import shuffle_partitions
 from tillflow.sources.files import Folder
+from tillflow.sources.leases import require_leases
 from tillflow.workspace import parquet_writer
 
 _WRITE_COLUMN = "stored_write"
 _PERIOD_COLUMN = "stored_period"
 # Spark can't use Parquet statistics on wall-clock times, so each row's hour is stored beside it.
 _HOUR_COLUMN = "stored_hour"
-LAYOUT_COLUMNS = (_WRITE_COLUMN, _PERIOD_COLUMN, _HOUR_COLUMN)
+_FILE_COLUMN = "stored_file"
+LAYOUT_COLUMNS = (_WRITE_COLUMN, _PERIOD_COLUMN, _HOUR_COLUMN, _FILE_COLUMN)
 
 # A write has only a few large folders. Among this many partitions they seldom land in the same.
 _FEWEST_WRITE_PARTITIONS = 256
+_ALL_TIME = (Span(None, None),)
 
 
 @dataclass(frozen=True)
 class _Part:
-    """A folder of rows that came up to ``version``. Adopted parts lie outside the table."""
+    """A folder or file of rows that came up to ``version``. Adopted parts lie outside the table."""
 
     path: str
     version: int
@@ -54,11 +69,13 @@ class _Part:
     adopted: bool = False
     packed: bool = False
 
-    def may_hold(self, start: Micros | None, end: Micros | None) -> bool:
-        """Whether a time from ``start`` to ``end`` can occur here; without a period, any can."""
-        if self.start is None:
-            return True
-        return (start is None or start <= self.end) and (end is None or self.start <= end)
+    def may_hold(self, spans: Sequence[Span]) -> bool:
+        """Whether a time within ``spans`` can occur here; without a period, any can."""
+        return any(
+            self.start is None
+            or ((first is None or first <= self.end) and (last is None or self.start <= last))
+            for first, last in spans
+        )
 
 
 class Table:
@@ -67,7 +84,7 @@ class Table:
     An absent table reads as empty and is created by its first write. With ``evolving``, appended
     rows may add columns to ``schema`` or widen their types. With a ``time_column``, which must
     never be null, rows are stored by UTC ``period`` and in time order, so that reads and upserts
-    leave the other periods alone.
+    leave the other periods alone. A stored table keeps the schema and layout that it has.
 
     Every change may name its ``step``, the rising number of the poll or batch that it applies.
     A step that the table already holds is skipped, which makes replays after a stop harmless.
@@ -99,8 +116,7 @@ class Table:
         self._last_rewrite = 0
         self._schemas = [schema]
         self._parts: list[_Part] = []
-        if version := self._latest_version():
-            self._take_over(version, json.loads(self._commits.read_text(f"{version}.json")))
+        self._open(self._latest_version())
 
     @property
     def schema(self) -> T.StructType:
@@ -122,15 +138,34 @@ class Table:
         """When the latest period that has a folder begins."""
         return max((part.start for part in self._parts if part.start is not None), default=None)
 
+    def as_of(self, version: int) -> "Table":
+        """The table as an earlier commit left it, for reading."""
+        earlier = copy.copy(self)
+        earlier.version, earlier._parts = 0, []
+        earlier._open(version)
+        return earlier
+
+    def periods_changed_since(self, version: int) -> list[Span] | None:
+        """The periods whose files differ from that version's, or None if any may."""
+        changed = set(self._parts) ^ set(self.as_of(version)._parts)
+        periods = {Span(part.start, part.end) for part in changed}
+        return None if periods & set(_ALL_TIME) else sorted(periods)
+
     def read(
-        self, *, since: int = 0, start: Micros | None = None, end: Micros | None = None
+        self,
+        *,
+        since: int = 0,
+        start: Micros | None = None,
+        end: Micros | None = None,
+        spans: Sequence[Span] | None = None,
     ) -> DataFrame:
         """The rows written after version ``since`` whose time is from ``start`` to ``end``.
 
-        Unless the table ``only_grew_since`` that version, older rows may come with them.
+        ``spans`` names several such stretches instead, and the periods between them stay unopened.
+        Unless the table ``only_grew_since`` that version, older rows may come with the new ones.
         """
-        parts = [part for part in self._parts if part.version > since and part.may_hold(start, end)]
-        return self._scan(parts, start, end)
+        spans = [Span(start, end)] if spans is None else spans
+        return self._scan([part for part in self._parts if part.version > since], spans)
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet files part of the table, without copying or ever changing them."""
@@ -142,20 +177,42 @@ class Table:
         self._commit([part], schemas=schemas)
 
     def append(
-        self, rows: DataFrame, *, step: int | None = None, notes: Mapping | None = None
-    ) -> None:
-        """Add rows, matching columns by name. ``notes`` are stored in the same commit."""
+        self,
+        rows: DataFrame,
+        *,
+        step: int | None = None,
+        notes: Mapping | None = None,
+        approve: Callable[[int], bool] = lambda count: True,
+    ) -> int:
+        """Add rows, matching columns by name, and return their number.
+
+        ``notes`` are stored in the same commit. ``approve`` is told the number once the rows are
+        written; if it declines or raises, they are discarded. An empty batch writes no folder, and
+        is committed only for the sake of its step or notes.
+        """
         if self.holds(step):
-            return
+            return 0
         schema = merge_schemas(self.schema, rows.schema) if self._evolving else self.schema
         schemas = self._schemas if schema == self.schema else [*self._schemas, schema]
-        notes = {**self.notes, **(notes or {})}
-        self._commit(self._write(rows, schemas), schemas=schemas, step=step, notes=notes)
+        parts, count = self._write(rows, schemas)
+        is_approved = False
+        try:
+            is_approved = approve(count)
+        finally:
+            if parts and not is_approved:
+                self._data.remove_own(parts[0].path.split("/")[0])
+        if is_approved and (parts or notes or step is not None):
+            self._commit(parts, schemas=schemas, step=step, notes={**self.notes, **(notes or {})})
+        return count if is_approved else 0
+
+    def note(self, **notes: object) -> None:
+        """Store notes without changing any row."""
+        self._commit([], notes={**self.notes, **notes})
 
     def replace(self, rows: DataFrame, *, step: int | None = None) -> None:
         """Make ``rows`` the whole content, and drop the notes on the old content."""
         if not self.holds(step):
-            self._commit(self._write(rows, self._schemas), self._parts, step=step, notes={})
+            self._commit(self._write(rows, self._schemas)[0], self._parts, step=step, notes={})
 
     def upsert(
         self,
@@ -164,26 +221,37 @@ class Table:
         *,
         replacing: DataFrame | None = None,
         step: int | None = None,
+        notes: Mapping | None = None,
     ) -> None:
         """Add ``rows`` in place of the stored rows that share a key with them.
 
-        If ``replacing`` is given, its keys name the stored rows that go. Only the periods that
-        hold such rows are rewritten; with the time column among the ``keys``, they are known
-        without searching the table.
+        If ``replacing`` is given, its keys name the stored rows that go. Only the files that hold
+        such rows are rewritten, so pure inserts are an append. With the time column among the
+        ``keys``, only the periods of those times are searched.
         """
         if self.holds(step):
             return
         leaving = rows if replacing is None else replacing
-        starts = {None}
-        if self.newest_period_start() is not None:
-            is_dated = self._time_column in keys
-            dated = leaving if is_dated else having_key_in(self.read(), leaving, keys)
-            days = dated.select(F.unix_date(self._period_start())).distinct()
-            starts.update(day * DAY for (day,) in days.collect())
-        affected = [part for part in self._parts if part.start in starts]
-        staying = lacking_key_in(self._scan(affected), leaving, keys)
-        added = self._write(staying.union(rows.select(*self.schema.names)), self._schemas)
-        self._commit(added, affected, step=step)
+        is_dated = self._parts and self._time_column in keys
+        spans = time_spans(leaving, self._time_column) if is_dated else _ALL_TIME
+        opened, hit, spared = self._locate(lambda old: having_key_in(old, leaving, keys), spans)
+        staying = lacking_key_in(self._scan(hit), leaving, keys)
+        added, _ = self._write(staying.union(rows.select(*self.schema.names)), self._schemas)
+        self._commit([*spared, *added], opened, step=step, notes={**self.notes, **(notes or {})})
+
+    def delete(
+        self, condition: Column, *, spans: Sequence[Span] = _ALL_TIME, notes: dict | None = None
+    ) -> None:
+        """Remove the rows that meet ``condition``, all of which must lie within ``spans``.
+
+        Only the files that hold such rows are rewritten. ``notes`` replace the stored ones.
+        """
+        opened, hit, spared = self._locate(lambda old: old.where(condition), spans)
+        if hit:
+            staying = self._scan(hit).where(~condition.eqNullSafe(True))
+            self._commit([*spared, *self._write(staying, self._schemas)[0]], opened, notes=notes)
+        elif notes not in (None, self.notes):
+            self._commit([], notes=notes)
 
     def repack(self) -> None:
         """Merge what was written since the last repack into well-sized files.
@@ -191,7 +259,7 @@ class Table:
         The rows keep their age, so whoever has read the table up to now sees nothing new.
         """
         if loose := [part for part in self._parts if not part.packed]:
-            written = self._write(self._scan(loose).hint("rebalance"), self._schemas)
+            written, _ = self._write(self._scan(loose).hint("rebalance"), self._schemas)
             packed = [replace(part, version=self.version, packed=True) for part in written]
             self._commit(packed, loose, same_rows=True)
 
@@ -228,59 +296,96 @@ class Table:
                 stride //= 2
         return version
 
+    def _open(self, version: int) -> None:
+        if version:
+            self._take_over(version, json.loads(self._commits.read_text(f"{version}.json")))
+
+    def _full_path(self, part: _Part) -> str:
+        return part.path if part.adopted else f"{self._data.path}/{part.path}"
+
     def _scan(
-        self, parts: Sequence[_Part], start: Micros | None = None, end: Micros | None = None
+        self, parts: Sequence[_Part], spans: Sequence[Span] = _ALL_TIME, with_file: bool = False
     ) -> DataFrame:
-        if not parts:
-            # Spark knows that this is empty, and drops the joins and unions that use it.
-            return align_to(self.spark.sql("SELECT 1 WHERE false"), self.schema)
+        wanted = columns(self.schema, **{_FILE_COLUMN: TEXT}) if with_file else self.schema
         paths = defaultdict(list)
         for part in parts:
-            path = part.path if part.adopted else f"{self._data.path}/{part.path}"
-            paths[part.schema_no, part.adopted].append(path)
+            if part.may_hold(spans):
+                paths[part.schema_no, part.adopted].append(self._full_path(part))
+        if not paths:
+            # Spark knows that this is empty, and drops the joins and unions that use it.
+            return align_to(self.spark.sql("SELECT 1 WHERE false"), wanted)
         scans = []
         for (schema_no, adopted), group in paths.items():
-            schema = self._schemas[schema_no]
+            schema = _storable(self._schemas[schema_no])
             if adopted:
                 rows = self.spark.read.schema(schema).parquet(*group)
             else:
                 reader = self.spark.read.schema(columns(schema, **{_HOUR_COLUMN: INT}))
                 rows = reader.option("basePath", self._data.path).parquet(*group)
-                rows = _between(rows, _HOUR_COLUMN, start, end, lambda time: F.lit(time // HOUR))
-            scans.append(align_to(rows, self.schema))
-        return _between(union_all(scans), self._time_column, start, end, self._time_literal)
+                rows = _within(rows, _HOUR_COLUMN, spans, lambda time: F.lit(time // HOUR))
+            if with_file:
+                rows = rows.withColumn(_FILE_COLUMN, rows.metadataColumn("_metadata")["file_path"])
+            scans.append(align_to(rows, wanted))
+        return _within(union_all(scans), self._time_column, spans, self._time_literal)
+
+    def _locate(
+        self, pick: Callable[[DataFrame], DataFrame], spans: Sequence[Span]
+    ) -> tuple[list[_Part], list[_Part], list[_Part]]:
+        """The parts in which ``pick`` finds rows, and their files with and without such rows."""
+        opened, hit, spared = [], [], []
+        if not (candidates := [part for part in self._parts if part.may_hold(spans)]):
+            return opened, hit, spared
+        picked = pick(self._scan(candidates, spans, with_file=True)).select(_FILE_COLUMN)
+        found = {_plain_path(unquote(file)) for (file,) in picked.distinct().collect()}
+        folders = {str(above) for file in found for above in PurePosixPath(file).parents} | found
+        for part in candidates:
+            location = Folder(self.spark, self._full_path(part))
+            if _plain_path(root := location.qualified_path()) in folders:
+                opened.append(part)
+                for file in location.data_files():
+                    own = replace(part, path=part.path + file.removeprefix(root))
+                    (hit if _plain_path(file) in found else spared).append(own)
+        return opened, hit, spared
 
     def _time_literal(self, time: Micros) -> Column:
         return time_literal(time, self._time_type)
 
-    def _write(self, rows: DataFrame, schemas: Sequence[T.StructType]) -> list[_Part]:
-        """Write rows in the last of ``schemas`` to a new folder, which no commit names yet."""
+    def _write(self, rows: DataFrame, schemas: Sequence[T.StructType]) -> tuple[list[_Part], int]:
+        """Write rows in the last of ``schemas`` to a new folder, which no commit names yet.
+
+        Returns its parts and their number of rows. Without rows there is no folder.
+        """
         if not self._evolving:
             rows = rows.select(*self.schema.names)
-        rows = align_to(rows, schemas[-1])
+        rows = align_to(rows, _storable(schemas[-1]))
         version, schema_no = self.version + 1, len(schemas) - 1
         name = f"{_WRITE_COLUMN}=v{version}-{uuid.uuid4().hex}"
-        path = f"{self._data.path}/{name}"
+        folders, written = self._partition_by, Observation()
+        if self._time_column:
+            folders = [_PERIOD_COLUMN, *folders]
+            rows = self._arranged(rows, folders)
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        parquet_writer(rows).partitionBy(*folders).parquet(f"{self._data.path}/{name}")
+        if not (count := written.get["rows"]):
+            self._data.remove_own(name)
+            return [], 0
         if not self._time_column:
-            parquet_writer(rows).partitionBy(*self._partition_by).parquet(path)
-            return [_Part(name, version, schema_no)]
-        self._write_by_period(rows, path)
+            return [_Part(name, version, schema_no)], count
         return [
             _Part(f"{name}/{period}", version, schema_no, *self._period_bounds(period))
             for period in self._data.names(name)
-        ]
+        ], count
 
-    def _write_by_period(self, rows: DataFrame, path: str) -> None:
+    def _arranged(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         """Rebalancing splits a large period over many tasks and packs small ones together."""
-        folders, time = [_PERIOD_COLUMN, *self._partition_by], self._wall_clock()
+        time = self._wall_clock()
         partitions = max(shuffle_partitions(self.spark), _FEWEST_WRITE_PARTITIONS)
-        arranged = (
+        return (
             rows.withColumn(_PERIOD_COLUMN, self._period_start())
             .hint("rebalance", partitions, *folders)
             .sortWithinPartitions(*folders, self._time_column)
             .withColumn(_HOUR_COLUMN, F.unix_date(time.cast("date")) * 24 + F.hour(time))
         )
-        parquet_writer(arranged).partitionBy(*folders).parquet(path)
 
     def _commit(
         self,
@@ -293,6 +398,7 @@ class Table:
         same_rows: bool = False,
     ) -> None:
         """Store the next version. Whatever isn't given stays as it is."""
+        require_leases(self.path)
         version, gone = self.version + 1, set(dropped)
         last_rewrite = self._last_rewrite
         if gone:
@@ -301,6 +407,7 @@ class Table:
             "step": self.step if step is None else step,
             "notes": self.notes if notes is None else notes,
             "last_rewrite": last_rewrite,
+            "layout": [self._evolving, self._time_column, self._by_month, self._partition_by],
             "schemas": [schema.jsonValue() for schema in schemas or self._schemas],
             "parts": [asdict(part) for part in (*self._parts, *added) if part not in gone],
         }
@@ -310,19 +417,30 @@ class Table:
     def _take_over(self, version: int, commit: Mapping) -> None:
         self.version, self.step, self.notes = version, commit["step"], commit["notes"]
         self._last_rewrite = commit["last_rewrite"]
+        if layout := commit.get("layout"):
+            self._evolving, self._time_column, self._by_month, self._partition_by = layout
         self._schemas = [T.StructType.fromJson(schema) for schema in commit["schemas"]]
         self._parts = [_Part(**part) for part in commit["parts"]]
 
 
-def _between(
-    rows: DataFrame,
-    column: str,
-    start: Micros | None,
-    end: Micros | None,
-    as_value: Callable[[Micros], Column],
+def _storable(schema: T.StructType) -> T.StructType:
+    """A column that has only ever been null has no type yet, so it is in no file."""
+    return T.StructType([field for field in schema if not isinstance(field.dataType, T.NullType)])
+
+
+def _plain_path(location: str) -> str:
+    """Without scheme and authority, which Spark and Hadoop spell differently."""
+    return re.sub(r"^\w+:(//[^/]*)?", "", location)
+
+
+def _within(
+    rows: DataFrame, column: str, spans: Sequence[Span], as_value: Callable[[Micros], Column]
 ) -> DataFrame:
-    if start is not None:
-        rows = rows.where(F.col(column) >= as_value(start))
-    if end is not None:
-        rows = rows.where(F.col(column) <= as_value(end))
-    return rows
+    def is_in(some: Sequence[Span]) -> Column:
+        if len(some) > 1:
+            return is_in(some[: len(some) // 2]) | is_in(some[len(some) // 2 :])
+        [(first, last)] = some
+        late_enough = F.lit(True) if first is None else F.col(column) >= as_value(first)
+        return late_enough if last is None else late_enough & (F.col(column) <= as_value(last))
+
+    return rows if tuple(spans) == _ALL_TIME else rows.where(is_in(spans))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Self
@@ -88,10 +88,10 @@ class Scratch:
         self._own_names.append(name)
         return f"{self._shared.path}/{name}"
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and read them from the written table."""
         path = self.new_path()
-        parquet_writer(rows).parquet(path)
+        parquet_writer(rows).partitionBy(*partition_by).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
