@@ -1,5 +1,6 @@
 """Models are accurate on held-out rows, learn nothing from them, and find planted cases."""
 
+import random
 from datetime import timedelta
 
 import numpy as np
@@ -170,3 +171,95 @@ def test_businesses_count_every_known_transaction_once(spark, odd_data):
     counts = {row.business_id: row.business_txn_count for row in found}
     [expected] = rows_of(stated("known_merchants_and_facts", odd_data))
     assert (len(found), sum(counts.values())) == expected
+
+
+@pytest.mark.parametrize("other_methods", [1, 1_100])
+def test_a_rare_method_and_a_rare_tag_count_among_many_tags(spark, tmp_path, other_methods):
+    def payin(number, method, tag, failed, batch_no=1):
+        return {
+            "id": f"{method} {tag}",
+            "pay_method": method,
+            "tags": [tag],
+            "status": "FAILED" if failed else "SUCCESS",
+            "created_on": utc("2025-01-01") + timedelta(weeks=number % 7),
+            "batch_no": batch_no,
+        }
+
+    dice = random.Random(0)
+    payins = [
+        payin(n, f"card{n % other_methods}", f"t{n % 300}", dice.random() < n % 3 / 4)
+        for n in range(12_000)
+    ]
+    payins += [payin(n, "pay_later", "t1", True) for n in range(20)]
+    payins += [payin(n, "card0", "rare", True) for n in range(20)]
+    cases = [("card0", "t0"), ("pay_later", "t0"), ("card0", "rare")]
+    payins += [payin(0, method, tag, False, batch_no=2) for method, tag in cases]
+    scored = payin_failure_model(spark, data_folder(tmp_path, bronze_payins=payins)).collect()
+    chance = {row.id: row.failure_probability for row in scored}
+    assert chance["card0 t0"] < 0.2 and min(chance["pay_later t0"], chance["card0 rare"]) > 0.5
+
+
+def test_a_double_charge_is_queued_wherever_it_falls_on_the_clock(spark, tmp_path):
+    times = {"a": ["11:59", "12:01"], "b": ["12:29", "12:31"], "c": ["12:01", "12:32"]}
+    payins = [
+        recorded(id=payer + time, payer_id=payer, merchant_id="m", txn_amount="20")
+        | {"status": "SUCCESS", "created_on": utc(f"2025-01-01 {time}")}
+        for payer in times
+        for time in times[payer]
+    ]
+    tables = {"bronze_merchants": [recorded(id="m")], "fact_transactions": trade("m", 20, 60)}
+    data_dir = data_folder(tmp_path, bronze_payins=payins, **tables)
+    scores = transaction_anomaly_scores(spark, data_dir)
+    queued = rows_of(scores.where("queued").select("payer_id", "main_reason"))
+    assert queued == [(payer, "repeated_charge") for payer in "aabb"]
+
+
+def businesses_of(spark, folder, merchants: dict) -> dict:
+    """From each id's name, category, typical amount and account: its business."""
+    data_dir = data_folder(
+        folder,
+        bronze_merchants=[recorded(id=i, name=m[0], category=m[1]) for i, m in merchants.items()],
+        bronze_accounts=[
+            recorded(merchant_id=i, bank_code="B", account_no=m[3]) for i, m in merchants.items()
+        ],
+        fact_transactions=[row for i, m in merchants.items() if m[2] for row in trade(i, m[2])],
+    )
+    found = merchant_entity_resolution(spark, data_dir).collect()
+    return {row.merchant_id: row.business_id for row in found}
+
+
+def test_a_third_similar_name_unlinks_no_pair(spark, tmp_path):
+    merchants = {
+        "a1": ("harbour cafe b", "food", 10, "1"),
+        "a2": ("harbour cafe c", "food", 900, "1"),
+        "b1": ("harbour cabe c", "travel", 10, None),
+        "c1": ("Kiko", "food", 10, "2"),
+        "c2": ("Kika", "games", 900, "2"),
+        "d1": ("Miko", "food", 10, None),
+    }
+    assert businesses_of(spark, tmp_path, merchants) == {i: f"{i[0]}1" for i in merchants}
+
+
+def test_linking_by_name_and_trade_equals_comparing_all_pairs(spark, tmp_path):
+    dice, amounts = random.Random(3), [None, 2, 5, 11, 40, 100, 900]
+    merchants = {
+        f"m{n:02}": ("".join(["shopname", *dice.choices("xyz", k=3)]), dice.choice("ab"))
+        + (dice.choice(amounts), None)
+        for n in range(60)
+    }
+
+    def peers(own):
+        for other, (name, category, amount, _) in merchants.items():
+            if category == own[1] and sum(map(str.__ne__, name, own[0])) <= 1:
+                yield amount, other
+
+    expected = {i: i for i in merchants}
+    for i, own in merchants.items():
+        if own[2]:
+            linked = [other for amount, other in peers(own) if 1 / 3 <= (amount or 0) / own[2] <= 3]
+        else:
+            linked = [min((amount is None, other) for amount, other in peers(own))[1]]
+        united = {expected[member] for member in (i, *linked)}
+        expected = {m: min(united) if first in united else first for m, first in expected.items()}
+    assert businesses_of(spark, tmp_path, merchants) == expected
+    assert 5 < len(set(expected.values())) < 50

@@ -37,6 +37,17 @@ def strict_amount(text: ColumnOrName) -> Column:
     return F.when(text.isNotNull(), F.coalesce(parse_amount(text), failure))
 
 
+def refusal_reason(text: ColumnOrName) -> Column:
+    """Why text isn't an amount; null if it is one, or is null itself."""
+    text = as_column(text)
+    reason = (
+        F.when(F.trim(text) == "", "empty_amount")
+        .when(text.rlike(DECIMAL_TEXT), "amount_out_of_range")
+        .otherwise("amount_not_a_number")
+    )
+    return F.when(text.isNotNull() & parse_amount(text).isNull(), reason)
+
+
 def is_within_limit(amount: ColumnOrName) -> Column:
     amount = as_column(amount)
     return (amount > -AMOUNT_LIMIT) & (amount < AMOUNT_LIMIT)
@@ -60,10 +71,19 @@ def to_cents(amount: ColumnOrName) -> Column:
 
 def text_to_cents(text: ColumnOrName) -> Column:
     """``to_cents`` for amount text, taken from its digits and not from the nearest double."""
+    return _text_to_decimal(text, CENTS, AMOUNT_LIMIT)
+
+
+def text_to_money(text: ColumnOrName) -> Column:
+    """Like ``text_to_cents``, for any amount that the widest decimal can hold."""
+    return _text_to_decimal(text, MONEY, 1e36)
+
+
+def _text_to_decimal(text: ColumnOrName, kind: str, limit: float) -> Column:
     size = F.abs(parse_amount(text))
     # Tiny values bypass the decimal cast, which can't cope with extreme exponents.
-    return F.when(size < ONE_CENT / 10, F.lit(0).cast(CENTS)).when(
-        size < AMOUNT_LIMIT, F.trim(text).try_cast(CENTS)
+    return F.when(size < ONE_CENT / 10, F.lit(0).cast(kind)).when(
+        size < limit, F.trim(text).try_cast(kind)
     )
 
 

@@ -7,7 +7,7 @@ analyst can see which of them put a pay-in in the queue. It needs no labelled fr
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import parse_amount
@@ -27,7 +27,8 @@ CATEGORY_WEIGHT = 10
 PAYER_WEIGHT = 3
 # Keeps a merchant with a single price from making every other amount look extreme.
 SMALLEST_SPREAD = 0.25
-VISIT_LENGTH = 30 * MINUTE
+# Attempts belong to one streak while none is more than this after the one before.
+STREAK_GAP = 30 * MINUTE
 BLOCKED_KYC_STATUSES = ("rejected", "suspended")
 
 
@@ -69,15 +70,20 @@ def score_payins(payins: DataFrame, baselines: DataFrame) -> DataFrame:
             "is_blocked",
             ((log_amount() - F.col("level")) / F.col("spread")).alias("deviation"),
             _hour_surprise(angle).alias("hour_surprise"),
-            F.floor(F.unix_micros("created_on") / VISIT_LENGTH).alias("visit"),
+            F.floor(F.unix_micros("created_on") / STREAK_GAP).alias("slot"),
         )
     )
     by_known_payer = rows.where(F.col("payer_id").isNotNull())
     habits = by_known_payer.groupBy("payer_id").agg(
         F.count("deviation").alias("payer_rows"), F.sum("deviation").alias("payer_deviation")
     )
-    visit = ["payer_id", "merchant_id", "visit"]
-    enriched = lookup(lookup(rows, habits, ["payer_id"]), _visits(by_known_payer, visit), visit)
+    enriched, visitor = lookup(rows, habits, ["payer_id"]), ["payer_id", "merchant_id"]
+    for name, status, keys in [
+        ("failures", FAILED, visitor),
+        ("charges", SUCCESS, [*visitor, "txn_amount"]),
+    ]:
+        streaks = _streaks(by_known_payer.where(F.col("status") == status), keys)
+        enriched = lookup(enriched, streaks.withColumnRenamed("attempts", name), [*keys, "slot"])
 
     signs = {name: F.coalesce(sign, F.lit(0.0)) for name, sign in _signs().items()}
     score = reduce(add, map(F.col, signs))
@@ -99,15 +105,26 @@ def _hour_surprise(angle: Column) -> Column:
     return 2 * F.greatest(F.hypot("sine", "cosine") - along, F.lit(0.0))
 
 
-def _visits(rows: DataFrame, visit: list[str]) -> DataFrame:
-    """Failures and repeated charges per visit. A row stored twice counts once."""
-    attempts = rows.select(*visit, "txn_amount", "id", "status").distinct()
-    by_amount = attempts.groupBy(*visit, "txn_amount").agg(
-        F.count_if(F.col("status") == FAILED).alias("failures"),
-        F.greatest(F.count_if(F.col("status") == SUCCESS) - 1, F.lit(0)).alias("repeats"),
+def _streaks(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each ``slot`` within a streak of several attempts, their number. A replay counts once.
+
+    A slot is no longer than the gap, so its attempts are in one streak and can be totalled first.
+    """
+    time = F.unix_micros("created_on")
+    slots = (
+        rows.groupBy(*keys, "id", F.when(F.col("id").isNull(), time))
+        .agg(F.min("slot").alias("slot"), F.min(time).alias("time"))
+        .groupBy(*keys, "slot")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("rows"))
+    )
+    in_order = Window.partitionBy(*keys).orderBy("slot")
+    return (
+        slots.withColumn("after_pause", F.col("first") - F.lag("last").over(in_order) > STREAK_GAP)
+        .withColumn("streak", F.count_if("after_pause").over(in_order))
+        .withColumn("attempts", F.sum("rows").over(Window.partitionBy(*keys, "streak")))
+        .where(F.col("attempts") > 1)
+        .select(*keys, "slot", "attempts")
     )
-    totals = by_amount.groupBy(*visit).agg(*(F.sum(n).alias(n) for n in ("failures", "repeats")))
-    return totals.where((F.col("failures") > 1) | (F.col("repeats") > 0))
 
 
 def _signs() -> dict[str, Column]:
@@ -118,7 +135,7 @@ def _signs() -> dict[str, Column]:
         "odd_amount_for_payer": (deviation - habit) ** 2 / 2 * others / (others + PAYER_WEIGHT),
         "odd_hour": F.col("hour_surprise"),
         "failure_burst": 3 * F.ln(F.greatest("failures", F.lit(1))),
-        "repeated_charge": 6 * F.log2(F.col("repeats") + 1),
+        "repeated_charge": QUEUE_THRESHOLD * F.log2("charges"),
         "unusable_amount": F.when(log_amount().isNull(), 3.0),
         "unknown_or_blocked_merchant": F.when(F.coalesce("is_blocked", F.lit(True)), 2.0),
     }

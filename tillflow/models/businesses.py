@@ -8,8 +8,12 @@ one bank account. Two ids are linked by any of
 - ``account_and_trade``: a common account, the same category and typical amounts that agree, the
   more closely the more merchants use that account.
 
-Names are alike if they differ only in case, punctuation, legal form or one typo. A business is all
-the ids that are linked, directly or through others.
+Names are alike if they differ only in case, punctuation, legal form or one typo. Short names are
+often one letter apart by chance, so there a typo needs the common account and not just the trade.
+
+A merchant with too little trade for a typical amount is linked by ``name_and_trade`` only to the
+busiest of its like-named peers, so that it doesn't unite those that disagree with each other. A
+business is all the ids that are linked, directly or through others.
 """
 
 import math
@@ -34,8 +38,7 @@ from tillflow.workspace import materialize
 AMOUNTS_DISAGREE = math.log(3)
 AMOUNTS_AGREE = math.log(1.25)
 FEWEST_PAYINS = 5
-# In a shorter name, one other letter makes another name and not a typo.
-SHORTEST_NAME_WITH_TYPO = 8
+LONGEST_SHORT_NAME = 7
 
 _TOTALS = ("total_payin", "total_payout", "txn_count")
 
@@ -51,7 +54,8 @@ def resolve_businesses(merchants: DataFrame, accounts: DataFrame, facts: DataFra
         .join(trade, "merchant_id", "left")
         .fillna(0, _TOTALS)
     )
-    links = materialize(_link_neighbours(materialize(_blocks(profiles, accounts))))
+    blocks = materialize(_blocks(profiles, accounts))
+    links = materialize(_link_neighbours(blocks).union(_link_to_busiest(blocks)))
     evidence = (
         links.select(F.explode(F.array("a", "b")).alias("merchant_id"), "rule")
         .groupBy("merchant_id")
@@ -75,12 +79,14 @@ def resolve_businesses(merchants: DataFrame, accounts: DataFrame, facts: DataFra
 
 def _blocks(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each merchant in the blocks whose members may be linked, with the ``tolerance`` there."""
-    long_names = profiles.where(F.length("core") >= SHORTEST_NAME_WITH_TYPO)
-    typos = one_edit_pairs(long_names.select(F.col("core").alias("name")).distinct())
-    respellings = typos.groupBy(F.col("name_b").alias("core")).agg(F.min("name_a").alias("other"))
-    spelled = lookup(profiles, respellings, ["core"]).withColumn(
-        "spelling", F.explode(F.array_compact(F.array("core", "other")))
-    )
+    names = profiles.where(F.col("core") != "").select(F.col("core").alias("name")).distinct()
+    # Each name is a spelling of its own, and shares one with every name that is a typo away.
+    own = names.select("name", F.array("name").alias("spelling"), F.lit(True).alias("is_telling"))
+    pair = F.array("name_a", "name_b")
+    are_long = F.least(F.length("name_a"), F.length("name_b")) > LONGEST_SHORT_NAME
+    typos = one_edit_pairs(names).select(F.explode(pair), pair, are_long)
+    spellings = own.union(typos).withColumnRenamed("name", "core")
+    spelled = lookup(profiles, spellings, ["core"], "inner")
     holdings = accounts.select("merchant_id", *BANK_ACCOUNT).dropna().distinct()
     holders = holdings.groupBy(*BANK_ACCOUNT).agg(F.count("*").cast("double").alias("holders"))
     shared = lookup(holdings, holders.where(F.col("holders") > 1), BANK_ACCOUNT, "inner")
@@ -92,15 +98,17 @@ def _blocks(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
             F.lit(rule).alias("rule"),
             "merchant_id",
             "typical",
+            "txn_count",
             tolerance.alias("tolerance"),
         )
 
     named = shared.join(spelled, "merchant_id")
+    telling = spelled.where("is_telling")
     trading = shared.join(profiles.where(F.col("typical").isNotNull()), "merchant_id")
     return union_all(
         [
             block(named, "name_and_account", ["spelling", *BANK_ACCOUNT], F.lit(math.inf)),
-            block(spelled, "name_and_trade", ["spelling", "category"], F.lit(AMOUNTS_DISAGREE)),
+            block(telling, "name_and_trade", ["spelling", "category"], F.lit(AMOUNTS_DISAGREE)),
             block(trading, "account_and_trade", [*BANK_ACCOUNT, "category"], closeness),
         ]
     )
@@ -110,8 +118,8 @@ def _link_neighbours(blocks: DataFrame) -> DataFrame:
     """Link each merchant to the one before it in its block, in order of typical amount.
 
     That connects the same merchants as comparing all pairs would, with one comparison each.
-    Merchants with too little trade to tell come first and disagree with no one.
     """
+    blocks = blocks.where(F.col("typical").isNotNull() | (F.col("tolerance") == math.inf))
     before = {"b": "merchant_id", "typical_before": "typical"}
     pairs = previous_values(blocks, ["block"], ["typical", "merchant_id"], before)
     difference = F.zeroifnull(F.col("typical") - F.col("typical_before"))
@@ -119,6 +127,19 @@ def _link_neighbours(blocks: DataFrame) -> DataFrame:
     return linked.select(F.col("merchant_id").alias("a"), "b", "rule")
 
 
+def _link_to_busiest(blocks: DataFrame) -> DataFrame:
+    """Link each merchant without a typical amount to its busiest peer, or the first by id."""
+    peers = blocks.where(F.col("rule") == "name_and_trade")
+    standing = F.struct((-F.col("txn_count")).alias("idleness"), "merchant_id")
+    leaders = peers.groupBy("block").agg(F.min(standing).alias("leader"))
+    return (
+        lookup(peers.where(F.col("typical").isNull()), leaders, ["block"])
+        .groupBy(F.col("merchant_id").alias("a"))
+        .agg(F.min("leader")["merchant_id"].alias("b"), F.first("rule").alias("rule"))
+        .where(F.col("a") != F.col("b"))
+    )
+
+
 def merchant_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every merchant id to a business, so that totals can be given per business.
 

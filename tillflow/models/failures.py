@@ -1,8 +1,9 @@
 """How likely a pay-in is to fail, from what is known when it is attempted."""
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,15 +14,14 @@ from tillflow.models.features import log_amount, shrunk_mean
 from tillflow.operators.joins import lookup
 from tillflow.schemas import FAILED, SUCCESS
 from tillflow.sources.inputs import read_input
-from tillflow.workspace import materialize
+from tillflow.workspace import Scratch, materialize
 
-# The most frequent traits get a coefficient; rarer ones are too thin to learn from.
-TRAITS_WITH_COEFFICIENT = 256
-# A merchant's or payer's own failure rate outweighs the overall one from this many pay-ins on.
+# A merchant's, payer's or tag's own failure rate outweighs the overall one from this many pay-ins.
 HISTORY_WEIGHT = 20
 # Log-odds are taken in steps of this size, so that like pay-ins can be counted together.
 ODDS_STEP = 0.25
 _PARTIES = ("merchant_id", "payer_id")
+_ODDS = [f"{name}_odds" for name in (*_PARTIES, "tag")]
 
 
 def _traits() -> Column:
@@ -30,20 +30,18 @@ def _traits() -> Column:
     def trait(name: str, value: Column) -> Column:
         return F.concat_ws("=", F.lit(name), value.cast("string"))
 
-    fixed = F.array(
+    return F.array(
         trait("method", clean_label("pay_method")),
         trait("amount", F.floor(log_amount(parse_amount("txn_amount")) * 2)),
         trait("hours", F.floor(F.hour(to_wall_clock("created_on")) / 2)),
         trait("retry", F.col("retry_of").isNotNull()),
     )
-    tags = F.transform(F.sort_array(F.array_compact("tags")), lambda tag: trait("tag", tag))
-    return F.array_union(fixed, F.coalesce(tags, F.array()))
 
 
 def _with_track_record(
     payins: DataFrame, training: DataFrame, party: str, rate: float
 ) -> DataFrame:
-    """Add how far a merchant's or payer's log-odds of failing lie from the overall ones.
+    """Add how far a merchant's, payer's or tag's log-odds of failing lie from the overall ones.
 
     A training row sees only the other weeks, so neither its own outcome nor that of its retries
     leaks into the feature. Rows to score have no ``week`` and see all the training rows.
@@ -64,25 +62,32 @@ def _with_track_record(
     return lookup(payins, record, [party, "week"]).fillna(0.0, f"{party}_odds")
 
 
-def _fit(training: DataFrame) -> PipelineModel:
-    """A logistic regression by reweighted least squares, which takes only a few passes.
+def _tag_odds(settled: DataFrame, rate: float) -> DataFrame:
+    """For each set of ``tags`` and ``week``, the sum of its tags' track records."""
+    tag = F.explode("tags").alias("tag")
+    training = settled.where(F.col("week").isNotNull()).select("week", "failed", tag)
+    uses = settled.select("tags", "week").distinct().select("*", tag)
+    records = _with_track_record(uses, training, "tag", rate)
+    return records.groupBy("tags", "week").agg(F.sum("tag_odds").alias("tag_odds"))
+
+
+def _fit_and_score(training: DataFrame, scored: DataFrame) -> DataFrame:
+    """A logistic regression in which every trait has a coefficient.
 
     It passes over one weighted row per combination of features, not over the pay-ins themselves.
     """
-    numbers = [f"{party}_odds" for party in _PARTIES]
-    cells = materialize(
-        training.groupBy("traits", *numbers).agg(
-            F.count("*").alias("payins"), (F.count_if("failed") / F.count("*")).alias("label")
-        )
-    )
+    label = F.col("failed").cast("double").alias("label")
+    cells = materialize(training.groupBy("traits", *_ODDS, label).agg(F.count("*").alias("payins")))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=TRAITS_WITH_COEFFICIENT),
-        VectorAssembler(inputCols=["flags", *numbers], outputCol="features"),
-        GeneralizedLinearRegression(
-            family="binomial", weightCol="payins", regParam=1e-3, maxIter=10, tol=1e-2
-        ),
+        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=2**31 - 1),
+        VectorAssembler(inputCols=["flags", *_ODDS], outputCol="features"),
+        LogisticRegression(weightCol="payins", regParam=1e-3, maxIter=30, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    with Scratch(training.sparkSession) as scratch:
+        # Saving sheds the training summary, which holds the session and so can't be sent to tasks.
+        Pipeline(stages=stages).fit(cells).save(path := scratch.new_path())
+        scored = PipelineModel.load(path).transform(scored)
+    return scored.withColumn("prediction", vector_to_array("probability")[1])
 
 
 def score_failures(payins: DataFrame, is_scored: Column) -> DataFrame:
@@ -95,6 +100,7 @@ def score_failures(payins: DataFrame, is_scored: Column) -> DataFrame:
         (F.col("status") == FAILED).alias("failed"),
         F.when(~is_scored, week).alias("week"),
         _traits().alias("traits"),
+        F.sort_array(F.array_distinct(F.array_compact("tags"))).alias("tags"),
     )
     trains = F.col("week").isNotNull()
     rows, failures = settled.where(trains).agg(F.count("*"), F.count_if("failed")).first()
@@ -104,8 +110,9 @@ def score_failures(payins: DataFrame, is_scored: Column) -> DataFrame:
         featured = settled
         for party in _PARTIES:
             featured = _with_track_record(featured, settled.where(trains), party, rate)
-        featured = materialize(featured)
-        scored = _fit(featured.where(trains)).transform(featured.where(~trains))
+        featured = materialize(lookup(featured, _tag_odds(settled, rate), ["tags", "week"]))
+        featured = featured.fillna(0.0, "tag_odds")
+        scored = _fit_and_score(featured.where(trains), featured.where(~trains))
     else:
         scored = settled.where(~trains).withColumn("prediction", F.lit(rate))
     probability = F.col("prediction").alias("failure_probability")

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import (
-    DECIMAL_TEXT,
     is_payable,
     is_within_limit,
     parse_amount,
+    refusal_reason,
     to_cents,
 )
 from tillflow.functions.names import quoted
@@ -53,11 +53,7 @@ def good_facts(conformed: DataFrame) -> DataFrame:
 
 def rejected_rows(conformed: DataFrame) -> DataFrame:
     """The conformed rows with a bad amount, with a reason, as the quarantine table holds them."""
-    reason = (
-        F.when(F.trim("raw_amount") == "", "empty_amount")
-        .when(F.col("raw_amount").rlike(DECIMAL_TEXT), "amount_out_of_range")
-        .otherwise("amount_not_a_number")
-    )
+    reason = refusal_reason("raw_amount")
     return conformed.where(has_bad_amount()).withColumn("reason", reason).select(*QUARANTINE.names)
 
 

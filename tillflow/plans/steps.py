@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import parse_amount, strict_amount
+from tillflow.functions.amounts import parse_amount, refusal_reason
 from tillflow.functions.names import quoted
 from tillflow.functions.times import Micros, parse_utc, to_wall_clock
 from tillflow.operators import incremental, pages, records, summary, transactions
@@ -30,15 +30,17 @@ def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records with one column per field found, nested fields under dotted names.
 
-    A field whose JSON type differs between records is shown as JSON text.
+    A field whose JSON type differs between records is shown as JSON text, and one that is only
+    ever null as null text.
     """
     landed = pages.all_records(read_input(spark, data_dir, "feed_pages"))
     declared = list(dict.fromkeys(n for f in FEEDS for n in (*f.text_fields, f.time_field)))
     origin = ["page_id", "record_no", "source_name"]
     fields = records.infer_fields(landed, skip=declared)
     flat = landed.select(*origin, *records.flat_columns(fields, declared, reserved=origin))
-    mixed = [name for name, kind in flat.dtypes if kind == "variant"]
-    return flat.withColumns({name: F.to_json(quoted(name)) for name in mixed})
+    mixed = {name: F.to_json(quoted(name)) for name, kind in flat.dtypes if "variant" in kind}
+    untyped = {name: F.lit(None).cast("string") for name, kind in flat.dtypes if kind == "void"}
+    return flat.withColumns(mixed | untyped)
 
 
 def parse_utc_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +75,17 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_casts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount and time of the pay-outs that pass validation, as stored and as typed."""
-    payouts = read_input(spark, data_dir, "bronze_payouts")
-    valid = payouts.where(F.col("txn_amount").isNull() | parse_amount("txn_amount").isNotNull())
-    return valid.select(
+    """The amount and time of every pay-out, as stored and as typed.
+
+    An amount that the fact load would refuse is null and has a ``refusal`` that says why.
+    """
+    return read_input(spark, data_dir, "bronze_payouts").select(
         "id",
         F.col("txn_amount").alias("raw_amount"),
-        strict_amount("txn_amount").alias("txn_amount"),
+        parse_amount("txn_amount").alias("txn_amount"),
         "created_on",
         to_wall_clock("created_on").alias("ts"),
+        refusal_reason("txn_amount").alias("refusal"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.amounts import MONEY, text_to_cents
+from tillflow.functions.amounts import MONEY, text_to_money
 from tillflow.functions.json_values import as_whole_number, text_at, value_at
 from tillflow.functions.times import parse_utc, to_wall_clock
 from tillflow.operators.joins import greatest_per_key
@@ -15,27 +15,32 @@ from tillflow.sources.inputs import read_input
 def payout_rail_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each day's successful pay-outs and their fees by the rail that carried them.
 
-    A pay-out counts once, as the last poll that showed it had it. Pay-outs that name no rail, or
-    have no readable time, are grouped under null. ``without_fee`` counts those that state no fee
-    in whole cents.
+    A pay-out counts once, as the last poll that showed it had it. Records without an id are the
+    same pay-out if they agree in merchant, time and amount as sent. Pay-outs that name no rail, or
+    have no readable time, are grouped under null. ``without_amount`` counts those whose amount is
+    missing or unreadable, and ``without_fee`` those that state no fee in whole cents.
     """
     pages = of_feeds(read_input(spark, data_dir, "feed_pages"), PAYOUTS.name)
     plain = ["status", "created_on", "txn_amount"]
     records = all_records(pages).select(
         "poll_no",
-        *(text_at("record", name).alias(name) for name in ("id", *plain)),
+        *(text_at("record", name).alias(name) for name in ("id", "merchant_id", *plain)),
         value_at("record", ["rail", "name"], "string").alias("rail"),
         as_whole_number(value_at("record", ["rail", "fee", "cents"])).alias("fee_cents"),
     )
+    stand_in = F.when(F.col("id").isNull(), F.struct("merchant_id", "created_on", "txn_amount"))
+    identified = records.withColumn("stand_in", stand_in)
     fees = F.sum(F.col("fee_cents").cast("decimal(19,0)")) / 100
     return (
-        greatest_per_key(records, ["id"], ["poll_no", *plain, "rail", "fee_cents"])
-        .where(F.col("id").isNotNull() & (F.col("status") == SUCCESS))
+        greatest_per_key(identified, ["id", "stand_in"], ["poll_no", *plain, "rail", "fee_cents"])
+        .where(F.col("status") == SUCCESS)
+        .withColumn("amount", text_to_money("txn_amount"))
         .groupBy(to_wall_clock(parse_utc("created_on")).cast("date").alias("day"), "rail")
         .agg(
             F.count("*").alias("payouts"),
-            F.zeroifnull(F.sum(text_to_cents("txn_amount"))).cast(MONEY).alias("paid_out"),
+            F.zeroifnull(F.sum("amount")).cast(MONEY).alias("paid_out"),
             F.zeroifnull(fees).cast(MONEY).alias("fees"),
+            F.count_if(F.col("amount").isNull()).alias("without_amount"),
             F.count_if(F.col("fee_cents").isNull()).alias("without_fee"),
         )
     )
