@@ -1,11 +1,15 @@
 """The recurring job: its rules, worked by hand, and its recovery from stops."""
 
+import json
 import random
 import time
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import body, frame, page, utc, wall
 from tests.comparing import assert_same_result, in_order, rows_of
@@ -16,9 +20,10 @@ from tillflow.plans import bronze, full_run, gold, maintenance, silver, upserts
 from tillflow.plans.intake import take_in
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import MERCHANTS, PAYINS, PAYOUTS, Feed
+from tillflow.sources import leases
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import load_numbers, read_input
-from tillflow.sources.leases import RunInProgress
+from tillflow.sources.leases import LeaseLost, RunInProgress
 from tillflow.sources.table import Table
 from tillflow.workspace import shared_folder
 
@@ -305,3 +310,51 @@ def test_the_ticket_of_a_killed_run_expires(spark, warehouse):
     Folder(spark, f"{warehouse.root}/running").create_text(f"{time.time() + 1}-killed", "")
     with warehouse.exclusive_run(lease=3):
         pass
+
+
+def test_a_failed_renewal_is_retried_and_a_lost_lease_stops_the_run(spark, warehouse):
+    fact = frame(spark, "fact_transactions", [{"txn_type": "PAYIN", "ts": wall("2024-01-01")}])
+    outage = mock.patch.object(leases, "_new_ticket", side_effect=OSError("storage is away"))
+    with warehouse.exclusive_run(lease=3):
+        with outage:
+            time.sleep(1)
+        time.sleep(2.5)
+        warehouse.facts().append(fact)
+    with pytest.raises(LeaseLost), warehouse.exclusive_run(lease=0.6):
+        with outage:
+            time.sleep(1)
+        warehouse.facts().append(fact)
+    assert warehouse.facts().read().count() == 1
+
+
+def test_a_quarantined_row_is_recognised_after_its_columns_have_widened(spark, warehouse):
+    bad = payment("bad", "m1", "n/a", "2024-01-02T23:00:00Z") | {"risk": {"score": 5}}
+    full_run.run_polls(warehouse, poll(spark, 1, **FIRST | {"payin": [*FIRST["payin"], bad]}))
+    silver.run_silver_with_quarantine(warehouse)
+    later = payment("p", "m1", "1", "2024-01-03") | {"risk": {"score": 0.5}}
+    [report] = full_run.run_polls(warehouse, poll(spark, 2, payin=[later]))
+    silver.run_silver_with_quarantine(warehouse)
+    assert (report.failure, report.new_facts) == (None, 1)
+    assert ids(warehouse.quarantine()) == ["bad"]
+
+
+def test_a_batch_of_nothing_but_bad_amounts_is_refused(spark, warehouse):
+    bronze.load_polls(warehouse, poll(spark, 1, payin=[payment("bad", "m", "x", "2024-01-02")]))
+    with pytest.raises(silver.BadAmount):
+        silver.run_silver(warehouse)
+    assert warehouse.facts().version == 0 and not warehouse.facts().unused_folders()
+
+
+def test_bronze_keeps_every_field_and_digit_across_polls(spark, warehouse):
+    big, odd = 12345678901234567890123, 2**53 + 1
+    first = {"never": None, "late": None, "list": [1, 2], "big": big, "odd": odd, "far": odd}
+    second = {"never": None, "late": 7, "list": [3], "big": 1, "odd": 0.5, "far": 1e300}
+    first["objects"], second["objects"] = [], [{"a": None}, {}]
+    for poll_no, fields in enumerate([first, second], start=1):
+        record = fields | {"created_on": f"2024-01-0{poll_no}"}
+        bronze.load_polls(warehouse, poll(spark, poll_no, payin=[record]))
+    stored = warehouse.bronze(PAYINS).read().orderBy("poll_no")
+    as_json = stored.select(F.to_json(F.struct(*first), {"ignoreNullFields": "false"})).collect()
+    exact = partial(json.loads, parse_float=Decimal)
+    assert [exact(text) for (text,) in as_json] == exact(json.dumps([first, second]))
+    assert dict(stored.dtypes)["list"] == "array<bigint>"

@@ -5,12 +5,12 @@ polls are parsed together and reduced to one record per poll and id. Each poll i
 commit of its own, so a failed merge leaves the state before it, and a poll is never merged twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import parse_amount
 from tillflow.functions.times import parse_utc
-from tillflow.operators.joins import greatest_per_key
+from tillflow.operators.joins import greatest_per_key, narrowed_to
 from tillflow.operators.merchants import current_merchants, identified
 from tillflow.operators.pages import of_feeds, record_fields
 from tillflow.plans.warehouse import Warehouse
@@ -53,6 +53,8 @@ def merge_transactions(table: Table, pages: DataFrame) -> None:
     """Let the pay-ins and pay-outs of each new poll replace the stored rows of their ids.
 
     Records without an id or a readable time are dropped, and an unreadable amount becomes null.
+    The stored keys are scanned once for all waiting polls, and each poll then rewrites only the
+    files that hold its ids.
     """
     key = ["id", "source_name"]
     waiting = of_feeds(pages, PAYINS.name, PAYOUTS.name).where(table.awaits("poll_no"))
@@ -65,14 +67,21 @@ def merge_transactions(table: Table, pages: DataFrame) -> None:
         winners = greatest_per_key(records, [*key, "poll_no"], TRANSACTION_VALUES)
         # Nulls are lowest, so a winner lacks a time only if all records of its id do.
         winners = scratch.materialize(winners).dropna(subset=["id", "created_on"])
-        for poll_no in load_numbers("poll_no", winners):
-            polled = winners.where(F.col("poll_no") == poll_no)
-            stored = table.read().select(*key, "created_on", "first_poll")
-            replaced = scratch.materialize(stored.join(polled, key, "left_semi"))
-            merged = polled.join(replaced.drop("created_on"), key, "left").withColumns(
-                {"first_poll": F.coalesce("first_poll", "poll_no"), "last_poll": F.col("poll_no")}
-            )
-            table.upsert(merged, [*key, "created_on"], replacing=replaced, step=poll_no)
+        stored = table.read().select(*key, "created_on", "first_poll")
+        # Each id has at most a row per poll and its stored row, which comes first.
+        history = narrowed_to(stored, winners, key).unionByName(winners, allowMissingColumns=True)
+        by_poll = Window.partitionBy(*key).orderBy("poll_no")
+        derived = {
+            "first_poll": F.first(F.coalesce("first_poll", "poll_no")).over(by_poll),
+            "last_poll": F.col("poll_no"),
+            "stored_at": F.lag("created_on").over(by_poll),
+        }
+        merges = history.withColumns(derived).where(F.col("poll_no").isNotNull())
+        merges = scratch.materialize(merges, partition_by=["poll_no"])
+        for poll_no in load_numbers("poll_no", merges):
+            polled = merges.where(F.col("poll_no") == poll_no)
+            replaced = polled.select(*key, F.col("stored_at").alias("created_on")).dropna()
+            table.upsert(polled, [*key, "created_on"], replacing=replaced, step=poll_no)
 
 
 def merge_merchants(table: Table, pages: DataFrame) -> None:

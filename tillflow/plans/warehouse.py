@@ -5,10 +5,12 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow import schemas
+from tillflow.functions.names import quoted
 from tillflow.schemas import FEEDS, Feed
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import input_path
@@ -16,6 +18,8 @@ from tillflow.sources.leases import LEASE_SECONDS, exclusive
 from tillflow.sources.table import Table
 from tillflow.workspace import new_folder
 
+_FACT_LAYOUT = {"time_column": "ts", "partition_by": ["txn_type"]}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -24,6 +28,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     feeds: Sequence[Feed] = FEEDS
+    lease: float = LEASE_SECONDS
 
     @classmethod
     def create(cls, spark: SparkSession, data_dir: str = "", *inputs: str) -> "Warehouse":
@@ -41,6 +46,11 @@ class Warehouse:
         """Every field of every record loaded from a feed."""
         return self.table(feed.table_name, feed.minimal_schema, evolving=True)
 
+    def records(self, feed: Feed, since: int = 0) -> DataFrame:
+        """A feed's bronze rows, with their time as ``created_on`` whatever the feed calls it."""
+        table = self.bronze(feed)
+        return table.read(since=since).withColumn("created_on", F.col(quoted(time_field(table))))
+
     def marks(self) -> Table:
         """The current mark of each feed."""
         return self.table("etl_watermark", schemas.MARKS)
@@ -51,9 +61,15 @@ class Warehouse:
 
     def facts(self) -> Table:
         """Typed transactions, stored by month and direction and in time order."""
-        return self.table(
-            "fact_transactions", schemas.FACTS, time_column="ts", partition_by=["txn_type"]
-        )
+        return self.table("fact_transactions", schemas.FACTS, **_FACT_LAYOUT)
+
+    def archive(self) -> Table:
+        """Old facts that were moved out of the fact table, in the same layout."""
+        return self.table("fact_archive", schemas.FACTS, **_FACT_LAYOUT)
+
+    def carried_totals(self) -> Table:
+        """The number and amount of the archived facts, per merchant id and direction."""
+        return self.table("carried_totals", schemas.CARRIED_TOTALS)
 
     def quarantine(self) -> Table:
         """Transactions that were set aside because of their amount."""
@@ -68,19 +84,23 @@ class Warehouse:
         return self.table("gold_merchant_pnl", schemas.SUMMARY)
 
     def named(self, name: str) -> Table:
-        """One of the tables above, by the name of its folder."""
+        """One of the tables above or any other that is stored here, by the name of its folder."""
         openers = self._openers()
         if name not in openers:
             raise ValueError(f"no table {name!r}; there are {', '.join(openers)}")
         return openers[name]()
 
     def create_views(self) -> None:
-        """Make the tables above, as they are now, known to Spark SQL under their names."""
+        """Make all tables, as they are now, known to Spark SQL under their names."""
         for name, open_table in self._openers().items():
             open_table().read().createOrReplaceTempView(name)
 
     def _openers(self) -> dict[str, Callable[[], Table]]:
-        return {feed.table_name: partial(self.bronze, feed) for feed in self.feeds} | {
+        root = Folder(self.spark, self.root)
+        stored = [name for name in root.names() if root.exists(f"{name}/commits")]
+        return {
+            **{name: partial(self.table, name, StructType()) for name in stored},
+            **{feed.table_name: partial(self.bronze, feed) for feed in self.feeds},
             "etl_watermark": self.marks,
             "bronze_load_log": self.load_log,
             "fact_transactions": self.facts,
@@ -99,7 +119,12 @@ class Warehouse:
         return f"{self.root}/checkpoints/{stream_name}"
 
     def exclusive_run(
-        self, activity: str = "running", lease: float = LEASE_SECONDS
+        self, activity: str = "running", lease: float | None = None
     ) -> AbstractContextManager[None]:
         """Keep other runs of the same activity out for the length of a ``with`` block."""
-        return exclusive(Folder(self.spark, f"{self.root}/{activity}"), lease)
+        return exclusive(Folder(self.spark, f"{self.root}/{activity}"), lease or self.lease)
+
+
+def time_field(bronze: Table) -> str:
+    """The column that holds the time of a bronze table's records, which is its first instant."""
+    return next(field.name for field in bronze.schema if field.dataType == schemas.INSTANT)
