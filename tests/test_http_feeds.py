@@ -2,6 +2,7 @@
 
 import json
 import time
+from dataclasses import replace
 from io import BytesIO
 
 import pytest
@@ -112,3 +113,27 @@ def test_polling_runs_at_once_and_then_waits_for_its_trigger(spark, warehouse):
     query.stop()
     assert query.exception() is None
     assert (warehouse.marks().step, warehouse.summary().read().first().txn_count) == (1, 2)
+
+
+@pytest.mark.parametrize("source", ["landed", "polled"])
+def test_a_stream_outlasts_a_held_lock_and_then_loads_once(spark, warehouse, caplog, source):
+    warehouse = replace(warehouse, lease=2)
+    endpoints = endpoints_under(spark, ["http://feeds.invalid"])
+    often = {"processingTime": "1 second"}
+    refresh.land_next_poll(warehouse, endpoints, service(2))
+
+    def wait_for(condition) -> None:
+        while query.isActive and not condition():
+            time.sleep(0.2)
+        assert query.isActive
+
+    with warehouse.exclusive_run(lease=30):
+        if source == "landed":
+            query = refresh.start_refresh(warehouse, often)
+        else:
+            query = refresh.start_polling(warehouse, endpoints, service(2), often)
+        wait_for(lambda: caplog.text.count("another run holds") >= 2)
+        assert warehouse.marks().version == 0
+    wait_for(lambda: warehouse.summary().version)
+    query.stop()
+    assert warehouse.facts().read().count() == warehouse.summary().read().first().txn_count == 2

@@ -1,7 +1,10 @@
 """Streams give the batch answer however rows are cut up, ordered, repeated or interrupted."""
 
 import random
+import re
 from functools import partial
+from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +14,7 @@ from tests.comparing import assert_same_result, rows_of, stated
 from tests.stopping import run_with_stops
 from tillflow.plans.warehouse import Warehouse
 from tillflow.sources.inputs import read_input, stream_input
+from tillflow.sources.table import Table
 from tillflow.streaming import alerts, facts, pending, refresh, refunds, sessions
 from tillflow.streaming.runner import UNTIL_CAUGHT_UP
 
@@ -24,6 +28,7 @@ STREAMS = {
     "stream_payer_sessions": (PAYINS, sessions.start_payer_sessions, sessions.payer_sessions),
     "stream_refund_match": (BOTH, refunds.start_refund_match, refunds.quick_refunds),
 }
+STORED_BY_TIME = sorted(STREAMS.keys() - {"stream_merchant_pnl", "stream_five_minute_totals"})
 
 
 @pytest.fixture
@@ -126,3 +131,44 @@ def test_the_refresh_sees_only_whole_polls_and_survives_stops(spark, odd_data, w
 def test_the_refresh_can_start_before_any_poll_has_landed(warehouse):
     refresh.start_refresh(warehouse, UNTIL_CAUGHT_UP).awaitTermination()
     assert warehouse.summary().read().isEmpty()
+
+
+@pytest.mark.parametrize("name", STORED_BY_TIME)
+def test_a_year_old_row_opens_no_period_in_between(warehouse, deliver, name):
+    table_names, start, _ = STREAMS[name]
+
+    def arrive(*days: str) -> None:
+        rows = [
+            attempt(day, status)
+            | {"id": f"{day} {status}", "txn_type": "PAYIN", "ts": wall(day)}
+            | {"refund_of": f"{day} SUCCESS"}
+            for day in days
+            for status in ["PENDING", "SUCCESS", *["FAILED"] * 5]
+        ]
+        deliver(start, **dict.fromkeys(table_names, rows))()
+
+    arrive("2023-01-15", "2023-06-15", "2024-01-15")
+    spying = mock.patch.object(Table, "_full_path", autospec=True, side_effect=Table._full_path)
+    with spying as paths:
+        arrive("2023-01-15", "2024-01-16")
+    months = {re.search(r"period=(\d+-\d+)", call.args[1].path)[1] for call in paths.call_args_list}
+    assert "2023-01" in months and months <= {"2023-01", "2024-01"}
+
+    for commits in Path(warehouse.root).glob("*/commits"):
+        table = warehouse.named(commits.parent.name)
+        before = rows_of(table.read())
+        table.repack()
+        assert rows_of(table.read()) == before and table.newest_period_start()
+
+
+def test_a_late_pending_row_finds_the_status_that_follows_it(warehouse, deliver):
+    def overdue_after(*events):
+        rows = [{"id": "t", "txn_type": "PAYIN", "status": s, "ts": wall(day)} for s, day in events]
+        deliver(pending.start_pending_watch, fact_transactions=rows)()
+        return [row[2:] for row in rows_of(pending.overdue_transactions(warehouse).read())]
+
+    assert overdue_after(*(("FAILED", f"2024-0{month}-10") for month in (1, 3, 5))) == []
+    late = [(wall("2024-02-01"), wall("2024-03-10"), "resolved_late")]
+    assert overdue_after(("PENDING", "2024-02-01")) == late
+    assert overdue_after(("PENDING", "2024-04-01")) == late
+    assert overdue_after(("PENDING", "2024-01-09 12:00")) == []

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import MINUTE, Micros, time_literal, time_span, time_windows
+from tillflow.functions.times import MINUTE, Micros, time_spans, time_windows
+from tillflow.operators.joins import having_key_in
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import FAILED, INSTANT, LONG, TEXT, columns
 from tillflow.sources.inputs import stream_input
@@ -16,6 +17,7 @@ ALERT_SLIDE: Micros = 5 * MINUTE
 FEWEST_FAILURES = 5
 
 ALERTS = columns(merchant_id=TEXT, window_start=INSTANT, attempts=LONG, failures=LONG)
+_ALERT_KEY = ["merchant_id", "window_start"]
 _SLOTS = columns(merchant_id=TEXT, slot=INSTANT, attempts=LONG, failures=LONG)
 
 
@@ -29,24 +31,21 @@ def start_failure_alerts(
 ) -> StreamingQuery:
     """Keep an alert for every quarter of an hour in which most of a merchant's pay-ins failed.
 
-    Each batch appends its counts per five minutes, and the windows in its time range are counted
-    again from those. Late successes can thus withdraw an alert.
+    Each batch appends its counts per five minutes, and only the windows of its own merchants and
+    times are counted again from those. Late successes can thus withdraw an alert.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         slots = warehouse.table("payin_slots", _SLOTS, time_column="slot")
         slots.append(_counts_per_slot(batch), step=batch_id)
-        if not (span := time_span(slots.read(since=slots.version - 1), "slot")):
+        if not (spans := time_spans(batch, "created_on")):
             return
-        reach = ALERT_WINDOW - ALERT_SLIDE
-        first, last = span.first - reach, span.last
-        raised = _alerts(slots.read(start=first, end=last + reach))
-        table = failure_alerts(warehouse)
-        table.upsert(
-            raised.where(F.col("window_start").between(time_literal(first), time_literal(last))),
-            ["merchant_id", "window_start"],
-            replacing=table.read(start=first, end=last),
-            step=batch_id,
+        starts = time_windows("created_on", ALERT_WINDOW, ALERT_SLIDE)["start"]
+        touched = batch.select("merchant_id", starts.alias("window_start"))
+        nearby = slots.read(spans=[span.widened(ALERT_WINDOW, ALERT_WINDOW) for span in spans])
+        raised = _alerts(having_key_in(nearby, batch, ["merchant_id"]))
+        failure_alerts(warehouse).upsert(
+            having_key_in(raised, touched, _ALERT_KEY), _ALERT_KEY, replacing=touched, step=batch_id
         )
 
     rows = payins.select("merchant_id", "status", "created_on").dropna(subset="merchant_id")

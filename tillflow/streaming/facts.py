@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.amounts import sum_amounts
-from tillflow.functions.times import time_span
+from tillflow.functions.times import time_spans
 from tillflow.operators.joins import not_yet_stored
 from tillflow.operators.summary import SUMMARY_KEYS, add_up, summarize, summary_of_totals
 from tillflow.operators.transactions import conform_both, good_facts, has_bad_amount, rejected_rows
@@ -41,16 +41,16 @@ def start_fact_append(
 ) -> StreamingQuery:
     """Append each different transaction row to the facts once, and quarantine bad amounts.
 
-    A replayed row carries its original time, so only that stretch of the facts is searched for it,
+    A replayed row carries its original time, so only the days that the batch touches are searched,
     however much later it comes.
     """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
-            if span := time_span(batch, "ts"):
+            if spans := time_spans(batch, "ts"):
                 set_aside(warehouse.quarantine(), rejected_rows(batch).distinct())
                 facts = warehouse.facts()
-                stored = facts.read(start=span.first, end=span.last)
+                stored = facts.read(spans=spans)
                 facts.append(not_yet_stored(good_facts(batch).distinct(), stored, FACTS.names))
 
     rows = conform_both(payins, payouts)

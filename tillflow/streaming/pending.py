@@ -9,24 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import DAY, Micros, duration, time_literal, time_span
-from tillflow.operators.joins import not_yet_stored
+from tillflow.functions.times import DAY, Micros, duration, time_literal, time_span, time_spans
+from tillflow.operators.joins import having_key_in, lacking_key_in, lookup
 from tillflow.plans.warehouse import Warehouse
-from tillflow.schemas import BOOLEAN, PENDING, TEXT, WALL_CLOCK, columns
+from tillflow.schemas import PENDING, TEXT, WALL_CLOCK, columns
 from tillflow.sources.inputs import stream_input
 from tillflow.sources.table import Table
 from tillflow.streaming.runner import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, Trigger, start_stream
 from tillflow.workspace import Scratch
 
 _TRANSACTION = ["id", "txn_type"]
-_STATUS_EVENTS = columns(txn_type=TEXT, id=TEXT, ts=WALL_CLOCK, is_pending=BOOLEAN)
-_WAITS = columns(txn_type=TEXT, id=TEXT, pending_since=WALL_CLOCK, resolved_at=WALL_CLOCK)
-OVERDUE = columns(_WAITS, state=TEXT)
+_WAIT_KEY = [*_TRANSACTION, "pending_since"]
+_ENDINGS = columns(txn_type=TEXT, id=TEXT, ended_at=WALL_CLOCK)
+_OPEN_WAITS = columns(txn_type=TEXT, id=TEXT, pending_since=WALL_CLOCK)
+OVERDUE = columns(_OPEN_WAITS, resolved_at=WALL_CLOCK, state=TEXT)
 
 
 def overdue_transactions(warehouse: Warehouse) -> Table:
     """The transactions that are still ``open`` after their deadline or were ``resolved_late``."""
-    return warehouse.table("overdue_transactions", OVERDUE)
+    return warehouse.table("overdue_transactions", OVERDUE, time_column="pending_since")
 
 
 def start_pending_watch(
@@ -37,57 +38,79 @@ def start_pending_watch(
 ) -> StreamingQuery:
     """Keep a table of the pending transactions that got no other status within ``patience``.
 
-    A late row can move either end of a wait, so all status events are kept. The waits that ended
-    in time are dropped from the watch list.
+    A late row can move either end of a wait, and nothing in it says when its transaction was last
+    seen. So Spark's state store keeps four times per transaction, and hands each batch only the
+    transactions that it changed. Their rows are replaced, and the open waits whose deadline the
+    clock has just passed are added. No batch reads the history.
     """
     deadline = F.col("pending_since") + duration(patience)
-    is_open, is_late = F.col("resolved_at").isNull(), F.col("resolved_at") > deadline
-    state = F.when(is_open, "open").otherwise("resolved_late")
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if not (span := time_span(batch, "ts")):
-            return
-        events = warehouse.table(
-            "status_events", _STATUS_EVENTS, time_column="ts", partition_by=["is_pending"]
-        )
-        clock = max(span.last, events.notes.get("clock", span.last))
-        events.append(batch.dropna(), step=batch_id, notes={"clock": clock})
+    is_open = F.col("resolved_at").isNull()
 
-        watched = warehouse.table("watched_transactions", _WAITS)
+    def apply_batch(changes: DataFrame, batch_id: int) -> None:
+        open_waits = warehouse.table("open_waits", _OPEN_WAITS, time_column="pending_since")
+        endings = warehouse.table("wait_endings", _ENDINGS, time_column="ended_at")
+        overdue = overdue_transactions(warehouse)
         with Scratch(warehouse.spark) as scratch:
-            waits = _revised_waits(watched.read(), events, span.first, scratch)
-            watched.replace(waits.where(is_open | is_late), step=batch_id)
-
-        overdue = watched.read().where(is_late | (deadline < time_literal(clock, WALL_CLOCK)))
-        overdue_transactions(warehouse).replace(overdue.withColumn("state", state), step=batch_id)
-
-    rows = facts.select(*_TRANSACTION, "ts", (F.col("status") == PENDING).alias("is_pending"))
-    return start_stream(warehouse, "pending_watch", rows, apply_batch, trigger)
-
-
-def _revised_waits(watched: DataFrame, events: Table, start: Micros, scratch: Scratch) -> DataFrame:
-    """The watched waits and any new ones, given that no event before ``start`` is new.
-
-    A wait that began before ``start`` is either watched already or ended in time.
+            # Even a replayed batch must be read to its end, for Spark to store its state.
+            changes = scratch.materialize(changes)
+            if overdue.holds(batch_id) or not (span := time_span(changes, "latest")):
+                return
+            endings.append(changes.where(F.col("ended_at").isNotNull()), step=batch_id)
+            changed = changes.where(F.col("pending_since").isNotNull())
+            waits = scratch.materialize(_with_resolution(changed, endings))
+            # A stored row of a changed transaction lies at one of the times when it was pending.
+            stored_at = time_spans(waits, "pending_since", "last_pending")
+
+            def revise(table: Table, rows: DataFrame, **notes: Micros) -> None:
+                outdated = having_key_in(table.read(spans=stored_at), waits, _TRANSACTION)
+                table.upsert(rows, _WAIT_KEY, replacing=outdated, step=batch_id, notes=notes)
+
+            revise(open_waits, waits.where(is_open))
+            earlier_clock = overdue.notes.get("clock", span.last)
+            clock = max(earlier_clock, span.last)
+            fallen_due = open_waits.read(start=earlier_clock - patience, end=clock - patience - 1)
+            due = waits.where(deadline < F.coalesce("resolved_at", time_literal(clock, WALL_CLOCK)))
+            due = due.unionByName(lacking_key_in(fallen_due, waits, _TRANSACTION), True)
+            state = F.when(is_open, "open").otherwise("resolved_late")
+            revise(overdue, due.withColumn("state", state), clock=clock)
+
+    return start_stream(warehouse, "pending_watch", _keyed(facts), apply_batch, trigger, "update")
+
+
+def _keyed(facts: DataFrame) -> DataFrame:
+    """A row for each transaction, and one with ``ended_at`` for each time it had another status.
+
+    Rows of no transaction only move the clock, through ``latest``.
     """
-    recent = events.read(start=start)
-    earlier = events.read(end=start - 1)
-    began = not_yet_stored(recent.where("is_pending"), earlier.where("is_pending"), _TRANSACTION)
-    waits = scratch.materialize(_earliest(watched, began.withColumnRenamed("ts", "pending_since")))
-    endings = (
-        recent.where("NOT is_pending")
-        .withColumnRenamed("ts", "resolved_at")
-        .join(waits.drop("resolved_at"), _TRANSACTION)
-        .where(F.col("resolved_at") >= F.col("pending_since"))
+    is_pending = F.when(F.col("id").isNotNull(), F.col("status") == PENDING)
+    pending, ending = F.when(is_pending, F.col("ts")), F.when(~is_pending, F.col("ts"))
+    return (
+        facts.withColumn("ended_at", F.explode(F.array_distinct(F.array(F.lit(None), ending))))
+        .groupBy(*_TRANSACTION, "ended_at")
+        .agg(
+            F.min(pending).alias("pending_since"),
+            F.max(pending).alias("last_pending"),
+            F.min(ending).alias("first_ending"),
+            F.max(ending).alias("last_ending"),
+            F.max("ts").alias("latest"),
+        )
     )
-    return _earliest(waits, endings)
 
 
-def _earliest(waits: DataFrame, more: DataFrame) -> DataFrame:
-    return (
-        waits.unionByName(more, allowMissingColumns=True)
+def _with_resolution(waits: DataFrame, endings: Table) -> DataFrame:
+    """Add ``resolved_at``. Only a wait that began between two other statuses needs a search."""
+    since = F.col("pending_since")
+    between = waits.where((F.col("first_ending") < since) & (since <= F.col("last_ending")))
+    candidates = endings.read(spans=time_spans(between, "pending_since", "last_ending"))
+    found = (
+        lookup(candidates, between.select(*_WAIT_KEY), _TRANSACTION, "inner")
+        .where(F.col("ended_at") >= since)
         .groupBy(*_TRANSACTION)
-        .agg(*(F.min(name).alias(name) for name in ("pending_since", "resolved_at")))
+        .agg(F.min("ended_at").alias("found"))
+    )
+    first = F.when(F.col("first_ending") >= since, F.col("first_ending"))
+    return lookup(waits, found, _TRANSACTION).select(
+        *_WAIT_KEY, "last_pending", F.coalesce(first, "found").alias("resolved_at")
     )
 
 

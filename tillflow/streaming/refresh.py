@@ -1,6 +1,7 @@
 """The recurring job as a stream, over landed pages or straight from the feeds.
 
-Micro-batches never overlap, and a poll that fails is logged without ending the stream.
+Micro-batches never overlap, and neither a poll that fails nor a repair that holds the warehouse
+ends the stream.
 """
 
 import logging
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.plans.full_run import run_live, run_polls
+from tillflow.plans.full_run import AfterRun, log_run, run_live, run_polls
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import FEED_PAGES
 from tillflow.sources.files import Folder
 from tillflow.sources.http_feeds import FeedClient
 from tillflow.sources.inputs import load_numbers, read_input
+from tillflow.sources.leases import RunInProgress
 from tillflow.streaming.runner import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, Trigger, start_stream
 from tillflow.workspace import Scratch, parquet_writer
 
@@ -50,17 +52,30 @@ def _poll_no(folder_name: str) -> int:
     return int(folder_name.removeprefix("poll="))
 
 
-def start_refresh(warehouse: Warehouse, trigger: Trigger = EVERY_FIVE_MINUTES) -> StreamingQuery:
-    """Keep bronze tables, marks, facts and summary current as polls reach the landing folder."""
+def start_refresh(
+    warehouse: Warehouse, trigger: Trigger = EVERY_FIVE_MINUTES, after_run: AfterRun = log_run
+) -> StreamingQuery:
+    """Keep bronze tables, marks, facts and summary current as polls reach the landing folder.
+
+    Spark hands a batch over only once, so the batch waits for as long as another run is at work.
+    """
     Folder(warehouse.spark, warehouse.landing).create()
     reader = warehouse.spark.readStream.schema(FEED_PAGES).option("recursiveFileLookup", "true")
-    landed = reader.parquet(warehouse.landing)
+    query = None
 
     def apply_batch(pages: DataFrame, _batch_id: int) -> None:
-        for report in run_polls(warehouse, pages):
-            log.info("%s", report)
+        while True:
+            try:
+                run_polls(warehouse, pages, after_run)
+                return
+            except RunInProgress as busy:
+                if query and not query.isActive:
+                    raise
+                log.warning("waiting: %s", busy)
 
-    return start_stream(warehouse, "refresh", landed, apply_batch, trigger)
+    landed = reader.parquet(warehouse.landing)
+    query = start_stream(warehouse, "refresh", landed, apply_batch, trigger)
+    return query
 
 
 def start_polling(
@@ -68,12 +83,19 @@ def start_polling(
     endpoints: DataFrame,
     client: FeedClient,
     trigger: Trigger = EVERY_FIVE_MINUTES,
+    after_run: AfterRun = log_run,
 ) -> StreamingQuery:
-    """Fetch and load the feeds at every trigger, keeping no pages. Missed triggers are skipped."""
+    """Fetch and load the feeds at every trigger, keeping no pages.
+
+    A trigger that is missed, or finds another run at work, is skipped. The next makes up for it.
+    """
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def apply_batch(_tick: DataFrame, _batch_id: int) -> None:
-        log.info("%s", run_live(warehouse, endpoints, client))
+        try:
+            run_live(warehouse, endpoints, client, after_run)
+        except RunInProgress as busy:
+            log.warning("skipping a poll: %s", busy)
 
     return start_stream(warehouse, "polling", ticks, apply_batch, trigger)
 

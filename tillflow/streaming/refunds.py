@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import DAY, SECOND, Micros, time_span
+from tillflow.functions.times import DAY, SECOND, Micros, time_spans
 from tillflow.operators.joins import having_key_in, not_yet_stored
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import INSTANT, LONG, SUCCESS, TEXT, columns
@@ -34,22 +34,21 @@ def start_refund_match(
 ) -> StreamingQuery:
     """Append each successful refund that follows its pay-in within seven days, once.
 
-    Either side may arrive first. Both are kept, and a batch searches the seven days around it for
-    earlier events of its own pay-ins.
+    Either side may arrive first. Both are kept, and a batch searches the seven days around each of
+    its times for earlier events of its own pay-ins.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if not (span := time_span(batch, "created_on")):
+        if not (spans := time_spans(batch, "created_on")):
             return
-        around = {"start": span.first - REFUND_HORIZON, "end": span.last + REFUND_HORIZON}
+        around = [span.widened(REFUND_HORIZON, REFUND_HORIZON) for span in spans]
         events = warehouse.table("payment_events", _PAYMENT_EVENTS, time_column="created_on")
-        earlier = events.read(**around)
+        earlier = events.read(spans=around)
         events.append(batch, step=batch_id)
 
-        arrived = events.read(since=events.version - 1)
-        matches = _matches(arrived.union(having_key_in(earlier, arrived, ["payin_id"])))
+        matches = _matches(batch.union(having_key_in(earlier, batch, ["payin_id"])))
         table = quick_refunds(warehouse)
-        new_matches = not_yet_stored(matches, table.read(**around), QUICK_REFUNDS.names)
+        new_matches = not_yet_stored(matches, table.read(spans=around), QUICK_REFUNDS.names)
         table.append(new_matches, step=batch_id)
 
     is_settled = (F.col("status") == SUCCESS) & F.col("id").isNotNull()

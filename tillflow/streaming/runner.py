@@ -1,8 +1,8 @@
 """Starting streams that write to warehouse tables.
 
 No stream here drops a late row, so none has a watermark, and Spark's state store would never be
-cleared. Where state grows with the history it therefore lives in tables stored by time, of which
-a micro-batch opens only the periods that it concerns. Every table records the last batch that it
+cleared. State that can be found by time therefore lives in tables stored by time, of which a
+micro-batch opens only the periods that it touches. Every table records the last batch that it
 applied, so a batch replayed after a stop changes only the tables that it hadn't reached.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.plans.warehouse import Warehouse
+from tillflow.session import apply_required_settings
 
 Trigger = Mapping[str, object]
 
@@ -28,6 +29,7 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``apply_batch``, resuming where ``name`` stopped."""
+    apply_required_settings(warehouse.spark)
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.checkpoint(name))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import MINUTE, Micros, time_span, time_windows
+from tillflow.functions.times import MINUTE, Micros, time_spans, time_windows
 from tillflow.operators.joins import having_key_in
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import BOOLEAN, FAILED, INSTANT, LONG, SUCCESS, TEXT, columns
 from tillflow.sources.inputs import stream_input
 from tillflow.sources.table import Table
 from tillflow.streaming.runner import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, Trigger, start_stream
-from tillflow.workspace import cached
+from tillflow.workspace import Scratch
 
 SESSION_GAP: Micros = 30 * MINUTE
 
@@ -37,22 +37,32 @@ def start_payer_sessions(
 ) -> StreamingQuery:
     """Group each payer's attempts at a merchant into sessions; a late attempt may unite two.
 
-    A batch reopens only the stored sessions of its own payers that end late enough to grow.
+    A batch reopens only the stored sessions of its own payers around the times that it touches.
+    Sessions are stored by their end, so the table notes the longest, to know how far to look.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if not (span := time_span(batch, "created_on")):
-            return
         table = payer_sessions(warehouse)
-        reopened = having_key_in(table.read(start=span.first - SESSION_GAP), batch, _VISITOR)
-        with cached(reopened):
-            sessions = _unite(reopened.unionByName(_pieces(batch)))
-            table.upsert(sessions, [*_VISITOR, "last_attempt"], replacing=reopened, step=batch_id)
+        if table.holds(batch_id) or not (spans := time_spans(batch, "created_on")):
+            return
+        longest = table.notes["longest"] if "longest" in table.notes else _longest(table.read())
+        around = [span.widened(SESSION_GAP, SESSION_GAP + longest) for span in spans]
+        with Scratch(warehouse.spark) as scratch:
+            reopened = scratch.materialize(having_key_in(table.read(spans=around), batch, _VISITOR))
+            sessions = scratch.materialize(_unite(reopened.unionByName(_pieces(batch))))
+            notes = {"longest": max(longest, _longest(sessions))}
+            key = [*_VISITOR, "last_attempt"]
+            table.upsert(sessions, key, replacing=reopened, step=batch_id, notes=notes)
 
     rows = payins.select(*_VISITOR, "status", "created_on").dropna(subset=_VISITOR)
     return start_stream(warehouse, "payer_sessions", rows, apply_batch, trigger)
 
 
+def _longest(sessions: DataFrame) -> Micros:
+    length = F.unix_micros("last_attempt") - F.unix_micros("session_start")
+    return sessions.agg(F.max(length)).first()[0] or 0
+
+
 def _pieces(attempts: DataFrame) -> DataFrame:
     """Attempts within one half hour of the clock, which always share a session.
 
