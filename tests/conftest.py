@@ -37,7 +37,7 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session", autouse=True)
+@pytest.fixture(scope="module")
 def small_slices():
     """Have running totals cut small tables into slices, as they do large ones."""
     with mock.patch.object(ordered, "FEWEST_ROWS_PER_SLICE", 5):
@@ -72,6 +72,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

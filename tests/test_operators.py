@@ -8,6 +8,7 @@ from itertools import combinations, product
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from tillflow.operators import graphs, ordered
@@ -18,6 +19,8 @@ from tillflow.sources.inputs import small_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
+pytestmark = pytest.mark.usefixtures("small_slices")
+
 few_examples = settings(
     max_examples=4,
     deadline=None,
@@ -39,9 +42,10 @@ ONE_INSTANT = [("a", 1, 5), ("hot", 0, 7), *[("hot", 1, 2)] * 200, ("hot", 2, 1)
 @example([])
 def test_running_sums_with_ties_together(spark, rows):
     table = small_table(spark, rows, ENTRIES)
-    found = ordered.running_sums(table, ["key"], ["time"], {"sum": "value"})
     expected = [(*row, sum(v for k, t, v in rows if k == row[0] and t <= row[1])) for row in rows]
-    assert rows_of(found) == in_order(expected)
+    for bucket in (None, F.floor(table.time / 2)):
+        found = ordered.running_sums(table, ["key"], ["time"], {"sum": "value"}, bucket)
+        assert rows_of(found) == in_order(expected)
 
 
 @few_examples
@@ -66,8 +70,9 @@ def test_a_previous_value_is_carried_across_many_slices(spark):
         for row in rows
     ]
     table = small_table(spark, rows, ENTRIES)
-    found = ordered.previous_values(table, ["key"], ["time"], {"before": "value"})
-    assert rows_of(found) == in_order(expected)
+    for bucket in (None, F.floor(table.time / 10)):
+        found = ordered.previous_values(table, ["key"], ["time"], {"before": "value"}, bucket)
+        assert rows_of(found) == in_order(expected)
 
 
 def test_an_as_of_join_includes_the_instant_itself_and_null_values(spark):

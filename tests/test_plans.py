@@ -11,18 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import workspace
+from tillflow.operators import graphs
 from tillflow.operators.columns import align_to
 from tillflow.operators.incremental import fact_marks
 from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import running_sums
 from tillflow.plans import maintenance, silver, steps
+from tillflow.plans.intake import take_in
 from tillflow.plans.warehouse import Warehouse
 from tillflow.quality import feeds
 from tillflow.reports.balances import merchant_running_balance
 from tillflow.reports.dashboards import top_merchants_by_category
+from tillflow.risk.payments import merchant_peak_velocity
 from tillflow.schemas import FACTS
 from tillflow.sources.inputs import read_input
 
+# Enough to be cut into slices at the size that the library ships with.
+HOT_ROWS = 1_300_000
+
 
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
@@ -107,17 +113,18 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, settings):
 
 @pytest.mark.parametrize(
     ("order", "different_totals"),
-    [(["id"], 40_000), (["instant", "id"], 40_000), (["instant"], 1)],
+    [(["id"], HOT_ROWS), (["instant", "id"], HOT_ROWS), (["instant"], 1)],
     ids=["spread over time", "numbered within one instant", "all tied"],
 )
 def test_a_running_sum_spreads_one_key_over_all_tasks(
     spark, many_partitions, order, different_totals
 ):
-    rows = spark.range(40_000, numPartitions=64).selectExpr("id", "'hot' key", "0 instant", "1 one")
+    rows = spark.range(HOT_ROWS, numPartitions=64)
+    rows = rows.selectExpr("id", "'hot' key", "0 instant", "1 one")
     summed = running_sums(rows, ["key"], order, {"total": "one"})
     found = summed.select("total", F.spark_partition_id().alias("task")).toArrow().to_pandas()
-    assert found.task.value_counts().max() < 40_000 / 4
-    assert (found.total.nunique(), found.total.max()) == (different_totals, 40_000)
+    assert found.task.value_counts().max() < HOT_ROWS / 4
+    assert (found.total.nunique(), found.total.max()) == (different_totals, HOT_ROWS)
 
 
 def test_a_running_sum_shuffles_its_rows_once(spark, small_data):
@@ -125,6 +132,58 @@ def test_a_running_sum_shuffles_its_rows_once(spark, small_data):
     assert len(re.findall(r"\) Exchange\nInput.*\bid#", plan)) == 1
 
 
+@pytest.mark.parametrize("job", [merchant_running_balance, merchant_peak_velocity])
+def test_a_running_total_scans_the_facts_twice_and_starts_no_job_early(spark, small_data, job):
+    spark.sparkContext.setJobGroup(job.__name__, "")
+    plan = plan_of(job(spark, small_data))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__)
+    assert len(re.findall(r"Location:.*fact_transactions", plan)) == 2
+
+
+def test_a_running_balance_spreads_a_hot_merchant_over_all_tasks(spark, many_partitions, tmp_path):
+    facts = spark.range(50_000).selectExpr(
+        "'hot' merchant_id",
+        "1d txn_amount",
+        "'SUCCESS' status",
+        "'PAYIN' txn_type",
+        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 10 MINUTES AS ts",
+    )
+    align_to(facts, FACTS).write.parquet(str(tmp_path / "fact_transactions.parquet"))
+    balances = merchant_running_balance(spark, str(tmp_path))
+    found = balances.select("balance", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert found.task.value_counts().max() < 50_000 / 4
+    assert sorted(found.balance) == list(range(1, 50_001))
+
+
+def test_each_append_reads_only_its_own_poll_and_feed(spark, small_data, warehouse):
+    with take_in(warehouse, read_input(spark, small_data, "feed_pages")) as intake:
+        plans = [
+            (poll.loads[0].poll_no, feed.name, plan_of(rows))
+            for poll in intake.by_poll()
+            for feed, rows in poll.rows.items()
+        ]
+    assert len(plans) > 4
+    for poll_no, name, plan in plans:
+        [filters] = re.findall("PartitionFilters:.*", plan)
+        assert re.search(rf"poll_no#\d+ = {poll_no}\)", filters) and f"= {name})" in filters
+        assert "Join" not in plan
+
+
+def test_a_search_writes_each_node_only_when_it_comes_nearer(spark):
+    edges = spark.range(1, 13).selectExpr("id node", "explode(array(id - 1, id - 2)) parent")
+    writer, sizes = graphs.parquet_writer, []
+
+    def counting(rows):
+        sizes.append(rows.count())
+        return writer(rows)
+
+    with mock.patch.object(graphs, "parquet_writer", counting):
+        start = spark.range(1).toDF("node")
+        found = graphs.nearest_sources(edges.withColumn("length", F.lit(1)), start)
+    assert {row.node: row.distance for row in found.collect()} == {n: -(-n // 2) for n in range(13)}
+    assert sizes == [1, *[2] * 6, 0]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     [file] = workspace.materialize(spark.range(0, 3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

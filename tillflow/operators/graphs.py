@@ -4,11 +4,13 @@ A plain chain costs a number of passes that grows with the logarithm of its leng
 written to the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import lacking_key_in, lookup
-from tillflow.workspace import LoopState, materialize
+from tillflow.operators.joins import having_key_in, lacking_key_in, lookup
+from tillflow.workspace import LoopState, Scratch, materialize, parquet_writer
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -106,18 +108,30 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
     )
 
-    best = fresh = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
-    state, improved = LoopState(edges.sparkSession), True
-    least = F.min(F.struct("distance", "source", "is_fresh")).alias("least")
-    while improved:
-        known = best.withColumn("is_fresh", F.lit(False))
-        offers = _onward(folded, fresh).withColumn("is_fresh", F.lit(True))
-        merged = known.union(offers).groupBy("node").agg(least).select("node", "least.*")
-        merged, improved = state.advance(merged, F.col("is_fresh"))
-        best, fresh = merged.drop("is_fresh"), merged.where("is_fresh")
+    start = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
+    best = _relax(folded, start)
     return best.union(_onward(stretches, best))
 
 
+def _relax(paths: DataFrame, start: DataFrame) -> DataFrame:
+    """Follow ``paths`` until no node comes nearer. Each pass writes only the nodes that do."""
+    spark, offer = paths.sparkSession, F.struct("distance", "source")
+    frontier = start.union(_onward(paths, start).limit(0))
+    with Scratch(spark) as scratch:
+        folder, reader = scratch.new_path(), spark.read.schema(frontier.schema)
+        for number in count():
+            parquet_writer(frontier).parquet(f"{folder}/pass={number}")
+            frontier, reached = reader.parquet(f"{folder}/pass={number}"), reader.parquet(folder)
+            if frontier.isEmpty():
+                nearest = reached.groupBy("node").agg(F.min(offer).alias("least"))
+                return materialize(nearest.select("node", "least.*"))
+            offers = _onward(paths, frontier).groupBy("node").agg(F.min(offer).alias("offered"))
+            known = having_key_in(reached, offers, ["node"]).groupBy("node")
+            compared = lookup(offers, known.agg(F.min(offer).alias("known")), ["node"])
+            is_nearer = F.col("known").isNull() | (F.col("offered") < F.col("known"))
+            frontier = compared.where(is_nearer).select("node", "offered.*")
+
+
 def _onward(paths: DataFrame, reached: DataFrame) -> DataFrame:
     """The ends of the ``paths`` (``root`` to ``node``, of some ``depth``) whose root is reached."""
     starts = reached.select(F.col("node").alias("root"), "distance", "source")

@@ -4,10 +4,13 @@ A window partitioned by merchant would sort the largest merchant in a single tas
 are first cut into slices of about equal size along their order, and the window runs per key and
 slice. What a slice inherits from the slices before it comes from one aggregate row per slice.
 
-The rows are shuffled once. There are at most a few cuts per shuffle partition, however large the
-data is, so the cuts and the inherited values are safe to broadcast.
+The rows are shuffled once. There are two ways to cut:
 
-The input is scanned several times, so ``materialize`` it first if it is costly to compute.
+- By a ``bucket`` that the caller names, such as the day. It must rise with the order, whose first
+  column must not be null. The input is scanned twice, and nothing is sampled or broadcast.
+- Otherwise at sampled points, which suits any order and also spreads a large group of ties. There
+  are at most a few cuts per shuffle partition, so they are safe to broadcast. The input is scanned
+  up to four times, so ``materialize`` it first if it is costly to compute.
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,13 +38,16 @@ _HELPER_COLUMNS = (_CUTS, _POSITION, _SLICE, _AT_CUT, _SALT, _INHERITED)
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, str],
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add running totals per key. ``sums`` maps each new column to the non-null column it sums.
 
     Rows that are equal in ``order`` all get the total that includes the last of them.
     """
-    sliced = _cut_into_slices(rows, keys, order)
     so_far = _across_slices(keys)
     # Rows at a cut are scattered over many tasks, so they inherit their own slice's total too.
     inherited = {
@@ -55,25 +61,30 @@ def running_sums(
         for total, value in sums.items()
     }
     whole = {total: F.zeroifnull(total) + F.zeroifnull(F.col(_INHERITED)[total]) for total in sums}
-    return _with_both(sliced, keys, local, inherited).withColumns(whole).drop(*_HELPER_COLUMNS)
+    both = _with_both(rows, keys, order, bucket, local, inherited)
+    return both.withColumns(whole).drop(*_HELPER_COLUMNS)
 
 
 def previous_values(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, str],
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add the last non-null value before each row of a key.
 
     ``values`` maps each new column to the column it looks back on. A row that has such a value
     must not be equal in ``order`` to another row of its key.
     """
-    sliced = _cut_into_slices(rows, keys, order)
     local, inherited = {}, {}
     for name, value in values.items():
         last_in_slice = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
         inherited[name] = F.last(last_in_slice, True).over(_before(_across_slices(keys)))
         local[name] = F.last(value, True).over(_before(_within_slice(keys, order)))
     whole = {name: F.coalesce(name, F.col(_INHERITED)[name]) for name in values}
-    return _with_both(sliced, keys, local, inherited).withColumns(whole).drop(*_HELPER_COLUMNS)
+    both = _with_both(rows, keys, order, bucket, local, inherited)
+    return both.withColumns(whole).drop(*_HELPER_COLUMNS)
 
 
 def join_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -135,17 +146,31 @@ def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _with_both(
-    sliced: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column | None,
     local: Mapping[str, Column],
     inherited: Mapping[str, Column],
 ) -> DataFrame:
     """Add the ``local`` window columns, and a struct of the ``inherited`` values of the slice."""
     slice_keys = [*keys, _SLICE, _AT_CUT]
-    values = F.struct(*(value.alias(name) for name, value in inherited.items()))
-    of_large_keys = sliced.drop(_SALT).where(F.col(_CUTS).isNotNull())
-    per_slice = of_large_keys.groupBy(*slice_keys).agg(values.alias(_INHERITED))
-    return lookup(sliced.withColumns(dict(local)), F.broadcast(per_slice), slice_keys)
+    values = F.struct(*(value.alias(name) for name, value in inherited.items())).alias(_INHERITED)
+    if bucket is None:
+        sliced = _cut_into_slices(rows, keys, order)
+        of_large_keys = sliced.drop(_SALT).where(F.col(_CUTS).isNotNull())
+        per_slice = of_large_keys.groupBy(*slice_keys).agg(values)
+        return lookup(sliced.withColumns(dict(local)), F.broadcast(per_slice), slice_keys)
+
+    # What a slice inherits joins it as an opening row, whose null order puts it first.
+    sliced = rows.withColumns({_SLICE: bucket, _AT_CUT: F.lit(False), _SALT: F.lit(0)})
+    openings = sliced.groupBy(*slice_keys, _SALT).agg(values)
+    from_opening = F.first(_INHERITED).over(_within_slice(keys, order))
+    return (
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumns({**local, _INHERITED: from_opening})
+        .where(F.col(order[0]).isNotNull())
+    )
 
 
 def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import MONEY, is_payable, to_cents
-from tillflow.functions.times import month_start
+from tillflow.functions.times import day_of, month_start
 from tillflow.operators.ordered import previous_values, running_sums
 from tillflow.operators.transactions import payable_facts, settled_facts
 from tillflow.schemas import PAYIN, PAYOUT
 from tillflow.sources.inputs import read_input
 from tillflow.workspace import materialize
 
+# A payment is at least a cent, so this much money holds at most ten million of either direction.
+_MONEY_PER_SLICE = 100_000
+
 
 def merchant_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each merchant a monthly statement of settled money in and out.
@@ -74,7 +77,8 @@ def merchant_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     movements = settled_facts(read_input(spark, data_dir, "fact_transactions")).select(
         *kept, F.when(is_payout, -F.col("amount")).otherwise(F.col("amount")).alias("signed_amount")
     )
-    return running_sums(movements, ["merchant_id"], ["ts"], {"balance": "signed_amount"}).select(
+    sums = {"balance": "signed_amount"}
+    return running_sums(movements, ["merchant_id"], ["ts"], sums, day_of("ts")).select(
         *kept,
         F.col("signed_amount").cast(MONEY),
         F.col("balance").cast(MONEY),
@@ -104,7 +108,8 @@ def payout_fifo_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     order = ["rough_start", "start", "txn_type"]
     still_open = {"open_payin": "payin", "open_payout": "payout"}
-    pairs = previous_values(starts, ["merchant_id"], order, still_open).withColumns(
+    bucket = F.floor(F.col("rough_start") / _MONEY_PER_SLICE)
+    pairs = previous_values(starts, ["merchant_id"], order, still_open, bucket).withColumns(
         {own: F.coalesce(own, earlier) for earlier, own in still_open.items()}
     )
     overlap = F.least("payin.end", "payout.end") - F.col("start")
@@ -128,7 +133,7 @@ def _stretches(facts: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("amount", to_cents("txn_amount"))
     )
-    laid_out = running_sums(once, flow, order, {"end": "amount"}).select(
+    laid_out = running_sums(once, flow, order, {"end": "amount"}, day_of("ts")).select(
         *flow, "id", "ts", (F.col("end") - F.col("amount")).alias("start"), "end"
     )
     # A last pay-in without id or end stands for all the money that a merchant never took in.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import MONEY, parse_amount, text_to_cents, to_cents
-from tillflow.functions.times import DAY, MINUTE, Micros, duration
+from tillflow.functions.times import DAY, MINUTE, Micros, day_of, duration
 from tillflow.operators.graphs import follow_parents
 from tillflow.operators.joins import greatest_per_key, having_key_in, lookup
 from tillflow.operators.ordered import join_as_of, previous_values, running_sums
@@ -64,8 +64,9 @@ def merchant_peak_velocity(spark: SparkSession, data_dir: str, span: Micros = DA
         }
     )
     peak = F.min(F.struct((-F.col("held")).alias("negated_count"), "ts", "money"))
+    sums = {"held": "step", "money": "amount"}
     return (
-        running_sums(events, _MERCHANT_FLOW, ["ts"], {"held": "step", "money": "amount"})
+        running_sums(events, _MERCHANT_FLOW, ["ts"], sums, day_of("ts"))
         .where(is_arrival)
         .groupBy(*_MERCHANT_FLOW)
         .agg(
