@@ -1,12 +1,21 @@
 """The command line, on a warehouse that the test builds."""
 
+import json
+import time
+from functools import partial
+from unittest import mock
+
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
-from tests.building import body, data_folder, page, utc
+from tests.building import body, data_folder, page, utc, wall
 from tests.comparing import rows_of
 from tillflow import catalog
 from tillflow.cli import main
 from tillflow.functions.times import to_micros
+from tillflow.plans.publish import SUMMARY_TABLE, embedded_database
+from tillflow.sources.http_feeds import FeedClient
+from tillflow.sources.http_pages import Answer, HttpTransport
 from tillflow.sources.inputs import read_marks
 
 
@@ -44,3 +53,73 @@ def test_a_blocked_run_is_repaired_and_reported_on(spark, run, tmp_path):
     run("job", "category_kyc_cube", "--data", root, "--output", tmp_path / "cube")
     cube = spark.read.parquet(str(tmp_path / "cube"))
     assert rows_of(cube.where("level = 'total'")) == [("total", None, None, 2.5, 0.0, 1, 1)]
+
+
+RECORD = {"id": "m", "merchant_id": "m", "name": "Acme", "txn_amount": "2"}
+
+
+def landing(folder, *polls: list[dict]) -> str:
+    """Pages with one merchant and the given pay-ins in each poll."""
+    pages = [page("merchant", body([RECORD | {"created_on": "2023-01-01"}]))]
+    for poll_no, payins in enumerate(polls, start=1):
+        pages.append(page("payin", body([RECORD | payin for payin in payins]), poll_no))
+    return f"{data_folder(folder, feed_pages=pages)}/feed_pages.parquet"
+
+
+def test_gold_is_rebuilt_while_silver_is_blocked(run, warehouse, tmp_path):
+    where = ["--warehouse", warehouse.root]
+    good, bad = {"created_on": "2024-01-01"}, {"created_on": "2024-01-02", "txn_amount": "n/a"}
+    run("stage", "bronze", "--pages", landing(tmp_path / "one", [good]), *where)
+    assert run("stage", "silver", *where) == (0, "silver: ok\n")
+    run("stage", "bronze", "--pages", landing(tmp_path / "two", [good], [bad]), *where)
+    assert run("stage", "silver", *where) == (1, "silver: bad amount in PAYIN m: 'n/a'\n")
+    assert warehouse.summary().version == 0
+    assert run("stage", "gold", *where) == (0, "gold: ok\n")
+    assert rows_of(warehouse.summary().read()) == [("Acme", None, None, 2.0, 0.0, 1)]
+
+
+def test_archived_facts_stay_in_the_summary_through_repairs_and_rewinds(run, warehouse, tmp_path):
+    def counts_after(*command) -> tuple[int, int]:
+        assert run(*command, "--warehouse", warehouse.root)[0] == 0
+        return warehouse.facts().read().count(), warehouse.summary().read().first().txn_count
+
+    payins = [{"id": month, "created_on": f"2024-0{month}-01"} for month in "156"]
+    late = {"id": "late", "created_on": "2024-05-31"}
+    assert counts_after("run", "--pages", landing(tmp_path / "one", payins)) == (3, 3)
+    assert counts_after("archive", "--keep-days", 60) == (2, 3)
+    again = landing(tmp_path / "two", payins, [*payins, late])
+    assert counts_after("stage", "bronze", "--pages", again, "--lookback-hours", 24) == (2, 3)
+    assert counts_after("repair", "backfill") == (3, 4)
+    assert counts_after("rewind", "2024-05-15") == (1, 2)
+    with pytest.raises(ValueError, match="archived"):
+        counts_after("rewind", "2024-02-01")
+
+
+@pytest.mark.parametrize("command", ["run", "poll", "stream"])
+def test_feeds_with_own_settings_reach_a_database(spark, run, warehouse, command):
+    class Service(HttpTransport):
+        """Stands in for the feeds. No connection is opened, and the addresses are made up."""
+
+        def get(self, url, page_no, timeouts):
+            time_field = {"paid": "paid_at", "merchants": "created_on"}.get(url.rpartition("/")[2])
+            records = [dict(record, **{time_field: "2024-01-01"})] if time_field else []
+            return Answer(200, body=json.dumps({"data": records}))
+
+    def end_after_one_batch(query):
+        while query.isActive and not query.lastProgress:
+            time.sleep(0.2)
+        query.stop()
+
+    record, database = RECORD, embedded_database(spark)
+    fetching = ["--feed-url", "payin=http://other.invalid/paid", "--url", "http://feeds.invalid"]
+    loading = ["--time-field", "payin=paid_at", "--jdbc-url", database.url]
+    with (
+        mock.patch("tillflow.cli.FeedClient", partial(FeedClient, transport=Service)),
+        mock.patch.object(StreamingQuery, "awaitTermination", end_after_one_batch),
+    ):
+        if command == "stream":
+            run("fetch", "--warehouse", warehouse.root, *fetching)
+            fetching = []
+        assert run(command, "--warehouse", warehouse.root, *loading, *fetching)[0] == 0
+    assert database.read(spark, "bronze_payins").first().paid_at == wall("2024-01-01")
+    assert rows_of(database.read(spark, SUMMARY_TABLE)) == [("Acme", None, None, 2.0, 0.0, 1)]

@@ -30,12 +30,13 @@ _FETCHED = columns(FEED_PAGES, ends_scan=BOOLEAN)
 def endpoints_under(
     spark: SparkSession, base_urls: Sequence[str], feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
-    """The ``ENDPOINTS`` of services whose feeds are at ``/payins``, ``/payouts`` and so on."""
-    rows = [
-        (feed.name, endpoint_id, f"{base.rstrip('/')}/{feed.name}s")
-        for endpoint_id, base in enumerate(base_urls, start=1)
-        for feed in feeds
-    ]
+    """Each feed's own ``urls`` as ``ENDPOINTS``, or else ``/payins`` and so on under each base."""
+    rows = []
+    for feed in feeds:
+        urls = feed.urls or [f"{base.rstrip('/')}/{feed.name}s" for base in base_urls]
+        if not urls:
+            raise ValueError(f"the feed {feed.name} has no address")
+        rows += [(feed.name, endpoint_id, url) for endpoint_id, url in enumerate(urls, start=1)]
     return small_table(spark, rows, ENDPOINTS)
 
 
