@@ -8,6 +8,9 @@ from tillflow.operators.graphs import connected_components
 from tillflow.operators.joins import lookup
 from tillflow.workspace import materialize, materialize_counting
 
+# The 64-bit words of a broadcast bitmap, of which only those with a bit set are sent.
+_BITMAP_WORDS = 1 << 21
+
 
 def with_component_ids(members: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
     """Add ``component_id``, the smallest id among the rows that links lead to.
@@ -46,11 +49,27 @@ def one_row_per_class(docs: DataFrame, members: DataFrame) -> DataFrame:
         F.col(stays),
     )
     docs = docs.withColumn(row, identity(text_key()))
-    kept = lookup(docs, exceptions, [row], "left_anti")
+    suspects, clear = _split_by_bitmap(docs, exceptions, row)
+    kept = clear.union(lookup(suspects, exceptions, [row], "left_anti"))
     if repeated_firsts:
         # Spark keeps one row per key in each task before it shuffles for this window.
-        repeated = lookup(docs, exceptions.where(F.col(stays)), [row], "left_semi")
+        repeated = lookup(suspects, exceptions.where(F.col(stays)), [row], "left_semi")
         order = Window.partitionBy(row).orderBy(F.xxhash64(F.struct("*").cast("string")))
         repeated = repeated.withColumn(turn, F.row_number().over(order)).where(F.col(turn) == 1)
         kept = kept.union(repeated.drop(turn))
     return kept.drop(row)
+
+
+def _split_by_bitmap(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be ``listed``, and those whose key surely isn't, without a shuffle.
+
+    Only the former need an exact join. The bitmap has a fixed size: the fuller it gets, the more
+    rows are joined for nothing.
+    """
+    word, bits = unused_name(), unused_name()
+    own_word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
+    bitmap = listed.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits))
+    marked = rows.join(F.broadcast(bitmap), own_word == F.col(word), "left")
+    is_set = F.zeroifnull(bits).bitwiseAND(own_bit) != 0
+    return marked.where(is_set).drop(word, bits), marked.where(~is_set).drop(word, bits)
