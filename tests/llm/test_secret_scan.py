@@ -1,11 +1,19 @@
 """All credentials in this file are made up for the tests."""
 
+import hashlib
 import time
 
 import pytest
 
 from tests.llm.corpus import documents, with_clashing_columns
-from tillflow.llm.secret_scan import find_secrets, name_sensitivity, redact_secrets, scan_secrets
+from tillflow.llm.queries import secret_findings
+from tillflow.llm.secret_scan import (
+    BASE_RULES,
+    find_secrets,
+    name_sensitivity,
+    redact_secrets,
+    scan_secrets,
+)
 
 HEX = "0123456789abcdef01"
 
@@ -17,15 +25,15 @@ def quoted(text):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'é😀 token = "{HEX}"', [("assign", HEX), ("hex", HEX)]),
-        ("API_KEY:abcdefghijkl.", [("assign", "abcdefghijkl.")]),
+        (f'é😀 token = "{HEX}"', [("assign", f'token = "{HEX}'), ("hex", HEX)]),
+        ("API_KEY:abcdefghijkl.", [("assign", "API_KEY:abcdefghijkl.")]),
         ("AKIAMADEUPFORTESTS AKIAMADEUPFORTEST", [("access", "AKIAMADEUPFORTESTS")]),
         (f"x{HEX[:16]}x {HEX[:15]} {HEX.upper()}", [("hex", HEX[:16])]),
         ("to\N{KELVIN SIGN}en=abcdefghijklm", []),
     ],
 )
 def test_base_patterns(text, expected):
-    assert quoted(text) == expected
+    assert [(kind, found) for kind, found in quoted(text) if kind in BASE_RULES] == expected
 
 
 @pytest.mark.parametrize(
@@ -38,7 +46,7 @@ def test_base_patterns(text, expected):
         "export SIGNING_KEY=x7!pQ#r2",
         'config["passphrase"] = b"x7!pQ#r2"',
         "'password' => 'x7!pQ#r2',",
-        'authToken := `x7!pQ#r2`',
+        "authToken := `x7!pQ#r2`",
         'password: str = """x7!pQ#r2"""',
         "<db><password>x7!pQ#r2</password></db>",
         'conn = "Server=db;Pwd=x7!pQ#r2;Port=1"',
@@ -92,7 +100,7 @@ def test_very_long_repetitive_text_takes_linear_time(unit):
 def test_odd_rows(spark):
     texts = [None, "", "clean", *[f"ü token={HEX}, pwd='x7!pQ#r2'."] * 2]
     docs = with_clashing_columns(documents(spark, texts, [0, None, 2, 3, 3]))
-    assert sorted(len(row.secrets) for row in scan_secrets(docs).collect()) == [0, 0, 0, 3, 3]
+    assert sorted(len(row.secrets) for row in scan_secrets(docs).collect()) == [0, 0, 0, 4, 4]
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
     assert [row.text for row in redacted.orderBy("text").collect()] == [
@@ -101,3 +109,13 @@ def test_odd_rows(spark):
     ]
     assert not any(row.secrets for row in scan_secrets(redacted).collect())
     assert scan_secrets(documents(spark, [])).count() == 0
+
+
+def test_the_report_digests_base_findings_and_lists_all(spark, tmp_path):
+    docs = documents(spark, [f"😀 token={HEX} AKIAMADEUPFORTESTS", None])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found, nothing = secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    base = hashlib.sha256(b"assign:2:26,hex:8:26,access:27:45").hexdigest()
+    assert found[1:6] == (1, 1, 1, base, "assign:2:26,hex:8:26,literal:8:26,access:27:45")
+    assert found.value_spans.startswith("assign:8:26,")
+    assert nothing[1:] == (0, 0, 0, hashlib.sha256().hexdigest(), "", "")

@@ -4,6 +4,8 @@ Texts, token ids and spans are reported as counts and digests, which makes two r
 compare. The operators themselves return the real outputs.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return spark.read.parquet(input_path(data_dir, name)).select(*columns or "*")
 
 
+def sql_statement(name: str) -> str:
+    """The DuckDB statement that says in the plainest way what the query of that name returns."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
@@ -72,7 +79,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the base kinds, and all spans."""
+    """The secrets in each document: counts and a digest of the base kinds, and all spans.
+
+    ``value_spans`` has the same findings without the keyword that an assignment begins with.
+    """
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
 
     def of_kind(*kinds: str) -> Column:
@@ -84,6 +94,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(_listed(of_kind(*base_kinds), "kind", "start", "end"), 256).alias("base_sha256"),
         _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
+        _listed(F.col("secrets"), "kind", "value_start", "end").alias("value_spans"),
     )
 
 

@@ -58,6 +58,7 @@ _FINDING = pa.struct(
         "kind": pa.string(),
         "start": pa.int64(),
         "end": pa.int64(),
+        "value_start": pa.int64(),
         "name": pa.string(),
         "score": pa.float64(),
     }
@@ -65,11 +66,15 @@ _FINDING = pa.struct(
 
 
 class Finding(NamedTuple):
-    """A secret's place in code points, end exclusive, and the name that gave it away, if any."""
+    """A place in code points, end exclusive, and the name that gave it away, if any.
+
+    The secret itself runs from ``value_start``: a match of kind ``assign`` begins with its keyword.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     name: str | None = None
     score: float = 1.0
 
@@ -87,9 +92,9 @@ class _Value(NamedTuple):
 def scan_secrets(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Add ``secrets``, the findings in each row's whole ``text``, ordered by start and kind.
 
-    Base findings always stay, and may overlap those of other kinds. The lexer adds literals that
-    score at least ``least_score``: ``literal`` if assigned straight to a sensitive name, and
-    ``propagated`` if by way of other names. A span covers the value only.
+    Base findings always stay, and findings of different kinds may overlap. The lexer adds literals
+    that score at least ``least_score``: ``literal`` if assigned straight to a sensitive name, and
+    ``propagated`` if by way of other names.
 
     Null and empty texts have no findings, and repeated rows the same ones. A column ``secrets`` is
     replaced and all others are kept. Nothing is shuffled.
@@ -102,17 +107,17 @@ def scan_secrets(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", least_score: float = 0.5) -> DataFrame:
-    """Replace what ``scan_secrets`` finds by ``mask``, once for findings that overlap.
+    """Replace the values that ``scan_secrets`` finds by ``mask``, once for those that overlap.
 
     All rows and columns stay, and texts without a finding, null ones included, are unchanged.
     """
 
     def redact(text: str) -> str | None:
         pieces, position = [], 0
-        for finding in find_secrets(text, least_score):
-            if finding.start >= position:
-                pieces += [text[position : finding.start], mask]
-            position = max(position, finding.end)
+        for start, end in sorted((f.value_start, f.end) for f in find_secrets(text, least_score)):
+            if start >= position:
+                pieces += [text[position:start], mask]
+            position = max(position, end)
         return "".join([*pieces, text[position:]]) if pieces else None
 
     redacted = unused_name()
@@ -124,14 +129,12 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", least_score: float =
 def find_secrets(text: str, least_score: float = 0.5) -> list[Finding]:
     """The findings of ``scan_secrets`` in one text."""
     findings = [
-        Finding(kind, *match.span(pattern.groups))
+        Finding(kind, *match.span(), match.start(pattern.groups))
         for kind, (pattern, least_length) in BASE_RULES.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least_length
     ]
-    known = {(finding.start, finding.end) for finding in findings}
-    added = _sensitive_literals(_propagate_constants(text), least_score)
-    findings += [finding for finding in added if (finding.start, finding.end) not in known]
+    findings += _sensitive_literals(_propagate_constants(text), least_score)
     return sorted(findings, key=lambda found: (found.start, KINDS.index(found.kind), found.end))
 
 
@@ -188,4 +191,4 @@ def _sensitive_literals(values: list[_Value], least_score: float) -> Iterator[Fi
                 waiting += values[number].sources
                 kind = "literal" if number == target else "propagated"
                 for start, end, _ in values[number].literals:
-                    yield Finding(kind, start, end, values[target].name, scores[target])
+                    yield Finding(kind, start, end, start, values[target].name, scores[target])
