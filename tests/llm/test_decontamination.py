@@ -37,7 +37,8 @@ def test_overlapping_windows_of_a_tiny_vocabulary(spark, automaton_text_bytes):
     items = [(number, jumble(3, 9)) for number in range(40)] + [(40, ""), (41, None), (42, "?")]
     texts = [jumble(0, 40) for _ in range(150)]
     options = {"window": 5, "automaton_text_bytes": automaton_text_bytes}
-    found = by_id(find_contamination(documents(spark, texts), table(spark, items, ITEMS), **options))
+    benchmark = table(spark, items, ITEMS)
+    found = by_id(find_contamination(documents(spark, texts), benchmark, **options))
     for doc_id, text in enumerate(texts):
         n_words, n_hit, item_ids, _ = found[doc_id]["overlap"].values()
         assert (n_words, n_hit, item_ids) == brute_force(text, items, 5)

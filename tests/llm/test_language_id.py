@@ -78,7 +78,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_odd_rows(spark, profiles):
     texts = [None, "", "12 + 3!", "漢字だけ", "вгд жз", "вгд жз"]
     docs = with_clashing_columns(documents(spark, texts, [0, None, 2, 3, 4, 4]))
-    found = Counter((row.lang_pred, row.score > 0) for row in identify_language(docs, profiles).collect())
+    rows = identify_language(docs, profiles).collect()
+    found = Counter((row.lang_pred, row.score > 0) for row in rows)
     assert profiles.languages == [*ALPHABETS]
     assert found == {("und", False): 3, ("aa", False): 1, ("cc", True): 2}
     assert keep_identified(docs, profiles).collect() == docs.where("doc_id = 4").collect()

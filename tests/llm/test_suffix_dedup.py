@@ -18,7 +18,7 @@ from tillflow.llm.suffix_dedup import remove_repeats
 def brute_force(texts, length):
     """Each text's removed spans and kept bytes, from a count of every window."""
     data = [(text or "").encode() for text in texts]
-    counts = Counter(text[at : at + length] for text in data for at in range(len(text) - length + 1))
+    counts = Counter(one[at : at + length] for one in data for at in range(len(one) - length + 1))
     for text in data:
         spans = []
         for at in range(len(text) - length + 1):

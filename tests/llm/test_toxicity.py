@@ -87,7 +87,7 @@ def test_learning_from_labelled_spans(spark):
 
 
 def test_odd_rows(spark, model):
-    docs = documents(spark, [None, "", "?!", "zorbwit vyxnob", "zorbwit vyxnob"], [1, None, 2, 3, 3])
+    docs = documents(spark, [None, "", "?!", *["zorbwit vyxnob"] * 2], [1, None, 2, 3, 3])
     rows = score_toxicity(with_clashing_columns(docs), model).collect()
     assert sorted(round(row.score) for row in rows) == [0, 0, 0, 1, 1]
     assert {row.key for row in rows} == {"extra"}

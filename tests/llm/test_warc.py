@@ -90,8 +90,8 @@ def test_a_filter_does_not_stick_to_the_frame_it_was_applied_to(spark, archives)
 
 def test_header_filters_are_taken_and_files_packed_into_partitions(archives):
     reader = WarcReader(str(archives), 1_500, True)
-    on_payload = api.IsNotNull(("payload",))
-    assert reader.pushFilters([api.EqualTo(("record_type",), "revisit"), on_payload]) == [on_payload]
+    on_type, on_payload = api.EqualTo(("record_type",), "revisit"), api.IsNotNull(("payload",))
+    assert reader.pushFilters([on_type, on_payload]) == [on_payload]
     partitions = reader.partitions()
     files = [file for partition in partitions for file in partition.value]
     assert sorted(files) == sorted(map(str, archives.glob("[!_]*.gz")))

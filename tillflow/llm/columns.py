@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.arrays import portions
 
-# Array code sees about this many bytes at a time, which bounds its memory and suits the CPU's cache.
+# Array code sees about this many bytes at a time, or one longer text, which bounds its memory.
 PORTION_BYTES = 1 << 20
 
 

@@ -89,7 +89,7 @@ def _shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of all bytes of each word: the sum over its pieces of eight, mixed with their place."""
+    """A hash of each whole word: the sum over its 8-byte pieces, each mixed with its place."""
     eight_from = np.ndarray(len(data) + 1, "<u8", data.tobytes() + bytes(8), strides=1)
     offsets = offsets_of((ends - starts + 7) // 8)
     word = owners(offsets)

@@ -53,7 +53,7 @@ class WarcSource(api.DataSource):
     leaves all payloads unread). A damaged archive fails the read, which names the file.
 
     Spark 4.1 remembers the filters last pushed into a Python source and applies them to every scan
-    of the same ``load()``. Load anew for each filter, or use ``read_warc``, which guards against it.
+    of the same ``load()``. Load anew for each filter, or use ``read_warc``, which prevents that.
 
     Writing takes ``headers`` (a map) and ``block`` (binary), and only appends. Options:
     ``fileBytes`` (when to begin a new file, 128 MiB) and ``gzipLevel`` (3; 0 writes plain files).
