@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_values import text_at
-from tillflow.functions.times import DAY, Micros, time_literal
+from tillflow.functions.times import DAY, Micros
 from tillflow.operators.incremental import feed_marks, mark_of_feed, newer_than
 from tillflow.operators.joins import not_yet_stored
 from tillflow.operators.pages import of_feeds
