@@ -107,6 +107,8 @@ def test_an_unwanted_payload_is_not_inflated(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(member + gzip_member(record("resource", b"wanted"), 6))
     found = read_warc(spark, str(tmp_path), "record_type = 'resource'").collect()
     assert [row.payload for row in found] == [b"wanted"]
+    found = read_warc(spark, str(tmp_path), "warc_type LIKE 'res%'", headers="WARC-Type").collect()
+    assert [(row.warc_type, row.payload) for row in found] == [("resource", b"wanted")]
     with pytest.raises(Exception, match="can't read the archive .*a.warc.gz"):
         read_warc(spark, str(tmp_path)).collect()
 

@@ -116,7 +116,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and report each record as it reads back."""
     path = new_folder(spark, "archives")
     warc.archive_pages(read_table(spark, data_dir, "pages"), path, least_revisit_bytes=0)
-    records = warc.read_warc(spark, path, where=F.col("record_type").isin("response", "revisit"))
+    is_capture = F.col("record_type").isin("response", "revisit")
+    id_headers = f"{warc.PAGE_ID_HEADER},{warc.ORIGINAL_PAGE_ID_HEADER}"
+    records = warc.read_warc(spark, path, where=is_capture, headers=id_headers)
 
     def measured_or_stated(measured: Column, stated: Column) -> Column:
         return F.when(F.col("record_type") == "response", measured).otherwise(stated)
@@ -125,11 +127,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     stated_digest = F.substring_index("payload_digest", ":", -1)
     digest = measured_or_stated(warc.base32_sha1(F.col("payload")), stated_digest)
     return records.select(
-        F.col("headers")[warc.PAGE_ID_HEADER.lower()].cast("long").alias("page_id"),
+        F.col("page_id").cast("long"),
         measured_or_stated(F.length("payload"), stated_bytes).alias("payload_bytes"),
         digest.alias("payload_digest"),
         "record_type",
-        F.col("headers")[warc.ORIGINAL_PAGE_ID_HEADER.lower()].cast("long").alias("refers_to"),
+        F.col("refers_to_page_id").cast("long").alias("refers_to"),
     )
 
 

@@ -4,7 +4,7 @@ import gzip
 import io
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 # Columns and the WARC header that each comes from.
@@ -44,7 +44,10 @@ def gzip_member(record: bytes, level: int) -> bytes:
 
 
 def read_records(
-    file: BinaryIO, is_wanted: Callable[[dict], bool], with_payload: bool = True
+    file: BinaryIO,
+    is_wanted: Callable[[dict], bool],
+    with_payload: bool = True,
+    header_columns: Mapping[str, str] = HEADER_COLUMNS,
 ) -> Iterator[dict]:
     """The records of a seekable file whose header columns satisfy ``is_wanted``.
 
@@ -53,7 +56,7 @@ def read_records(
     """
     for stream, holds_one_record in _streams(file):
         while headers := _warc_headers(stream):
-            record = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
+            record = {column: headers.get(name) for column, name in header_columns.items()}
             record |= {"content_length": int(headers["content-length"]), "headers": headers}
             end = stream.tell() + record["content_length"]
             if is_wanted(record):

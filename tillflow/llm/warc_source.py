@@ -5,7 +5,7 @@ import operator
 import uuid
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 import pyarrow as pa
@@ -30,7 +30,6 @@ RECORDS = pa.schema(
 
 _BUFFER_BYTES = 4 << 20
 _BYTES_PER_RECORD = 2 << 10
-_PUSHED_COLUMNS = {(name,) for name in (*HEADER_COLUMNS, "content_length")}
 _NULL_TESTS = (api.IsNull, api.IsNotNull, api.EqualNullSafe)
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -49,8 +48,10 @@ class WarcSource(api.DataSource):
     """Web archives in a file or folder on any storage that Arrow can open.
 
     Reading gives the columns of ``RECORDS``, with header names in lower case. Options:
-    ``partitionBytes`` (how many bytes of files a task reads, 32 MiB) and ``payload`` (``false``
-    leaves all payloads unread). A damaged archive fails the read, which names the file.
+    ``partitionBytes`` (how many bytes of files a task reads, 32 MiB), ``payload`` (``false`` leaves
+    all payloads unread) and ``headers`` (further ones to have as columns and push filters on:
+    ``WARC-IP-Address,Page-ID`` adds ``warc_ip_address`` and ``page_id``). A damaged archive fails
+    the read, which names the file.
 
     Spark 4.1 remembers the filters last pushed into a Python source and applies them to every scan
     of the same ``load()``. Load anew for each filter, or use ``read_warc``, which prevents that.
@@ -64,13 +65,15 @@ class WarcSource(api.DataSource):
         return "warc"
 
     def schema(self) -> StructType:
-        return from_arrow_schema(RECORDS)
+        return from_arrow_schema(self.reader(None).schema)
 
-    def reader(self, schema: StructType) -> "WarcReader":
+    def reader(self, schema: StructType | None) -> "WarcReader":
+        further = self.options.get("headers", "").lower().replace(",", " ").split()
         return WarcReader(
             self.options["path"],
             int(self.options.get("partitionBytes", 32 << 20)),
             self.options.get("payload", "true").lower() == "true",
+            {name.replace("-", "_"): name for name in further},
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
@@ -90,11 +93,23 @@ class WarcReader(api.DataSourceReader):
     path: str
     partition_bytes: int
     with_payload: bool
+    further_headers: dict[str, str] = field(default_factory=dict)
     pushed: tuple[api.Filter, ...] = ()
 
+    @property
+    def schema(self) -> pa.Schema:
+        return pa.schema([*RECORDS, *((name, pa.string()) for name in self.further_headers)])
+
     def pushFilters(self, filters: list[api.Filter]) -> list[api.Filter]:
-        self.pushed = tuple(filter(_is_on_headers, filters))
-        return [condition for condition in filters if not _is_on_headers(condition)]
+        self.pushed = tuple(filter(self._is_on_headers, filters))
+        return [condition for condition in filters if not self._is_on_headers(condition)]
+
+    def _is_on_headers(self, condition: api.Filter) -> bool:
+        if isinstance(condition, api.Not):
+            return self._is_on_headers(condition.child)
+        columns = [(name,) for name in (*HEADER_COLUMNS, *self.further_headers, "content_length")]
+        is_known = isinstance(condition, (*_NULL_TESTS, *_COMPARISONS))
+        return is_known and condition.attribute in columns
 
     def partitions(self) -> list[api.InputPartition]:
         planned, size = [[]], 0
@@ -112,19 +127,20 @@ class WarcReader(api.DataSourceReader):
             batch.append(record)
             size += _BYTES_PER_RECORD + len(record.get("payload", b""))
             if size >= _BUFFER_BYTES:
-                yield pa.RecordBatch.from_pylist(batch, RECORDS)
+                yield pa.RecordBatch.from_pylist(batch, self.schema)
                 batch, size = [], 0
         if batch:
-            yield pa.RecordBatch.from_pylist(batch, RECORDS)
+            yield pa.RecordBatch.from_pylist(batch, self.schema)
 
     def _records(self, path: str) -> Iterator[dict]:
         def is_wanted(record: dict) -> bool:
             return all(_holds(condition, record) for condition in self.pushed)
 
         storage, _ = _locate(self.path)
+        columns = HEADER_COLUMNS | self.further_headers
         with io.BufferedReader(storage.open_input_file(path), _BUFFER_BYTES) as file:
             try:
-                for record in read_records(file, is_wanted, self.with_payload):
+                for record in read_records(file, is_wanted, self.with_payload, columns):
                     yield record | {"file": path}
             except (ValueError, EOFError, OSError, zlib.error) as error:
                 raise OSError(f"can't read the archive {path}: {error}") from error
@@ -200,13 +216,6 @@ def _archives(path: str) -> list[fs.FileInfo]:
     ]
 
 
-def _is_on_headers(condition: api.Filter) -> bool:
-    if isinstance(condition, api.Not):
-        return _is_on_headers(condition.child)
-    is_known = isinstance(condition, (*_NULL_TESTS, *_COMPARISONS))
-    return is_known and condition.attribute in _PUSHED_COLUMNS
-
-
 def _holds(condition: api.Filter, record: dict) -> bool | None:
     """A filter's value in SQL's logic, with ``None`` for unknown."""
     if isinstance(condition, api.Not):
