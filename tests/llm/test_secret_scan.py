@@ -78,6 +78,7 @@ def test_constants_are_followed_to_sensitive_names(text, expected):
         'pwd = "${DB_PWD}"; pass = "<your pass>"; secret = "********"',
         'password_file = "/etc/app/pw1"',
         'monkey = "x7!pQ#r2"; sort_key = "name_1"',
+        'Token: "#d0d0d0", key_class = "org.example.Int64Key"',
         "The secret: patience. Nothing more.",
     ],
 )
@@ -87,6 +88,7 @@ def test_harmless_text(text):
 
 def test_names_are_ranked_by_their_words():
     assert name_sensitivity("AWSAccessKey") > name_sensitivity("cache.key") > 0
+    assert name_sensitivity("access_token") > name_sensitivity("token_pattern")
     assert name_sensitivity("tokenizer") == 0
 
 

@@ -7,6 +7,7 @@ name that it reaches. That finds ``a = "x7!pQ"`` and ``b = "r2#Lm"`` in ``db_pas
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,7 +34,7 @@ KINDS = (*BASE_RULES, "literal", "propagated")
 # How surely a word in a name, or two joined, says that the value is a credential.
 SENSITIVE_WORDS = {
     **dict.fromkeys(["password", "passwd", "passphrase", "pwd", "secret", "apikey"], 1.0),
-    **dict.fromkeys(["accesskey", "privatekey", "signingkey", "encryptionkey", "masterkey"], 1.0),
+    **dict.fromkeys(["accesskey", "privatekey", "signingkey", "encryptionkey", "secretkey"], 1.0),
     **dict.fromkeys(["token", "credential", "credentials", "pass", "authorization"], 0.9),
     **dict.fromkeys(["auth", "bearer", "salt"], 0.7),
     "key": 0.5,
@@ -48,7 +49,7 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 _PLACEHOLDER = re.compile(
     r"(.)\1*|<.*>|\[[A-Z_]+\]|\{\{.*\}\}|\$?\{\w+\}|\$[A-Z_]+|%\w+%"
-    r"|(?i:change_?me|your[_ -].*|example|redacted)"
+    r"|(?i:change_?me|your[_ -].*|example|redacted|#[0-9a-f]{6})"
 )
 _CODE_NAME = re.compile(r"[A-Za-z_.-]+[:!]?")
 _CHARACTER_CLASSES = tuple(map(re.compile, ["[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"]))
@@ -96,8 +97,8 @@ def scan_secrets(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     that score at least ``least_score``: ``literal`` if assigned straight to a sensitive name, and
     ``propagated`` if by way of other names.
 
-    Null and empty texts have no findings, and repeated rows the same ones. A column ``secrets`` is
-    replaced and all others are kept. Nothing is shuffled.
+    Null and empty texts have no findings, repeated rows the same ones, and an empty table stays
+    empty. A column ``secrets`` is replaced and all others are kept. Nothing is shuffled.
     """
 
     def scan(texts: pa.Array) -> list[list]:
@@ -139,12 +140,18 @@ def find_secrets(text: str, least_score: float = 0.5) -> list[Finding]:
 
 
 def name_sensitivity(name: str) -> float:
-    """From 0 to 1, how surely a variable or key of this name holds a credential."""
+    """From 0 to 1, how surely a variable or key of this name holds a credential.
+
+    The last word says what a value is, so ``access_token`` counts for more than ``token_pattern``.
+    """
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     if not words or words[-1] in DESCRIPTIVE_WORDS:
         return 0.0
-    joined = map(str.__add__, words, words[1:])
-    return max(SENSITIVE_WORDS.get(word, 0.0) for word in [*words, *joined])
+    *earlier, last = (
+        max(SENSITIVE_WORDS.get(word, 0.0), SENSITIVE_WORDS.get(before + word, 0.0))
+        for before, word in pairwise(["", *words])
+    )
+    return max(last, 0.6 * max(earlier, default=0.0))
 
 
 def _propagate_constants(text: str) -> list[_Value]:
