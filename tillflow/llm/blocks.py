@@ -4,6 +4,9 @@ Deduplication asks the same of billions of fingerprints: how often does this one
 each would shuffle many times the corpus. Here a block sends each of its distinct fingerprints once,
 packed, to the bucket that owns it, and gets the totals back in the same order. A fingerprint that
 is in every document thus costs one entry per block.
+
+Packing pays while a block has more fingerprints than there are blocks. Beyond that it tends towards
+a row per fingerprint, so a corpus of terabytes is best given larger blocks.
 """
 
 from collections.abc import Callable

@@ -193,8 +193,9 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``token_ids`` for each row's whole ``text``. There are no special tokens.
 
-    Null and empty texts have no tokens, and repeated rows the same ones. Of pairs with equal rank
-    the leftmost merges first. A column of the same name is replaced and all others are kept.
+    Null and empty texts have no tokens, repeated rows the same ones, and an empty table stays
+    empty. Of pairs with equal rank the leftmost merges first. A column of the same name is replaced
+    and all others are kept.
     """
     return annotate(docs, lambda texts: [tokenizer.encode(texts)], pa.schema([_IDS]))
 

@@ -56,7 +56,8 @@ def find_contamination(
     - ``spans``: each maximal run of hit words, in code points and in words, ends exclusive.
 
     Null texts have no words. An item without an id still hits words but isn't listed, and items
-    that share an id are listed once. Repeated rows get equal results. Other columns are kept.
+    that share an id are listed once. Long texts are scanned to their end, repeated rows get equal
+    results, and an empty benchmark hits nothing. Every row and all other columns are kept.
 
     A benchmark of more than ``automaton_text_bytes`` is dealt to several automata, which take a
     pass over the corpus each and give the same result. Raise it as far as memory allows.

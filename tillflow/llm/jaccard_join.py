@@ -43,8 +43,9 @@ class JaccardJoin:
     are compared by 64-bit hashes.
 
     Every row is a document, whatever its ``doc_id``: repeated rows are copies, and rows that only
-    share an id are unrelated. The sizes of blocks and chunks bound the memory of a task and have
-    no effect on results.
+    share an id are unrelated. Texts count in full however long they are, other columns play no
+    part, and an empty table gives an empty result. The sizes of blocks and chunks bound the memory
+    of a task and have no effect on results.
     """
 
     words: int = 5

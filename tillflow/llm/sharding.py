@@ -56,7 +56,8 @@ class SlotMapStore:
         the fullest and the emptiest shard differ by more than ``tolerance`` of the mean.
 
         Equal texts share a slot. Only a text with more than half a shard's share of all bytes or
-        rows is spread over the slots by ``doc_id``, in this and all later versions.
+        rows is spread over the slots by ``doc_id``, in this and all later versions. A record is
+        never cut, however long. For an empty table, the slots are dealt out in turn.
         """
         if shards < 1:
             raise ValueError("there must be at least one shard")

@@ -72,8 +72,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, block_bytes: int = BLOCK_
     offsets (end exclusive) and the ``kept`` bytes. No occurrence of a repeat is spared, matches
     never cross documents, and a cut may fall inside a UTF-8 character.
 
-    A null text is empty, and a text shorter than ``length`` stays whole. Ids play no part, so they
-    may be null or repeated; a repeated row is a copy like any other. Other columns are ignored.
+    A null text is empty, a text shorter than ``length`` stays whole, and a long one is searched to
+    its end. Ids play no part, so they may be null or repeated; a repeated row is a copy like any
+    other. Other columns are ignored, and an empty table gives an empty result.
     """
     cut = cut_distinct_texts(docs, length, block_bytes)
     return lookup(docs.select("doc_id", text_key()), cut, ["key"]).drop("key")

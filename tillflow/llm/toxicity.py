@@ -69,8 +69,8 @@ def fit_toxicity(
     are any. Without them, word labels are derived from the documents' labels.
 
     The sample is a pseudo-random choice of distinct whole texts, at most ``sample_rows`` and
-    ``sample_bytes``. Null ids and labels teach nothing, and a text labelled both ways is toxic.
-    Without toxic examples, the model scores everything near 0.
+    ``sample_bytes``, of which no single text may take over a quarter. Null ids and labels teach
+    nothing, and a text labelled both ways is toxic. Without toxic examples, all scores are near 0.
     """
     spans = F.col(span_column) if span_column else F.lit(None).cast("int")
     labels = labels.select("doc_id", F.col("toxic").cast("int"), spans.alias("spans"))
@@ -98,8 +98,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     - ``toxic_spans``: the runs of words that are likelier toxic than not, in code points with the
       end exclusive, each with its words' mean probability.
 
-    A null text or one without words scores 0 and has no spans. Repeated rows score alike. Columns
-    of the same names are replaced and all others kept.
+    A null text or one without words scores 0 and has no spans. Repeated rows score alike, and an
+    empty table stays empty. Columns of the same names are replaced and all others kept.
     """
     return annotate(docs, partial(_score, model=model), _SCORES)
 
