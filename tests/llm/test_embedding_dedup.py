@@ -1,10 +1,13 @@
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 
 from tests.llm.corpus import by_id, smallest_reachable, table, with_clashing_columns
-from tillflow.llm.embedding_dedup import calibrate, count_collisions, near_duplicate_vectors
+from tillflow.llm import embedding_dedup
+from tillflow.llm.embedding_dedup import near_duplicate_vectors
+from tillflow.llm.projections import calibrate, count_collisions
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -25,6 +28,15 @@ def search(spark, vectors, **options):
     return [found[vec_id] for vec_id in range(len(vectors))]
 
 
+def assert_like_brute_force(spark, vectors, **options):
+    linked = (vectors @ vectors.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
+    components = smallest_reachable(len(vectors), np.argwhere(np.triu(linked)).tolist())
+    found = search(spark, vectors, **options)
+    assert [row["n_links"] for row in found] == linked.sum(axis=1).tolist()
+    assert [row["component_id"] for row in found] == components
+    assert [row["vec_id"] for row in found if row["kept"]] == sorted(set(components))
+
+
 def test_windows_are_centred_on_each_query():
     queries, points = np.random.default_rng(0).standard_normal((2, 300, 7))
     expected = (np.abs(queries[:, None] - points) <= 0.5).sum(axis=2)
@@ -40,7 +52,8 @@ def test_more_cells_take_more_routes_for_the_same_recall():
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     chance = np.random.default_rng(1)
     bases = unit(chance.standard_normal((1_500, 64)))
-    above, below = at_cosine(chance, bases[:1_000], 0.9001), at_cosine(chance, bases[1_000:], 0.8999)
+    above = at_cosine(chance, bases[:1_000], 0.9001)
+    below = at_cosine(chance, bases[1_000:], 0.8999)
     found = search(spark, np.vstack([bases, 3 * above, below]), cell_vectors=200)
     assert sum(row["n_links"] for row in found[:1_000]) >= 990
     assert max(row["n_links"] for row in found) == 1
@@ -54,13 +67,24 @@ def test_a_crowded_cell_copies_and_a_chain(spark):
     angles = np.arange(12)[:, None] * 0.3
     chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
     vectors = chance.permutation(np.vstack([others, crowd, crowd[:20], chain, others[[5] * 60]]))
+    assert_like_brute_force(spark, vectors, cell_vectors=20)
 
-    linked = (vectors @ vectors.T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
-    components = smallest_reachable(len(vectors), np.argwhere(linked))
-    found = search(spark, vectors, cell_vectors=20)
-    assert [row["n_links"] for row in found] == linked.sum(axis=1).tolist()
-    assert [row["component_id"] for row in found] == components
-    assert [row["vec_id"] for row in found if row["kept"]] == sorted(set(components))
+
+def test_a_huge_family_is_compared_only_with_outsiders(spark):
+    chance = np.random.default_rng(3)
+    others = unit(chance.standard_normal((300, 32)))
+    family = at_cosine(chance, np.repeat(others[:1], 1_500, axis=0), 0.995)
+    fringe = at_cosine(chance, np.repeat(others[:1], 4, axis=0), 0.965)
+    tiles, seats_per_route = embedding_dedup._tiles, []
+
+    def counting(*arguments):
+        seats = tiles(*arguments)
+        seats_per_route.extend(row["count"] for row in seats.groupBy("route").count().collect())
+        return seats
+
+    with mock.patch.object(embedding_dedup, "_tiles", counting):
+        assert_like_brute_force(spark, np.vstack([others, family, fringe]), cell_vectors=20)
+    assert max(seats_per_route) < 3 * 1_804
 
 
 def test_odd_rows(spark):

@@ -5,14 +5,16 @@ collide on most projections, so only pairs that reach a count calibrated for the
 their cosine computed (Huang et al., "Query-Aware Locality-Sensitive Hashing", 2015).
 
 A window holds a fixed share of all vectors, so counting over a whole table would be quadratic.
-Vectors are therefore first routed to cells of bounded expected size by the signs of further
-projections, in as many independent ways as the recall needs, and collisions are counted per cell.
-Tasks return link counts and one link per vector, never all pairs.
+Vectors are therefore first routed to cells of bounded expected size, in as many independent ways as
+the recall needs, and collisions are counted per cell. Tasks return link counts and one link per
+vector, never all pairs.
+
+Exact copies count as one vector. A huge *family* of near copies is found as a ball so small that
+any two vectors in it reach the threshold, and is then compared only with vectors outside it.
 """
 
 import math
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,47 +25,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillflow.llm.arrays import list_array
 from tillflow.llm.classes import with_component_ids
 from tillflow.llm.columns import annotate, content_key, table_of
+from tillflow.llm.projections import Calibration, calibrate, count_collisions, scaled_vectors
 from tillflow.operators.joins import lookup
-from tillflow.workspace import materialize, materialize_counting
-
-PROJECTIONS = 48
-# Half a window, in standard deviations of the projected difference of a pair at the threshold.
-_WINDOW_DEVIATIONS = 1.5
-
-_ROUTES = pa.schema({"cells": pa.list_(pa.int32())})
+from tillflow.operators.sets import union_all
+from tillflow.workspace import materialize, materialize_counting, releasing_shuffles
+
+# Every route shuffles all vectors. Taking a few at a time bounds the disk that this needs.
+_ROUTES_PER_PASS = 3
+# Families are looked for in at most this many cells, each this many times its expected size.
+_MOST_FAMILIES = 64
+_OVERCROWDING = 8
+# Parts are numbered from this many times their family's number on. Family 0 is all the rest.
+_PARTS_PER_FAMILY = 1 << 32
+
+_CELL = ["length", "route", "cell"]
+_ROUTED = pa.schema({"cells": pa.list_(pa.int64()), "family": pa.int64()})
 _FINDS = pa.schema({"key": pa.binary(), "root": pa.binary(), "links": pa.int64()})
 
 
-class Calibration(NamedTuple):
-    """The settings with which a pair at the threshold is found with the wanted probability."""
-
-    threshold: float
-    seed: int
-    half_window: float
-    least_collisions: int
-    signs_per_route: int
-    routes: int
-
-
-def calibrate(threshold: float, recall: float, cells: float, seed: int = 0) -> Calibration:
-    """Allow half of the misses to routing into that many cells, and half to the collision count."""
-    if not (0 < threshold < 1 and 0 < recall < 1):
-        raise ValueError("the threshold and the recall must lie strictly between 0 and 1")
-    allowed = (1 - recall) / 2
-    collides = math.erf(_WINDOW_DEVIATIONS / math.sqrt(2))
-    chances = [
-        math.comb(PROJECTIONS, count) * collides**count * (1 - collides) ** (PROJECTIONS - count)
-        for count in range(PROJECTIONS + 1)
-    ]
-    least_collisions = int(np.searchsorted(np.cumsum(chances), allowed))
-    half_window = _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * threshold)
-
-    signs = math.ceil(math.log2(max(cells, 2)))
-    same_cell = (1 - math.acos(threshold) / math.pi) ** signs
-    routes = math.ceil(math.log(allowed) / math.log1p(-same_cell))
-    return Calibration(threshold, seed, half_window, least_collisions, signs, routes)
-
-
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -79,7 +58,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     nor do vectors of different lengths with each other. Every row is a vector, so repeated rows
-    link. A row with a null id is never kept. Other columns are ignored.
+    link. A row with a null id is never kept. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     vector = F.col("embedding")
     key = F.when(_has_direction(vector), content_key(vector.cast("string"))).alias("key")
@@ -87,13 +67,7 @@ def near_duplicate_vectors(
     distinct = members.where(F.col("key").isNotNull()).groupBy("key", "embedding")
     distinct, count = materialize_counting(distinct.agg(F.count("*").alias("copies")), F.lit(True))
     settings = calibrate(threshold, recall, count / cell_vectors, seed)
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.sort_by("key").combine_chunks(), settings)
-
-    routed = annotate(distinct, partial(_route, settings=settings), _ROUTES, vector)
-    tiles = _tiles(routed, 2 * cell_vectors).groupBy("length", "route", "cell", "left", "right")
-    finds = materialize(tiles.applyInArrow(search, from_arrow_schema(_FINDS)))
+    finds = _find_links(distinct, settings, cell_vectors)
 
     own_copies = distinct.select("key", (F.col("copies") - 1).alias("links"))
     totals = finds.drop("root").union(own_copies).groupBy("key").agg(F.sum("links").alias("links"))
@@ -112,67 +86,110 @@ def _has_direction(vector: Column) -> Column:
     return all_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _tiles(routed: DataFrame, part_vectors: int) -> DataFrame:
-    """Seat each vector in its cells. A crowded cell is cut into parts, which meet in pairs."""
-    cell = ["length", "route", "cell"]
+def _find_links(distinct: DataFrame, settings: Calibration, cell_vectors: int) -> DataFrame:
+    """Rows that tie a ``key`` to a ``root`` and count some of its ``links``, each link once."""
+    centres = _family_centres(distinct, settings, _OVERCROWDING * cell_vectors)
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile.sort_by("key").combine_chunks(), settings)
+
+    finds = [_within_families(_routed(distinct, settings, range(0), centres))] if centres else []
+    with releasing_shuffles(distinct.sparkSession):
+        for first in range(0, settings.routes, _ROUTES_PER_PASS):
+            routes = range(first, min(first + _ROUTES_PER_PASS, settings.routes))
+            seats = _seats(_routed(distinct, settings, routes, centres), first)
+            tiles = _tiles(seats, 2 * cell_vectors).groupBy(*_CELL, "left", "right")
+            finds.append(materialize(tiles.applyInArrow(search, from_arrow_schema(_FINDS))))
+    return union_all(finds)
+
+
+def _routed(
+    vectors: DataFrame, settings: Calibration, routes: range, centres: list[np.ndarray]
+) -> DataFrame:
+    route = partial(_route, settings=settings, routes=routes, centres=centres)
+    return annotate(vectors, route, _ROUTED, F.col("embedding"))
+
+
+def _route(
+    lists: pa.Array, settings: Calibration, routes: range, centres: list[np.ndarray]
+) -> list:
+    """Each vector's cells on these routes, and the first family whose ball it lies in."""
+    lengths = lists.value_lengths().to_numpy()
+    cells, families = np.zeros((len(lists), len(routes)), np.int64), np.zeros(len(lists), np.int64)
+    within_ball = math.cos(math.acos(settings.threshold) / 2) + 1e-9
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        vectors, norms = scaled_vectors(lists.take(rows))
+        for column, route in enumerate(routes):
+            cells[rows, column] = settings.cells(vectors, route)
+        for family, centre in reversed(list(enumerate(centres, start=1))):
+            if len(centre) == length:
+                families[rows[vectors @ centre > within_ball * norms]] = family
+    return [list_array(cells.ravel(), len(routes) * np.arange(len(lists) + 1)), families]
+
+
+def _seats(routed: DataFrame, first_route: int) -> DataFrame:
     length = F.size("embedding").alias("length")
     seats = routed.select("*", length, F.posexplode("cells").alias("route", "cell"))
-    parts = seats.groupBy(cell).agg(F.ceil(F.count("*") / part_vectors).alias("parts"))
-    return (
-        lookup(seats, materialize(parts.where(F.col("parts") > 1)), cell)
-        .fillna({"parts": 1})
-        .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")})
-        .drop("parts", "other")
+    return seats.withColumn("route", F.col("route") + first_route).drop("cells")
+
+
+def _family_centres(distinct: DataFrame, settings: Calibration, crowd: int) -> list[np.ndarray]:
+    """The median directions of the first route's fullest cells, if over ``crowd`` vectors each."""
+    seats = _seats(_routed(distinct, settings, range(1), []), 0)
+    crowded = seats.groupBy(_CELL).count().where(F.col("count") > crowd)
+    fullest = F.broadcast(crowded.orderBy(F.desc("count"), *_CELL).limit(_MOST_FAMILIES))
+    largest = F.array_max(F.transform("embedding", F.abs)).alias("largest")
+    medians = (
+        seats.join(fullest, _CELL)
+        .select("count", *_CELL, "embedding", largest)
+        .select("*", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy("count", *_CELL, "axis")
+        .agg(F.percentile_approx(F.col("value") / F.col("largest"), 0.5).alias("median"))
+        .groupBy("count", *_CELL)
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "median")))["median"].alias("centre"))
     )
+    centres = [np.array(row.centre) for row in sorted(medians.collect(), reverse=True)]
+    return [centre / np.linalg.norm(centre) for centre in centres if centre.any()]
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _within_families(routed: DataFrame) -> DataFrame:
+    members = materialize(routed.where(F.col("family") > 0).select("key", "family", "copies"))
+    families = members.groupBy("family").agg(F.min("key"), F.sum("copies"))
+    joined = lookup(members, families.toDF("family", "root", "rows"), ["family"])
+    return joined.select("key", "root", (F.col("rows") - F.col("copies")).alias("links"))
 
 
-def _scaled_vectors(lists: pa.Array) -> np.ndarray:
-    """Doubles scaled by a power of two, which rounds nothing and keeps their squares in range."""
-    vectors = _matrix(lists).astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+def _tiles(seats: DataFrame, part_vectors: int) -> DataFrame:
+    """Cut each cell into parts of bounded size, and pair all but those of the same family."""
+    layouts = (
+        seats.groupBy(*_CELL, "family")
+        .agg(F.ceil(F.count("*") / part_vectors).alias("parts"))
+        .groupBy(_CELL)
+        .agg(F.map_from_entries(F.collect_list(F.struct("family", "parts"))).alias("layout"))
+        .where((F.size("layout") > 1) | ~F.col("layout")[0].eqNullSafe(1))
+    )
+    layout = F.coalesce("layout", F.create_map(F.lit(0), F.lit(1)))
+    met = F.map_filter(layout, lambda family, _: (family == 0) | (family != F.col("family")))
 
+    def numbers(entry: Column) -> Column:
+        first = entry["key"] * _PARTS_PER_FAMILY
+        return F.sequence(first, first + entry["value"] - 1)
 
-def _route(vectors: pa.Array, settings: Calibration) -> list[pa.Array]:
-    """Each vector's cell on every route."""
-    lengths = vectors.value_lengths().to_numpy()
-    cells = np.zeros((len(vectors), settings.routes), np.int32)
-    for length in np.unique(lengths):
-        matrix = _scaled_vectors(vectors.filter(lengths == length))
-        chance = np.random.default_rng([settings.seed, 1])
-        for route in range(settings.routes):
-            signs = matrix @ chance.standard_normal((length, settings.signs_per_route)) > 0
-            cells[lengths == length, route] = signs @ (1 << np.arange(settings.signs_per_route))
-    return [list_array(cells.ravel(), settings.routes * np.arange(len(vectors) + 1))]
-
-
-def count_collisions(queries: np.ndarray, points: np.ndarray, half_window: float) -> np.ndarray:
-    """For each query and point, on how many projections (columns) the point is in its window."""
-    counts = np.zeros((len(queries), len(points)), np.uint8)
-    rank_type = np.min_scalar_type(2 * len(points))
-    ranks = np.empty(len(points), rank_type)
-    for centres, values in zip(queries.T, points.T, strict=True):
-        order = np.argsort(values)
-        ranks[order] = np.arange(len(points))
-        first = np.searchsorted(values[order], centres - half_window, "left").astype(rank_type)
-        beyond = np.searchsorted(values[order], centres + half_window, "right").astype(rank_type)
-        # Ranks before the window wrap around to large unsigned values.
-        counts += (ranks - first[:, None] < (beyond - first)[:, None]).view(np.uint8)
-    return counts
+    own = F.col("family") * _PARTS_PER_FAMILY + F.pmod(F.xxhash64("key"), layout[F.col("family")])
+    return (
+        lookup(seats, materialize(layouts), _CELL)
+        .withColumn("part", own)
+        .withColumn("other", F.explode(F.flatten(F.transform(F.map_entries(met), numbers))))
+        .withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")})
+        .drop("layout", "family", "other")
+    )
 
 
 def _search_tile(tile: pa.Table, settings: Calibration) -> pa.Table:
-    """For each linked vector of a tile, its number of linked rows and its component's root."""
-    vectors = _scaled_vectors(tile["embedding"].chunk(0))
-    norms = np.linalg.norm(vectors, axis=1)
-    chance = np.random.default_rng([settings.seed, 0])
-    projected = vectors @ chance.standard_normal((vectors.shape[1], PROJECTIONS)) / norms[:, None]
-
+    """For each linked vector of a tile, its component's root and its number of linked rows."""
+    vectors, norms = scaled_vectors(tile["embedding"].chunk(0))
+    projected = settings.project(vectors / norms[:, None])
     part = tile["part"].to_numpy()
     left, right, route = (tile[name][0].as_py() for name in ("left", "right", "route"))
     queries, points = np.flatnonzero(part == left), np.flatnonzero(part == right)
@@ -183,11 +200,14 @@ def _search_tile(tile: pa.Table, settings: Calibration) -> pa.Table:
 
     rows, columns = passes.any(axis=1), passes.any(axis=0)
     queries, points, passes = queries[rows], points[columns], passes[np.ix_(rows, columns)]
-    # A pair counts on the first route that brings it together.
-    for earlier in _matrix(tile["cells"].chunk(0)).T[:route]:
-        passes &= earlier[queries, None] != earlier[points]
     cosines = vectors[queries] @ vectors[points].T / np.outer(norms[queries], norms[points])
-    rows, columns = np.nonzero(passes & (cosines >= settings.threshold))
+    linked = passes & (cosines >= settings.threshold)
+    # A pair counts on the first route that brings it together.
+    for earlier in range(route):
+        if linked.any():
+            cells = settings.cells(vectors[np.append(queries, points)], earlier)
+            linked &= cells[: len(queries), None] != cells[len(queries) :]
+    rows, columns = np.nonzero(linked)
     a, b = queries[rows], points[columns]
 
     copies = tile["copies"].to_numpy()
