@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,6 +45,11 @@ def table_of(columns: Sequence, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays(list(columns), schema=schema)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few portions at a time. Both sides buffer several batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 * PORTION_BYTES))
+
+
 def annotate(
     rows: DataFrame,
     compute: Callable[[pa.Array], Sequence],
@@ -62,6 +67,7 @@ def annotate(
             for portion in in_portions(values):
                 yield from table_of(compute(portion), schema).to_struct_array().chunks
 
+    limit_arrow_batches(rows.sparkSession)
     # Marked so that a filter on one of the new columns doesn't make Spark compute them twice.
     function = F.arrow_udf(run, from_arrow_schema(schema)).asNondeterministic()
     result = unused_name()

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.arrays import flat_characters, translate
-from tillflow.llm.columns import annotate, in_portions, table_of, unused_name, valid_text
+from tillflow.llm.columns import (
+    annotate,
+    in_portions,
+    limit_arrow_batches,
+    table_of,
+    unused_name,
+    valid_text,
+)
 
 UNDETERMINED = "und"
 DOCUMENT_NGRAMS = 400
@@ -27,7 +34,9 @@ DOCUMENT_NGRAMS = 400
 # them. That is exact up to three characters, and a 64-bit hash beyond.
 _BASE = np.uint64(1_114_117)
 _BLANK = ord(" ")
+_POSITIONS_AT_ONCE = 1 << 18
 
+_Counts = tuple[np.ndarray, np.ndarray]
 _COUNTS = pa.schema({"lang": pa.string(), "ngram": pa.int64(), "count": pa.int64()})
 _PREDICTIONS = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
 
@@ -48,6 +57,7 @@ def learn_profiles(docs: DataFrame, size: int = 1_000, longest_ngram: int = 4) -
     Rows without a language or without words teach nothing. Repeated rows count each time, and
     n-grams of equal count are ordered by their number. Only the profiles reach the session.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
     counts = labelled.where(F.col("lang").isNotNull()).mapInArrow(
         partial(_count_ngrams, longest=longest_ngram), from_arrow_schema(_COUNTS)
@@ -105,44 +115,54 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()], bool)
 
 
-def _ngrams(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row per position with the n-grams that start there, or 0, and each text's offset.
+def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The folded texts with a blank before and after each, and where those blanks are."""
+    characters, offsets = flat_characters(texts)
+    folded = np.insert(translate(characters, _fold), offsets, _BLANK)
+    return folded, offsets + np.arange(len(offsets))
+
+
+def _frequencies(folded: np.ndarray, longest: int) -> _Counts:
+    """The distinct n-grams of a folded text in ascending order, and their counts."""
+    padded = np.concatenate([folded, np.full(longest - 1, _BLANK, np.uint32)])
+    stretches = (
+        padded[start : start + _POSITIONS_AT_ONCE + longest - 1]
+        for start in range(0, len(folded), _POSITIONS_AT_ONCE)
+    )
+    return _add_up([np.unique(_ngrams(part, longest), return_counts=True) for part in stretches])
+
+
+def _ngrams(stretch: np.ndarray, longest: int) -> np.ndarray:
+    """The n-grams that start before the last ``longest - 1`` characters.
 
     An n-gram lies within one word and the blank on either side of it.
     """
-    characters, offsets = flat_characters(texts)
-    folded = np.insert(translate(characters, _fold), offsets, _BLANK)
-    positions = len(folded) - 1
-    folded = np.append(folded, np.full(longest, _BLANK, np.uint32))
-    in_word = folded != _BLANK
-
-    ngrams = np.empty((longest, positions), np.uint64)
-    number = folded[:positions].astype(np.uint64)
-    is_valid = in_word[:positions]
-    ngrams[0] = number * is_valid
+    starts, in_word = len(stretch) - longest + 1, stretch != _BLANK
+    number, is_valid = stretch[:starts].astype(np.uint64), in_word[:starts]
+    ngrams = [number[is_valid]]
     for last in range(1, longest):
-        number = number * _BASE + folded[last : last + positions]
+        number = number * _BASE + stretch[last : last + starts]
         if last == 1:
-            is_valid = is_valid | in_word[1 : 1 + positions]
+            is_valid = is_valid | in_word[1 : 1 + starts]
         else:
-            is_valid = is_valid & in_word[last - 1 : last - 1 + positions]
-        ngrams[last] = number * is_valid
-    return ngrams.view(np.int64).T, offsets + np.arange(len(offsets))
+            is_valid = is_valid & in_word[last - 1 : last - 1 + starts]
+        ngrams.append(number[is_valid])
+    return np.concatenate(ngrams).view(np.int64)
 
 
-def _frequencies(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, counts = np.unique(ngrams.ravel("K"), return_counts=True)
-    return distinct[distinct != 0], counts[distinct != 0]
+def _add_up(parts: list[_Counts]) -> _Counts:
+    if len(parts) == 1:
+        return parts[0]
+    ngrams, counts = map(np.concatenate, zip(*parts, strict=True))
+    ngrams, group = np.unique(ngrams, return_inverse=True)
+    return ngrams, np.bincount(group, counts).astype(np.int64)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            found = [_frequencies(_ngrams(portion, longest)[0]) for portion in in_portions(texts)]
-            ngrams, counts = map(np.concatenate, zip(*found, strict=True))
-            ngrams, group = np.unique(ngrams, return_inverse=True)
-            counts = np.bincount(group, counts).astype(np.int64)
+            portions = in_portions(batch["text"].filter(pc.equal(batch["lang"], language)))
+            ngrams, counts = _add_up([_frequencies(_folded(some)[0], longest) for some in portions])
             columns = [pa.repeat(language, len(ngrams)), ngrams, counts]
             yield from table_of(columns, _COUNTS).to_batches()
 
@@ -151,9 +171,10 @@ def _predict(texts: pa.Array, profiles: LanguageProfiles) -> tuple[list[str], np
     languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     if not profiles.languages:
         return languages, scores
-    ngrams, offsets = _ngrams(texts, profiles.longest_ngram)
+    folded, blanks = _folded(texts)
     for text in np.flatnonzero(_has_letter(texts)):
-        distinct, counts = _frequencies(ngrams[offsets[text] : offsets[text + 1]])
+        own = folded[blanks[text] : blanks[text + 1] + 1]
+        distinct, counts = _frequencies(own, profiles.longest_ngram)
         profile = distinct[np.argsort(-counts, kind="stable")[:DOCUMENT_NGRAMS]]
         distances = out_of_place(profile, profiles)
         languages[text] = profiles.languages[distances.argmin()]
