@@ -86,6 +86,15 @@ def test_odd_rows(spark, profiles):
     assert identify_language(documents(spark, []), profiles).count() == 0
 
 
+def test_gibberish_is_rejected_but_a_script_of_many_characters_is_not(spark, training):
+    chance, signs = random.Random(3), [chr(0x4E00 + number) for number in range(3_000)]
+    large_script = [("zz", "".join(chance.choices(signs, k=400))) for _ in range(60)]
+    profiles = learn_profiles(table(spark, training + large_script[1:], SCHEMA))
+    gibberish = " ".join(words(chance, 100, "abcdefghijklmnopqrstuvwxyz"))
+    docs = documents(spark, [written_in(chance, "aa", 5), large_script[0][1], gibberish])
+    assert sorted(by_id(keep_identified(docs, profiles))) == [0, 1]
+
+
 def test_without_any_language(spark):
     nothing, docs = learn_profiles(table(spark, [], SCHEMA)), documents(spark, ["words", "123"])
     assert {row.lang_pred for row in identify_language(docs, nothing).collect()} == {"und"}

@@ -42,11 +42,16 @@ _PREDICTIONS = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
 
 
 class LanguageProfiles(NamedTuple):
-    """``ranks[i, j]`` is the place of ``ngrams[i]`` in ``languages[j]``, or -1 if it has none."""
+    """``ranks[i, j]`` is the place of ``ngrams[i]`` in ``languages[j]``, or -1 if it has none.
+
+    ``coverage`` is roughly the share of a language's running n-grams that its profile holds. It is
+    low for scripts with many characters, and so are the scores of their documents.
+    """
 
     languages: list[str]
     ngrams: np.ndarray
     ranks: np.ndarray
+    coverage: dict[str, float]
     size: int
     longest_ngram: int
 
@@ -74,7 +79,11 @@ def learn_profiles(docs: DataFrame, size: int = 1_000, longest_ngram: int = 4) -
     ngrams, row = np.unique(top["ngram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(ngrams), len(languages)), -1, np.int32)
     ranks[row, column] = top["place"].to_numpy() - 1
-    return LanguageProfiles(languages.tolist(), ngrams, ranks, size, longest_ngram)
+
+    counts, is_letter = top["count"].to_numpy(), top["ngram"].to_numpy().view(np.uint64) < _BASE
+    shares = np.bincount(column, counts) / np.maximum(np.bincount(column, counts * is_letter), 1)
+    coverage = dict(zip(languages, np.minimum(shares / longest_ngram, 1).tolist(), strict=True))
+    return LanguageProfiles(languages.tolist(), ngrams, ranks, coverage, size, longest_ngram)
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -83,23 +92,26 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     The score is 1 if the document's ``DOCUMENT_NGRAMS`` most frequent n-grams all have the same
     place in the language's profile, and 0 if none is in it. Ties go to the first language in
     alphabetical order. A text that is null or has no letter is ``und`` with score 0, as is every
-    text if no language was learned. Columns of the same names are replaced and others kept.
+    text if no language was learned. Repeated rows get equal results and an empty table stays empty.
+    Columns of the same names are replaced and others kept.
     """
     return annotate(docs, partial(_predict, profiles=profiles), _PREDICTIONS)
 
 
 def keep_identified(
-    docs: DataFrame, profiles: LanguageProfiles, least_score: float = 0.05
+    docs: DataFrame, profiles: LanguageProfiles, least_fit: float = 0.25
 ) -> DataFrame:
     """The unchanged rows whose text is in a learned language.
 
-    Rejected are texts without a letter and those that score below ``least_score``, such as text in
-    a script that no profile has. Without any profile, only the former can be told and rejected.
+    Rejected are texts without a letter, and those that score below ``least_fit`` times their best
+    language's coverage, such as gibberish or another script. Without any profile, only the former
+    can be told and rejected.
     """
 
     def is_accepted(texts: pa.Array) -> list[np.ndarray]:
-        fits = _predict(texts, profiles)[1] >= least_score if profiles.languages else True
-        return [_has_letter(texts) & fits]
+        languages, scores = _predict(texts, profiles)
+        coverage = np.array([profiles.coverage.get(language, 0) for language in languages])
+        return [_has_letter(texts) & (scores >= least_fit * coverage)]
 
     verdict = unused_name()
     judged = annotate(docs, is_accepted, pa.schema({verdict: pa.bool_()}))
