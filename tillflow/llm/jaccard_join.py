@@ -109,7 +109,7 @@ class JaccardJoin:
     def _with_families(self, heads: DataFrame, links: DataFrame) -> DataFrame:
         """Give each large component a home of its own, within which nothing is compared again.
 
-        A huge family of near copies then costs time in proportion to its size, not to its square.
+        A huge family of near copies is then compared only with the texts that it leaves outside.
         """
         found = connected_components(links).toDF("key", "family")
         large = found.groupBy("family").count().where(F.col("count") >= self.chunk_texts)
@@ -128,29 +128,19 @@ class JaccardJoin:
         return materialize_counting(chunked, F.col("parts") > _FEW_CHUNKS)
 
     def _seats(self, chunked: DataFrame) -> DataFrame:
-        """Filter each group against each chunk's best offer for a shingle; expand what passes."""
+        """Filter each group against each chunk's best offer for a shingle; expand what passes.
+
+        Whole families are tried first, so a group is never paired with the chunks of its own.
+        """
         group = F.xxhash64("size", "prefix").alias("group")
-        groups = chunked.groupBy("chunk", "family", "size", "prefix").count()
-        postings = groups.select("*", group, F.posexplode("prefix").alias("place", "shingle"))
-        least_overlap = F.expr(
-            f"(size * {self._ratio.numerator} - 1) DIV {self._ratio.denominator} + 1"
-        )
-        rest = least_overlap + F.size("prefix") - 1 - F.col("place")
-        postings = postings.withColumn("rest", rest).drop("prefix")
-        offers = postings.groupBy(
-            "shingle", F.col("chunk").alias("other"), F.col("family").alias("other_family")
-        ).agg(
-            F.min("size").alias("other_size"),
-            F.max("rest").alias("other_rest"),
-            F.sum("count").alias("other_texts"),
-        )
-        most_overlap = F.least("rest", "other_rest")
+        groups = chunked.groupBy("chunk", "family", "size", "prefix").count().select("*", group)
+        postings = self._postings(groups)
+        hopeful = self._passing(postings, postings, ["family"])
+        hopeful = hopeful.where(F.coalesce(F.col("family") != F.col("other_family"), F.lit(True)))
         meetings = (
-            lookup(postings, offers, ["shingle"], "inner")
-            .where((F.col("chunk") != F.col("other")) | (F.col("other_texts") > 1))
-            .where(F.coalesce(F.col("family") != F.col("other_family"), F.lit(True)))
-            .where(_suffices(most_overlap, F.col("size") + F.col("other_size"), self._ratio))
-            .select("chunk", "group", "other")
+            self._passing(hopeful.drop("other_texts"), postings, ["family", "chunk"])
+            .where((F.col("chunk") != F.col("other_chunk")) | (F.col("other_texts") > 1))
+            .select("chunk", "group", F.col("other_chunk").alias("other"))
             .distinct()
         )
         members = chunked.select("key", "chunk", group)
@@ -162,6 +152,32 @@ class JaccardJoin:
             (F.col("chunk") >= F.col("other")).alias("is_indexed"),
         )
 
+    def _postings(self, groups: DataFrame) -> DataFrame:
+        """A row per group and prefix shingle. ``rest`` counts the set's shingles from there on."""
+        ratio = self._ratio
+        least_overlap = F.expr(f"(size * {ratio.numerator} - 1) DIV {ratio.denominator} + 1")
+        postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
+        rest = least_overlap + F.size("prefix") - 1 - F.col("place")
+        return postings.withColumn("rest", rest).drop("prefix", "place")
+
+    def _passing(self, probes: DataFrame, postings: DataFrame, unit: list[str]) -> DataFrame:
+        """Pair probes with each ``unit`` in which their shingle may give them a partner.
+
+        The probes already name all but the last column of the unit.
+        """
+        others = {name: f"other_{name}" for name in unit}
+        keys = ["shingle", *others.values()]
+        best = [
+            F.min("size").alias("other_size"),
+            F.max("rest").alias("other_rest"),
+            F.sum("count").alias("other_texts"),
+        ]
+        offers = postings.withColumnsRenamed(others).groupBy(keys).agg(*best)
+        both_sizes = F.col("size") + F.col("other_size")
+        passes = _suffices(F.least("rest", "other_rest"), both_sizes, self._ratio)
+        paired = lookup(probes, offers, keys[:-1], "inner")
+        return paired.where(passes).drop("other_size", "other_rest")
+
     def _verify(self, seats: DataFrame, sets: DataFrame, every_link: bool = False) -> DataFrame:
         ratio = self._ratio
 
