@@ -35,6 +35,7 @@ DOCUMENT_NGRAMS = 400
 _BASE = np.uint64(1_114_117)
 _BLANK = ord(" ")
 _POSITIONS_AT_ONCE = 1 << 18
+_LANES = 16
 
 _Counts = tuple[np.ndarray, np.ndarray]
 _COUNTS = pa.schema({"lang": pa.string(), "ngram": pa.int64(), "count": pa.int64()})
@@ -67,14 +68,12 @@ def learn_profiles(docs: DataFrame, size: int = 1_000, longest_ngram: int = 4) -
     counts = labelled.where(F.col("lang").isNotNull()).mapInArrow(
         partial(_count_ngrams, longest=longest_ngram), from_arrow_schema(_COUNTS)
     )
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "ngram")
-    top = (
-        counts.groupBy("lang", "ngram")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= size)
-        .toArrow()
-    )
+    top = counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
+    # Ranking within lanes first leaves each language few rows, however many n-grams it has.
+    for within in (["lang", F.pmod(F.hash("ngram"), F.lit(_LANES))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(within).orderBy(F.desc("count"), "ngram"))
+        top = top.withColumn("place", place).where(F.col("place") <= size)
+    top = top.toArrow()
     languages, column = np.unique(top["lang"].to_numpy(), return_inverse=True)
     ngrams, row = np.unique(top["ngram"].to_numpy(), return_inverse=True)
     ranks = np.full((len(ngrams), len(languages)), -1, np.int32)
