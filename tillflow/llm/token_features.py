@@ -1,5 +1,6 @@
 """Words as hashed features for tagging, and word labels derived from document labels."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -67,20 +68,29 @@ def tags_from_documents(features: np.ndarray, offsets: np.ndarray, toxic: np.nda
     The evidence for a word must outweigh the number of words that are as frequent, any of which
     could have met only toxic documents by chance. Near copies share one vote between them.
     """
-    text = owners(offsets)
-    _, uses = np.unique(text << FEATURE_BITS | features[0], return_index=True)
-    votes, is_toxic = _novelty(features[-1], offsets)[text[uses]], toxic[text[uses]]
+    novelty = _novelty(features[-1], offsets)
+    uses = np.zeros(offsets[-1], bool)
+    for start, end in pairwise(offsets):
+        uses[start + np.unique(features[0, start:end], return_index=True)[1]] = True
+    distinct_words = np.diff(np.searchsorted(np.flatnonzero(uses), offsets))
+    votes, is_toxic = np.repeat(novelty, distinct_words), np.repeat(toxic, distinct_words)
     chance = (votes[is_toxic].sum() + 1) / (votes.sum() + 2)
     expected = max(_CUE_PRECISION, chance)
     weights = votes * np.log(np.where(is_toxic, expected / chance, (1 - expected) / (1 - chance)))
 
-    tags = np.zeros(len(text), bool)
+    tags = np.zeros(offsets[-1], bool)
     for kind in features[:_LEXICAL_ROWS]:
-        frequency = np.ceil(np.bincount(kind[uses], votes, kind.max(initial=0) + 1)).astype(int)
-        rivals = np.cumsum(np.bincount(frequency)[::-1])[::-1]
-        evidence = np.bincount(kind[uses], weights, len(frequency))
-        tags |= (evidence > np.log(rivals)[frequency] + 1)[kind]
-    return tags & toxic[text]
+        tags |= _is_cue(kind[uses], votes, weights)[kind]
+    return tags & np.repeat(toxic, np.diff(offsets))
+
+
+def _is_cue(uses: np.ndarray, votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For every feature, whether the weights of its uses are enough evidence."""
+    seen, is_cue = np.flatnonzero(np.bincount(uses)), np.zeros(1 << FEATURE_BITS, bool)
+    frequency = np.ceil(np.bincount(uses, votes)[seen]).astype(int)
+    rivals = np.cumsum(np.bincount(frequency)[::-1])[::-1]
+    is_cue[seen] = np.bincount(uses, weights)[seen] > np.log(rivals[frequency]) + 1
+    return is_cue
 
 
 def _novelty(pairs: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -165,13 +165,16 @@ def _fit(examples: _Examples) -> ToxicityModel:
     expected = np.zeros(len(examples.toxic))
     for fold in range(_FOLDS):
         is_unseen = np.arange(len(expected)) % _FOLDS == fold
-        tagger, unseen = _fit_tagger(examples.subset(~is_unseen)), examples.subset(is_unseen)
-        marginals = _marginals(tagger, unseen.features, unseen.offsets)
-        expected[is_unseen] = _toxic_words(marginals, unseen.offsets)
+        expected[is_unseen] = _unseen_toxic_words(examples, is_unseen)
     curve = _fit_curve(_curve_inputs(expected, np.diff(examples.offsets)), examples.toxic)
     return ToxicityModel(_fit_tagger(examples), curve)
 
 
+def _unseen_toxic_words(examples: _Examples, is_unseen: np.ndarray) -> np.ndarray:
+    tagger, unseen = _fit_tagger(examples.subset(~is_unseen)), examples.subset(is_unseen)
+    return _toxic_words(_marginals(tagger, unseen.features, unseen.offsets), unseen.offsets)
+
+
 def _fit_tagger(examples: _Examples) -> Crf:
     """Of the snippets without a toxic word, those with a look-alike teach most and come first."""
     features, offsets, toxic, tags = examples
