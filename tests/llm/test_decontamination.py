@@ -76,3 +76,16 @@ def test_odd_rows(spark):
     }
     assert decontaminate(docs, table(spark, [], ITEMS)).count() == 5
     assert find_contamination(documents(spark, []), benchmark).count() == 0
+
+
+def test_megabytes_of_items_with_one_preamble_fit_one_automaton(spark):
+    chance = random.Random(2)
+    preamble = prose(chance, 12)
+    questions = [prose(chance, 50) for _ in range(5_000)]
+    items = [(number, f"{preamble} {question}") for number, question in enumerate(questions)]
+    docs = documents(spark, [questions[4_321], preamble, prose(chance, 500)])
+    scanned = find_contamination(docs, table(spark, items, ITEMS))
+    assert scanned.inputFiles() == docs.inputFiles()
+    found = [row["overlap"] for _, row in sorted(by_id(scanned).items())]
+    assert [overlap["n_hit"] for overlap in found] == [50, 12, 0]
+    assert found[0]["item_ids"] == ["4321"] and len(found[1]["item_ids"]) == len(items)

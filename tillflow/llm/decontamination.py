@@ -1,30 +1,37 @@
 """Finding benchmark passages in a corpus with an Aho-Corasick automaton.
 
-Texts are normalised to their words in lower case, separated by single blanks. One automaton holds
-every window of the normalised test items, each document is scanned once, and matches are mapped
-back to offsets in the original text. The corpus is never shuffled.
+Texts are normalised to their words in lower case, and each word of the benchmark gets a number. One
+automaton over those numbers holds every window of the test items, each document is scanned once,
+and matches are mapped back to offsets in the original text. The corpus is never shuffled.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillflow.functions.names import quoted
-from tillflow.llm.arrays import flat_bytes, lower_ascii, merge_spans, offsets_of, word_bounds
+from tillflow.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    lower_ascii,
+    merge_spans,
+    offsets_of,
+    ranges,
+    word_bounds,
+)
+from tillflow.llm.automaton import Automaton, build_automaton
 from tillflow.llm.columns import annotate, unused_name, valid_text
 from tillflow.workspace import LoopState
 
-# An automaton takes about 400 bytes of memory for each byte of test text, in every Python worker.
-AUTOMATON_TEXT_BYTES = 512 << 10
+# With 10-word windows, a byte of test prose takes about 25 bytes of memory in every Python worker.
+AUTOMATON_TEXT_BYTES = 8 << 20
 
 _SPAN = pa.struct(dict.fromkeys(["start", "end", "first_word", "end_word"], pa.int64()))
 _OVERLAP = pa.struct(
@@ -68,7 +75,8 @@ def find_contamination(
     for number, items in enumerate(_item_sets(benchmark, item_columns, automaton_text_bytes)):
         if number:
             docs, _ = state.advance(docs, F.lit(True))
-        docs = annotate(docs, _Scanner(items, window).scan, pa.schema({overlap: _OVERLAP}), source)
+        scan = _scanner(docs.sparkSession, items, window)
+        docs = annotate(docs, scan, pa.schema({overlap: _OVERLAP}), source)
     return docs.withColumn(output, F.col(overlap)).drop(overlap)
 
 
@@ -90,86 +98,97 @@ def _item_sets(benchmark: DataFrame, columns: Sequence[str], limit: int) -> Iter
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(sets)) == number).toArrow()
 
 
-class _Normalised(NamedTuple):
-    """Texts as one string of words, each between two blanks, and the way back to their bytes."""
+class _Words(NamedTuple):
+    """The normalised words of some texts, their offsets by text, and their places in the bytes."""
 
-    stream: str
-    blanks: np.ndarray
-    word_offsets: np.ndarray
+    spellings: pa.Array
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
 
-def _normalise(data: np.ndarray, offsets: np.ndarray) -> _Normalised:
+def _normalise(data: np.ndarray, offsets: np.ndarray) -> _Words:
     data = lower_ascii(data)
     in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
     starts, ends = word_bounds(in_word, offsets)
-    blanks = offsets_of(ends - starts + 1)
-    stream, is_letter = np.full(blanks[-1] + 1, ord(" "), np.uint8), np.ones(blanks[-1] + 1, bool)
-    is_letter[blanks] = False
-    stream[is_letter] = data[in_word]
-    word_offsets = np.searchsorted(starts, offsets)
-    return _Normalised(stream.tobytes().decode("latin-1"), blanks, word_offsets, starts, ends)
-
-
-class _Scanner:
-    """Travels to tasks as the items alone. Each task builds the automaton when it first scans."""
-
-    def __init__(self, items: pa.Table, window: int):
-        self._items, self._window = items, window
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Maps each window, with a blank at either end, to its number of words and its items."""
-        normal = _normalise(*flat_bytes(self._items["text"].combine_chunks()))
-        holders = defaultdict(set)
-        for item, item_id in enumerate(self._items["item_id"].to_pylist()):
-            blanks = normal.blanks[normal.word_offsets[item] : normal.word_offsets[item + 1] + 1]
-            if words := min(self._window, len(blanks) - 1):
-                for first, last in zip(blanks[:-words], blanks[words:], strict=True):
-                    holders[normal.stream[first : last + 1], words].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for (pattern, words), item_ids in holders.items():
-            automaton.add_word(pattern, (words, frozenset(item_ids - {None})))
-        automaton.make_automaton()
-        return automaton
-
-    def scan(self, rows: pa.StructArray) -> list[list[dict]]:
-        """The overlap of each ``text``, merged with what ``earlier`` automata found in it."""
-        data, offsets = flat_bytes(rows.field("text"))
-        normal = _normalise(data, offsets)
-        overlaps = []
-        for text, earlier in enumerate(rows.field("earlier").to_pylist()):
-            first, end = normal.word_offsets[text : text + 2]
-            runs, item_ids = self._matches(normal.stream, normal.blanks[first : end + 1])
-            if earlier:
-                runs += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
-                item_ids.update(earlier["item_ids"])
-            spans = []
-            if runs:
-                bounds = (side[first:end] - offsets[text] for side in (normal.starts, normal.ends))
-                spans = _original_spans(runs, data[offsets[text] : offsets[text + 1]], *bounds)
-            hit = sum(span["end_word"] - span["first_word"] for span in spans)
-            overlaps.append(
-                {"n_words": end - first, "n_hit": hit, "item_ids": sorted(item_ids), "spans": spans}
-            )
-        return [overlaps]
-
-    def _matches(self, stream: str, blanks: np.ndarray) -> tuple[list[tuple[int, int]], set[str]]:
-        """The word ranges of all windows that occur between these blanks, and their items."""
-        text = stream[blanks[0] : blanks[-1] + 1]
-        if not (found := list(self._automaton.iter(text)) if len(self._automaton) else []):
-            return [], set()
-        ends = np.searchsorted(blanks, [blanks[0] + place for place, _ in found]).tolist()
-        runs = [(end - words, end) for end, (_, (words, _)) in zip(ends, found, strict=True)]
-        return runs, set().union(*{item_ids for _, (_, item_ids) in found})
+    spellings = binary_array(data[in_word], offsets_of(ends - starts))
+    return _Words(spellings, np.searchsorted(starts, offsets), starts, ends)
+
+
+class _ItemIndex(NamedTuple):
+    """The benchmark's words, and as sorted ``pattern << 32 | item`` which item has which window."""
+
+    vocabulary: pa.Array
+    holders: np.ndarray
+    item_ids: pa.Array
+
+    def items_with(self, patterns: np.ndarray) -> set[str]:
+        lowest = np.unique(patterns).astype(np.int64) << 32
+        firsts, ends = np.searchsorted(self.holders, [lowest, lowest + (1 << 32)])
+        items = np.unique(self.holders[ranges(firsts, ends - firsts)].astype(np.uint32))
+        return set(self.item_ids.take(items).drop_null().to_pylist())
+
+
+def _symbols(words: _Words, vocabulary: pa.Array) -> np.ndarray:
+    """Each word's number, counted from 1, or 0 if it isn't in the vocabulary."""
+    return pc.index_in(words.spellings, vocabulary).fill_null(-1).to_numpy() + 1
+
+
+def _compile(items: pa.Table, window: int) -> tuple[Automaton, _ItemIndex]:
+    words = _normalise(*flat_bytes(items["text"].combine_chunks()))
+    vocabulary, sizes = words.spellings.unique(), np.diff(words.offsets)
+    windows = np.maximum(sizes - window + 1, sizes > 0)
+    item = np.repeat(np.arange(len(items)), windows)
+    starts, lengths = ranges(words.offsets[:-1], windows), np.minimum(sizes, window)[item]
+    automaton, patterns = build_automaton(_symbols(words, vocabulary), starts, lengths)
+    holders = np.sort(patterns << 32 | item)
+    return automaton, _ItemIndex(vocabulary, holders, items["item_id"].combine_chunks())
+
+
+def _scanner(spark: SparkSession, items: pa.Table, window: int) -> Callable[[pa.Array], list]:
+    """Build the automaton once. It travels as plain arrays, which a worker keeps between tasks."""
+    shared = spark.sparkContext.broadcast(list(map(tuple, _compile(items, window))))
+
+    def scan(rows: pa.StructArray) -> list[list[dict]]:
+        automaton, index = shared.value
+        return [list(_overlaps(rows, Automaton(*automaton), _ItemIndex(*index)))]
+
+    return scan
+
+
+def _overlaps(rows: pa.StructArray, automaton: Automaton, index: _ItemIndex) -> Iterator[dict]:
+    """The overlap of each ``text``, merged with what ``earlier`` automata found in it."""
+    data, offsets = flat_bytes(rows.field("text"))
+    words = _normalise(data, offsets)
+    # An unknown word before each text keeps matches from crossing into it.
+    symbols = np.insert(_symbols(words, index.vocabulary), words.offsets, 0)
+    origins = words.offsets + np.arange(1, len(offsets) + 1)
+    starts, ends, patterns = automaton.matches(symbols)
+    match_offsets = np.searchsorted(ends, origins)
+
+    for text, earlier in enumerate(rows.field("earlier").to_pylist()):
+        first, end = words.offsets[text : text + 2]
+        own, runs, item_ids = slice(*match_offsets[text : text + 2]), [], set()
+        if own.start < own.stop:
+            runs.append(np.column_stack([starts[own], ends[own]]) - origins[text])
+            item_ids = index.items_with(patterns[own])
+        if earlier:
+            runs += [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
+            item_ids.update(earlier["item_ids"])
+        spans = []
+        if runs:
+            content = data[offsets[text] : offsets[text + 1]]
+            bounds = (side[first:end] - offsets[text] for side in (words.starts, words.ends))
+            spans = _original_spans(np.vstack(runs), content, *bounds)
+        hit = sum(span["end_word"] - span["first_word"] for span in spans)
+        yield {"n_words": end - first, "n_hit": hit, "item_ids": sorted(item_ids), "spans": spans}
 
 
 def _original_spans(
-    runs: list[tuple[int, int]], data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    runs: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> list[dict]:
     """Merge ranges of a text's words, and locate them in its code points."""
-    first_words, end_words = merge_spans(*np.array(runs).T)
+    first_words, end_words = merge_spans(*runs.T)
     character_starts = np.flatnonzero(data & 0xC0 != 0x80)
     places = np.searchsorted(character_starts, [starts[first_words], ends[end_words - 1]])
     spans = np.vstack([places, first_words, end_words]).T.tolist()
