@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
 from tillflow.llm import queries
-from tillflow.llm.blocks import TextBlocks
+from tillflow.llm.blocks import TextBlocks, fitting_block_bytes
 from tillflow.llm.decontamination import decontaminate
 
 
@@ -47,3 +47,10 @@ def test_a_text_in_a_third_of_all_rows_is_shuffled_once(spark):
     docs = documents(spark, ["the same"] * 1_000 + [f"text {n}" for n in range(2_000)])
     shuffled = TextBlocks(docs, block_bytes=10_000)._texts
     assert shuffled.agg(F.count("*"), F.max("count")).first() == (2_001, 1_000)
+
+
+@pytest.mark.parametrize(
+    ("corpus_gib", "block_mib"), [(0, 4), (256, 4), (1 << 10, 8), (64 << 10, 64), (1 << 20, 64)]
+)
+def test_blocks_grow_with_the_root_of_the_corpus_up_to_a_bound(corpus_gib, block_mib):
+    assert fitting_block_bytes(corpus_gib << 30) == block_mib << 20

@@ -5,10 +5,11 @@ each would shuffle many times the corpus. Here a block sends each of its distinc
 packed, to the bucket that owns it, and gets the totals back in the same order. A fingerprint that
 is in every document thus costs one entry per block.
 
-Packing pays while a block has more fingerprints than there are blocks. Beyond that it tends towards
-a row per fingerprint, so a corpus of terabytes is best given larger blocks.
+Packing pays while a block has more fingerprints than there are blocks, so the blocks of a very large
+corpus grow with the square root of its size, up to a bound.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -24,6 +25,9 @@ from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
 BLOCK_BYTES = 4 << 20
+# A block should have this much text for each bucket, and may grow this many times to get there.
+_BYTES_PER_REQUEST = 64
+_MOST_GROWTH = 16
 _BYTES_PER_ROW = 64
 _LARGEST_COUNT = np.iinfo(np.uint32).max
 
@@ -43,7 +47,7 @@ class Block(NamedTuple):
 
 
 class TextBlocks:
-    """The texts of ``docs``, hashed into blocks of about ``block_bytes``.
+    """The texts of ``docs``, hashed into blocks whose size ``fitting_block_bytes`` gives.
 
     Copies meet in one block, where they count as one text. Groups of copies that would swell a
     block are aggregated before the shuffle. All passes within one query share that shuffle.
@@ -59,6 +63,7 @@ class TextBlocks:
         shuffled = F.sum(F.when(is_heavy, F.col("size")).otherwise(all_copies))
 
         self.total_bytes = groups.agg(shuffled).first()[0] or 0
+        block_bytes = fitting_block_bytes(self.total_bytes, block_bytes)
         self.count = max(shuffle_partitions(docs.sparkSession), self.total_bytes // block_bytes)
         light_texts = texts.join(heavy, "key", "left_anti").withColumn("count", F.lit(1))
         heavy_texts = texts.join(heavy, "key", "left_semi").groupBy("key", "text").count()
@@ -91,6 +96,11 @@ class TextBlocks:
         return together.applyInArrow(run, from_arrow_schema(schema))
 
 
+def fitting_block_bytes(total_bytes: int, least: int = BLOCK_BYTES) -> int:
+    """The size of a block: by default 4 MiB up to 256 GiB of text, and 64 MiB from 64 TiB on."""
+    return min(max(least, math.isqrt(total_bytes * _BYTES_PER_REQUEST)), _MOST_GROWTH * least)
+
+
 def corpus_counts(fingerprints: np.ndarray, totals: pa.Table) -> np.ndarray:
     """How often each of a block's fingerprints occurs, from its rows of ``TextBlocks.totals``."""
     counts, _ = _unpack(totals.sort_by("bucket")["counts"])
