@@ -88,6 +88,15 @@ def test_every_link_is_listed_once(spark):
     assert sorted((bytes(a), bytes(b), jaccard) for a, b, jaccard in found) == sorted(expected)
 
 
+def test_link_counts_include_copies_and_no_text_without_words(spark):
+    texts = families(random.Random(8)) + [None, None, "", "a b", "a b", "A  b"]
+    links = all_links([shingle_set(text, 3) for text in texts], 0.75)
+    expected = Counter(doc_id for link in links for doc_id in link)
+    docs = with_clashing_columns(documents(spark, texts))
+    found = JaccardJoin(3, 0.75, chunk_texts=3).link_counts(docs).collect()
+    assert sorted(found) == [(doc_id, expected[doc_id]) for doc_id in range(len(texts))]
+
+
 def test_odd_rows(spark):
     texts = ["one two", "ONE  two", "one two", "three", "three", "four", None, None]
     docs = with_clashing_columns(documents(spark, texts, [None, 7, 9, 2, 2, 9, 5, 5]))
@@ -103,3 +112,4 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert JaccardJoin().classes(documents(spark, [])).count() == 0
+    assert JaccardJoin().link_counts(documents(spark, [])).count() == 0

@@ -9,20 +9,19 @@ and a group travels once to each chunk in which the filters leave it a partner.
 chunks, and for classes returns no more than a link per text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillflow.llm.arrays import offsets_of, owners, ranges
+from tillflow.llm import jaccard_cells as cells
 from tillflow.llm.blocks import BLOCK_BYTES, TextBlocks
 from tillflow.llm.classes import one_row_per_class, with_component_ids
-from tillflow.llm.columns import table_of, text_key
+from tillflow.llm.columns import text_key
 from tillflow.llm.shingles import ordered_sets
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.joins import lookup
@@ -30,7 +29,6 @@ from tillflow.workspace import materialize, materialize_counting, releasing_shuf
 
 # Up to this many chunks of one home are simply all paired with each other.
 _FEW_CHUNKS = 4
-_LINKS = pa.schema({"a": pa.binary(), "b": pa.binary(), "jaccard": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -79,7 +77,20 @@ class JaccardJoin:
         family of near copies, which ``classes`` is not.
         """
         sets = self._sets(docs)
-        return self._verify(self._seats(self._chunk(_heads(sets))[0]), sets, every_link=True)
+        return self._verify(self._all_seats(sets), sets, cells.pairs, cells.PAIRS)
+
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """For every row: ``doc_id`` and ``n_links``, the other rows that it links to directly.
+
+        Copies count, and a row without words has no link. No pair leaves a task, but unlike for
+        ``classes`` every pair within a family of near copies has to be compared.
+        """
+        sets = self._sets(docs)
+        own_copies = sets.where(F.col("size") > 0).select("key", F.col("copies") - 1)
+        found = self._verify(self._all_seats(sets), sets, cells.counts, cells.COUNTS)
+        totals = found.union(own_copies).groupBy("key").agg(F.sum("links").alias("links"))
+        counted = lookup(docs.select("doc_id", text_key()), totals, ["key"])
+        return counted.select("doc_id", F.zeroifnull("links").alias("n_links"))
 
     @property
     def _ratio(self) -> Fraction:
@@ -127,6 +138,10 @@ class JaccardJoin:
         )
         return materialize_counting(chunked, F.col("parts") > _FEW_CHUNKS)
 
+    def _all_seats(self, sets: DataFrame) -> DataFrame:
+        """Seats under which every two texts that link meet in exactly one cell."""
+        return self._seats(self._chunk(_heads(sets))[0])
+
     def _seats(self, chunked: DataFrame) -> DataFrame:
         """Filter each group against each chunk's best offer for a shingle; expand what passes.
 
@@ -174,24 +189,30 @@ class JaccardJoin:
         ]
         offers = postings.withColumnsRenamed(others).groupBy(keys).agg(*best)
         both_sizes = F.col("size") + F.col("other_size")
-        passes = _suffices(F.least("rest", "other_rest"), both_sizes, self._ratio)
+        passes = cells.suffices(F.least("rest", "other_rest"), both_sizes, self._ratio)
         paired = lookup(probes, offers, keys[:-1], "inner")
         return paired.where(passes).drop("other_size", "other_rest")
 
-    def _verify(self, seats: DataFrame, sets: DataFrame, every_link: bool = False) -> DataFrame:
+    def _verify(
+        self,
+        seats: DataFrame,
+        sets: DataFrame,
+        report: Callable[[pa.Table, Fraction], pa.Table] = cells.stars,
+        schema: pa.Schema = cells.STARS,
+    ) -> DataFrame:
         ratio = self._ratio
 
         def join_cell(cell: pa.Table) -> pa.Table:
-            return _join_cell(cell.sort_by("key").combine_chunks(), ratio, every_link)
+            return report(cell.sort_by("key").combine_chunks(), ratio)
 
         contents = sets.where(F.col("home").isNotNull()).drop("home")
-        cells = seats.join(contents, "key").groupBy("left", "right")
-        return cells.applyInArrow(join_cell, from_arrow_schema(_LINKS))
+        seated = seats.join(contents, "key").groupBy("left", "right")
+        return seated.applyInArrow(join_cell, from_arrow_schema(schema))
 
 
 def _heads(sets: DataFrame) -> DataFrame:
     """The texts that may have a partner, without their sets and as yet in no family."""
-    heads = sets.where(F.col("home").isNotNull()).drop("shared")
+    heads = sets.where(F.col("home").isNotNull()).drop("shared", "copies")
     return heads.withColumn("family", F.lit(None).cast("binary"))
 
 
@@ -205,73 +226,3 @@ def _seats_along_tree(chunked: DataFrame) -> DataFrame:
         F.lit(True).alias("probes"),
         F.lit(True).alias("is_indexed"),
     )
-
-
-def _suffices(overlap: Column | np.ndarray, both_sizes: Column | np.ndarray, ratio: Fraction):
-    """Whether two sets with this overlap reach the threshold."""
-    return overlap * ratio.denominator >= (both_sizes - overlap) * ratio.numerator
-
-
-def _candidates(cell: pa.Table, ratio: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-    """Filter the pairs of groups, then yield each probing text with the texts it may link to."""
-    sizes, prefixes = cell["size"].to_numpy(), cell["prefix"].to_numpy()
-    probes, is_indexed = cell["probes"].to_numpy(), cell["is_indexed"].to_numpy()
-    groups = {}
-    for text, (size, prefix, side) in enumerate(zip(sizes, prefixes, probes, strict=True)):
-        groups.setdefault((size, prefix.tobytes(), side), []).append(text)
-    members = np.concatenate(list(groups.values()))
-    member_counts = np.array(list(map(len, groups.values())))
-    member_starts = offsets_of(member_counts)[:-1]
-    leaders = members[member_starts]
-
-    # One posting per group and prefix shingle. ``rest`` counts the set's shingles from there on.
-    shingles = np.concatenate(prefixes[leaders])
-    offsets = offsets_of(list(map(len, prefixes[leaders])))
-    group = owners(offsets)
-    size = sizes[leaders][group]
-    least_overlap = -(-size * ratio.numerator // ratio.denominator)
-    rest = least_overlap + offsets[group + 1] - 1 - np.arange(len(group))
-    index = np.flatnonzero(is_indexed[leaders][group])
-    index = index[np.argsort(shingles[index])]
-    list_starts = np.searchsorted(shingles[index], shingles, "left")
-    list_sizes = np.searchsorted(shingles[index], shingles, "right") - list_starts
-
-    for number, texts in enumerate(groups.values()):
-        if probes[texts[0]]:
-            own = np.arange(offsets[number], offsets[number + 1])
-            met = index[ranges(list_starts[own], list_sizes[own])]
-            own = np.repeat(own, list_sizes[own])
-            passes = _suffices(np.minimum(rest[own], rest[met]), size[own] + size[met], ratio)
-            partners = np.flatnonzero(np.bincount(group[met[passes]]))
-            others = members[ranges(member_starts[partners], member_counts[partners])]
-            for text in texts:
-                yield text, others[others < text] if is_indexed[text] else others
-
-
-def _join_cell(cell: pa.Table, ratio: Fraction, every_link: bool) -> pa.Table:
-    """Verify a cell's candidates. Returns every link, or else a star for each component."""
-    sets = cell["shared"].chunk(0)
-    vocabulary, shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    counts, sizes = sets.value_lengths().to_numpy(), cell["size"].to_numpy()
-    offsets = offsets_of(counts)
-    holder, component = np.full(len(vocabulary), -1, np.int32), np.arange(len(cell))
-    links = []
-    for text, others in _candidates(cell, ratio):
-        others = others[component[others] != component[text]]
-        if not len(others):
-            continue
-        holder[shingles[offsets[text] : offsets[text + 1]]] = text
-        is_common = holder[shingles[ranges(offsets[others], counts[others])]] == text
-        overlaps = np.add.reduceat(is_common, offsets_of(counts[others])[:-1], dtype=np.int64)
-        both_sizes = sizes[text] + sizes[others]
-        linked = _suffices(overlaps, both_sizes, ratio)
-        if every_link:
-            found = zip(others[linked], (overlaps / (both_sizes - overlaps))[linked], strict=True)
-            links += [(min(text, other), max(text, other), jaccard) for other, jaccard in found]
-        elif linked.any():
-            joined = component[np.append(others[linked], text)]
-            component[np.isin(component, joined)] = joined.min()
-    links += [(root, text, None) for text, root in enumerate(component) if root != text]
-    keys = cell["key"].to_pylist()
-    columns = [[keys[a] for a, _, _ in links], [keys[b] for _, b, _ in links]]
-    return table_of([*columns, [jaccard for _, _, jaccard in links]], _LINKS)

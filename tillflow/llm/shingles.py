@@ -23,6 +23,7 @@ from tillflow.llm.columns import table_of
 _SETS = pa.schema(
     {
         "key": pa.binary(),
+        "copies": pa.int64(),
         "size": pa.int64(),
         "shared": pa.list_(pa.int64()),
         "prefix": pa.list_(pa.int64()),
@@ -32,7 +33,7 @@ _SETS = pa.schema(
 
 
 def ordered_sets(blocks: TextBlocks, words: int, threshold: Fraction) -> DataFrame:
-    """For each distinct text, its ``key`` and the ``size`` of its set of shingles.
+    """For each distinct text, its ``key``, its ``copies`` and the ``size`` of its set of shingles.
 
     Two sets can only reach the threshold if their prefixes, the ``size - ceil(threshold * size) +
     1`` rarest shingles of each, intersect. Shingles that no other text has are left out of the
@@ -60,7 +61,7 @@ def _order_sets(block: Block, totals: pa.Table, words: int, threshold: Fraction)
         shared[text] = shingles[own][order[counts[own][order] > 1]].view(np.int64)
         prefixes[text] = shared[text][: prefix_sizes[text]]
         homes[text] = shared[text][prefix_sizes[text] - 1 :].min()
-    return table_of([block.keys, sizes, shared, prefixes, homes], _SETS)
+    return table_of([block.keys, block.copies, sizes, shared, prefixes, homes], _SETS)
 
 
 def _shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
