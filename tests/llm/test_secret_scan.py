@@ -50,12 +50,29 @@ def test_base_patterns(text, expected):
         'password: str = """x7!pQ#r2"""',
         "<db><password>x7!pQ#r2</password></db>",
         'conn = "Server=db;Pwd=x7!pQ#r2;Port=1"',
+        '#define WIFI_PASS "x7!pQ#r2"',
+        'pwd = (\n    "x7!pQ#r2"\n)',
+        "env:\n- name: DB_PASSWORD\n  value: x7!pQ#r2\n- name: HOST\n  value: db-7.example",
+        '<add key="SmtpPassword" value="x7!pQ#r2"/>',
+        "<name>store.secret.key</name>\n<value>x7!pQ#r2</value>",
     ],
 )
 def test_literals_in_many_syntaxes(text):
     assert quoted(text) == [("literal", "x7!pQ#r2")]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('private_key = """x7!pQ\nr2#Lm"""\nother = "a"', ["x7!pQ\nr2#Lm"]),
+        ("tls:\n  private_key: |-\n    x7!pQ\n    r2#Lm\n  port: 443", ["x7!pQ\n    r2#Lm"]),
+        ('pwd = ("x7!pQ"\n       "r2#Lm" +\n       "k9")\n"other"', ["x7!pQ", "r2#Lm", "k9"]),
+    ],
+)
+def test_literals_over_several_lines(text, expected):
+    assert quoted(text) == [("literal", value) for value in expected]
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -80,6 +97,8 @@ def test_constants_are_followed_to_sensitive_names(text, expected):
         'monkey = "x7!pQ#r2"; sort_key = "name_1"',
         'Token: "#d0d0d0", key_class = "org.example.Int64Key"',
         "The secret: patience. Nothing more.",
+        'name: password\nkind: column\nvalue: "x7!pQ#r2"',
+        "pwd = 'never closed\nx7!pQ#r2'",
     ],
 )
 def test_harmless_text(text):
@@ -92,7 +111,10 @@ def test_names_are_ranked_by_their_words():
     assert name_sensitivity("tokenizer") == 0
 
 
-@pytest.mark.parametrize("unit", ["a=", "a:", 'a="', "pwd = pwd + pwd\n", "<a>", "a = 'b=c' + "])
+@pytest.mark.parametrize(
+    "unit",
+    ["a=", "a:", 'a="', "pwd = pwd + pwd\n", "<a>", "a = 'b=c' + ", " a: |\n", 'a=("', 'a="""\n'],
+)
 def test_very_long_repetitive_text_takes_linear_time(unit):
     text, start = unit * 40_000 + "\n\npwd = 'x7!pQ#r2'", time.process_time()
     assert quoted(text)[-1] == ("literal", "x7!pQ#r2")

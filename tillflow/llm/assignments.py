@@ -1,7 +1,9 @@
 """A lexer for the assignments in source code and configuration, wherever they stand in a text.
 
 It reads ``name = value`` and its relatives in common languages, JSON, YAML, INI and shell files,
-connection strings and XML elements. A value is a chain of literals and names joined by ``+``.
+connection strings, XML elements and C macros, and settings that are spelled as a ``name`` followed
+by a ``value``. A value is a YAML block, or a chain of literals and names that are joined by ``+``
+or stand side by side in brackets.
 """
 
 import re
@@ -10,8 +12,9 @@ from typing import NamedTuple
 
 _LONGEST_TARGET = 160
 
-_SIGN = re.compile(r"[:=>][=>]*")
+_SIGN = re.compile(r"[:=>#][=>]*")
 _ASSIGNING = ("=", ":", ":=", "=>")
+_MACRO = re.compile(r"define[ \t]++(\w++)(?=[ \t])")
 # The patterns for what stands before a sign are matched against the reversed text.
 _TARGET = re.compile(r"""(?P<appends>[+.](?=[ \t]))?[ \t]*\]?["']?(?P<name>\w[\w.-]*)""")
 _TYPED_TARGET = re.compile(r"[ \t]+[\w\[\]&|.]+[ \t]+:(?P<name>\w[\w.-]*)")
@@ -20,13 +23,17 @@ _ELEMENT_TEXT = re.compile(r"\s*+([^\s<>]++)\s*+</")
 _TYPE_BEFORE_SIGN = re.compile(r"[ \t]++[\w\[\]&|.]++[ \t]++=(?!=)")
 _TERM = re.compile(
     r"""[ \t]*+(?:
-        [bfruBFRU]{0,2}(?P<quote>"{3}|'{3}|["'`])(?P<quoted>(?:\\.|(?!(?P=quote)).)*+)(?P=quote)
+        [bfruBFRU]{0,2}(?P<quote>(?P<triple>"{3}|'{3})|["'`])
+        (?P<quoted>(?:\\.|(?!(?P=quote))(?(triple)(?s:.)|.))*+)(?P=quote)
       | (?P<bare>(?:\$\{\w+\}|[^\s"'`=,;&?<>(){}\[\]])++(?:={1,2}(?![^\s,;&"']))?+)(?![=(\[])
       | [^\s"'`=,;&?<>(){}\[\]]*+
     )""",
     re.VERBOSE,
 )
 _PLUS = re.compile(r"[ \t]*+\+[ \t]*+(?:\\?\r?\n)?")
+_BRACKET = re.compile(r"""[ \t]*+\(\s*+(?=[bfruBFRU]{0,2}["'])""")
+_JOINT_IN_BRACKETS = re.compile(r"""\s*+(?:\+\s*+|(?=[bfruBFRU]{0,2}["']))""")
+_BLOCK = re.compile(r" ++[|>][+-]? *+\r?\n(?P<indent> ++)(?P<lines>\S.*+(?:\n(?P=indent).*+)*+)")
 
 
 class Term(NamedTuple):
@@ -46,28 +53,58 @@ class Assignment(NamedTuple):
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text in order, those inside quoted strings included."""
-    position = 0
+    """The assignments of a text in order, those inside quoted strings included.
+
+    A ``value`` right after a ``name`` or ``key`` is assigned to what that one holds.
+    """
+    label = None
+    for found in _lex(text):
+        role = found.name.lower()
+        yield found._replace(name=label) if label and role == "value" else found
+        is_label = role in ("name", "key") and len(found.terms) == 1
+        label = text[found.terms[0].start : found.terms[0].end] if is_label else None
+
+
+def _lex(text: str) -> Iterator[Assignment]:
+    """Inside a block or chain only single terms are read, which keeps the work linear."""
+    position = compound_end = 0
     while sign := _SIGN.search(text, position):
         position = sign.end()
         before = text[max(0, sign.start() - _LONGEST_TARGET) : sign.start()][::-1]
         if sign[0] == ">":
             if (tag := _ELEMENT.match(before)) and (value := _ELEMENT_TEXT.match(text, position)):
                 yield Assignment(tag["name"][::-1], [Term(*value.span(1), True)])
+            continue
+        if sign[0] == "#" and (macro := _MACRO.match(text, position)):
+            name, appends, position = macro[1], False, macro.end()
         elif sign[0] in _ASSIGNING and (target := _TARGET.match(before)):
             if sign[0] == ":" and _TYPE_BEFORE_SIGN.match(text, position):
                 continue
             named = (sign[0] == "=" and _TYPED_TARGET.match(before)) or target
-            terms, position = _value(text, position)
-            yield Assignment(named["name"][::-1], terms, bool(target["appends"]))
+            name, appends = named["name"][::-1], bool(target["appends"])
+        else:
+            continue
+
+        if position < compound_end:
+            terms, position = _chain(text, position, None)
+        elif block := _BLOCK.match(text, position):
+            position, compound_end = block.span("lines")
+            terms = [Term(position, compound_end, True)]
+        elif bracket := _BRACKET.match(text, position):
+            terms, position = _chain(text, bracket.end(), _JOINT_IN_BRACKETS)
+        else:
+            terms, position = _chain(text, position, _PLUS)
+        if len(terms) > 1:
+            compound_end = terms[-1].start
+        yield Assignment(name, terms, appends)
 
 
-def _value(text: str, start: int) -> tuple[list[Term], int]:
+def _chain(text: str, start: int, joint: re.Pattern | None) -> tuple[list[Term], int]:
     """The terms from ``start`` on, and where to look for the next sign. A call is no term."""
     terms, position = [], start
     while (found := _TERM.match(text, position)).lastgroup:
         terms.append(Term(*found.span(found.lastgroup), found.lastgroup == "quoted"))
-        if not (plus := _PLUS.match(text, found.end())):
+        if not (joined := joint and joint.match(text, found.end())):
             break
-        position = plus.end()
+        position = joined.end()
     return terms, next((term.start for term in terms if term.is_quoted), found.end())
