@@ -93,12 +93,62 @@ def test_header_filters_are_taken_and_files_packed_into_partitions(archives):
     on_type, on_payload = api.EqualTo(("record_type",), "revisit"), api.IsNotNull(("payload",))
     assert reader.pushFilters([on_type, on_payload]) == [on_payload]
     partitions = reader.partitions()
-    files = [file for partition in partitions for file in partition.value]
+    files = [split.path for partition in partitions for split in partition.value]
     assert sorted(files) == sorted(map(str, archives.glob("[!_]*.gz")))
     assert 1 < len(partitions) < len(files)
     assert sum(len(batch) for part in partitions for batch in reader.read(part)) == 3
 
 
+FRAMINGS = {
+    "plain": b"".join,
+    "skip lengths": lambda records: b"".join(gzip_member(record, 3) for record in records),
+    "members": lambda records: b"".join(map(gzip.compress, records)),
+    "one stream": lambda records: gzip.compress(b"".join(records)),
+}
+
+
+def payloads_by_partition(folder, split_bytes):
+    reader = WarcReader(str(folder), 1, True, split_bytes=split_bytes)
+    return [
+        [payload for batch in reader.read(partition) for payload in batch["payload"].to_pylist()]
+        for partition in reader.partitions()
+    ]
+
+
+@pytest.mark.parametrize("framing", FRAMINGS)
+@pytest.mark.parametrize("split_bytes", [1, 97, 1_000])
+def test_splits_of_a_file_hold_every_record_once(tmp_path, framing, split_bytes):
+    chance = random.Random(1)
+    blocks = [chance.randbytes(chance.randrange(400)) + b"\x1f\x8b\x08" for _ in range(15)] + [b""]
+    records = [record("resource", block) for block in blocks]
+    (tmp_path / "a.warc").write_bytes(FRAMINGS[framing](records))
+    found = payloads_by_partition(tmp_path, split_bytes)
+    assert [payload for payloads in found for payload in payloads] == blocks
+    assert (max(map(len, found)) == len(blocks)) == (framing == "one stream")
+
+
+@pytest.mark.parametrize("framing", ["plain", "skip lengths", "members"])
+def test_a_cut_through_an_archived_archive_fails_the_read(tmp_path, framing):
+    frame, noise = FRAMINGS[framing], random.Random(2).randbytes(9_000)
+    block = noise + b"\r\n\r\n" + frame([record("resource", b"inner")])
+    (tmp_path / "a.warc").write_bytes(frame([record("resource", block)]))
+    assert payloads_by_partition(tmp_path, 1 << 20) == [[block]]
+    with pytest.raises(OSError, match="raise splitBytes"):
+        payloads_by_partition(tmp_path, 5_000)
+
+
+def test_tasks_share_one_large_file(spark, tmp_path):
+    kinds = ["request", "resource"] * 500
+    records = [record(kind, b"%d" % number) for number, kind in enumerate(kinds)]
+    (tmp_path / "a.warc.gz").write_bytes(FRAMINGS["members"](records))
+    found = read_warc(
+        spark, str(tmp_path), "record_type = 'resource'", splitBytes=20_000, partitionBytes=1
+    )
+    rows = found.select("payload", F.spark_partition_id()).collect()
+    assert sorted(int(payload) for payload, _ in rows) == list(range(1, 1_000, 2))
+    assert len({task for _, task in rows}) > 2
+
+
 def test_an_unwanted_payload_is_not_inflated(spark, tmp_path):
     payload = random.Random(0).randbytes(900_000).hex().encode()
     member = bytearray(gzip_member(record("request", payload), 6))

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -24,6 +25,12 @@ _SKIP_FIELD = b"\x0c\x00sl\x08\x00"
 _GZIP_HEADER_BYTES = 24
 _GZIP_TRAILER_BYTES = 8
 
+_MEMBER_START = re.compile(_GZIP_START[:3])
+_RECORD_GAP = re.compile(rb"\r\n\r\n(?=WARC/\d\.\d+\r\n)")
+_SEARCH_BYTES = 1 << 20
+# Enough of a member to get past its header and its first code table.
+_PROBE_BYTES = 4 << 10
+
 
 def encode_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     """A record with its ``Content-Length``. Null headers are left out, and line breaks escaped."""
@@ -72,6 +79,35 @@ def read_records(
                 raise ValueError("a record is cut off")
 
 
+def find_record(file: BinaryIO, start: int, end: int) -> int | None:
+    """Search the bytes from ``start`` to ``end`` for the first place where a record seems to begin.
+
+    An archive inside a payload can deceive this. The record around that place then reads as cut
+    off, so the mistake never goes unnoticed.
+    """
+    file.seek(0)
+    is_compressed = file.read(2) == _GZIP_START[:2]
+    for position in range(start, end, _SEARCH_BYTES):
+        file.seek(position)
+        searched = min(_SEARCH_BYTES, end - position)
+        data = file.read(searched + _PROBE_BYTES)
+        for mark in (_MEMBER_START if is_compressed else _RECORD_GAP).finditer(data):
+            if mark.start() >= searched:
+                break
+            if not is_compressed:
+                return position + mark.end()
+            if _inflates_to_record(data[mark.start() : mark.start() + _PROBE_BYTES]):
+                return position + mark.start()
+    return None
+
+
+def _inflates_to_record(data: bytes) -> bool:
+    try:
+        return zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data, 5) == b"WARC/"
+    except zlib.error:
+        return False
+
+
 def _streams(file: BinaryIO) -> Iterator[tuple[BinaryIO, bool]]:
     """The file's content as streams that inflate only as far as they are read."""
     while head := file.read(_GZIP_HEADER_BYTES):

@@ -14,7 +14,13 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillflow.llm.warc_format import HEADER_COLUMNS, encode_record, gzip_member, read_records
+from tillflow.llm.warc_format import (
+    HEADER_COLUMNS,
+    encode_record,
+    find_record,
+    gzip_member,
+    read_records,
+)
 
 RECORDS = pa.schema(
     {
@@ -28,6 +34,8 @@ RECORDS = pa.schema(
     }
 )
 
+# Crawlers close a file at about 1 GB, so theirs are read whole.
+_SPLIT_BYTES = 2 << 30
 _BUFFER_BYTES = 4 << 20
 _BYTES_PER_RECORD = 2 << 10
 _NULL_TESTS = (api.IsNull, api.IsNotNull, api.EqualNullSafe)
@@ -53,6 +61,10 @@ class WarcSource(api.DataSource):
     ``WARC-IP-Address,Page-ID`` adds ``warc_ip_address`` and ``page_id``). A damaged archive fails
     the read, which names the file.
 
+    A file of more than ``splitBytes`` (2 GiB) is shared between tasks at record boundaries, unless
+    it is compressed as one stream. Should a cut fall into a payload that is itself an archive, the
+    read fails rather than return its records, and a larger ``splitBytes`` avoids the cut.
+
     Spark 4.1 remembers the filters last pushed into a Python source and applies them to every scan
     of the same ``load()``. Load anew for each filter, or use ``read_warc``, which prevents that.
 
@@ -74,6 +86,7 @@ class WarcSource(api.DataSource):
             int(self.options.get("partitionBytes", 32 << 20)),
             self.options.get("payload", "true").lower() == "true",
             {name.replace("-", "_"): name for name in further},
+            split_bytes=int(self.options.get("splitBytes", _SPLIT_BYTES)),
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
@@ -86,15 +99,58 @@ class WarcSource(api.DataSource):
         )
 
 
+@dataclass
+class Split:
+    """A range of a file. It owns the records from its first boundary to the next split's."""
+
+    path: str
+    start: int
+    end: int
+
+    def of(self, file: pa.NativeFile) -> io.BufferedIOBase:
+        """The split's records as a file of their own."""
+        first = find_record(file, self.start, self.end) if self.start else 0
+        if first is None:
+            return io.BytesIO()
+        end = find_record(file, self.end, file.size()) or file.size()
+        file.seek(first)
+        return io.BufferedReader(_EndingEarly(file, end), _BUFFER_BYTES)
+
+
+class _EndingEarly(io.RawIOBase):
+    """A file that reads as if it ended at ``end``."""
+
+    def __init__(self, file: pa.NativeFile, end: int):
+        self._file, self._end = file, end
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origin = (0, self._file.tell(), self._end)[whence]
+        return self._file.seek(min(origin + offset, self._end))
+
+    def readinto(self, buffer: memoryview) -> int:
+        return self._file.readinto(memoryview(buffer)[: self._end - self._file.tell()])
+
+
 @dataclass
 class WarcReader(api.DataSourceReader):
-    """Packs whole files into partitions and decides on each record from its headers."""
+    """Packs files and splits into partitions, and decides on each record from its headers."""
 
     path: str
     partition_bytes: int
     with_payload: bool
     further_headers: dict[str, str] = field(default_factory=dict)
     pushed: tuple[api.Filter, ...] = ()
+    split_bytes: int = _SPLIT_BYTES
+
+    def __post_init__(self):
+        if self.split_bytes < 1:
+            raise ValueError("splitBytes must be positive")
 
     @property
     def schema(self) -> pa.Schema:
@@ -114,12 +170,14 @@ class WarcReader(api.DataSourceReader):
     def partitions(self) -> list[api.InputPartition]:
         planned, size = [[]], 0
         for file in sorted(_archives(self.path), key=lambda file: (-file.size, file.path)):
-            if planned[-1] and size + file.size > self.partition_bytes:
-                planned.append([])
-                size = 0
-            planned[-1].append(file.path)
-            size += file.size
-        return [api.InputPartition(files) for files in planned]
+            for start in range(0, file.size, self.split_bytes):
+                end = min(start + self.split_bytes, file.size)
+                if planned[-1] and size + end - start > self.partition_bytes:
+                    planned.append([])
+                    size = 0
+                planned[-1].append(Split(file.path, start, end))
+                size += end - start
+        return [api.InputPartition(splits) for splits in planned]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         batch, size = [], 0
@@ -132,18 +190,19 @@ class WarcReader(api.DataSourceReader):
         if batch:
             yield pa.RecordBatch.from_pylist(batch, self.schema)
 
-    def _records(self, path: str) -> Iterator[dict]:
+    def _records(self, split: Split) -> Iterator[dict]:
         def is_wanted(record: dict) -> bool:
             return all(_holds(condition, record) for condition in self.pushed)
 
         storage, _ = _locate(self.path)
         columns = HEADER_COLUMNS | self.further_headers
-        with io.BufferedReader(storage.open_input_file(path), _BUFFER_BYTES) as file:
+        with storage.open_input_file(split.path) as file:
             try:
-                for record in read_records(file, is_wanted, self.with_payload, columns):
-                    yield record | {"file": path}
+                for record in read_records(split.of(file), is_wanted, self.with_payload, columns):
+                    yield record | {"file": split.path}
             except (ValueError, EOFError, OSError, zlib.error) as error:
-                raise OSError(f"can't read the archive {path}: {error}") from error
+                advice = "; if it is sound, raise splitBytes" * (file.size() > self.split_bytes)
+                raise OSError(f"can't read the archive {split.path}: {error}{advice}") from error
 
 
 @dataclass
