@@ -5,8 +5,8 @@ each would shuffle many times the corpus. Here a block sends each of its distinc
 packed, to the bucket that owns it, and gets the totals back in the same order. A fingerprint that
 is in every document thus costs one entry per block.
 
-Packing pays while a block has more fingerprints than there are blocks, so the blocks of a very large
-corpus grow with the square root of its size, up to a bound.
+Packing pays while a block has more fingerprints than there are blocks, so the blocks of a very
+large corpus grow with the square root of its size, up to a bound.
 """
 
 import math
