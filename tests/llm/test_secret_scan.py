@@ -55,6 +55,16 @@ def test_base_patterns(text, expected):
         "env:\n- name: DB_PASSWORD\n  value: x7!pQ#r2\n- name: HOST\n  value: db-7.example",
         '<add key="SmtpPassword" value="x7!pQ#r2"/>',
         "<name>store.secret.key</name>\n<value>x7!pQ#r2</value>",
+        'user, pwd = "administrator-1", "x7!pQ#r2"',
+        'connect(\n    user, pwd="x7!pQ#r2", port=5432\n)',
+        'const pwd = process.env.DB_PWD || "x7!pQ#r2";',
+        "DATABASE_URL=postgres://kim:x7!pQ#r2@db.example:5432/shop",
+        "define( 'DB_PASSWORD', 'x7!pQ#r2' );",
+        'settings.setProperty("mail.password", "x7!pQ#r2");',
+        'login = os.getenv("DB_PWD", "x7!pQ#r2")',
+        'source.setUser("administrator-1").setPassword("x7!pQ#r2");',
+        "backup --verbose --api-key x7!pQ#r2 --host db-7.example",
+        "FROM base\nENV DB_PASSWORD x7!pQ#r2",
     ],
 )
 def test_literals_in_many_syntaxes(text):
@@ -80,6 +90,11 @@ def test_literals_over_several_lines(text, expected):
         ('v1 = "old-one-1"\nv1 = "new-one-2"\npwd = v1\nv1 = "later-3"', ["new-one-2"]),
         ('BASE=x7!pQ#r2\nDB_PWD="${BASE}"', ["x7!pQ#r2"]),
         ('s = "x7!p"\ns += "Q#r2"\npassphrase = s', ["x7!p", "Q#r2"]),
+        ('S=x7!p\nS+=Q#r2\nlogin --password "$S"', ["x7!p", "Q#r2"]),
+        ("$a = 'x7!p'; $b = 'Q#r2'; $pwd = $a . $b;", ["x7!p", "Q#r2"]),
+        ('String p = "x7!pQ#r2"; source.setPassword(p);', ["x7!pQ#r2"]),
+        ('p = "x7!pQ#r2"\nurl = f"mysql://kim:{p}@db.example"', ["x7!pQ#r2"]),
+        ('p = "x7!pQ#r2"\nsettings.get("p", None)\npwd = p', ["x7!pQ#r2"]),
     ],
 )
 def test_constants_are_followed_to_sensitive_names(text, expected):
@@ -99,6 +114,9 @@ def test_constants_are_followed_to_sensitive_names(text, expected):
         "The secret: patience. Nothing more.",
         'name: password\nkind: column\nvalue: "x7!pQ#r2"',
         "pwd = 'never closed\nx7!pQ#r2'",
+        'vault.getSecret("prod/db-7"); keyring.set_password("service-7", user, typed)',
+        "https://db.example:8443/kim@home and ftp://user:password@host",
+        "Use the --password option, or --token-file /etc/app/t1.",
     ],
 )
 def test_harmless_text(text):
@@ -113,7 +131,10 @@ def test_names_are_ranked_by_their_words():
 
 @pytest.mark.parametrize(
     "unit",
-    ["a=", "a:", 'a="', "pwd = pwd + pwd\n", "<a>", "a = 'b=c' + ", " a: |\n", 'a=("', 'a="""\n'],
+    [
+        *["a=", "a:", 'a="', "pwd = pwd + pwd\n", "<a>", "a = 'b=c' + ", " a: |\n", 'a=("'],
+        *['a="""\n', "a,b=", "a,b = 1,2\n", "://a:", "--a", "--a b", "setA", 'setA("', "ENV "],
+    ],
 )
 def test_very_long_repetitive_text_takes_linear_time(unit):
     text, start = unit * 40_000 + "\n\npwd = 'x7!pQ#r2'", time.process_time()

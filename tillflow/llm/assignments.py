@@ -2,10 +2,14 @@
 
 It reads ``name = value`` and its relatives in common languages, JSON, YAML, INI and shell files,
 connection strings, XML elements and C macros, and settings that are spelled as a ``name`` followed
-by a ``value``. A value is a YAML block, or a chain of literals and names that are joined by ``+``
-or stand side by side in brackets.
+by a ``value``. It also reads values that are handed over without such a sign: to setters, command
+line options and a Dockerfile's ``ENV``, and as the password in a URL.
+
+A value is a YAML block, or a chain of literals and names that are concatenated, are each other's
+fallback or stand side by side in brackets.
 """
 
+import heapq
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -16,8 +20,9 @@ _SIGN = re.compile(r"[:=>#][=>]*")
 _ASSIGNING = ("=", ":", ":=", "=>")
 _MACRO = re.compile(r"define[ \t]++(\w++)(?=[ \t])")
 # The patterns for what stands before a sign are matched against the reversed text.
-_TARGET = re.compile(r"""(?P<appends>[+.](?=[ \t]))?[ \t]*\]?["']?(?P<name>\w[\w.-]*)""")
+_TARGET = re.compile(r"""(?P<appends>\+|\.(?=[ \t]))?[ \t]*\]?["']?(?P<name>\w[\w.-]*)""")
 _TYPED_TARGET = re.compile(r"[ \t]+[\w\[\]&|.]+[ \t]+:(?P<name>\w[\w.-]*)")
+_TARGET_LIST = re.compile(r"[ \t]*+(?P<names>\w++(?: ?,\w++)++)[ \t]*+(?:\n|\Z)")
 _ELEMENT = re.compile(r"(?P<name>\w[\w.-]*)<")
 _ELEMENT_TEXT = re.compile(r"\s*+([^\s<>]++)\s*+</")
 _TYPE_BEFORE_SIGN = re.compile(r"[ \t]++[\w\[\]&|.]++[ \t]++=(?!=)")
@@ -30,11 +35,26 @@ _TERM = re.compile(
     )""",
     re.VERBOSE,
 )
-_PLUS = re.compile(r"[ \t]*+\+[ \t]*+(?:\\?\r?\n)?")
+_OPERATOR = re.compile(
+    r"""[ \t]*+(?:\+|(?:\|\||\?\?|(?<= )\.\.?)(?=[ \t]*+["'$]))[ \t]*+(?:\\?\r?\n)?"""
+)
 _BRACKET = re.compile(r"""[ \t]*+\(\s*+(?=[bfruBFRU]{0,2}["'])""")
 _JOINT_IN_BRACKETS = re.compile(r"""\s*+(?:\+\s*+|(?=[bfruBFRU]{0,2}["']))""")
 _BLOCK = re.compile(r" ++[|>][+-]? *+\r?\n(?P<indent> ++)(?P<lines>\S.*+(?:\n(?P=indent).*+)*+)")
 
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
+# What stands before a value that is handed over. After a ``fallback``, the name keeps its old one.
+_HANDOVERS = [
+    re.compile(r"(?P<name>--\w[\w-]{0,60}+)(?=[ \t]++[^-=])"),
+    re.compile(r"ENV[ \t]++(?P<name>\w++)(?=[ \t]++[^=])"),
+    re.compile(r"""(?P<name>(?:set|with)[A-Z_]\w{0,60}+)\((?!["'][\w.-]++["'],)"""),
+    re.compile(
+        r"""(?:define|put|set|option|config|env|get)(?P<fallback>(?<=env|get))?\w{0,20}+
+            \([ ]?["'](?P<name>\w[\w.-]*+)["'],""",
+        re.VERBOSE,
+    ),
+]
+
 
 class Term(NamedTuple):
     """Where a literal or name stands, without its quotes."""
@@ -45,18 +65,33 @@ class Term(NamedTuple):
 
 
 class Assignment(NamedTuple):
-    """A target and the terms that are joined to give its value, or to extend it."""
+    """A target and the terms, from ``position`` on, that are joined to give or extend its value."""
 
+    position: int
     name: str
     terms: list[Term]
     appends: bool = False
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text in order, those inside quoted strings included.
+    """The assignments of a text in order, those inside quoted strings included."""
+    in_urls = (
+        Assignment(url.start(1), "url.password", [Term(*url.span(1), True)])
+        for url in _URL_PASSWORD.finditer(text)
+    )
+    handed_over = (_handed_over(text, pattern) for pattern in _HANDOVERS)
+    return heapq.merge(_labelled(text), in_urls, *handed_over)
+
+
+def _handed_over(text: str, pattern: re.Pattern) -> Iterator[Assignment]:
+    for found in pattern.finditer(text):
+        terms, _ = _chain(text, found.end(), None)
+        is_fallback = found.groupdict().get("fallback") is not None
+        yield Assignment(found.end(), found["name"], terms, is_fallback)
+
 
-    A ``value`` right after a ``name`` or ``key`` is assigned to what that one holds.
-    """
+def _labelled(text: str) -> Iterator[Assignment]:
+    """A ``value`` right after a ``name`` or ``key`` is assigned to what that one holds."""
     label = None
     for found in _lex(text):
         role = found.name.lower()
@@ -73,7 +108,7 @@ def _lex(text: str) -> Iterator[Assignment]:
         before = text[max(0, sign.start() - _LONGEST_TARGET) : sign.start()][::-1]
         if sign[0] == ">":
             if (tag := _ELEMENT.match(before)) and (value := _ELEMENT_TEXT.match(text, position)):
-                yield Assignment(tag["name"][::-1], [Term(*value.span(1), True)])
+                yield Assignment(position, tag["name"][::-1], [Term(*value.span(1), True)])
             continue
         if sign[0] == "#" and (macro := _MACRO.match(text, position)):
             name, appends, position = macro[1], False, macro.end()
@@ -87,23 +122,44 @@ def _lex(text: str) -> Iterator[Assignment]:
 
         if position < compound_end:
             terms, position = _chain(text, position, None)
+        elif sign[0] in ("=", ":=") and (unpacked := _unpacked(text, position, before)):
+            yield from unpacked
+            compound_end = unpacked[-1].terms[0].start
+            continue
         elif block := _BLOCK.match(text, position):
             position, compound_end = block.span("lines")
             terms = [Term(position, compound_end, True)]
         elif bracket := _BRACKET.match(text, position):
             terms, position = _chain(text, bracket.end(), _JOINT_IN_BRACKETS)
         else:
-            terms, position = _chain(text, position, _PLUS)
+            terms, position = _chain(text, position, _OPERATOR)
         if len(terms) > 1:
             compound_end = terms[-1].start
-        yield Assignment(name, terms, appends)
+        yield Assignment(sign.end(), name, terms, appends)
+
+
+def _unpacked(text: str, start: int, before: str) -> list[Assignment]:
+    """The assignments of a line ``a, b = x, y``; none unless each name gets a term."""
+    targets = _TARGET_LIST.match(before)
+    found, position = [], start
+    for name in targets["names"][::-1].split(",") if targets else []:
+        term = _TERM.match(text, position)
+        if not term.lastgroup or (found and text[position - 1] != ","):
+            return []
+        found.append(Assignment(start, name.strip(), [_term(term)]))
+        position = term.end() + 1
+    return found
+
+
+def _term(found: re.Match) -> Term:
+    return Term(*found.span(found.lastgroup), found.lastgroup == "quoted")
 
 
 def _chain(text: str, start: int, joint: re.Pattern | None) -> tuple[list[Term], int]:
     """The terms from ``start`` on, and where to look for the next sign. A call is no term."""
     terms, position = [], start
     while (found := _TERM.match(text, position)).lastgroup:
-        terms.append(Term(*found.span(found.lastgroup), found.lastgroup == "quoted"))
+        terms.append(_term(found))
         if not (joined := joint and joint.match(text, found.end())):
             break
         position = joined.end()

@@ -49,7 +49,7 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 _PLACEHOLDER = re.compile(
     r"(.)\1*|<.*>|\[[A-Z_]+\]|\{\{.*\}\}|\$?\{\w+\}|\$[A-Z_]+|%\w+%"
-    r"|(?i:change_?me|your[_ -].*|example|redacted|#[0-9a-f]{6})"
+    r"|(?i:change_?me|your[_ -].*|example|redacted|password|passwd|#[0-9a-f]{6})"
 )
 _CODE_NAME = re.compile(r"[A-Za-z_.-]+[:!]?")
 _CHARACTER_CLASSES = tuple(map(re.compile, ["[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]"]))
@@ -157,7 +157,7 @@ def name_sensitivity(name: str) -> float:
 def _propagate_constants(text: str) -> list[_Value]:
     """The value of every assignment. A name stands for what was last assigned to it."""
     values, latest = [], {}
-    for name, terms, appends in assignments(text):
+    for _, name, terms, appends in assignments(text):
         literals, parts, used = [], [], [name] if appends else []
         for term in terms:
             content = text[term.start : term.end]
