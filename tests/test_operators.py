@@ -17,9 +17,7 @@ from tillflow.operators.similarity import one_edit_pairs
 from tillflow.schemas import DOUBLE, LONG, TEXT, columns
 from tillflow.sources.inputs import small_table
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
-
-pytestmark = pytest.mark.usefixtures("small_slices")
+pytestmark = pytest.mark.usefixtures("many_partitions", "small_slices")
 
 few_examples = settings(
     max_examples=4,
