@@ -140,21 +140,35 @@ def test_a_running_total_scans_the_facts_twice_and_starts_no_job_early(spark, sm
     assert len(re.findall(r"Location:.*fact_transactions", plan)) == 2
 
 
-def test_a_running_balance_spreads_a_hot_merchant_over_all_tasks(spark, many_partitions, tmp_path):
+def hot_merchant_folder(spark, folder, seconds_apart: int) -> str:
     facts = spark.range(50_000).selectExpr(
         "'hot' merchant_id",
         "1d txn_amount",
         "'SUCCESS' status",
         "'PAYIN' txn_type",
-        "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 10 MINUTES AS ts",
+        f"TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL {seconds_apart} SECONDS AS ts",
     )
-    align_to(facts, FACTS).write.parquet(str(tmp_path / "fact_transactions.parquet"))
-    balances = merchant_running_balance(spark, str(tmp_path))
+    align_to(facts, FACTS).write.parquet(str(folder / "fact_transactions.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("seconds_apart", [600, 5], ids=["a year", "three days"])
+def test_a_running_balance_spreads_a_hot_merchant_over_all_tasks(
+    spark, many_partitions, tmp_path, seconds_apart
+):
+    balances = merchant_running_balance(spark, hot_merchant_folder(spark, tmp_path, seconds_apart))
     found = balances.select("balance", F.spark_partition_id().alias("task")).toArrow().to_pandas()
     assert found.task.value_counts().max() < 50_000 / 4
     assert sorted(found.balance) == list(range(1, 50_001))
 
 
+def test_peak_velocity_sorts_one_step_for_any_number_of_copies(spark, tmp_path):
+    with mock.patch("tillflow.risk.payments.running_sums", wraps=running_sums) as summing:
+        [peak] = merchant_peak_velocity(spark, hot_merchant_folder(spark, tmp_path, 0)).collect()
+    assert (peak.peak_count, peak.peak_amount, peak.txn_count) == (50_000, 50_000, 50_000)
+    assert summing.call_args.args[0].count() == 2
+
+
 def test_each_append_reads_only_its_own_poll_and_feed(spark, small_data, warehouse):
     with take_in(warehouse, read_input(spark, small_data, "feed_pages")) as intake:
         plans = [

@@ -101,6 +101,11 @@ def day_of(wall_clock: ColumnOrName) -> Column:
     return as_column(wall_clock).cast("date")
 
 
+def hour_number(wall_clock: ColumnOrName) -> Column:
+    """The whole hours since 1970."""
+    return F.unix_date(day_of(wall_clock)) * 24 + F.hour(wall_clock)
+
+
 def month_start(wall_clock: ColumnOrName) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(day_of(wall_clock), "month")

@@ -6,8 +6,9 @@ slice. What a slice inherits from the slices before it comes from one aggregate
 
 The rows are shuffled once. There are two ways to cut:
 
-- By a ``bucket`` that the caller names, such as the day. It must rise with the order, whose first
-  column must not be null. The input is scanned twice, and nothing is sampled or broadcast.
+- By a ``bucket`` that the caller names, such as the hour. It must rise with the order, whose first
+  column must not be null. The input is scanned twice, and nothing is sampled or broadcast. A key's
+  rows of one bucket meet in one task, so add up ties first where single rows aren't needed.
 - Otherwise at sampled points, which suits any order and also spreads a large group of ties. There
   are at most a few cuts per shuffle partition, so they are safe to broadcast. The input is scanned
   up to four times, so ``materialize`` it first if it is costly to compute.

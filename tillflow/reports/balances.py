@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import MONEY, is_payable, to_cents
-from tillflow.functions.times import day_of, month_start
+from tillflow.functions.times import hour_number, month_start
 from tillflow.operators.ordered import previous_values, running_sums
 from tillflow.operators.transactions import payable_facts, settled_facts
 from tillflow.schemas import PAYIN, PAYOUT
@@ -78,7 +78,7 @@ def merchant_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         *kept, F.when(is_payout, -F.col("amount")).otherwise(F.col("amount")).alias("signed_amount")
     )
     sums = {"balance": "signed_amount"}
-    return running_sums(movements, ["merchant_id"], ["ts"], sums, day_of("ts")).select(
+    return running_sums(movements, ["merchant_id"], ["ts"], sums, hour_number("ts")).select(
         *kept,
         F.col("signed_amount").cast(MONEY),
         F.col("balance").cast(MONEY),
@@ -133,7 +133,7 @@ def _stretches(facts: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("amount", to_cents("txn_amount"))
     )
-    laid_out = running_sums(once, flow, order, {"end": "amount"}, day_of("ts")).select(
+    laid_out = running_sums(once, flow, order, {"end": "amount"}, hour_number("ts")).select(
         *flow, "id", "ts", (F.col("end") - F.col("amount")).alias("start"), "end"
     )
     # A last pay-in without id or end stands for all the money that a merchant never took in.

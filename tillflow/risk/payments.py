@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import MONEY, parse_amount, text_to_cents, to_cents
-from tillflow.functions.times import DAY, MINUTE, Micros, day_of, duration
+from tillflow.functions.times import DAY, MINUTE, Micros, duration, hour_number
 from tillflow.operators.graphs import follow_parents
 from tillflow.operators.joins import greatest_per_key, having_key_in, lookup
 from tillflow.operators.ordered import join_as_of, previous_values, running_sums
@@ -52,12 +52,16 @@ def merchant_peak_velocity(spark: SparkSession, data_dir: str, span: Micros = DA
     in it, and the number of all the merchant's transactions. Every status counts.
 
     A transaction enters the span at its time and leaves it a day later, so the sliding count is a
-    running sum over arrivals and departures.
+    running sum over arrivals and departures. Those of one instant are added up first, so any number
+    of ties and copies is one step.
     """
-    amount = F.coalesce(to_cents("txn_amount"), F.lit(0))
-    facts = _merchant_facts(spark, data_dir).select(*_MERCHANT_FLOW, "ts", amount.alias("amount"))
-    is_arrival = F.col("step") == 1
-    events = facts.withColumn("step", F.explode(F.lit([1, -1]))).withColumns(
+    instants = (
+        _merchant_facts(spark, data_dir)
+        .groupBy(*_MERCHANT_FLOW, "ts")
+        .agg(F.count("*").alias("n"), F.zeroifnull(F.sum(to_cents("txn_amount"))).alias("amount"))
+    )
+    is_arrival = F.col("step") > 0
+    events = instants.withColumn("step", F.explode(F.array("n", -F.col("n")))).withColumns(
         {
             "ts": F.when(is_arrival, F.col("ts")).otherwise(F.col("ts") + duration(span)),
             "amount": F.when(is_arrival, F.col("amount")).otherwise(-F.col("amount")),
@@ -66,14 +70,14 @@ def merchant_peak_velocity(spark: SparkSession, data_dir: str, span: Micros = DA
     peak = F.min(F.struct((-F.col("held")).alias("negated_count"), "ts", "money"))
     sums = {"held": "step", "money": "amount"}
     return (
-        running_sums(events, _MERCHANT_FLOW, ["ts"], sums, day_of("ts"))
+        running_sums(events, _MERCHANT_FLOW, ["ts"], sums, hour_number("ts"))
         .where(is_arrival)
         .groupBy(*_MERCHANT_FLOW)
         .agg(
             (-peak["negated_count"]).alias("peak_count"),
             peak["ts"].alias("peak_end"),
             peak["money"].cast(MONEY).alias("peak_amount"),
-            F.count("*").alias("txn_count"),
+            F.sum("step").alias("txn_count"),
         )
     )
 

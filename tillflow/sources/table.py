@@ -31,6 +31,7 @@ from tillflow.functions.times import (
     HOUR,
     Micros,
     Span,
+    hour_number,
     month_start,
     time_literal,
     time_spans,
@@ -384,7 +385,7 @@ class Table:
             rows.withColumn(_PERIOD_COLUMN, self._period_start())
             .hint("rebalance", partitions, *folders)
             .sortWithinPartitions(*folders, self._time_column)
-            .withColumn(_HOUR_COLUMN, F.unix_date(time.cast("date")) * 24 + F.hour(time))
+            .withColumn(_HOUR_COLUMN, hour_number(time))
         )
 
     def _commit(
