@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -37,6 +38,11 @@ def record(kind, block):
     return encode_record([("WARC-Type", kind)], block)
 
 
+def response(status, headers, body):
+    warc_headers = [("WARC-Type", "response"), ("Content-Type", "application/http")]
+    return encode_record(warc_headers, f"HTTP/1.1 {status} X\r\n{headers}\r\n\r\n".encode() + body)
+
+
 @pytest.fixture(scope="module")
 def archives(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archives")
@@ -163,6 +169,49 @@ def test_an_unwanted_payload_is_not_inflated(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_filters_on_the_http_head_spare_the_payload(spark, tmp_path):
+    noise = random.Random(0).randbytes(900_000).hex().encode()
+    unwanted = [response(404, "Content-Type: text/html", noise), response(200, "Age: 1", noise)]
+    # Deliberately corrupted for the test, far behind the headers.
+    members = [gzip_member(one, 6)[:-200_000] + b"\xff" * 200_000 for one in unwanted]
+    page = response(200, "Content-Type: Text/HTML; charset=utf-8", b"page")
+    members += [gzip_member(page, 6), gzip_member(record("resource", b"no head"), 6)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    for condition, payload in [
+        ("http_status < 300 AND media_type = 'text/html'", b"page"),
+        ("http_status IS NULL", b"no head"),
+    ]:
+        found = read_warc(spark, str(tmp_path), condition).collect()
+        assert [row.payload for row in found] == [payload]
+
+
+def test_bodies_are_decoded_on_request_and_never_lost(spark, tmp_path):
+    def chunked(body):
+        return b"3;x=y\r\n%s\r\n%X\r\n%s\r\n0\r\n\r\n" % (body[:3], len(body) - 3, body[3:])
+
+    page, zipped = b"<p>page</p>", gzip.compress(b"<p>page</p>")
+    cases = [
+        ("Content-Encoding: identity", page, None),
+        ("Transfer-Encoding: chunked", chunked(page), None),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: GZIP", chunked(zipped), None),
+        ("Content-Encoding: deflate", zlib.compress(page), None),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-zlib.MAX_WBITS), None),
+        ("Content-Encoding: gzip", gzip.compress(page + b"!"), "too large"),
+        ("Content-Encoding: br", b"opaque", "unknown coding br"),
+        # Deliberately corrupted for the test.
+        ("Content-Encoding: gzip", zipped[:-9], "damaged compression"),
+        ("Transfer-Encoding: chunked", chunked(page)[:-9], "damaged chunks"),
+        ("Transfer-Encoding: chunked", b"F" * 40 + b"\r\nx", "damaged chunks"),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(response(200, *case[:2]) for case in cases))
+    stored = read_warc(spark, str(tmp_path)).collect()
+    assert [row.payload for row in stored] == [body for _, body, _ in cases]
+    decoded = read_warc(spark, str(tmp_path), decodeBytes=len(page)).collect()
+    assert [(row.payload, row.decode_error) for row in decoded] == [
+        (body if error else page, error) for _, body, error in cases
+    ]
+
+
 @pytest.mark.parametrize(
     "pack",
     [

@@ -31,8 +31,9 @@ def read_warc(
 ) -> DataFrame:
     """The records at ``path`` that meet ``where``. ``WarcSource`` lists the columns and options.
 
-    Conditions on the record type and the other header columns are applied before a payload is
-    read. Filters put on the result stay in Spark, so it is safe to use in several queries.
+    Conditions on the record type, the other header columns, ``http_status`` and ``media_type`` are
+    applied before a payload is read. Filters put on the result stay in Spark, so it is safe to use
+    in several queries.
     """
     register_format(spark)
     records = spark.read.format("warc").options(**options).load(path).where(where)

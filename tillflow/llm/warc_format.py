@@ -18,6 +18,8 @@ HEADER_COLUMNS = {
     "refers_to": "warc-refers-to",
     "content_type": "content-type",
 }
+# The columns that come from the HTTP head at the start of a block.
+HTTP_COLUMNS = ("http_status", "media_type")
 
 # A gzip header whose extra field is "sl", the skip lengths: the member's and the record's size.
 _GZIP_START = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff"
@@ -58,19 +60,18 @@ def read_records(
 ) -> Iterator[dict]:
     """The records of a seekable file whose header columns satisfy ``is_wanted``.
 
-    The blocks of other records are passed over: by seeking in a plain file, and by their skip
-    length in a compressed one. Where that is missing they are inflated but not kept.
+    It is asked after the WARC headers, and again when the ``HTTP_COLUMNS`` are known too. The
+    blocks of other records are passed over: by seeking in a plain file, and by their skip length
+    in a compressed one. Where that is missing they are inflated but not kept.
     """
     for stream, holds_one_record in _streams(file):
         while headers := _warc_headers(stream):
             record = {column: headers.get(name) for column, name in header_columns.items()}
             record |= {"content_length": int(headers["content-length"]), "headers": headers}
             end = stream.tell() + record["content_length"]
-            if is_wanted(record):
-                record |= _content(stream, end, record["content_type"], with_payload)
-                if holds_one_record and with_payload:
-                    # The checksum is verified only at the member's end.
-                    stream.read()
+            if is_wanted(record) and is_wanted(record := _with_http_head(record, stream, end)):
+                if with_payload:
+                    record["payload"] = _payload(stream, end, holds_one_record)
                 yield record
             if holds_one_record:
                 break
@@ -151,16 +152,25 @@ def _fields(lines: Iterator[bytes]) -> dict[str, str]:
     return fields
 
 
-def _content(stream: BinaryIO, end: int, content_type: str | None, with_payload: bool) -> dict:
-    """A block's HTTP head, if it has one, and the payload after it as it was stored."""
-    content = {}
-    if (content_type or "").lower().startswith("application/http"):
-        lines = iter(lambda: stream.readline(end - stream.tell()), b"")
-        status = next(lines, b"").split()[1:2]
-        content["http_status"] = int(status[0][:3]) if status and status[0].isdigit() else None
-        content["http_headers"] = _fields(lines)
-    if with_payload:
-        content["payload"] = stream.read(end - stream.tell())
-        if stream.tell() != end:
-            raise ValueError("a record is cut off")
-    return content
+def _with_http_head(record: dict, stream: BinaryIO, end: int) -> dict:
+    """Read the block's HTTP head. If it has none, the ``HTTP_COLUMNS`` are null."""
+    if not (record["content_type"] or "").lower().startswith("application/http"):
+        return record | dict.fromkeys(HTTP_COLUMNS)
+    lines = iter(lambda: stream.readline(end - stream.tell()), b"")
+    status, headers = next(lines, b"").split()[1:2], _fields(lines)
+    return record | {
+        "http_status": int(status[0][:3]) if status and status[0].isdigit() else None,
+        "media_type": headers.get("content-type", "").partition(";")[0].strip().lower() or None,
+        "http_headers": headers,
+    }
+
+
+def _payload(stream: BinaryIO, end: int, ends_member: bool) -> bytes:
+    """The rest of a block, as it was stored."""
+    payload = stream.read(end - stream.tell())
+    if stream.tell() != end:
+        raise ValueError("a record is cut off")
+    if ends_member:
+        # The checksum is verified only at the member's end.
+        stream.read()
+    return payload

@@ -14,8 +14,10 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillflow.llm.http_codings import decoded_body
 from tillflow.llm.warc_format import (
     HEADER_COLUMNS,
+    HTTP_COLUMNS,
     encode_record,
     find_record,
     gzip_member,
@@ -29,6 +31,7 @@ RECORDS = pa.schema(
         "content_length": pa.int64(),
         "headers": pa.map_(pa.string(), pa.string()),
         "http_status": pa.int32(),
+        "media_type": pa.string(),
         "http_headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
     }
@@ -61,6 +64,10 @@ class WarcSource(api.DataSource):
     ``WARC-IP-Address,Page-ID`` adds ``warc_ip_address`` and ``page_id``). A damaged archive fails
     the read, which names the file.
 
+    Payloads come as they were stored. With ``decodeBytes`` above 0, chunked and compressed HTTP
+    bodies are decoded. One that can't be, or would inflate beyond that size, stays as stored, and
+    the further column ``decode_error`` says why.
+
     A file of more than ``splitBytes`` (2 GiB) is shared between tasks at record boundaries, unless
     it is compressed as one stream. Should a cut fall into a payload that is itself an archive, the
     read fails rather than return its records, and a larger ``splitBytes`` avoids the cut.
@@ -87,6 +94,7 @@ class WarcSource(api.DataSource):
             self.options.get("payload", "true").lower() == "true",
             {name.replace("-", "_"): name for name in further},
             split_bytes=int(self.options.get("splitBytes", _SPLIT_BYTES)),
+            decode_bytes=int(self.options.get("decodeBytes", 0)),
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
@@ -147,25 +155,24 @@ class WarcReader(api.DataSourceReader):
     further_headers: dict[str, str] = field(default_factory=dict)
     pushed: tuple[api.Filter, ...] = ()
     split_bytes: int = _SPLIT_BYTES
+    decode_bytes: int = 0
 
     def __post_init__(self):
-        if self.split_bytes < 1:
-            raise ValueError("splitBytes must be positive")
+        if self.split_bytes < 1 or self.decode_bytes < 0:
+            raise ValueError("splitBytes must be positive, and decodeBytes not negative")
 
     @property
     def schema(self) -> pa.Schema:
-        return pa.schema([*RECORDS, *((name, pa.string()) for name in self.further_headers)])
+        further = [*self.further_headers, *(["decode_error"] if self.decode_bytes else [])]
+        return pa.schema([*RECORDS, *((name, pa.string()) for name in further)])
 
     def pushFilters(self, filters: list[api.Filter]) -> list[api.Filter]:
         self.pushed = tuple(filter(self._is_on_headers, filters))
         return [condition for condition in filters if not self._is_on_headers(condition)]
 
     def _is_on_headers(self, condition: api.Filter) -> bool:
-        if isinstance(condition, api.Not):
-            return self._is_on_headers(condition.child)
-        columns = [(name,) for name in (*HEADER_COLUMNS, *self.further_headers, "content_length")]
-        is_known = isinstance(condition, (*_NULL_TESTS, *_COMPARISONS))
-        return is_known and condition.attribute in columns
+        columns = (*HEADER_COLUMNS, *self.further_headers, "content_length", *HTTP_COLUMNS)
+        return _tested_column(condition) in columns
 
     def partitions(self) -> list[api.InputPartition]:
         planned, size = [[]], 0
@@ -191,19 +198,30 @@ class WarcReader(api.DataSourceReader):
             yield pa.RecordBatch.from_pylist(batch, self.schema)
 
     def _records(self, split: Split) -> Iterator[dict]:
+        tests = [(_tested_column(condition), condition) for condition in self.pushed]
+
         def is_wanted(record: dict) -> bool:
-            return all(_holds(condition, record) for condition in self.pushed)
+            return all(_holds(condition, record) for column, condition in tests if column in record)
 
         storage, _ = _locate(self.path)
         columns = HEADER_COLUMNS | self.further_headers
         with storage.open_input_file(split.path) as file:
             try:
                 for record in read_records(split.of(file), is_wanted, self.with_payload, columns):
-                    yield record | {"file": split.path}
+                    yield record | {"file": split.path} | self._decoded(record)
             except (ValueError, EOFError, OSError, zlib.error) as error:
                 advice = "; if it is sound, raise splitBytes" * (file.size() > self.split_bytes)
                 raise OSError(f"can't read the archive {split.path}: {error}{advice}") from error
 
+    def _decoded(self, record: dict) -> dict:
+        payload, headers = record.get("payload"), record.get("http_headers")
+        if not (self.decode_bytes and payload and headers):
+            return {}
+        try:
+            return {"payload": decoded_body(payload, headers, self.decode_bytes)}
+        except ValueError as error:
+            return {"decode_error": str(error)}
+
 
 @dataclass
 class Drafts(api.WriterCommitMessage):
@@ -275,6 +293,14 @@ def _archives(path: str) -> list[fs.FileInfo]:
     ]
 
 
+def _tested_column(condition: api.Filter) -> str | None:
+    """The column that a filter is on, if ``_holds`` can evaluate the filter."""
+    if isinstance(condition, api.Not):
+        return _tested_column(condition.child)
+    is_known = isinstance(condition, (*_NULL_TESTS, *_COMPARISONS))
+    return ".".join(condition.attribute) if is_known else None
+
+
 def _holds(condition: api.Filter, record: dict) -> bool | None:
     """A filter's value in SQL's logic, with ``None`` for unknown."""
     if isinstance(condition, api.Not):
