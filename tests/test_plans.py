@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import rows_of
 from tillflow import workspace
-from tillflow.operators import graphs
+from tillflow.operators import graphs, spreading
 from tillflow.operators.columns import align_to
 from tillflow.operators.incremental import fact_marks
 from tillflow.operators.joins import lookup
@@ -20,7 +21,7 @@ from tillflow.plans import maintenance, silver, steps
 from tillflow.plans.intake import take_in
 from tillflow.plans.warehouse import Warehouse
 from tillflow.quality import feeds
-from tillflow.reports.balances import merchant_running_balance
+from tillflow.reports.balances import merchant_running_balance, payout_fifo_funding
 from tillflow.reports.dashboards import top_merchants_by_category
 from tillflow.risk.payments import merchant_peak_velocity
 from tillflow.schemas import FACTS
@@ -169,6 +170,27 @@ def test_peak_velocity_sorts_one_step_for_any_number_of_copies(spark, tmp_path):
     assert summing.call_args.args[0].count() == 2
 
 
+@pytest.mark.parametrize(
+    "job", [merchant_peak_velocity, merchant_running_balance, payout_fifo_funding]
+)
+def test_a_running_total_takes_more_tasks_for_more_input(spark, tmp_path, job):
+    facts = spark.range(3_000, numPartitions=3).selectExpr(
+        "sha2(string(id), 256) id",
+        "string(id % 5) merchant_id",
+        "1 + id % 97 * 12.5d txn_amount",
+        "'SUCCESS' status",
+        "if(id % 3 = 0, 'PAYOUT', 'PAYIN') txn_type",
+        "TIMESTAMP_NTZ '2024-01-01' + id % 700 * INTERVAL 7 MINUTES AS ts",
+    )
+    folder = str(tmp_path / "100% of facts")
+    align_to(facts, FACTS).write.parquet(f"{folder}/fact_transactions.parquet")
+    with mock.patch.object(spreading, "INPUT_BYTES_PER_TASK", 10_000):
+        rows = job(spark, folder)
+    tasks = re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), [A-Z_]+", plan_of(rows))
+    assert min(map(int, tasks)) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(rows) == rows_of(job(spark, folder))
+
+
 def test_each_append_reads_only_its_own_poll_and_feed(spark, small_data, warehouse):
     with take_in(warehouse, read_input(spark, small_data, "feed_pages")) as intake:
         plans = [

@@ -4,22 +4,28 @@ A window partitioned by merchant would sort the largest merchant in a single tas
 are first cut into slices of about equal size along their order, and the window runs per key and
 slice. What a slice inherits from the slices before it comes from one aggregate row per slice.
 
-The rows are shuffled once. There are two ways to cut:
+Whole rows are shuffled once. There are two ways to cut:
 
 - By a ``bucket`` that the caller names, such as the hour. It must rise with the order, whose first
   column must not be null. The input is scanned twice, and nothing is sampled or broadcast. A key's
-  rows of one bucket meet in one task, so add up ties first where single rows aren't needed.
+  rows of one bucket meet in one task, so add up ties first where single rows aren't needed. The
+  number of tasks grows with the input files. If the bucket is given as a column's name, the result
+  can be grouped by the keys and that column without a further shuffle.
 - Otherwise at sampled points, which suits any order and also spreads a large group of ties. There
   are at most a few cuts per shuffle partition, so they are safe to broadcast. The input is scanned
   up to four times, so ``materialize`` it first if it is costly to compute.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillflow.functions.names import ColumnOrName, as_column
 from tillflow.operators.joins import lookup
+from tillflow.operators.spreading import spread, tasks_for
 from tillflow.session import shuffle_partitions
 from tillflow.workspace import materialize
 
@@ -43,12 +49,15 @@ def running_sums(
     keys: Sequence[str],
     order: Sequence[str],
     sums: Mapping[str, str],
-    bucket: Column | None = None,
+    bucket: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add running totals per key. ``sums`` maps each new column to the non-null column it sums.
 
     Rows that are equal in ``order`` all get the total that includes the last of them.
     """
+    if bucket is not None:
+        summed = _by_bucket(rows, keys, order, bucket, sums, F.sum, F.sum, neutral=0)
+        return summed.withColumns({total: F.zeroifnull(total) for total in sums})
     so_far = _across_slices(keys)
     # Rows at a cut are scattered over many tasks, so they inherit their own slice's total too.
     inherited = {
@@ -62,7 +71,7 @@ def running_sums(
         for total, value in sums.items()
     }
     whole = {total: F.zeroifnull(total) + F.zeroifnull(F.col(_INHERITED)[total]) for total in sums}
-    both = _with_both(rows, keys, order, bucket, local, inherited)
+    both = _with_both(rows, keys, order, local, inherited)
     return both.withColumns(whole).drop(*_HELPER_COLUMNS)
 
 
@@ -71,20 +80,26 @@ def previous_values(
     keys: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, str],
-    bucket: Column | None = None,
+    bucket: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add the last non-null value before each row of a key.
 
     ``values`` maps each new column to the column it looks back on. A row that has such a value
     must not be equal in ``order`` to another row of its key.
     """
+
+    def last_in_slice(value: str) -> Column:
+        return F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+
+    last = partial(F.last, ignorenulls=True)
+    if bucket is not None:
+        return _by_bucket(rows, keys, order, bucket, values, last_in_slice, last, frame=_before)
     local, inherited = {}, {}
     for name, value in values.items():
-        last_in_slice = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-        inherited[name] = F.last(last_in_slice, True).over(_before(_across_slices(keys)))
-        local[name] = F.last(value, True).over(_before(_within_slice(keys, order)))
+        inherited[name] = last(last_in_slice(value)).over(_before(_across_slices(keys)))
+        local[name] = last(value).over(_before(_within_slice(keys, order)))
     whole = {name: F.coalesce(name, F.col(_INHERITED)[name]) for name in values}
-    both = _with_both(rows, keys, order, bucket, local, inherited)
+    both = _with_both(rows, keys, order, local, inherited)
     return both.withColumns(whole).drop(*_HELPER_COLUMNS)
 
 
@@ -150,27 +165,62 @@ def _with_both(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column | None,
     local: Mapping[str, Column],
     inherited: Mapping[str, Column],
 ) -> DataFrame:
     """Add the ``local`` window columns, and a struct of the ``inherited`` values of the slice."""
     slice_keys = [*keys, _SLICE, _AT_CUT]
     values = F.struct(*(value.alias(name) for name, value in inherited.items())).alias(_INHERITED)
-    if bucket is None:
-        sliced = _cut_into_slices(rows, keys, order)
-        of_large_keys = sliced.drop(_SALT).where(F.col(_CUTS).isNotNull())
-        per_slice = of_large_keys.groupBy(*slice_keys).agg(values)
-        return lookup(sliced.withColumns(dict(local)), F.broadcast(per_slice), slice_keys)
+    sliced = _cut_into_slices(rows, keys, order)
+    of_large_keys = sliced.drop(_SALT).where(F.col(_CUTS).isNotNull())
+    per_slice = of_large_keys.groupBy(*slice_keys).agg(values)
+    return lookup(sliced.withColumns(dict(local)), F.broadcast(per_slice), slice_keys)
+
+
+def _by_bucket(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: ColumnOrName,
+    sources: Mapping[str, str],
+    of_slice: Callable[[str], Column],
+    running: Callable[[str], Column],
+    frame: Callable[[WindowSpec], WindowSpec] = lambda window: window,
+    neutral: int | None = None,
+) -> DataFrame:
+    """Add the columns of ``sources``, each the window function ``running`` of its source column.
+
+    The aggregate ``of_slice`` gives the one value that stands for a whole slice in that function.
+    Inheriting null or the ``neutral`` value changes nothing, so it takes no opening row.
+    """
+    tasks, values = tasks_for(rows), list(dict.fromkeys(sources.values()))
+    slice_name = bucket if isinstance(bucket, str) else _SLICE
+    slice_keys = [*keys, slice_name]
+    sliced = rows.withColumn(slice_name, as_column(bucket))
+    per_slice = (
+        spread(sliced, slice_keys, tasks)
+        .groupBy(*slice_keys)
+        .agg(*(of_slice(value).alias(value) for value in values))
+    )
 
     # What a slice inherits joins it as an opening row, whose null order puts it first.
-    sliced = rows.withColumns({_SLICE: bucket, _AT_CUT: F.lit(False), _SALT: F.lit(0)})
-    openings = sliced.groupBy(*slice_keys, _SALT).agg(values)
-    from_opening = F.first(_INHERITED).over(_within_slice(keys, order))
+    earlier = _before(Window.partitionBy(*keys).orderBy(slice_name))
+    matters = (F.col(value).isNotNull() & ~F.col(value).eqNullSafe(neutral) for value in values)
+    openings = (
+        spread(per_slice, keys, tasks)
+        .withColumns({value: running(value).over(earlier) for value in values})
+        .where(reduce(or_, matters))
+    )
+    # Named afresh, or Spark doesn't see that both sides share the shuffles behind ``rows``.
+    opened = sliced.toDF(*sliced.columns).unionByName(openings, allowMissingColumns=True)
+    within = frame(Window.partitionBy(*slice_keys).orderBy(*order))
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns({**local, _INHERITED: from_opening})
+        spread(opened, slice_keys, tasks)
+        .withColumns({name: running(value).over(within) for name, value in sources.items()})
         .where(F.col(order[0]).isNotNull())
+        # Opening totals widen the columns that carry them.
+        .withColumns({value: F.col(value).cast(rows.schema[value].dataType) for value in values})
+        .drop(_SLICE)
     )
 
 

@@ -9,6 +9,7 @@ from tillflow.operators.graphs import follow_parents
 from tillflow.operators.joins import greatest_per_key, having_key_in, lookup
 from tillflow.operators.ordered import join_as_of, previous_values, running_sums
 from tillflow.operators.quantiles import exact_quantiles
+from tillflow.operators.spreading import spread, tasks_for
 from tillflow.operators.transactions import payable_facts
 from tillflow.schemas import SUCCESS
 from tillflow.sources.inputs import read_input
@@ -55,11 +56,15 @@ def merchant_peak_velocity(spark: SparkSession, data_dir: str, span: Micros = DA
     running sum over arrivals and departures. Those of one instant are added up first, so any number
     of ties and copies is one step.
     """
-    instants = (
-        _merchant_facts(spark, data_dir)
-        .groupBy(*_MERCHANT_FLOW, "ts")
-        .agg(F.count("*").alias("n"), F.zeroifnull(F.sum(to_cents("txn_amount"))).alias("amount"))
-    )
+    facts = _merchant_facts(spark, data_dir)
+    tasks, instant, hour = tasks_for(facts), [*_MERCHANT_FLOW, "ts"], [*_MERCHANT_FLOW, "hour"]
+    instants = facts.withColumns(
+        {"split": F.spark_partition_id(), "n": F.lit(1), "amount": to_cents("txn_amount")}
+    )
+    totals = F.sum("n").alias("n"), F.zeroifnull(F.sum("amount")).alias("amount")
+    # Spread rows travel uncombined, so a huge tie is added up per input split before it meets.
+    for keys in ([*instant, "split"], instant) if tasks else (instant,):
+        instants = spread(instants, keys, tasks).groupBy(*keys).agg(*totals)
     is_arrival = F.col("step") > 0
     events = instants.withColumn("step", F.explode(F.array("n", -F.col("n")))).withColumns(
         {
@@ -67,17 +72,23 @@ def merchant_peak_velocity(spark: SparkSession, data_dir: str, span: Micros = DA
             "amount": F.when(is_arrival, F.col("amount")).otherwise(-F.col("amount")),
         }
     )
-    peak = F.min(F.struct((-F.col("held")).alias("negated_count"), "ts", "money"))
-    sums = {"held": "step", "money": "amount"}
-    return (
-        running_sums(events, _MERCHANT_FLOW, ["ts"], sums, hour_number("ts"))
+    events = events.withColumn("hour", hour_number("ts"))
+    ending_span = F.struct((-F.col("held")).alias("negated_count"), "ts", "money")
+    hourly_peaks = (
+        running_sums(events, _MERCHANT_FLOW, ["ts"], {"held": "step", "money": "amount"}, "hour")
         .where(is_arrival)
+        .groupBy(*hour)
+        .agg(F.min(ending_span).alias("peak"), F.sum("step").alias("n"))
+    )
+    peak = F.min("peak")
+    return (
+        spread(hourly_peaks, _MERCHANT_FLOW, tasks)
         .groupBy(*_MERCHANT_FLOW)
         .agg(
             (-peak["negated_count"]).alias("peak_count"),
             peak["ts"].alias("peak_end"),
             peak["money"].cast(MONEY).alias("peak_amount"),
-            F.sum("step").alias("txn_count"),
+            F.sum("n").alias("txn_count"),
         )
     )
 
