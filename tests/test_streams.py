@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from functools import partial
 from pathlib import Path
 from unittest import mock
@@ -17,6 +18,7 @@ from tillflow.sources.inputs import read_input, stream_input
 from tillflow.sources.table import Table
 from tillflow.streaming import alerts, facts, pending, refresh, refunds, sessions
 from tillflow.streaming.runner import UNTIL_CAUGHT_UP
+from tillflow.workspace import Scratch
 
 FACTS, PAYINS, BOTH = ["fact_transactions"], ["bronze_payins"], ["bronze_payins", "bronze_payouts"]
 STREAMS = {
@@ -172,3 +174,35 @@ def test_a_late_pending_row_finds_the_status_that_follows_it(warehouse, deliver)
     assert overdue_after(("PENDING", "2024-02-01")) == late
     assert overdue_after(("PENDING", "2024-04-01")) == late
     assert overdue_after(("PENDING", "2024-01-09 12:00")) == []
+
+
+def test_the_pending_watch_sets_aside_only_rows_that_it_needs_and_keeps_them_apart(deliver):
+    rows = [
+        {"id": f"t{n}", "txn_type": "PAYIN", "status": status, "ts": wall("2024-01-01")}
+        for n, status in enumerate(["PENDING"] * 3 + ["SUCCESS"] * 200)
+    ]
+    materialize, sizes = Scratch.materialize, Counter()
+
+    def counting(scratch, *arguments):
+        written = materialize(scratch, *arguments)
+        for file in written.inputFiles():
+            sizes[file.rpartition("/")[0]] += pq.read_metadata(file).num_rows
+        return written
+
+    with mock.patch.object(Scratch, "materialize", counting):
+        deliver(pending.start_pending_watch, fact_transactions=rows)()
+    assert sorted(sizes.values()) == [3, 3, 200]
+
+
+@pytest.mark.parametrize(
+    ("id", "status"), [("other", "SUCCESS"), ("other", None), (None, "PENDING"), ("t", None)]
+)
+def test_rows_that_begin_no_wait_still_move_the_clock(warehouse, deliver, id, status):
+    def overdue_after(*rows):
+        deliver(pending.start_pending_watch, fact_transactions=list(rows))()
+        return rows_of(pending.overdue_transactions(warehouse).read())
+
+    waiting = {"id": "t", "status": "PENDING", "ts": wall("2024-01-01")}
+    later = {"id": id, "status": status, "ts": wall("2024-01-02 00:00:00.000001")}
+    assert overdue_after() == overdue_after(waiting, waiting) == []
+    assert overdue_after(later, later) == [(None, "t", wall("2024-01-01"), None, "open")]

Split each batch of stream_stuck_pending in one pass

Symptom: stream_stuck_pending read almost nine rows for every fact that it was given.
Evidence: On 2,471,881 facts it wrote all 4,714,445 changed state rows to scratch and scanned them four times, for the clock, the endings and twice for the waits; it also read back the open waits that it had just stored.
Fix: Take the clock during that write, write only endings and waits, each to its own folder and without a sort, and open the earlier waits before storing the new ones. Results, tables and checkpoints are unchanged.
Effect: at 1 GB of input CPU 1312 -> 1422 s, shuffle 1.76 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.09 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6669 -> 6052 s, shuffle 9.48 -> 9.37 GB, spill 6.31 -> 6.31 GB, read 21.27 -> 6.32 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1095 -> 1264 s, shuffle 1.76 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.08 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -5,11 +5,11 @@ In Python both travel as microseconds since 1970, because feeds send years that
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,10 +133,21 @@ class Span(NamedTuple):
         return Span(self.first - before, self.last + after)
 
 
-def time_span(rows: DataFrame, column: str) -> Span | None:
-    """The earliest and latest value of a time column, or None without any. Runs a job."""
-    first, last = rows.agg(*_ends(rows, column, column)).first()
-    return None if first is None else Span(first, last)
+def time_span(
+    rows: DataFrame, column: str, during: Callable[[DataFrame], object] | None = None
+) -> Span | None:
+    """The earliest and latest value of a time column, or None without any. Runs a job.
+
+    That job can be an action ``during`` which all the rows are read anyway, such as a write.
+    """
+    ends = [end.alias(name) for name, end in zip(Span._fields, _ends(rows, column, column))]
+    if during is None:
+        found = rows.agg(*ends).first().asDict()
+    else:
+        observation = Observation()
+        during(rows.observe(observation, *ends))
+        found = observation.get
+    return None if found["first"] is None else Span(**found)
 
 
 def time_spans(rows: DataFrame, column: str, until: str | None = None) -> list[Span]:

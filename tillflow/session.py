@@ -1,6 +1,7 @@
 """Spark session settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,17 @@ def apply_required_settings(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session uses after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

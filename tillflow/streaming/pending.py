@@ -9,10 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import DAY, Micros, duration, time_literal, time_span, time_spans
+from tillflow.functions.times import (
+    DAY,
+    Micros,
+    Span,
+    duration,
+    time_literal,
+    time_span,
+    time_spans,
+)
 from tillflow.operators.joins import having_key_in, lacking_key_in, lookup
+from tillflow.operators.spreading import INPUT_BYTES_PER_TASK
 from tillflow.plans.warehouse import Warehouse
 from tillflow.schemas import PENDING, TEXT, WALL_CLOCK, columns
+from tillflow.session import setting
 from tillflow.sources.inputs import stream_input
 from tillflow.sources.table import Table
 from tillflow.streaming.runner import EVERY_FIVE_MINUTES, UNTIL_CAUGHT_UP, Trigger, start_stream
@@ -24,6 +34,9 @@ _ENDINGS = columns(txn_type=TEXT, id=TEXT, ended_at=WALL_CLOCK)
 _OPEN_WAITS = columns(txn_type=TEXT, id=TEXT, pending_since=WALL_CLOCK)
 OVERDUE = columns(_OPEN_WAITS, resolved_at=WALL_CLOCK, state=TEXT)
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_SPLIT_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def overdue_transactions(warehouse: Warehouse) -> Table:
     """The transactions that are still ``open`` after their deadline or were ``resolved_late``."""
@@ -52,11 +65,12 @@ def start_pending_watch(
         overdue = overdue_transactions(warehouse)
         with Scratch(warehouse.spark) as scratch:
             # Even a replayed batch must be read to its end, for Spark to store its state.
-            changes = scratch.materialize(changes)
-            if overdue.holds(batch_id) or not (span := time_span(changes, "latest")):
+            ended, changed, span = _split(changes, scratch)
+            if overdue.holds(batch_id) or not span:
                 return
-            endings.append(changes.where(F.col("ended_at").isNotNull()), step=batch_id)
-            changed = changes.where(F.col("pending_since").isNotNull())
+            # Each task sorts the endings that it reads, so its share is kept small.
+            with setting(ended.sparkSession, _SPLIT_SIZE_SETTING, INPUT_BYTES_PER_TASK):
+                endings.append(ended, step=batch_id)
             waits = scratch.materialize(_with_resolution(changed, endings))
             # A stored row of a changed transaction lies at one of the times when it was pending.
             stored_at = time_spans(waits, "pending_since", "last_pending")
@@ -65,10 +79,11 @@ def start_pending_watch(
                 outdated = having_key_in(table.read(spans=stored_at), waits, _TRANSACTION)
                 table.upsert(rows, _WAIT_KEY, replacing=outdated, step=batch_id, notes=notes)
 
-            revise(open_waits, waits.where(is_open))
             earlier_clock = overdue.notes.get("clock", span.last)
             clock = max(earlier_clock, span.last)
+            # Opened before this batch's waits are stored, so that those aren't read back.
             fallen_due = open_waits.read(start=earlier_clock - patience, end=clock - patience - 1)
+            revise(open_waits, waits.where(is_open))
             due = waits.where(deadline < F.coalesce("resolved_at", time_literal(clock, WALL_CLOCK)))
             due = due.unionByName(lacking_key_in(fallen_due, waits, _TRANSACTION), True)
             state = F.when(is_open, "open").otherwise("resolved_late")
@@ -97,6 +112,30 @@ def _keyed(facts: DataFrame) -> DataFrame:
     )
 
 
+def _split(changes: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, Span | None]:
+    """A batch's endings, its transactions that were ever pending, and the span of ``latest``.
+
+    One pass writes the two to a folder each, so that reading one leaves the other unopened. All
+    other rows only move the clock, and aren't written.
+    """
+    is_wait, written = F.col("is_wait"), None
+
+    def write(rows: DataFrame) -> None:
+        nonlocal written
+        needed = (
+            rows.withColumn("is_wait", F.col("pending_since").isNotNull())
+            .where(is_wait | F.col("ended_at").isNotNull())
+            .withColumns({c: F.when(is_wait, F.col(c)) for c in ("first_ending", "last_ending")})
+            .drop("latest")
+        )
+        # Spark sorts the rows by folder unless a task may have more than two files open.
+        with setting(rows.sparkSession, _OPEN_FILES_SETTING, 3):
+            written = scratch.materialize(needed, ["is_wait"])
+
+    span = time_span(changes, "latest", during=write)
+    return written.where(~is_wait), written.where(is_wait), span
+
+
 def _with_resolution(waits: DataFrame, endings: Table) -> DataFrame:
     """Add ``resolved_at``. Only a wait that began between two other statuses needs a search."""
     since = F.col("pending_since")
