@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.building import data_folder
 from tests.comparing import rows_of
 from tillflow import workspace
 from tillflow.operators import graphs, spreading
@@ -44,6 +45,11 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def scans_run(rows: DataFrame) -> int:
+    """How many file scans are left in the plan of collected rows, once shuffles are shared."""
+    return plan_of(rows).partition("== Initial Plan ==")[0].count("Scan parquet")
+
+
 def test_the_summary_totals_pruned_facts_before_any_exchange(spark, small_data):
     plan = plan_of(steps.merchant_pnl(spark, small_data))
     assert "ReadSchema: struct<merchant_id:string,txn_amount:double,txn_type:string>" in plan
@@ -170,6 +176,19 @@ def test_peak_velocity_sorts_one_step_for_any_number_of_copies(spark, tmp_path):
     assert summing.call_args.args[0].count() == 2
 
 
+@pytest.mark.parametrize("most", [4, 1], ids=["a burst", "the same every day"])
+def test_peak_velocity_walks_only_the_hours_that_can_hold_the_peak(spark, tmp_path, most):
+    burst = [datetime(2024, 1, 5, 9, minute) for minute in range(most)]
+    daily = [datetime(2024, 3, day, 17, 30) for day in range(1, 31)]
+    facts = [{"merchant_id": "m", "txn_type": "PAYOUT", "ts": ts} for ts in burst + daily]
+    with mock.patch("tillflow.risk.payments.running_sums", wraps=running_sums) as summing:
+        peaks = merchant_peak_velocity(spark, data_folder(tmp_path, fact_transactions=facts))
+    [peak] = peaks.collect()
+    assert (peak.peak_count, peak.peak_end, peak.txn_count) == (most, burst[-1], len(facts))
+    assert summing.call_args.args[0].count() == 1 + len(burst)
+    assert scans_run(peaks) == 1
+
+
 @pytest.mark.parametrize(
     "job", [merchant_peak_velocity, merchant_running_balance, payout_fifo_funding]
 )

@@ -1,16 +1,21 @@
 """Audits, reports and single steps on rows whose results were worked out by hand."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 from decimal import Decimal
+from itertools import product
+
+import pytest
 
 from tests.building import body, data_folder, page, utc, wall
 from tests.comparing import in_order, rows_of
-from tillflow.functions.times import DAY, HOUR
+from tillflow.functions.times import DAY, HOUR, MINUTE
 from tillflow.plans import steps
 from tillflow.quality.marks import future_dated_records, lookback_coverage
 from tillflow.quality.requests import feed_request_health
 from tillflow.quality.tables import bronze_fact_reconciliation
 from tillflow.reports.fees import payout_rail_fees
+from tillflow.risk.payments import merchant_peak_velocity
 
 
 def test_rail_fees_total_huge_and_unidentified_payouts(spark, tmp_path):
@@ -108,3 +113,28 @@ def test_reconciliation_puts_each_bronze_row_in_one_count(spark, tmp_path):
     [found] = bronze_fact_reconciliation(spark, data_dir).collect()
     assert (found.bronze_rows, found.loaded_rows, found.missing_rows) == (5, 1, 2)
     assert (found.waiting_rows, found.bad_amount_rows) == (1, 1)
+
+
+@pytest.mark.parametrize("span", [DAY, DAY + 1, 90 * MINUTE, HOUR, 20 * MINUTE, 0])
+def test_peak_velocity_of_any_span_with_copies_and_nulls(spark, tmp_path, span):
+    dice, length, facts, expected = random.Random(span), timedelta(microseconds=span), [], []
+    for merchant_id, txn_type in product(["", *map(str, range(60))], ["PAYIN", "", None]):
+        step = timedelta(minutes=dice.choice([1, 10, 30, 60, 360]))
+        paid = [
+            (wall("1969-12-31") + step * dice.randrange(150), dice.choice([None, -1.5, 2.25, 7.0]))
+            for _ in range(dice.randint(1, 30))
+        ]
+        paid += paid[: dice.randrange(3)]
+        spans = {end: [a or 0 for ts, a in paid if end - length < ts <= end] for end, _ in paid}
+        end = min(spans, key=lambda end: (-len(spans[end]), end))
+        amount = Decimal(f"{sum(spans[end]):.2f}")
+        expected.append((merchant_id, txn_type, len(spans[end]), end, amount, len(paid)))
+        flow = {"merchant_id": merchant_id, "txn_type": txn_type}
+        facts += [flow | {"ts": ts, "txn_amount": a} for ts, a in [*paid, (None, 1.0)]]
+    facts += [{"txn_type": "PAYIN", "ts": wall("2024-01-01")}, {"merchant_id": "timeless"}]
+    found = merchant_peak_velocity(spark, data_folder(tmp_path, fact_transactions=facts), span)
+    assert rows_of(found) == in_order(expected)
+
+
+def test_no_facts_have_no_peak(spark, tmp_path):
+    assert merchant_peak_velocity(spark, data_folder(tmp_path)).collect() == []

Walk only the hours that can peak in merchant_peak_velocity

Symptom: merchant_peak_velocity shuffled more than ten times the size of the facts that it read.
Evidence: On 2,471,881 facts, 227 MB went into totals for 3.7 million hourly slices and 213 MB into an arrival and a departure for every instant, with their opening rows, although few hours can hold a merchant's peak.
Fix: Bound each hour's count from the hourly totals, and build and sum the steps only for the hours that those exact bounds leave. A busy merchant is still cut by hour, nothing is broadcast by force, and results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 931 -> 698 s, shuffle 6.80 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 5350 -> 2930 s, shuffle 41.97 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1194 -> 711 s, shuffle 6.24 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -50,13 +50,18 @@ def running_sums(
     order: Sequence[str],
     sums: Mapping[str, str],
     bucket: ColumnOrName | None = None,
+    has_openings: bool = False,
 ) -> DataFrame:
     """Add running totals per key. ``sums`` maps each new column to the non-null column it sums.
 
     Rows that are equal in ``order`` all get the total that includes the last of them.
+
+    With ``has_openings``, each ``bucket`` brings the totals at which it starts in a row of null
+    order, which isn't returned. Buckets that are of no interest can then be left out.
     """
     if bucket is not None:
-        summed = _by_bucket(rows, keys, order, bucket, sums, F.sum, F.sum, neutral=0)
+        of_slice = None if has_openings else F.sum
+        summed = _by_bucket(rows, keys, order, bucket, sums, of_slice, F.sum, neutral=0)
         return summed.withColumns({total: F.zeroifnull(total) for total in sums})
     so_far = _across_slices(keys)
     # Rows at a cut are scattered over many tasks, so they inherit their own slice's total too.
@@ -183,7 +188,7 @@ def _by_bucket(
     order: Sequence[str],
     bucket: ColumnOrName,
     sources: Mapping[str, str],
-    of_slice: Callable[[str], Column],
+    of_slice: Callable[[str], Column] | None,
     running: Callable[[str], Column],
     frame: Callable[[WindowSpec], WindowSpec] = lambda window: window,
     neutral: int | None = None,
@@ -191,28 +196,29 @@ def _by_bucket(
     """Add the columns of ``sources``, each the window function ``running`` of its source column.
 
     The aggregate ``of_slice`` gives the one value that stands for a whole slice in that function.
-    Inheriting null or the ``neutral`` value changes nothing, so it takes no opening row.
+    Inheriting null or the ``neutral`` value changes nothing, so it takes no opening row. Without
+    ``of_slice``, the opening rows are among ``rows``.
     """
     tasks, values = tasks_for(rows), list(dict.fromkeys(sources.values()))
     slice_name = bucket if isinstance(bucket, str) else _SLICE
     slice_keys = [*keys, slice_name]
-    sliced = rows.withColumn(slice_name, as_column(bucket))
-    per_slice = (
-        spread(sliced, slice_keys, tasks)
-        .groupBy(*slice_keys)
-        .agg(*(of_slice(value).alias(value) for value in values))
-    )
-
-    # What a slice inherits joins it as an opening row, whose null order puts it first.
-    earlier = _before(Window.partitionBy(*keys).orderBy(slice_name))
-    matters = (F.col(value).isNotNull() & ~F.col(value).eqNullSafe(neutral) for value in values)
-    openings = (
-        spread(per_slice, keys, tasks)
-        .withColumns({value: running(value).over(earlier) for value in values})
-        .where(reduce(or_, matters))
-    )
-    # Named afresh, or Spark doesn't see that both sides share the shuffles behind ``rows``.
-    opened = sliced.toDF(*sliced.columns).unionByName(openings, allowMissingColumns=True)
+    opened = sliced = rows.withColumn(slice_name, as_column(bucket))
+    if of_slice:
+        per_slice = (
+            spread(sliced, slice_keys, tasks)
+            .groupBy(*slice_keys)
+            .agg(*(of_slice(value).alias(value) for value in values))
+        )
+        # What a slice inherits joins it as an opening row, whose null order puts it first.
+        earlier = _before(Window.partitionBy(*keys).orderBy(slice_name))
+        matters = (F.col(value).isNotNull() & ~F.col(value).eqNullSafe(neutral) for value in values)
+        openings = (
+            spread(per_slice, keys, tasks)
+            .withColumns({value: running(value).over(earlier) for value in values})
+            .where(reduce(or_, matters))
+        )
+        # Named afresh, or Spark doesn't see that both sides share the shuffles behind ``rows``.
+        opened = sliced.toDF(*sliced.columns).unionByName(openings, allowMissingColumns=True)
     within = frame(Window.partitionBy(*slice_keys).orderBy(*order))
     return (
         spread(opened, slice_keys, tasks)

@@ -1,10 +1,12 @@
 """Checks on single payments: odd amounts, bursts, double charges, retries and refunds."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.amounts import MONEY, parse_amount, text_to_cents, to_cents
-from tillflow.functions.times import DAY, MINUTE, Micros, duration, hour_number
+from tillflow.functions.times import DAY, HOUR, MINUTE, Micros, duration, hour_number
 from tillflow.operators.graphs import follow_parents
 from tillflow.operators.joins import greatest_per_key, having_key_in, lookup
 from tillflow.operators.ordered import join_as_of, previous_values, running_sums
@@ -12,10 +14,13 @@ from tillflow.operators.quantiles import exact_quantiles
 from tillflow.operators.spreading import spread, tasks_for
 from tillflow.operators.transactions import payable_facts
 from tillflow.schemas import SUCCESS
+from tillflow.session import shuffle_partitions
 from tillflow.sources.inputs import read_input
 from tillflow.workspace import materialize
 
 _MERCHANT_FLOW = ["merchant_id", "txn_type"]
+# As the struct ``flow``, merchant and direction join even where one of them is null.
+_ORIGIN = ["arrival_hour", "flow"]
 
 
 def _merchant_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +58,8 @@ def merchant_peak_velocity(spark: SparkSession, data_dir: str, span: Micros = DA
     in it, and the number of all the merchant's transactions. Every status counts.
 
     A transaction enters the span at its time and leaves it a day later, so the sliding count is a
-    running sum over arrivals and departures. Those of one instant are added up first, so any number
-    of ties and copies is one step.
+    running sum over arrivals and departures. Ties and copies are added up first. Hourly totals then
+    show in which hours the busiest span can end, and only those are walked step by step.
     """
     facts = _merchant_facts(spark, data_dir)
     tasks, instant, hour = tasks_for(facts), [*_MERCHANT_FLOW, "ts"], [*_MERCHANT_FLOW, "hour"]
@@ -63,22 +68,17 @@ def merchant_peak_velocity(spark: SparkSession, data_dir: str, span: Micros = DA
     )
     totals = F.sum("n").alias("n"), F.zeroifnull(F.sum("amount")).alias("amount")
     # Spread rows travel uncombined, so a huge tie is added up per input split before it meets.
-    for keys in ([*instant, "split"], instant) if tasks else (instant,):
-        instants = spread(instants, keys, tasks).groupBy(*keys).agg(*totals)
-    is_arrival = F.col("step") > 0
-    events = instants.withColumn("step", F.explode(F.array("n", -F.col("n")))).withColumns(
-        {
-            "ts": F.when(is_arrival, F.col("ts")).otherwise(F.col("ts") + duration(span)),
-            "amount": F.when(is_arrival, F.col("amount")).otherwise(-F.col("amount")),
-        }
-    )
-    events = events.withColumn("hour", hour_number("ts"))
+    keys = [*instant, "split"] if tasks else instant
+    instants = _dealt_by_hour(spread(instants, keys, tasks).groupBy(*keys).agg(*totals), tasks)
+    events = _steps_within(_hours_that_may_peak(instants, span, tasks), instants, span, tasks)
+
+    sums = {"held": "step", "money": "amount", "txn_count": "overall"}
     ending_span = F.struct((-F.col("held")).alias("negated_count"), "ts", "money")
     hourly_peaks = (
-        running_sums(events, _MERCHANT_FLOW, ["ts"], {"held": "step", "money": "amount"}, "hour")
-        .where(is_arrival)
+        running_sums(events, _MERCHANT_FLOW, ["ts"], sums, "hour", has_openings=True)
+        .where(F.col("step") > 0)
         .groupBy(*hour)
-        .agg(F.min(ending_span).alias("peak"), F.sum("step").alias("n"))
+        .agg(F.min(ending_span).alias("peak"), F.max("txn_count").alias("txn_count"))
     )
     peak = F.min("peak")
     return (
@@ -88,7 +88,94 @@ def merchant_peak_velocity(spark: SparkSession, data_dir: str, span: Micros = DA
             (-peak["negated_count"]).alias("peak_count"),
             peak["ts"].alias("peak_end"),
             peak["money"].cast(MONEY).alias("peak_amount"),
-            F.sum("n").alias("txn_count"),
+            F.max("txn_count").alias("txn_count"),
+        )
+    )
+
+
+def _dealt_by_hour(instants: DataFrame, tasks: int | None) -> DataFrame:
+    """Add the ``_ORIGIN`` columns, with one shuffle for both the hourly totals and the join.
+
+    Spark shares a shuffle only between readers of the same rows and columns. So the hour is worked
+    out after it, and the rows that the join would drop are dropped for both.
+    """
+    hour, flow = hour_number("ts"), F.struct(*_MERCHANT_FLOW)
+    return (
+        instants.where(hour.isNotNull())
+        .repartition(tasks or shuffle_partitions(instants.sparkSession), hour, flow)
+        .withColumns({"arrival_hour": hour, "flow": flow})
+        .select(*_ORIGIN, "ts", "n", "amount")
+    )
+
+
+def _hours_that_may_peak(instants: DataFrame, span: Micros, tasks: int | None) -> DataFrame:
+    """The hours in which a merchant's first busiest span can end.
+
+    An hour's spans hold at most all the hours that they touch, and its last span at least those
+    that it covers whole. An hour is out if another surely has more, or an earlier one as many.
+    It opens with the totals of the earlier hours that it touches.
+    """
+    hours = (
+        instants.groupBy(*_ORIGIN)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "amount")),
+            F.min("ts").alias("first"),
+            F.max("ts").alias("last"),
+        )
+        .select("flow.*", F.col("arrival_hour").alias("hour"), "n", "amount", "first", "last")
+    )
+    by_hour = Window.partitionBy(*_MERCHANT_FLOW).orderBy("hour")
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    ever = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    touching = by_hour.rangeBetween(-math.ceil(span / HOUR), 0)
+    covering = by_hour.rangeBetween(1 - span // HOUR, 0)
+    hours = spread(hours, _MERCHANT_FLOW, tasks).withColumns(
+        {
+            "touched": F.sum("n").over(touching),
+            "covered": F.sum("n").over(covering) if span >= HOUR else F.lit(0),
+            "opening_amount": F.sum("amount").over(touching) - F.col("amount"),
+            "overall": F.sum("n").over(ever),
+            **{f"oldest_{name}": F.first(name).over(touching) for name in ("n", "first", "last")},
+        }
+    )
+    # The oldest hour may have left before the first arrival, or stay until after the last.
+    has_left = F.col("oldest_last") + duration(span) <= F.col("first")
+    stays = F.col("oldest_first") + duration(span) > F.col("last")
+    at_most = F.col("touched") - F.when(has_left, F.col("oldest_n")).otherwise(0)
+    reached = F.max(F.when(stays, F.col("touched")).otherwise(F.col("covered")))
+    may_beat_earlier = F.coalesce(at_most > reached.over(earlier), F.lit(True))
+    may_peak = may_beat_earlier & (at_most >= reached.over(ever))
+    return (
+        hours.withColumns({"may_peak": may_peak, "opening_count": F.col("touched") - F.col("n")})
+        .where("may_peak")
+        .select(*_MERCHANT_FLOW, "hour", "overall", "opening_count", "opening_amount")
+    )
+
+
+def _steps_within(
+    hours: DataFrame, instants: DataFrame, span: Micros, tasks: int | None
+) -> DataFrame:
+    """Each hour's opening row, its arrivals, and the departures of what arrived a span earlier.
+
+    Only the opening row holds the ``overall`` count, which a running sum hands on to the others.
+    """
+    sign, hour = F.col("sign"), F.col("hour")
+    origins = [(0, F.lit(None)), (1, hour)]
+    origins += [(-1, hour - back) for back in {span // HOUR, math.ceil(span / HOUR)}]
+    parts = [F.struct(F.lit(way).alias("sign"), at.alias("arrival_hour")) for way, at in origins]
+    wanted = hours.select("*", F.struct(*_MERCHANT_FLOW).alias("flow"), F.inline(F.array(*parts)))
+    is_opening = sign == 0
+    return (
+        spread(wanted.drop(*_MERCHANT_FLOW), _ORIGIN, tasks)
+        .join(instants, _ORIGIN, "left")
+        .where(is_opening | F.col("ts").isNotNull())
+        .select(
+            "flow.*",
+            "hour",
+            F.when(sign < 0, F.col("ts") + duration(span)).otherwise(F.col("ts")).alias("ts"),
+            F.coalesce(sign * F.col("n"), "opening_count").alias("step"),
+            F.coalesce(sign * F.col("amount"), "opening_amount").alias("amount"),
+            F.when(is_opening, F.col("overall")).otherwise(0).alias("overall"),
         )
     )
 
