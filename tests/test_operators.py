@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import combinations, product
 
 import pytest
@@ -60,6 +61,14 @@ def test_running_sums_row_by_row(spark, rows):
     assert rows_of(found.drop("row_no")) == in_order(expected)
 
 
+def test_each_key_is_closed_by_one_row_with_its_total(spark):
+    rows = [("a", 0, 5), ("a", 9, 2), ("zero", 0, 3), ("zero", 4, -3), (None, 1, 4), (None, 1, 4)]
+    table = small_table(spark, rows, ENTRIES)
+    summed = partial(ordered.running_sums, table, ["key"], ["time"], {"sum": "value"}, table.time)
+    closings = [("a", None, None, 7), ("zero", None, None, 0), (None, None, None, 8)]
+    assert rows_of(summed(with_closings=True)) == in_order(rows_of(summed()) + closings)
+
+
 def test_a_previous_value_is_carried_across_many_slices(spark):
     rows = [("hot", time, time if time in (3, 250) else None) for time in range(400)]
     rows += [("a", 0, 1), ("z", 0, None), (None, 0, 8), (None, 1, None)]

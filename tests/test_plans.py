@@ -46,8 +46,8 @@ def rows_scanned(rows: DataFrame) -> int:
 
 
 def scans_run(rows: DataFrame) -> int:
-    """How many file scans are left in the plan of collected rows, once shuffles are shared."""
-    return plan_of(rows).partition("== Initial Plan ==")[0].count("Scan parquet")
+    """The file scans in a plan. One behind a shared shuffle counts once after ``collect``."""
+    return plan_of(rows).partition("== Initial Plan ==")[0].count("- Scan parquet")
 
 
 def test_the_summary_totals_pruned_facts_before_any_exchange(spark, small_data):
@@ -189,6 +189,20 @@ def test_peak_velocity_walks_only_the_hours_that_can_hold_the_peak(spark, tmp_pa
     assert scans_run(peaks) == 1
 
 
+@pytest.mark.parametrize("bytes_per_task", [spreading.INPUT_BYTES_PER_TASK, 50_000])
+def test_fifo_funding_takes_no_scan_for_shortfalls_or_open_stretches(
+    spark, small_data, bytes_per_task
+):
+    with (
+        mock.patch.object(spreading, "INPUT_BYTES_PER_TASK", bytes_per_task),
+        mock.patch("tillflow.reports.balances.materialize", wraps=workspace.materialize) as writing,
+    ):
+        funding = payout_fifo_funding(spark, small_data)
+    assert funding.collect()
+    written = [call.args[0] for call in writing.call_args_list]
+    assert [scans_run(rows) for rows in (*written, funding)] == [1, 2, 1]
+
+
 @pytest.mark.parametrize(
     "job", [merchant_peak_velocity, merchant_running_balance, payout_fifo_funding]
 )

@@ -14,6 +14,7 @@ from tillflow.plans import steps
 from tillflow.quality.marks import future_dated_records, lookback_coverage
 from tillflow.quality.requests import feed_request_health
 from tillflow.quality.tables import bronze_fact_reconciliation
+from tillflow.reports.balances import payout_fifo_funding
 from tillflow.reports.fees import payout_rail_fees
 from tillflow.risk.payments import merchant_peak_velocity
 
@@ -138,3 +139,40 @@ def test_peak_velocity_of_any_span_with_copies_and_nulls(spark, tmp_path, span):
 
 def test_no_facts_have_no_peak(spark, tmp_path):
     assert merchant_peak_velocity(spark, data_folder(tmp_path)).collect() == []
+
+
+def test_fifo_funding_with_shortfalls_copies_and_nulls(spark, tmp_path):
+    first, second, huge = wall("2024-01-01"), wall("2024-02-01"), 999_999_999_999.0
+    paid = [
+        *[("short", "PAYIN", "in", first, 10.0)] * 2,
+        ("short", "PAYIN", "in", second, 5.0),
+        ("short", "PAYIN", None, first, 99.0),
+        ("short", "PAYOUT", "out", first, 18.0),
+        ("short", "PAYOUT", "more", second, 1.0),
+        ("even", "PAYIN", "in", second, 4.0),
+        ("even", "PAYOUT", "out", first, 4.0),
+        ("unfunded", "PAYOUT", "out", first, 2.0),
+        ("timeless", "PAYIN", "lost", None, 1.0),
+        ("timeless", "PAYIN", "in", first, 2.0),
+        (None, "PAYOUT", "out", first, 3.0),
+        *[("rich", "PAYIN", f"in{n}", first, huge) for n in range(20)],
+        ("rich", "PAYOUT", "out", first, 7.0),
+    ]
+    names = ["merchant_id", "txn_type", "id", "ts", "txn_amount"]
+    facts = [dict(zip(names, row), status="SUCCESS") for row in paid]
+    found = payout_fifo_funding(spark, data_folder(tmp_path, fact_transactions=facts))
+    assert rows_of(found) == in_order(
+        [
+            ("short", "out", first, "in", first, Decimal("10.00")),
+            ("short", "out", first, "in", second, Decimal("5.00")),
+            ("short", "out", first, None, None, Decimal("3.00")),
+            ("short", "more", second, None, None, Decimal("1.00")),
+            ("even", "out", first, "in", second, Decimal("4.00")),
+            ("unfunded", "out", first, None, None, Decimal("2.00")),
+            ("rich", "out", first, "in0", first, Decimal("7.00")),
+        ]
+    )
+
+
+def test_no_facts_fund_nothing(spark, tmp_path):
+    assert payout_fifo_funding(spark, data_folder(tmp_path)).collect() == []

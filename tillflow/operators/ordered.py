Reuse totals and a shuffle in payout_fifo_funding

Symptom: payout_fifo_funding read five rows for every fact, in six scans.
Evidence: On 2,471,881 facts, one scan of 1,945,200 rows only added up pay-ins that the running sum had already totalled, and the same 1,977,542 stretches were scanned and shuffled twice, at 111 MB each time.
Fix: Take each merchant's total from a closing row of running_sums, and let previous_values feed its slice summaries and its window from one shuffle. Slices and results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1258 -> 1104 s, shuffle 5.78 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.53 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5489 -> 5064 s, shuffle 36.13 -> 27.98 GB, spill 0.00 -> 0.00 GB, read 22.72 -> 15.55 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1244 -> 1147 s, shuffle 5.50 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.48 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,10 +7,10 @@ slice. What a slice inherits from the slices before it comes from one aggregate
 Whole rows are shuffled once. There are two ways to cut:
 
 - By a ``bucket`` that the caller names, such as the hour. It must rise with the order, whose first
-  column must not be null. The input is scanned twice, and nothing is sampled or broadcast. A key's
-  rows of one bucket meet in one task, so add up ties first where single rows aren't needed. The
-  number of tasks grows with the input files. If the bucket is given as a column's name, the result
-  can be grouped by the keys and that column without a further shuffle.
+  column must not be null. The input is scanned twice at most, and nothing is sampled or broadcast.
+  A key's rows of one bucket meet in one task, so add up ties first where single rows aren't needed.
+  The number of tasks grows with the input files. If the bucket is given as a column's name, the
+  result can be grouped by the keys and that column without a further shuffle.
 - Otherwise at sampled points, which suits any order and also spreads a large group of ties. There
   are at most a few cuts per shuffle partition, so they are safe to broadcast. The input is scanned
   up to four times, so ``materialize`` it first if it is costly to compute.
@@ -51,17 +51,21 @@ def running_sums(
     sums: Mapping[str, str],
     bucket: ColumnOrName | None = None,
     has_openings: bool = False,
+    with_closings: bool = False,
 ) -> DataFrame:
     """Add running totals per key. ``sums`` maps each new column to the non-null column it sums.
 
     Rows that are equal in ``order`` all get the total that includes the last of them.
 
     With ``has_openings``, each ``bucket`` brings the totals at which it starts in a row of null
-    order, which isn't returned. Buckets that are of no interest can then be left out.
+    order, which isn't returned. Buckets that are of no interest can then be left out. Otherwise,
+    ``with_closings`` adds a row after each key's last ``bucket``, with only the key and its totals.
     """
     if bucket is not None:
         of_slice = None if has_openings else F.sum
-        summed = _by_bucket(rows, keys, order, bucket, sums, of_slice, F.sum, neutral=0)
+        summed = _by_bucket(
+            rows, keys, order, bucket, sums, of_slice, F.sum, neutral=0, with_closings=with_closings
+        )
         return summed.withColumns({total: F.zeroifnull(total) for total in sums})
     so_far = _across_slices(keys)
     # Rows at a cut are scattered over many tasks, so they inherit their own slice's total too.
@@ -98,7 +102,9 @@ def previous_values(
 
     last = partial(F.last, ignorenulls=True)
     if bucket is not None:
-        return _by_bucket(rows, keys, order, bucket, values, last_in_slice, last, frame=_before)
+        return _by_bucket(
+            rows, keys, order, bucket, values, last_in_slice, last, frame=_before, one_shuffle=True
+        )
     local, inherited = {}, {}
     for name, value in values.items():
         inherited[name] = last(last_in_slice(value)).over(_before(_across_slices(keys)))
@@ -192,38 +198,51 @@ def _by_bucket(
     running: Callable[[str], Column],
     frame: Callable[[WindowSpec], WindowSpec] = lambda window: window,
     neutral: int | None = None,
+    with_closings: bool = False,
+    one_shuffle: bool = False,
 ) -> DataFrame:
     """Add the columns of ``sources``, each the window function ``running`` of its source column.
 
     The aggregate ``of_slice`` gives the one value that stands for a whole slice in that function.
     Inheriting null or the ``neutral`` value changes nothing, so it takes no opening row. Without
     ``of_slice``, the opening rows are among ``rows``.
+
+    An ``of_slice`` that needs the order too can be served by ``one_shuffle`` with the window. The
+    input is then scanned once, unless it has further columns.
     """
     tasks, values = tasks_for(rows), list(dict.fromkeys(sources.values()))
     slice_name = bucket if isinstance(bucket, str) else _SLICE
-    slice_keys = [*keys, slice_name]
-    opened = sliced = rows.withColumn(slice_name, as_column(bucket))
+    slice_keys, in_slice = [*keys, slice_name], F.col(slice_name).isNotNull()
+    is_closing = F.lit(with_closings) & ~in_slice
+    slice_tasks = (tasks or shuffle_partitions(rows.sparkSession)) if one_shuffle else tasks
+    deal = partial(spread, keys=slice_keys, tasks=slice_tasks)
+    sliced = rows.withColumn(slice_name, as_column(bucket))
+    opened = dealt = deal(sliced)
     if of_slice:
-        per_slice = (
-            spread(sliced, slice_keys, tasks)
-            .groupBy(*slice_keys)
-            .agg(*(of_slice(value).alias(value) for value in values))
-        )
-        # What a slice inherits joins it as an opening row, whose null order puts it first.
-        earlier = _before(Window.partitionBy(*keys).orderBy(slice_name))
+        per_slice = dealt.groupBy(*slice_keys).agg(*(of_slice(name).alias(name) for name in values))
+        # Each slice hands the next one an opening row, whose null order puts it first there.
+        # What the last one hands on belongs to no slice, and closes its key.
+        by_slice = Window.partitionBy(*keys).orderBy(slice_name)
+        so_far = by_slice.rowsBetween(Window.unboundedPreceding, 0)
+        handed_on = {value: running(value).over(so_far) for value in values}
         matters = (F.col(value).isNotNull() & ~F.col(value).eqNullSafe(neutral) for value in values)
         openings = (
             spread(per_slice, keys, tasks)
-            .withColumns({value: running(value).over(earlier) for value in values})
-            .where(reduce(or_, matters))
+            .withColumns({**handed_on, slice_name: F.lead(slice_name).over(by_slice)})
+            .where((in_slice & reduce(or_, matters)) | is_closing)
         )
-        # Named afresh, or Spark doesn't see that both sides share the shuffles behind ``rows``.
-        opened = sliced.toDF(*sliced.columns).unionByName(openings, allowMissingColumns=True)
+        if one_shuffle:
+            # A union of rows that are dealt alike stays in place.
+            opened = dealt.unionByName(deal(openings), allowMissingColumns=True)
+        else:
+            # Named afresh, or Spark doesn't see that both sides share the shuffles behind ``rows``.
+            own = sliced.toDF(*sliced.columns).where(~is_closing)
+            opened = deal(own.unionByName(openings, allowMissingColumns=True))
     within = frame(Window.partitionBy(*slice_keys).orderBy(*order))
     return (
-        spread(opened, slice_keys, tasks)
-        .withColumns({name: running(value).over(within) for name, value in sources.items()})
-        .where(F.col(order[0]).isNotNull())
+        opened.withColumns({name: running(value).over(within) for name, value in sources.items()})
+        .where(F.col(order[0]).isNotNull() | is_closing)
+        .withColumns({value: F.when(~is_closing, F.col(value)) for value in values})
         # Opening totals widen the columns that carry them.
         .withColumns({value: F.col(value).cast(rows.schema[value].dataType) for value in values})
         .drop(_SLICE)

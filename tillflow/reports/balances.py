@@ -133,13 +133,17 @@ def _stretches(facts: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("amount", to_cents("txn_amount"))
     )
-    laid_out = running_sums(once, flow, order, {"end": "amount"}, hour_number("ts")).select(
-        *flow, "id", "ts", (F.col("end") - F.col("amount")).alias("start"), "end"
-    )
+    sums = {"end": "amount"}
+    laid_out = running_sums(once, flow, order, sums, hour_number("ts"), with_closings=True)
     # A last pay-in without id or end stands for all the money that a merchant never took in.
-    taken_in = once.where(F.col("txn_type") == PAYIN).groupBy(*flow)
-    shortfalls = taken_in.agg(F.sum("amount").alias("start"))
-    stretches = laid_out.unionByName(shortfalls, allowMissingColumns=True)
+    is_payment = F.col("id").isNotNull()
+    stretches = laid_out.where(is_payment | (F.col("txn_type") == PAYIN)).select(
+        *flow,
+        "id",
+        "ts",
+        (F.col("end") - F.zeroifnull("amount")).alias("start"),
+        F.when(is_payment, F.col("end")).alias("end"),
+    )
     # Wide decimals are slow to sort. The nearest double settles nearly every comparison.
     return materialize(stretches.withColumn("rough_start", F.col("start").cast("double")))
 
